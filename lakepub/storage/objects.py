@@ -1,0 +1,172 @@
+"""Listing and deleting the objects of a bucket from Spark tasks.
+
+Spark's own file sources hide empty files and names that start with '_' or '.', which include
+commit markers, and they gather the whole listing in one process. Tasks use ``pyarrow.fs`` instead.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+import uuid
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from lakepub.functions.addresses import enclosing_folders, is_safe_key, parent_folder
+from lakepub.functions.times import zoned_to_utc
+from lakepub.runtime import pin, small_frame, spread, union_all
+
+_ROWS_PER_BATCH = 4096
+_CHUNK_BYTES = 512 * 1024
+_ENTRY = "prefix string, object_key string, is_folder boolean, size_bytes bigint, micros bigint"
+
+
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
+    """The ``pyarrow`` file system and base path for a folder that is named as Spark names it."""
+    root = re.sub(r"^file:(//)?", "", root.rstrip("/"))
+    if "://" not in root:
+        return fs.LocalFileSystem(), os.path.abspath(root)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", root))
+
+
+def read_chunks(storage: fs.FileSystem, path: str) -> Iterator[bytes]:
+    """A file's bytes, a piece at a time."""
+    with storage.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(_CHUNK_BYTES):
+            yield chunk
+
+
+def write_file(storage: fs.FileSystem, path: str, chunks: Iterable[bytes]) -> None:
+    """Write a file under a draft name and rename it, so that it is never seen half-written."""
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    storage.create_dir(folder)
+    stream = storage.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            for chunk in chunks:
+                stream.write(chunk)
+        storage.move(draft, path)
+    except BaseException:
+        storage.delete_file(draft)
+        raise
+
+
+def map_in_tasks(
+    work: DataFrame,
+    task: Callable[[Iterator[tuple]], Iterable[tuple]],
+    ddl: str,
+    rows_per_batch: int = _ROWS_PER_BATCH,
+) -> DataFrame:
+    """Run an I/O ``task`` once per partition, from tuples to tuples, moved in Arrow batches."""
+    schema = StructType.fromDDL(ddl)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        results = iter(task(rows))
+        while chunk := list(islice(results, rows_per_batch)):
+            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+
+    return work.mapInArrow(run, schema)
+
+
+def with_storable_flag(keys: DataFrame, key: str) -> DataFrame:
+    """Add ``is_storable`` to distinct keys: false if unsafe, or if another key lies beneath it."""
+    folders = (
+        keys.select(parent_folder(key).alias("_parent"))
+        .select(F.explode(enclosing_folders("_parent")).alias("_folder"))
+        .distinct()
+    )
+    return keys.join(folders, F.concat(key, F.lit("/")) == F.col("_folder"), "left").select(
+        *keys.columns, (is_safe_key(key) & F.isnull("_folder")).alias("is_storable")
+    )
+
+
+def list_objects(
+    spark: SparkSession, root: str, prefixes: Sequence[str] = ("",), folders_per_task: int = 4096
+) -> DataFrame:
+    """Every file under ``root`` whose key starts with one of ``prefixes``, at any depth.
+
+    Returns ``prefix``, ``object_key``, ``size_bytes`` and ``last_modified``. A prefix without
+    files gives no rows, whereas an error fails the job, so a result is always complete.
+
+    The tree is walked in passes. A task visits a limited number of folders and hands back those
+    it has not reached, which the next pass deals out again. The first passes are short, so that
+    one huge subtree is soon shared by all tasks.
+    """
+    starts = [(prefix, prefix[: prefix.rfind("/") + 1]) for prefix in dict.fromkeys(prefixes)]
+    pending = small_frame(spark, starts, "prefix string, object_key string")
+    passes = []
+    while not passes or not pending.isEmpty():
+        budget = 1 if len(passes) < 2 else folders_per_task
+        work = spread(pending, "object_key")
+        passes.append(pin(map_in_tasks(work, partial(_walk, root, budget), _ENTRY)))
+        pending = passes[-1].where("is_folder").select("prefix", "object_key")
+    last_modified = zoned_to_utc(F.timestamp_micros("micros")).alias("last_modified")
+    files = union_all(passes).where(~F.col("is_folder"))
+    return files.select("prefix", "object_key", "size_bytes", last_modified)
+
+
+def _walk(root: str, budget: int, folders: Iterator[tuple]) -> Iterator[tuple]:
+    """List each given folder and up to ``budget - 1`` folders beneath it."""
+    storage, base = open_root(root)
+    for prefix, start in folders:
+        waiting, room = deque([start]), budget - 1
+        while waiting:
+            selector = fs.FileSelector(f"{base}/{waiting.popleft()}", allow_not_found=True)
+            for entry in storage.get_file_info(selector):
+                key = entry.path[len(base) + 1 :]
+                if not key.startswith(prefix):
+                    continue
+                if entry.is_file:
+                    yield prefix, key, False, entry.size, entry.mtime_ns // 1000
+                elif entry.type == fs.FileType.Directory and room:
+                    waiting.append(f"{key}/")
+                    room -= 1
+                elif entry.type == fs.FileType.Directory:
+                    yield prefix, f"{key}/", True, None, None
+
+
+def plan_deletion(requests: DataFrame, confined_to: str) -> DataFrame:
+    """The distinct requested keys, with ``is_allowed`` for safe ones inside ``confined_to``."""
+    key = F.col("object_key")
+    is_allowed = is_safe_key(key) & key.startswith(confined_to.rstrip("/") + "/")
+    return requests.select(key).where(key.isNotNull()).distinct().withColumn("is_allowed", is_allowed)
+
+
+def delete_objects(
+    requests: DataFrame, confined_to: str, remove: Callable[[str], None]
+) -> DataFrame:
+    """Hand each allowed key of ``requests`` to ``remove``, in parallel, and report on every key.
+
+    The library holds no means of removing a bucket's objects. ``remove`` is the bucket owner's
+    own call for one key. It must accept a key that is already gone, since tasks can be retried.
+
+    Returns ``object_key``, ``error`` and ``outcome``: 'deleted', 'refused' for a key that is unsafe
+    or outside the folder ``confined_to``, or 'failed' where ``remove`` raised. The work is done
+    when this returns; reading the result doesn't repeat it.
+    """
+    plan = spread(plan_deletion(requests, confined_to), "object_key")
+    ddl = "object_key string, outcome string, error string"
+    return pin(map_in_tasks(plan, partial(_remove_each, remove), ddl))
+
+
+def _remove_each(remove: Callable[[str], None], plan: Iterator[tuple]) -> Iterator[tuple]:
+    for key, is_allowed in plan:
+        try:
+            if is_allowed:
+                remove(key)
+        except Exception as error:
+            yield key, "failed", repr(error)
+        else:
+            yield key, "deleted" if is_allowed else "refused", None
