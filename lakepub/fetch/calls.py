@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+from time import sleep
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,7 +93,7 @@ def fetch_with_retries(
     pending, settled = requests, []
     for attempt in range(1, retries + 2):
         if attempt > 1 and wait_seconds and not pending.isEmpty():
-            time.sleep(wait_seconds)
+            sleep(wait_seconds)
         results = stored_replies(pending, source, f"{path}/attempt-{attempt}", attempt).select(
             "url", F.lit(attempt).alias("attempts"), status_code().alias("status_code"), "body"
         )

@@ -29,7 +29,7 @@ NOT_FOUND_BODIES = (b"null", b'{"detail":"Not Found"}')
 
 
 def is_download() -> Column:
-    """Whether a reply row carries a file: status 200, and a body that says more than 'not found'."""
+    """Whether a reply row carries a file: status 200 and a body that isn't just 'not found'."""
     has_content = F.isnotnull("body_file") | ~F.col("body").isin(b"", *NOT_FOUND_BODIES)
     return fill_default((status_code() == OK) & has_content, False)
 

@@ -1,4 +1,4 @@
-"""Ready-made runs of the fetch jobs on a data folder, whose recorded replies replace the network."""
+"""Ready-made runs of the fetch jobs on a data folder, with its recorded replies as the network."""
 
 from __future__ import annotations
 
@@ -17,7 +17,8 @@ def _replies(spark: SparkSession, data_dir: str) -> RecordedReplies:
 
 
 def _json_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fetch_requests").where(fill_default("destination", "") == "")
+    requests = read_table(spark, data_dir, "fetch_requests")
+    return requests.where(fill_default("destination", "") == "")
 
 
 def _download_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ OFFER = RecordType(
 
 
 def parse_records(rows: DataFrame, text: str, record: RecordType, keep: Sequence[str]) -> DataFrame:
-    """Read a column of JSON objects as ``record``; a missing or mistyped member takes its default."""
+    """Read a column of JSON objects as ``record``. Missing or mistyped members take defaults."""
     with_members = rows.select(*keep, json_members(text, list(record.types)).alias("_members"))
     return conform(with_members.withColumns(typed_members("_members", record.types)), record, keep)
 
@@ -51,7 +51,7 @@ def enrich_from_calls(
 
 @dataclass(frozen=True)
 class FeedLoad:
-    """The stored records of a load, and the files and lines that were set aside, with the reason."""
+    """The stored records of a load, and the files and lines that were set aside."""
 
     records: DataFrame
     quarantine: DataFrame
@@ -87,7 +87,7 @@ def load_feeds(requests: DataFrame, source: ReplySource, path: str, record: Reco
         .otherwise("bad_line")
     )
     is_loaded = F.col("status") == "loaded"
-    judged = lines.withColumn("status", status).withColumns(
+    labelled = lines.withColumn("status", status).withColumns(
         {
             "line_number": F.col("first_line") + F.col("offset"),
             "good_line": F.when(is_loaded, F.col("line")),
@@ -95,7 +95,7 @@ def load_feeds(requests: DataFrame, source: ReplySource, path: str, record: Reco
         }
     )
     located = ["url", "line_number", "line", "status"]
-    parsed = parse_records(judged, "good_line", record, keep=located)
+    parsed = parse_records(labelled, "good_line", record, keep=located)
     parsed.write.partitionBy("status").parquet(table)
 
     stored = requests.sparkSession.read.schema(parsed.schema).parquet(table)

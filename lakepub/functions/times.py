@@ -1,7 +1,8 @@
 """Time arithmetic on ``timestamp_ntz`` columns that hold UTC.
 
-Nothing here depends on the session time zone. ``date_trunc`` and ``date_format`` are avoided
-because they pass through that zone and move times that fall into a daylight-saving gap.
+Nothing here depends on the session time zone. ``date_trunc``, ``date_format`` and
+``timestamp_diff`` are avoided because they pass through that zone, which moves times that fall into
+a daylight-saving gap.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def second_number(time: ColumnOrName) -> Column:
 
 def hour_number(time: ColumnOrName) -> Column:
     """The whole hours since the start of year 1; consecutive hours get consecutive numbers."""
-    return F.timestamp_diff("HOUR", F.expr(_ORIGIN), time)
+    return F.floor(second_number(time) / SECONDS_PER_HOUR)
 
 
 def hour_start(number: ColumnOrName) -> Column:

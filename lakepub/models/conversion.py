@@ -6,8 +6,8 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +20,9 @@ from lakepub.storage.paths import SharedPath
 
 # An entity's own conversion rate counts as much as the overall one once it has this many records.
 _PRIOR_RECORDS = 10
-_HOURS_PER_DAY_PART = 3
+_HOURS_PER_DAY_PART = 6
+# For training, inputs are rounded to steps of this size.
+_GRID_STEP = 1 / 32
 
 
 def is_conversion() -> Column:
@@ -29,7 +31,7 @@ def is_conversion() -> Column:
 
 
 @dataclass(frozen=True)
-class _Baseline:
+class Baseline:
     """The figures of the whole training set that a record's inputs are measured against."""
 
     tiers: Sequence[str]
@@ -38,35 +40,41 @@ class _Baseline:
     typical_measure: float
     high_measure: float
 
-    def features(self, records: Column, conversions: Column) -> Column:
-        """A record's feature vector, given its entity's counts of training records."""
-        measure = finite_or_null("measure")
-        filled = fill_default(measure, self.typical_measure)
+    def inputs(self, records: Column, conversions: Column) -> list[Column]:
+        """A record's inputs, each from -1 to 1, given its entity's counts of training records."""
+        measure, span = finite_or_null("measure"), self.high_measure - self.low_measure
+        level = (fill_default(measure, self.typical_measure) - self.low_measure) / (span or 1.0)
+        lift = (conversions - records * self.rate) / (records + _PRIOR_RECORDS)
         day_part = F.floor(F.hour("started_at") / _HOURS_PER_DAY_PART)
-        inputs = [
-            F.least(F.greatest(filled, F.lit(self.low_measure)), F.lit(self.high_measure)),
-            measure.isNull(),
+        flags = [
             measure == 0,
-            (conversions - records * self.rate) / (records + _PRIOR_RECORDS),
             *(F.col("tier") == tier for tier in self.tiers[1:]),
             *(day_part == part for part in range(1, 24 // _HOURS_PER_DAY_PART)),
         ]
-        return array_to_vector(F.array(*(fill_default(x.cast("double"), 0.0) for x in inputs)))
+        return [
+            F.least(F.greatest(level, F.lit(0.0)), F.lit(1.0)),
+            fill_default(lift, 0.0),
+            *(F.when(flag, 1.0).otherwise(0.0) for flag in flags),
+        ]
 
 
 @dataclass(frozen=True)
 class ConversionModel:
     """A logistic regression on measure, tier, time of day and the entity's past conversion rate.
 
-    The entities' counts stay a table that is joined in, since there can be billions of them.
+    It is fitted to counts on a grid of inputs, so its iterations cost the same for any number of
+    records. The entities' counts stay a table that is joined in, since there can be billions.
     """
 
-    baseline: _Baseline
+    baseline: Baseline
+    intercept: float
+    weights: Sequence[float]
     entities: DataFrame
-    regression: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, cohort: DataFrame, tiers: Sequence[str] = STANDARD_COHORT.tiers) -> ConversionModel:
+    def fit(
+        cls, cohort: DataFrame, tiers: Sequence[str] = STANDARD_COHORT.tiers
+    ) -> ConversionModel:
         """Learn from cohort records."""
         label = F.col("label")
         records = cohort.select(
@@ -79,37 +87,40 @@ class ConversionModel:
         )
         quantiles = F.percentile_approx(finite_or_null("measure"), [0.005, 0.5, 0.995], 1000)
         rate, measures = records.agg(F.avg(label), quantiles).first()
-        baseline = _Baseline(list(tiers), rate or 0.0, *(measures or [0.0] * 3))
+        baseline = Baseline(list(tiers), rate or 0.0, *(measures or [0.0] * 3))
 
         # One imagined record of each class keeps the fit defined, whatever the data holds.
         prior = small_frame(cohort.sparkSession, [(0,), (1,)], "label int")
         examples = lookup(records, entities, ["entity_id"]).unionByName(prior, True)
         # A record is taken out of its own entity's counts, or they would give its label away.
-        features = baseline.features(F.col("records") - 1, F.col("conversions") - label)
-        estimator = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4)
-        return cls(baseline, entities, estimator.fit(examples.withColumn("features", features)))
+        inputs = baseline.inputs(F.col("records") - 1, F.col("conversions") - label)
+        cell = F.array(*(F.rint(value / _GRID_STEP) * _GRID_STEP for value in inputs))
+        cells = pin(examples.groupBy(cell.alias("cell"), "label").count())
+        estimator = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4)
+        fitted = estimator.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
+        return cls(baseline, fitted.intercept, fitted.coefficients.toArray().tolist(), entities)
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``probability``. A record's own kind plays no part in it."""
-        features = self.baseline.features(F.col("records"), F.col("conversions"))
-        inputs = lookup(records, self.entities, ["entity_id"]).withColumn("features", features)
-        return self.regression.transform(inputs).select(
-            *records.columns, vector_to_array(F.col("probability"))[1].alias("probability")
+        inputs = self.baseline.inputs(F.col("records"), F.col("conversions"))
+        terms = (value * weight for value, weight in zip(inputs, self.weights, strict=True))
+        probability = 1 / (1 + F.exp(-sum(terms, self.intercept)))
+        return lookup(records, self.entities, ["entity_id"]).select(
+            *records.columns, probability.alias("probability")
         )
 
     def save(self, path: str) -> None:
-        """Store the model in a new folder. The baseline is written last and marks it complete."""
+        """Store the model in a new folder. Its figures are written last and mark it complete."""
         folder = SharedPath(self.entities.sparkSession, path)
         self.entities.write.parquet(f"{folder}/entities")
-        self.regression.save(f"{folder}/regression")
-        (folder / "baseline.json").create_with_text(json.dumps(asdict(self.baseline)))
+        figures = {**asdict(self.baseline), "intercept": self.intercept, "weights": self.weights}
+        (folder / "model.json").create_with_text(json.dumps(figures))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ConversionModel:
         """Read a stored model."""
         folder = SharedPath(spark, path)
-        return cls(
-            _Baseline(**json.loads((folder / "baseline.json").read_text())),
-            spark.read.parquet(f"{folder}/entities"),
-            LogisticRegressionModel.load(f"{folder}/regression"),
-        )
+        figures = json.loads((folder / "model.json").read_text())
+        intercept, weights = figures.pop("intercept"), figures.pop("weights")
+        entities = spark.read.parquet(f"{folder}/entities")
+        return cls(Baseline(**figures), intercept, weights, entities)

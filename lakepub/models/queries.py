@@ -18,7 +18,8 @@ TRAINING_ENDS = datetime(2024, 10, 1)
 
 
 def _earlier_and_later(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    cohort, is_earlier = cohort_of(spark, data_dir), F.col("started_at") < utc_literal(TRAINING_ENDS)
+    cohort = cohort_of(spark, data_dir)
+    is_earlier = F.col("started_at") < utc_literal(TRAINING_ENDS)
     return cohort.where(is_earlier), cohort.where(~is_earlier)
 
 

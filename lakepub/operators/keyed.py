@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark cannot order these types, so columns that contain one are compared as JSON text.
+_UNORDERED_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 
 def collapse_by_key(
     rows: DataFrame,
@@ -21,9 +25,14 @@ def collapse_by_key(
     ``count_as`` names an added column with the number of rows that the key had.
     """
     compared = [name for name in dict.fromkeys([*precedence, *rows.columns]) if name not in keys]
-    winners = rows.groupBy(*keys).agg(
-        F.max(F.struct(*compared)).alias("_winner"), F.count("*").alias("_rows")
-    )
+    types, values = dict(rows.dtypes), F.struct(*compared)
+    as_text = [name for name in compared if _UNORDERED_TYPE.search(types[name])]
+    if as_text:
+        ranks = (F.to_json(F.struct(name)) if name in as_text else name for name in compared)
+        winner = F.max_by(values, F.struct(*ranks))
+    else:
+        winner = F.max(values)
+    winners = rows.groupBy(*keys).agg(winner.alias("_winner"), F.count("*").alias("_rows"))
     columns = [name if name in keys else f"_winner.`{name}`" for name in rows.columns]
     counts = [F.col("_rows").alias(count_as)] if count_as else []
     return winners.select(*columns, *counts)
@@ -48,7 +57,8 @@ def changes_by_key(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
     The added column ``change_type`` is 'insert', 'update' or 'delete'. A delete has null values.
     """
     values = F.struct(*(name for name in stored.columns if name not in keys))
-    old, new = stored.select(*keys, values.alias("_old")), incoming.select(*keys, values.alias("_new"))
+    old = stored.select(*keys, values.alias("_old"))
+    new = incoming.select(*keys, values.alias("_new"))
     change_type = (
         F.when(F.isnull("_old"), "insert").when(F.isnull("_new"), "delete").otherwise("update")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -31,11 +31,13 @@ def lookup(
     hashable = [f.name for f in rows.schema if isinstance(f.dataType, NumericType | StringType)]
     one_salt = F.pmod(F.hash(F.spark_partition_id(), *hashable), slices)
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    salted_rows, salted_table = (
-        join_on_keys(side, F.broadcast(hot), keys, "left").select(*side.columns, salt.alias("_salt"))
-        for side, salt in ((rows, one_salt), (table, every_salt))
-    )
-    return join_on_keys(salted_rows, salted_table, [*keys, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = join_on_keys(side, F.broadcast(hot), keys, "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    left, right = salted(rows, one_salt), salted(table, every_salt)
+    return join_on_keys(left, right, [*keys, "_salt"], how).drop("_salt")
 
 
 def _will_broadcast(table: DataFrame) -> bool:

@@ -2,81 +2,117 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 from math import isqrt
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.errors import InvalidJob
-from lakepub.runtime import pin
+from lakepub.runtime import collect_bounded, pin
 
-MAX_GROUPS = 200
+MAX_GROUPS = 100
+
+# Values this near an end of their interval are summed one by one, and all others as one lump.
+_EDGE_WIDTH = 4096
+
+Interval = tuple[int, int]
 
 
 def clip_outliers(rows: DataFrame, group: str, value: str, deviations: int = 5) -> DataFrame:
     """Per group, drop values over ``deviations`` standard deviations from the mean until none is.
 
-    Returns one row per group with ``rounds`` (the passes that removed something), ``kept_rows``,
-    ``removed_rows`` and the ``min_value``, ``max_value`` and ``mean_value`` of what is kept.
+    Returns one row for each of at most ``MAX_GROUPS`` groups, with ``rounds`` (the passes that
+    removed something), ``kept_rows``, ``removed_rows``, and the ``min_value``, ``max_value`` and
+    ``mean_value`` of what is kept.
 
-    The rows are scanned once, into a histogram. What survives a pass is always an interval, so a
-    pass is one aggregation of the histogram and its state is two numbers per group. The arithmetic
-    is on integers, so a value on the boundary never depends on the order of summing.
+    The rows are scanned once, into a histogram. What survives is always an interval, so a pass
+    needs only sums over the histogram, and passes that merely nibble at the ends share one Spark
+    job. The arithmetic is on integers, so no decision depends on the order of summing.
     """
     histogram = pin(
         rows.where(F.isnotnull(value)).groupBy(group, F.col(value).alias("_value")).count()
     )
-    number, weight = F.col("_value").cast("decimal(19,0)"), F.col("count")
-    moments = [
-        F.sum(weight).alias("kept_rows"),
-        F.sum(weight * number).alias("total"),
-        F.sum(weight * number * number).alias("squares"),
-        F.min("_value").alias("min_value"),
-        F.max("_value").alias("max_value"),
-    ]
-
-    intervals: dict[object, tuple[int, int]] = {}
-    passes: dict[object, int] = {}
-
-    def by_group(values: dict, otherwise: object):
-        cases = [F.when(F.equal_null(group, F.lit(key)), case) for key, case in values.items()]
-        return F.coalesce(*cases, F.lit(otherwise))
-
-    def is_kept(keys, otherwise: bool):
-        return by_group({key: F.col("_value").between(*intervals[key]) for key in keys}, otherwise)
-
-    unsettled = histogram
-    while True:
-        found = unsettled.groupBy(group).agg(*moments).take(MAX_GROUPS + 1)
-        if len(found) > MAX_GROUPS:
-            raise InvalidJob(f"clipping is meant for at most {MAX_GROUPS} values of {group}")
-        narrowed = {row[group]: span for row in found if (span := _narrowed(row, deviations))}
-        if not narrowed:
+    intervals: dict[object, Interval] = {}
+    passes = Counter()
+    lumps = _lumps(histogram, group, F.lit(False), MAX_GROUPS)
+    while lumps:
+        unsettled = {}
+        for key, parts in lumps.items():
+            intervals[key], made, is_settled = _clip(parts, deviations)
+            passes[key] += made
+            if not is_settled:
+                unsettled[key] = intervals[key]
+        if not unsettled:
             break
-        intervals |= narrowed
-        passes |= {key: passes.get(key, 0) + 1 for key in narrowed}
-        unsettled = histogram.where(is_kept(narrowed, otherwise=False))
-
-    kept = F.col("_is_kept")
-    return (
-        histogram.withColumn("_is_kept", is_kept(intervals, otherwise=True))
-        .groupBy(group)
-        .agg(
-            by_group(passes, 0).alias("rounds"),
-            F.sum(F.when(kept, weight)).alias("kept_rows"),
-            F.sum(F.when(kept, 0).otherwise(weight)).alias("removed_rows"),
-            F.min(F.when(kept, F.col("_value"))).alias("min_value"),
-            F.max(F.when(kept, F.col("_value"))).alias("max_value"),
-            (F.sum(F.when(kept, weight * number)).cast("double") / F.sum(F.when(kept, weight)))
-            .alias("mean_value"),
-        )
+        middles = {k: (lo + _EDGE_WIDTH, hi - _EDGE_WIDTH) for k, (lo, hi) in unsettled.items()}
+        remaining, bound = histogram.where(_within(group, unsettled)), 2 * _EDGE_WIDTH + 1
+        lumps = _lumps(remaining, group, ~_within(group, middles), bound * len(unsettled))
+
+    kept, weight = F.when(_within(group, intervals), F.col("_value")), F.col("count")
+    kept_rows = F.sum(F.when(kept.isNotNull(), weight))
+    return histogram.groupBy(group).agg(
+        _per_group(group, passes, 0).alias("rounds"),
+        kept_rows.alias("kept_rows"),
+        (F.sum(weight) - kept_rows).alias("removed_rows"),
+        F.min(kept).alias("min_value"),
+        F.max(kept).alias("max_value"),
+        (F.sum(weight * kept.cast("decimal(19,0)")).cast("double") / kept_rows).alias("mean_value"),
+    )
+
+
+class _Lump(NamedTuple):
+    """The sums over one value, or over a range of them."""
+
+    rows: int
+    total: int
+    squares: int
+    low: int
+    high: int
+
+
+def _per_group(group: str, values: Mapping[object, object], otherwise: object) -> Column:
+    cases = [F.when(F.equal_null(group, F.lit(key)), value) for key, value in values.items()]
+    return F.coalesce(*cases, F.lit(otherwise))
+
+
+def _within(group: str, intervals: Mapping[object, Interval]) -> Column:
+    tests = {key: F.col("_value").between(*interval) for key, interval in intervals.items()}
+    return _per_group(group, tests, False)
+
+
+def _lumps(
+    histogram: DataFrame, group: str, is_apart: Column, bound: int
+) -> dict[object, list[_Lump]]:
+    sums = histogram.groupBy(group, F.when(is_apart, F.col("_value"))).agg(
+        F.sum("count"),
+        F.expr("sum(count * CAST(_value AS DECIMAL(19, 0)))"),
+        F.expr("sum(count * CAST(_value AS DECIMAL(19, 0)) * _value)"),
+        F.min("_value"),
+        F.max("_value"),
     )
+    lumps = defaultdict(list)
+    for key, _, *numbers in collect_bounded(sums, bound):
+        lumps[key].append(_Lump(*map(int, numbers)))
+    return lumps
+
 
+def _clip(lumps: list[_Lump], deviations: int) -> tuple[Interval, int, bool]:
+    """Make passes until one removes nothing (settled) or cuts into a lump (unsettled).
 
-def _narrowed(moments: Row, deviations: int) -> tuple[int, int] | None:
-    """The values that survive one more pass, or None if all of them do."""
-    count, total, squares = moments.kept_rows, int(moments.total), int(moments.squares)
-    reach = isqrt(deviations**2 * (count * squares - total**2))
-    low = max(moments.min_value, -((reach - total) // count))
-    high = min(moments.max_value, (total + reach) // count)
-    return None if (low, high) == (moments.min_value, moments.max_value) else (low, high)
+    Returns the interval that is left, the passes that removed something, and whether it settled.
+    """
+    passes = 0
+    while True:
+        rows, total, squares, _, _ = map(sum, zip(*lumps))
+        reach = isqrt(deviations**2 * (rows * squares - total**2))
+        before = min(lump.low for lump in lumps), max(lump.high for lump in lumps)
+        low = max(before[0], -((reach - total) // rows))
+        high = min(before[1], (total + reach) // rows)
+        if (low, high) == before:
+            return before, passes, True
+        passes += 1
+        lumps = [lump for lump in lumps if lump.high >= low and lump.low <= high]
+        if any(lump.low < low or lump.high > high for lump in lumps):
+            return (low, high), passes, False

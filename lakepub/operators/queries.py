@@ -114,7 +114,7 @@ def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the lake's keys as globally sorted files, and number the rows as the files hold them."""
+    """Write the lake's keys as globally sorted files, and number the rows in the files' order."""
     keys, path = ["entity_id", "item_key", "row_id"], scratch_folder(spark, "sorted")
     write_in_key_order(lake_of(spark, data_dir).select(*keys), keys, path)
     return read_with_positions(spark, path, "sort_position")

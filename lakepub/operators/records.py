@@ -28,6 +28,10 @@ class RecordType:
     types: Mapping[str, str]
     defaults: Mapping[str, object] = field(default_factory=dict)
 
+    def without(self, *names: str) -> RecordType:
+        """This record type less the named fields."""
+        return RecordType({n: t for n, t in self.types.items() if n not in names}, self.defaults)
+
     @property
     def ddl(self) -> str:
         """The record type as a schema for a Spark reader."""

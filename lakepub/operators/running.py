@@ -56,16 +56,18 @@ def with_running(
     """
     sliced = slice_hot_groups(rows, group, order)
     if sliced is None:
-        source, values = rows, _windowed(columns, Window.partitionBy(*group).orderBy(*order))
+        result = rows.withColumns(_windowed(columns, Window.partitionBy(*group).orderBy(*order)))
     else:
-        carries = F.broadcast(_carries(sliced.hot_rows, group, columns))
-        source = join_on_keys(sliced.rows, carries, [*group, SLICE], "left")
         in_slice = _windowed(columns, Window.partitionBy(*group, SLICE).orderBy(*order))
-        values = {name: _with_carry(name, columns[name], own) for name, own in in_slice.items()}
-    return source.select(
-        *rows.columns,
-        *(fill_default(value, columns[name].default).alias(name) for name, value in values.items()),
+        carries = F.broadcast(_carries(sliced.hot_rows, group, columns))
+        result = join_on_keys(
+            sliced.rows.withColumns(in_slice), carries, [*group, SLICE], "left"
+        ).withColumns({name: _with_carry(name, column) for name, column in columns.items()})
+    filled = (
+        name if column.default is None else fill_default(name, column.default).alias(name)
+        for name, column in columns.items()
     )
+    return result.select(*rows.columns, *filled)
 
 
 class _Function(NamedTuple):
@@ -106,8 +108,8 @@ def _carries(hot: DataFrame, group: Sequence[str], columns: Mapping[str, Running
     return hot.groupBy(*group, SLICE).agg(*totals).select(*group, SLICE, *carries)
 
 
-def _with_carry(name: str, column: Running, own: Column) -> Column:
-    carry = F.col(f"_carry_{name}")
+def _with_carry(name: str, column: Running) -> Column:
+    own, carry = F.col(name), F.col(f"_carry_{name}")
     if column.frame is Frame.WHOLE:
         return F.coalesce(carry, own)
     return _FUNCTIONS[column.function].of_two(own, carry)

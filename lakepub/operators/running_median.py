@@ -67,14 +67,15 @@ def _seeds(hot_rows: DataFrame, group: Sequence[str]) -> DataFrame:
     values = pin(hot_rows.select(*group, SLICE, "_value"))
     slices = values.groupBy(*group, SLICE).agg(F.count("_value").alias("_own"))
     values = values.where(F.isnotnull("_value"))
-    by_value = slice_hot_groups(values, group, ["_value"], slice_as="_bucket")
+    by_value = slice_hot_groups(values, group, ["_value"], "_bucket", however_small=True)
     bucketed = values.withColumn("_bucket", F.lit(0)) if by_value is None else by_value.rows
 
     wanted = pin(_central_buckets(_earlier_counts(bucketed, slices, group), group))
     if wanted.count() <= _MAX_BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
+    offered = bucketed.withColumnRenamed(SLICE, "_from")
     return (
-        join_on_keys(bucketed.withColumnRenamed(SLICE, "_from"), wanted, [*group, "_bucket"], "inner")
+        join_on_keys(offered, wanted, [*group, "_bucket"], "inner")
         .where(F.col("_from") < F.col(SLICE))
         .select(*group, SLICE, "_value", "_first_place", "_last_place")
     )

@@ -1,22 +1,21 @@
 """Finding groups that are too large for one task, and cutting them into slices.
 
-A thin sample of the key columns decides which groups are hot and where to cut them. It steers
-only how rows are spread over tasks: every row is processed, and any cuts give the same result.
-There are at most ``SLICES_PER_TASK`` slices per task slot however large the data is, which is
-the size bound of everything that is gathered or broadcast here.
+A sample of the key columns decides which groups are hot and where to cut them, much as Spark
+plans a range shuffle. It steers only how rows are spread over tasks: every row is processed, and
+any cuts give the same result. However large the data is, there are at most ``SLICES_PER_TASK``
+slices per task slot, which bounds the sample and everything that is broadcast here.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.runtime import input_bytes, pin, task_count
+from lakepub.runtime import UNKNOWN_BYTES, input_bytes, pin, task_count
 
 SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
@@ -29,6 +28,8 @@ _DEFAULTS = {MIN_INPUT_BYTES: 8 * 1024 * 1024, MIN_SLICE_ROWS: 20_000}
 
 SLICES_PER_TASK = 4
 _SAMPLED_ROWS_PER_SLICE = 32
+# A generous size for a stored row, from which the sampling rate is guessed on the high side.
+_WIDE_ROW_BYTES = 2048
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -50,113 +51,94 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that fill several slices, with ``SLICE_COUNT`` for each; None if there are none."""
-    with _sample_groups(rows, keys, []) as sample:
-        return None if sample is None else pin(sample.hot_groups)
+    hot = None if is_small(rows) else _find_hot_groups(rows, keys, order=[])
+    return None if hot is None else hot.frame
 
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows with a slice number, which is null outside hot groups; and the hot groups' rows alone."""
+    """All rows with a slice number, which is null outside hot groups; and the hot rows alone."""
 
     rows: DataFrame
     hot_rows: DataFrame
 
 
 def slice_hot_groups(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], slice_as: str = SLICE
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    slice_as: str = SLICE,
+    however_small: bool = False,
 ) -> Sliced | None:
     """Number consecutive stretches of each hot group in ``order``; None if no group is hot."""
+    if not however_small and is_small(rows):
+        return None
     columns = [*rows.columns, slice_as]
-    cuts = _find_cuts(rows, group, order)
-    if cuts is not None and cuts.fall_among_ties:
+    hot = _find_hot_groups(rows, group, order)
+    if hot is not None and any(hot.table["_cuts_repeat"].to_pylist()):
         # Rows that tie in the whole order fill slices on their own. Random numbers tell them
         # apart, and are stored so that every later pass and retried task sees the same ones.
         rows, order = pin(rows.withColumn("_tie", F.rand())), [*order, "_tie"]
-        cuts = _find_cuts(rows, group, order)
-    if cuts is None:
+        hot = _find_hot_groups(rows, group, order)
+    if hot is None:
         return None
-    numbered = _number_slices(rows, group, order, cuts, slice_as)
+    numbered = _number_slices(rows, group, order, hot, slice_as)
     return Sliced(numbered.select(*columns), numbered.where(F.isnotnull("_cuts")).select(*columns))
 
 
 @dataclass(frozen=True)
-class _Sample:
-    rows: DataFrame
-    hot_groups: DataFrame
-    rows_per_slice: int
-    max_slices: int
-
+class _HotGroups:
+    """One row per hot group, held in memory so that every pass over the data sees the same ones."""
 
-@dataclass(frozen=True)
-class _Cuts:
-    by_group: DataFrame
-    most_per_group: int
-    fall_among_ties: bool
+    table: pa.Table
+    frame: DataFrame
 
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-@contextmanager
-def _sample_groups(
+def _find_hot_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
-) -> Iterator[_Sample | None]:
-    if is_small(rows):
-        yield None
-        return
-    min_slice_rows = _setting(rows, MIN_SLICE_ROWS)
-    least_per_slice = min(_SAMPLED_ROWS_PER_SLICE, min_slice_rows)
-    max_slices = SLICES_PER_TASK * task_count(rows.sparkSession)
-    columns = dict.fromkeys([*group, *order])
-    sampled = rows.select(*columns).sample(least_per_slice / min_slice_rows, seed=1).persist()
-    try:
-        sizes = sampled.groupBy(*group).agg(F.count("*").alias("_size"))
-        total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()
-        per_slice = max(least_per_slice, math.ceil((total or 0) / max_slices))
-        slice_count = (F.col("_size") / per_slice).cast("int").alias(SLICE_COUNT)
-        hot = sizes.select(*group, slice_count).where(F.col(SLICE_COUNT) >= 2)
-        any_hot = (largest or 0) >= 2 * per_slice
-        yield _Sample(sampled, hot, per_slice, max_slices) if any_hot else None
-    finally:
-        sampled.unpersist()
-
-
-def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> _Cuts | None:
-    """For each hot group, the sorted list of positions at which a new slice begins."""
-    with _sample_groups(rows, group, order) as sample:
-        if sample is None:
-            return None
-        # Thinned to a fixed number of rows per slice, the sample no longer grows with the data.
-        stride = min(_SAMPLED_ROWS_PER_SLICE, sample.rows_per_slice)
-        thinned = sample.rows.sample(stride / sample.rows_per_slice, seed=2)
+) -> _HotGroups | None:
+    """Each hot group's number of slices and, given an order, the positions at which they begin."""
+    size, max_slices = input_bytes(rows), SLICES_PER_TASK * task_count(rows.sparkSession)
+    known_rows = size // _WIDE_ROW_BYTES if size < UNKNOWN_BYTES else 0
+    slice_rows = max(_setting(rows, MIN_SLICE_ROWS), known_rows // max_slices)
+    stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
+    sample = (
+        rows.select(*dict.fromkeys([*group, *order]))
+        .sample(stride / slice_rows, seed=1)
+        .orderBy(F.rand(seed=2))
+        .limit(stride * max_slices)
+    )
+    findings = [(F.count("*") / stride).cast("int").alias(SLICE_COUNT)]
+    if order:
         positions = F.sort_array(F.collect_list(F.struct(*order)))
-        every_stride = F.filter(positions, lambda _, index: (index + 1) % stride == 0)
-        by_group = pin(
-            join_on_keys(thinned, F.broadcast(sample.hot_groups), group, "left_semi")
-            .groupBy(*group)
-            .agg(every_stride.alias("_cuts"))
-        )
-    has_repeats = F.size(F.array_distinct("_cuts")) < F.size("_cuts")
-    most, repeats = by_group.agg(F.max(F.size("_cuts")), F.bool_or(has_repeats)).first()
-    return _Cuts(by_group, most, repeats) if most else None
+        cuts = F.filter(positions, lambda _, index: (index + 1) % stride == 0)
+        repeat = F.size(F.array_distinct(cuts)) < F.size(cuts)
+        findings += [cuts.alias("_cuts"), repeat.alias("_cuts_repeat")]
+    hot = sample.groupBy(*group).agg(*findings).where(F.col(SLICE_COUNT) >= 2)
+    table = hot.toArrow()
+    if not table.num_rows:
+        return None
+    return _HotGroups(table, rows.sparkSession.createDataFrame(table, hot.schema))
 
 
 def _number_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: _Cuts, slice_as: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], hot: _HotGroups, slice_as: str
 ) -> DataFrame:
     """Count the cuts at or before each row, by a binary search of one projection per step.
 
     Plain projections stay in generated code, which reads the broadcast list in place. A
     higher-order function would have the list copied into every row.
     """
-    is_hot = F.isnotnull("_cuts")
-    found = join_on_keys(rows, F.broadcast(cuts.by_group), group, "left").withColumns(
+    cuts, is_hot = F.broadcast(hot.frame.select(*group, "_cuts")), F.isnotnull("_cuts")
+    found = join_on_keys(rows, cuts, group, "left").withColumns(
         {"_position": F.when(is_hot, F.struct(*order)), slice_as: F.when(is_hot, 0)}
     )
-    passed, position = F.col(slice_as), F.col("_position")
-    for bit in reversed(range(cuts.most_per_group.bit_length())):
-        step = 1 << bit
-        is_beyond = F.get("_cuts", passed + (step - 1)) <= position
-        found = found.withColumn(slice_as, passed + F.when(is_beyond, step).otherwise(0))
+    most_cuts = max(hot.table[SLICE_COUNT].to_pylist())
+    for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+        is_beyond = f"get(_cuts, {slice_as} + {step - 1}) <= _position"
+        found = found.withColumn(slice_as, F.expr(f"{slice_as} + if({is_beyond}, {step}, 0)"))
     return found

@@ -62,7 +62,10 @@ def feature_history(snapshot_rows: DataFrame, committed: DataFrame, layout: KeyL
     values = _value_columns(snapshot_rows, layout)
     in_queue = Window.partitionBy("queue_name").orderBy(*COMMIT_ORDER)
     timeline = committed.withColumns(
-        {"step": F.row_number().over(in_queue), "next_commit": F.lead("committed_at").over(in_queue)}
+        {
+            "step": F.row_number().over(in_queue),
+            "next_commit": F.lead("committed_at").over(in_queue),
+        }
     )
     served = layout.winners(lookup(snapshot_rows, timeline, _SNAPSHOT, "inner"), _SNAPSHOT)
 
@@ -85,7 +88,9 @@ def _value_columns(snapshot_rows: DataFrame, layout: KeyLayout) -> list[str]:
     return [name for name in snapshot_rows.columns if name not in (*_SNAPSHOT, *layout.keys)]
 
 
-def feature_drift(pointers: DataFrame, serving_rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def feature_drift(
+    pointers: DataFrame, serving_rows: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Compare the finite values of each feature in every alias's live and standby table.
 
     ``max_gap`` is the exact two-sample Kolmogorov-Smirnov statistic: the greatest distance between

@@ -13,7 +13,7 @@ from lakepub.operators.filters import is_undeleted, lacks_tag
 from lakepub.operators.outliers import clip_outliers
 from lakepub.operators.quantiles import count_rows, percentile, ranked_values
 from lakepub.plans.features import STANDARD_SCORE, ScoreRule
-from lakepub.runtime import small_frame, union_all
+from lakepub.runtime import small_frame
 from lakepub.sources.cohort import STANDARD_COHORT, CohortRules
 
 KEPT = "kept"
@@ -38,12 +38,12 @@ def filter_funnel(
         "score": score.qualifies(),
     }
     failures = (F.when(~fill_default(passes, False), name) for name, passes in tests.items())
-    judged = lake.withColumn("outcome", F.coalesce(*failures, F.lit(KEPT)))
-    judged.where(F.col("outcome") != KEPT).write.parquet(quarantine_path)
+    labelled = lake.withColumn("outcome", F.coalesce(*failures, F.lit(KEPT)))
+    labelled.where(F.col("outcome") != KEPT).write.parquet(quarantine_path)
 
     unseen = [(outcome, None, 0) for outcome in (*tests, KEPT)]
     return (
-        judged.groupBy("outcome", "entity_id")
+        labelled.groupBy("outcome", "entity_id")
         .count()
         .union(small_frame(lake.sparkSession, unseen, "outcome string, id bigint, count bigint"))
         .groupBy("outcome")
@@ -54,30 +54,34 @@ def filter_funnel(
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, the numbers of null, empty and present values and of distinct ones.
 
-    Each column is scanned on its own and counted in its own type. With columnar files that reads
-    every byte once, and nothing is widened to a common type.
+    One scan turns each cell into a narrow row with one slot per column type, so values are
+    compared in their own type and are counted before the shuffle.
     """
-
-    def profile(name: str) -> DataFrame:
-        is_null = F.isnull("value")
-        is_present = presence_flag("value", rows.schema[name].dataType) == 1
-        return (
-            rows.groupBy(F.col(name).alias("value"))
-            .count()
-            .agg(
-                F.lit(name).alias("column_name"),
-                _rows_where(is_null).alias("null_rows"),
-                _rows_where(~is_null & ~is_present).alias("empty_rows"),
-                _rows_where(is_present).alias("present_rows"),
-                F.count("value").alias("distinct_values"),
-            )
-        )
-
-    return union_all(profile(name) for name in rows.columns)
-
-
-def _rows_where(condition: Column) -> Column:
-    return fill_default(F.sum(F.when(condition, F.col("count"))), 0)
+    slots = {f"slot_{i}": t for i, t in enumerate(dict.fromkeys(f.dataType for f in rows.schema))}
+    empty = {slot: F.lit(None).cast(data_type) for slot, data_type in slots.items()}
+    by_slot = [
+        F.array(*(f.name if f.dataType == data_type else empty[slot] for f in rows.schema))
+        for slot, data_type in slots.items()
+    ]
+    cells = F.inline(F.arrays_zip(F.lit(list(range(len(rows.columns)))), *by_slot))
+    has_value = F.coalesce(*(F.when(F.isnotnull(slot), True) for slot in slots), F.lit(False))
+    is_present = sum(presence_flag(slot, data_type) for slot, data_type in slots.items()) > 0
+    counts = {
+        "null_rows": F.sum(F.when(~has_value, F.col("count"))),
+        "empty_rows": F.sum(F.when(has_value & ~is_present, F.col("count"))),
+        "present_rows": F.sum(F.when(is_present, F.col("count"))),
+        "distinct_values": F.count_if(has_value),
+    }
+    profile = (
+        rows.select(cells.alias("position", *slots))
+        .groupBy("position", *slots)
+        .count()
+        .groupBy("position")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    ddl = "position int, column_name string"
+    names = small_frame(rows.sparkSession, enumerate(rows.columns), ddl)
+    return names.join(profile, "position", "left").drop("position").fillna(0)
 
 
 def presence_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

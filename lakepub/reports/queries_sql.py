@@ -7,7 +7,7 @@ from lakepub.sources.queries_sql import COHORT
 from lakepub.storage.queries_sql import BUCKET_COMMITS, BUCKET_ENTRIES, QUEUE_COMMITS
 
 FILTER_FUNNEL = f"""
-WITH judged AS (
+WITH labelled AS (
     SELECT entity_id, CASE
         WHEN ({IS_UNBLOCKED}) IS NOT TRUE THEN 'tags'
         WHEN deleted IS DISTINCT FROM 0 THEN 'deleted'
@@ -17,9 +17,9 @@ WITH judged AS (
         ELSE 'score' END AS outcome
     FROM lake_records
 )
-SELECT outcome, count(judged.outcome) AS row_count, count(DISTINCT entity_id) AS entity_count
+SELECT outcome, count(labelled.outcome) AS row_count, count(DISTINCT entity_id) AS entity_count
 FROM unnest(['tags', 'deleted', 'tier', 'row_id', 'kept', 'score']) outcomes(outcome)
-LEFT JOIN judged USING (outcome)
+LEFT JOIN labelled USING (outcome)
 GROUP BY outcome
 """
 

@@ -43,8 +43,9 @@ def abandoned_snapshots(listing: DataFrame, root: str = QUEUE_ROOT) -> DataFrame
         )
     )
     abandoned = pin_unless_small(folders.where(~F.col("is_committed")).drop("is_committed"))
-    last_commits = commits(listing, root).groupBy("queue_name").agg(F.max("committed_at").alias("at"))
-    superseded = fill_default(F.col("at") > F.col("last_write"), False)
+    last_commit = F.max("committed_at").alias("last_commit")
+    last_commits = commits(listing, root).groupBy("queue_name").agg(last_commit)
+    superseded = fill_default(F.col("last_commit") > F.col("last_write"), False)
     return lookup(abandoned, last_commits, ["queue_name"]).select(
         *abandoned.columns, superseded.alias("superseded")
     )

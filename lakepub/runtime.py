@@ -22,7 +22,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
-MAX_NAMES = 100_000
+
+# The size that Spark reports for an input that it knows nothing about.
+UNKNOWN_BYTES = 2**63 - 1
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,9 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise InvalidJob("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lakepub-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakepub-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -47,9 +48,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where the loss of an executor can't hurt."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into the shared folder, where the loss of an executor can't hurt.
+
+    A Parquet table is used rather than a checkpoint: later passes read only the columns that they
+    need, and Spark knows its true size when it chooses how to join it.
+    """
+    path = scratch_folder(rows.sparkSession, "pinned")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -84,11 +90,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def collect_names(rows: DataFrame, limit: int = MAX_NAMES) -> list[Row]:
-    """Collect a list of tables, snapshots or groups to work on; one that is too long is an error."""
-    found = rows.take(limit + 1)
-    if len(found) > limit:
-        raise InvalidJob(f"more than {limit} rows of {rows.columns} for one job")
+def collect_bounded(rows: DataFrame, bound: int = 100_000) -> list[Row]:
+    """Collect a short list, such as the aliases to work on. A longer one is an error, never cut."""
+    found = rows.take(bound + 1)
+    if len(found) > bound:
+        raise InvalidJob(f"one job cannot handle more than {bound} rows of {rows.columns}")
     return found
 
 

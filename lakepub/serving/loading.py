@@ -66,8 +66,10 @@ def fit_to_table(store: ServingStore, table: str, rows: DataFrame, layout: KeyLa
     return require_types(rows, types, subject).select(*types)
 
 
-def truncate_and_append(store: ServingStore, table: str, rows: DataFrame, layout: KeyLayout) -> None:
-    """Empty the table, then load one row per key in key order. Rows with a null key are left out."""
+def truncate_and_append(
+    store: ServingStore, table: str, rows: DataFrame, layout: KeyLayout
+) -> None:
+    """Empty the table, then load one row per key in key order. Null keys are left out."""
     rows = fit_to_table(store, table, rows, layout)
     arranged = layout.in_key_order(layout.winners(rows))
     store.truncate(table, rows.schema)

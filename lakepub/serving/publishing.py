@@ -124,7 +124,7 @@ def publish_all(jobs: Sequence[Publication]) -> list[PublishResult]:
 def publish_report(
     spark: SparkSession, jobs: Sequence[Publication], results: Sequence[PublishResult]
 ) -> DataFrame:
-    """One row per alias after :func:`publish_all`, with the rows that are stored or were rejected."""
+    """One row per alias after :func:`publish_all`, counting the stored and the rejected rows."""
     outcomes, marks = [], [small_frame(spark, [], "table_alias string, counter string")]
     for job, result in zip(jobs, results, strict=True):
         tables = {role: result.pointer.table(role) for role in ROLES}
@@ -154,8 +154,8 @@ def roll_back(store: ServingStore, alias: str) -> bool:
     """
     pointer = store.pointer(alias)
     standby = pointer.table("standby")
-    is_usable = pointer.names_two_tables and not pointer.standby_loading and store.has_table(standby)
-    if not is_usable or store.read(standby).isEmpty():
+    is_complete = pointer.names_two_tables and not pointer.standby_loading
+    if not is_complete or not store.has_table(standby) or store.read(standby).isEmpty():
         return False
     store.save_pointer(pointer.swapped())
     log.info("%s rolled back to %s", alias, standby)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakepub.errors import NoCommittedSnapshot
 from lakepub.functions.times import month_of_year
 from lakepub.operators.keyed import changes_by_key, key_origins
-from lakepub.runtime import collect_names, run_concurrently, small_frame, union_all
+from lakepub.runtime import collect_bounded, run_concurrently, small_frame, union_all
 from lakepub.serving import loading
 from lakepub.serving.enrich import attach_features
 from lakepub.serving.loading import FEATURE_LAYOUT, KeyLayout
@@ -70,7 +70,7 @@ def publish_blue_green(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_all_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every alias from the queue of its name, and report how each one ended."""
     rehearsal = Rehearsal(spark, data_dir)
-    queued = collect_names(rehearsal.snapshot_rows.select("queue_name").distinct())
+    queued = collect_bounded(rehearsal.snapshot_rows.select("queue_name").distinct())
     aliases = sorted({*rehearsal.pointers, *(row.queue_name for row in queued)})
     queues = rehearsal.queues(aliases)
     jobs = []
@@ -158,7 +158,8 @@ def rollback_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     def roll_back_and_read(alias: str) -> DataFrame:
         rolled_back = roll_back(store, alias)
         live = store.pointer(alias).table("live")
-        return _labelled(store.read(live), table_alias=alias, live_table=live, rolled_back=rolled_back)
+        rows = store.read(live)
+        return _labelled(rows, table_alias=alias, live_table=live, rolled_back=rolled_back)
 
     return union_all(run_concurrently(spark, roll_back_and_read, rehearsal.pointers))
 

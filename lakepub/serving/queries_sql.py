@@ -30,7 +30,7 @@ def pointers_of(aliases: str) -> str:
 
 
 NEWEST_COMMITS = f"SELECT queue_name, snapshot_name FROM ({QUEUE_COMMITS}) WHERE recency = 1"
-NEWEST_ROWS = f"SELECT * FROM snapshot_rows JOIN ({NEWEST_COMMITS}) USING (queue_name, snapshot_name)"
+NEWEST_ROWS = f"FROM snapshot_rows JOIN ({NEWEST_COMMITS}) USING (queue_name, snapshot_name)"
 NEWEST_WINNERS = winners_of(NEWEST_ROWS, "queue_name, item_key, end_month")
 
 MAIN_POINTER = pointers_of("SELECT 'item_features'")
@@ -39,7 +39,9 @@ MAIN_LIVE_ROWS = f"""
 SELECT {FEATURE_COLUMNS} FROM serving_rows WHERE table_name = (SELECT live FROM ({MAIN_POINTER}))
 """
 
-NEWEST_SNAPSHOT = f"SELECT {FEATURE_COLUMNS} FROM ({NEWEST_ROWS}) WHERE queue_name = 'item_features'"
+NEWEST_SNAPSHOT = f"""
+SELECT {FEATURE_COLUMNS} FROM ({NEWEST_ROWS}) WHERE queue_name = 'item_features'
+"""
 MAIN_WINNERS = winners_of(NEWEST_SNAPSHOT)
 
 TABLES_AFTER_PUBLISH = f"""
@@ -51,9 +53,11 @@ FROM serving_rows JOIN pointer ON table_name IN (live, standby)
 WHERE table_name <> standby OR NOT {MAIN_IS_COMMITTED}
 """
 
+_ALL_ALIASES = "SELECT table_alias FROM table_pointers UNION SELECT queue_name FROM snapshot_rows"
+
 PUBLISH_OUTCOMES = f"""
 WITH pointers AS (
-    {pointers_of("SELECT table_alias FROM table_pointers UNION SELECT queue_name FROM snapshot_rows")}
+    {pointers_of(_ALL_ALIASES)}
 ), sized AS (
     SELECT *,
         (SELECT count(*) FROM serving_rows WHERE table_name = live) AS live_before,

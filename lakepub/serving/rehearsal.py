@@ -61,7 +61,8 @@ class Rehearsal:
 
     def queues(self, names: Collection[str] | None = None) -> dict[str, SnapshotQueue]:
         """Restore the named queues, or all that have a commit."""
-        return restore.restore_queues(self.snapshot_rows, self.listing, f"{self.path}/queues", names)
+        path = f"{self.path}/queues"
+        return restore.restore_queues(self.snapshot_rows, self.listing, path, names)
 
     def store(self, aliases: Iterable[str], namespace: str = "store") -> FolderStore:
         """Restore these aliases and their tables."""

@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.runtime import collect_names, run_concurrently
+from lakepub.runtime import collect_bounded, run_concurrently
 from lakepub.serving.pointers import Pointer
 from lakepub.serving.stores import FolderStore
 from lakepub.storage.commits import commits
@@ -33,7 +33,7 @@ _SNAPSHOT = ("queue_name", "snapshot_name")
 
 def exported_pointers(pointers: DataFrame) -> dict[str, Pointer]:
     """The rows of an exported pointer table, by alias."""
-    rows = collect_names(pointers.select("table_alias", "live_table", "standby_table"))
+    rows = collect_bounded(pointers.select("table_alias", "live_table", "standby_table"))
     return {row.table_alias: Pointer(*row) for row in rows}
 
 
@@ -91,7 +91,7 @@ def restore_queues(
 
     listed = defaultdict(list)
     no_rows = snapshot_rows.drop(*_SNAPSHOT).where(F.lit(False))
-    for queue, snapshot, committed_at in collect_names(commits(listing).where(is_wanted)):
+    for queue, snapshot, committed_at in collect_bounded(commits(listing).where(is_wanted)):
         if is_folder_name(queue) and is_folder_name(snapshot):
             listed[queue].append(Commit(committed_at, snapshot))
             if (queue, snapshot) not in folders:

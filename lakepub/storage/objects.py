@@ -141,7 +141,8 @@ def plan_deletion(requests: DataFrame, confined_to: str) -> DataFrame:
     """The distinct requested keys, with ``is_allowed`` for safe ones inside ``confined_to``."""
     key = F.col("object_key")
     is_allowed = is_safe_key(key) & key.startswith(confined_to.rstrip("/") + "/")
-    return requests.select(key).where(key.isNotNull()).distinct().withColumn("is_allowed", is_allowed)
+    keys = requests.select(key).where(key.isNotNull()).distinct()
+    return keys.withColumn("is_allowed", is_allowed)
 
 
 def delete_objects(

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import uuid
+from copy import copy
 from datetime import datetime, timedelta
-from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -14,16 +13,20 @@ COMMIT_MARKER = "_SUCCESS"
 # A writer option that leaves the commit marker to the caller.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# A reader option that takes brackets and stars in a path literally.
+NO_GLOBS = {"__globPaths__": "false"}
+
 
 class SharedPath:
     """A path that is opened through Hadoop, and so with the session's schemes and credentials."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.spark = spark
         self.uri = uri.rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.uri}/{name}")
+        return self._beside(f"{self.uri}/{name}")
 
     def __str__(self) -> str:
         return self.uri
@@ -36,12 +39,7 @@ class SharedPath:
     @property
     def parent(self) -> SharedPath:
         """The enclosing folder."""
-        return SharedPath(self.spark, self.uri.rpartition("/")[0])
-
-    @property
-    def literal_glob(self) -> str:
-        """The path for a Spark reader, which would otherwise expand brackets and stars in it."""
-        return re.sub(r"([\[\]{}*?\\])", r"\\\1", self.uri)
+        return self._beside(self.uri.rpartition("/")[0])
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
@@ -96,10 +94,11 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory() == folders)
         return [self / name for name in sorted(names)]
 
-    @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+    def _beside(self, uri: str) -> SharedPath:
+        other = copy(self)
+        other.uri = uri
+        return other
 
-    @cached_property
-    def _file_system(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    @property
+    def _path(self):
+        return self._new_path(self.uri)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepub.runtime import scratch_folder
+from lakepub.runtime import pin, scratch_folder
 from lakepub.sources.tables import lake_of, read_table
 from lakepub.storage.commits import commits, with_recency
 from lakepub.storage.expiry import plan_expiry
@@ -19,26 +19,23 @@ def committed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the delete list that trims every queue to its three newest snapshots."""
-    plan = plan_expiry(read_table(spark, data_dir, "bucket_objects"), keep=3)
-    path = scratch_folder(spark, "delete-list")
-    plan.write.parquet(path)
-    return spark.read.schema(plan.schema).parquet(path)
+    return pin(plan_expiry(read_table(spark, data_dir, "bucket_objects"), keep=3))
 
 
 def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the lake as JSON lines, and return each line with some members parsed back."""
     path = scratch_folder(spark, "json-export")
     write_json_lines(lake_of(spark, data_dir), path)
-    members = "row_id bigint, payload string, started_at string, ended_at string"
+    members = F.col("members")
     return (
         spark.read.text(path)
-        .withColumn("parsed", F.from_json("value", members))
+        .withColumn("members", F.from_json("value", "map<string, string>"))
         .select(
-            "parsed.row_id",
-            "parsed.payload",
-            F.col("parsed.started_at").alias("started_text"),
-            F.col("parsed.ended_at").alias("ended_text"),
-            F.size(F.json_object_keys("value")).alias("member_count"),
+            members["row_id"].cast("bigint").alias("row_id"),
+            members["payload"].alias("payload"),
+            members["started_at"].alias("started_text"),
+            members["ended_at"].alias("ended_text"),
+            F.size(members).alias("member_count"),
             F.col("value").alias("json_text"),
         )
     )

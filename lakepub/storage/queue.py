@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakepub.errors import InvalidJob, NoCommittedSnapshot
 from lakepub.functions.times import as_utc
-from lakepub.storage.paths import COMMIT_MARKER, NO_MARKER, SharedPath
+from lakepub.storage.paths import COMMIT_MARKER, NO_GLOBS, NO_MARKER, SharedPath
 
 # The name of a snapshot folder, from the UTC time of the run that wrote it.
 SNAPSHOT_NAME_FORMAT = "%Y%m%d-%H%M%S.parquet"
@@ -66,7 +66,7 @@ class SnapshotQueue:
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of one committed snapshot, by default the newest."""
         name = (commit or self.newest()).snapshot_name
-        return self.spark.read.parquet(self._snapshot(name).literal_glob)
+        return self.spark.read.options(**NO_GLOBS).parquet(self._snapshot(name).uri)
 
     def _snapshot(self, name: str) -> SharedPath:
         if not is_folder_name(name):

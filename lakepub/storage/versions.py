@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakepub.errors import MissingTable
-from lakepub.storage.paths import COMMIT_MARKER, NO_MARKER, SharedPath
+from lakepub.storage.paths import COMMIT_MARKER, NO_GLOBS, NO_MARKER, SharedPath
 
 _VERSION_NAME = re.compile(r"(\d{10})-(full|added)-\w+")
 
@@ -66,8 +66,8 @@ class VersionedFolder:
         if not versions:
             raise MissingTable(f"nothing has been committed to {self.folder}")
         schema = StructType.fromJson(json.loads((versions[-1].folder / COMMIT_MARKER).read_text()))
-        paths = [version.folder.literal_glob for version in versions]
-        return self.spark.read.load(paths, self.file_format, schema, **self.options)
+        paths = [version.folder.uri for version in versions]
+        return self.spark.read.load(paths, self.file_format, schema, **self.options, **NO_GLOBS)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> None:
         """Commit ``rows`` as the whole content."""

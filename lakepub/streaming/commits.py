@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakepub.operators.records import RecordType
-from lakepub.runtime import collect_names, run_concurrently
+from lakepub.runtime import collect_bounded, run_concurrently
 from lakepub.serving.publishing import Publication, publish
 from lakepub.storage.commits import COMMIT_ORDER, QUEUE_ROOT, commits
 from lakepub.storage.queue import Commit
@@ -33,7 +33,7 @@ def publish_on_commit(
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         newest = batch.groupBy("queue_name").agg(F.max(F.struct(*COMMIT_ORDER)))
-        due = [(publication_for(queue), Commit(*commit)) for queue, commit in collect_names(newest)]
+        due = [(publication_for(queue), Commit(*last)) for queue, last in collect_bounded(newest)]
         wanted = [(job, commit) for job, commit in due if job is not None]
         run_concurrently(batch.sparkSession, lambda pair: publish(*pair), wanted)
 

@@ -18,8 +18,9 @@ _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_INPUT_BYTES_PER_PARTITION = 32 * 1024 * 1024
+_MIN_BYTES_PER_PARTITION = 2 * 1024 * 1024
 
 
 def read_file_stream(
@@ -51,7 +52,8 @@ def catch_up(
     spark: SparkSession, job: DataStreamWriter, progress_path: str, partitions: int | None = None
 ) -> None:
     """Process everything that has arrived since the job last ran, then stop it."""
-    start_stream(spark, job.trigger(availableNow=True), progress_path, partitions).awaitTermination()
+    query = start_stream(spark, job.trigger(availableNow=True), progress_path, partitions)
+    query.awaitTermination()
 
 
 def replay(
@@ -79,7 +81,7 @@ def replay(
         return staged
 
     # A stateful stream can't merge small partitions as a batch does, so they are sized here.
-    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _INPUT_BYTES_PER_PARTITION)
+    wanted = input_bytes(rows) // _MIN_BYTES_PER_PARTITION + 1
     partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
     landing = folder / "landing"
     for staged in run_concurrently(spark, stage, periods):

@@ -28,12 +28,16 @@ from lakepub.plans.features import (
     touched_entities,
 )
 from lakepub.sources.cohort import STANDARD_COHORT, CohortRules, cleanse, select_cohort
+from lakepub.sources.lake import LAKE_RECORD
 from lakepub.storage.versions import MergedTable
 
 
 class LakeStreamJob(ABC):
     """A job that keeps a table at ``path`` up to date from a stream of lake records."""
 
+    #: The columns that the job's stream has to declare.
+    reads = LAKE_RECORD.without("payload")
+
     def __init__(self, spark: SparkSession, path: str, rules: CohortRules = STANDARD_COHORT):
         self.spark = spark
         self.path = path
@@ -78,6 +82,8 @@ class DropRedeliveries(AppendingJob):
     The state holds an id and a SHA-256 digest per version, however large its payload is.
     """
 
+    reads = LAKE_RECORD
+
     def new_rows(self, records: DataFrame) -> DataFrame:
         versions = filter_not_null(records, ["row_id"]).drop("landed_at")
         # Adding zero turns -0.0 into 0.0, which it equals.
@@ -106,7 +112,11 @@ class KeyedJob(LakeStreamJob):
         """The stream of rows to merge."""
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        merge = partial(self._table().merge, resolved=self.batches_are_keyed)
+        # A repeated batch is merged again, which changes nothing. It must not be skipped, because
+        # Spark stores an aggregation's state only while its output is being read.
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            self._table().merge(batch, resolved=self.batches_are_keyed)
+
         changes = self.changed_rows(self._cohort(records))
         return changes.writeStream.outputMode("update").foreachBatch(merge)
 

@@ -1,4 +1,4 @@
-"""Ready-made runs of the stream jobs: each replays a whole table of a data folder, with restarts."""
+"""Ready-made runs of the stream jobs. Each replays a table of a data folder, with restarts."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from lakepub.runtime import run_concurrently, scratch_folder, union_all
 from lakepub.serving.loading import FEATURE_LAYOUT
 from lakepub.serving.publishing import Publication, create_alias, read_alias
 from lakepub.serving.rehearsal import Rehearsal
-from lakepub.sources.lake import LAKE_RECORD
 from lakepub.sources.tables import lake_of
 from lakepub.streaming import lake
 from lakepub.streaming.commits import ANNOUNCEMENT, publish_on_commit
@@ -21,7 +20,7 @@ from lakepub.streaming.files import replay
 def _replay_lake(spark: SparkSession, data_dir: str, kind: type[lake.LakeStreamJob]) -> DataFrame:
     work = scratch_folder(spark, "stream")
     job = kind(spark, f"{work}/table")
-    replay(lake_of(spark, data_dir), LAKE_RECORD, job.writer, work)
+    replay(lake_of(spark, data_dir), job.reads, job.writer, work)
     return job.read()
 
 
@@ -69,7 +68,10 @@ def stream_publish_on_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     served = [
         read_alias(store, alias).withColumns(
-            {"table_alias": F.lit(alias), "snapshot_name": F.lit(store.pointer(alias).live_snapshot)}
+            {
+                "table_alias": F.lit(alias),
+                "snapshot_name": F.lit(store.pointer(alias).live_snapshot),
+            }
         )
         for alias in jobs
     ]
