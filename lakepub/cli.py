@@ -20,7 +20,7 @@ from lakepub.serving.stores import CatalogStore, FolderStore, ServingStore, wide
 from lakepub.sources.cache import refresh_cache
 from lakepub.storage.commits import QUEUE_ROOT
 from lakepub.storage.expiry import plan_expiry
-from lakepub.storage.objects import list_objects
+from lakepub.storage.listing import list_objects
 from lakepub.storage.queue import SnapshotQueue
 
 log = logging.getLogger(__name__)

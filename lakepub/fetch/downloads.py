@@ -13,14 +13,10 @@ from lakepub.fetch.calls import OK, status_code, stored_replies
 from lakepub.fetch.replies import ReplySource
 from lakepub.functions.values import fill_default
 from lakepub.operators.lookup import lookup
-from lakepub.runtime import pin, spread
-from lakepub.storage.objects import (
-    map_in_tasks,
-    open_root,
-    read_chunks,
-    with_storable_flag,
-    write_file,
-)
+from lakepub.operators.object_keys import with_storable_flag
+from lakepub.runtime import pin
+from lakepub.storage.paths import SharedPath
+from lakepub.storage.tasks import map_in_tasks, open_root, read_chunks, write_file
 
 REFUSED = 0
 
@@ -64,9 +60,10 @@ def fetch_files(requests: DataFrame, source: ReplySource, root: str, work_path:
 
 def store_bodies(bodies: DataFrame, root: str, spool: str) -> DataFrame:
     """Write each distinct ``destination`` that has a body, and describe the files found after."""
-    work = spread(bodies.select("destination", "body", "body_file"), "destination")
+    folders = (SharedPath(bodies.sparkSession, path).qualified_uri for path in (root, spool))
+    work = bodies.select("destination", "body", "body_file")
     ddl = "destination string, file_bytes bigint, file_md5 string"
-    return pin(map_in_tasks(work, partial(_store, root, spool), ddl))
+    return pin(map_in_tasks(work, "destination", partial(_store, *folders), ddl))
 
 
 def _store(root: str, spool: str, bodies: Iterator[tuple]) -> Iterator[tuple]:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from lakepub.fetch.calls import OK, fetch_json, stored_replies
 from lakepub.fetch.downloads import is_download, store_bodies
-from lakepub.fetch.replies import CHUNK_BYTES, ReplySource
+from lakepub.fetch.replies import ReplySource
 from lakepub.functions.json_text import is_json_object, json_members, typed_members
 from lakepub.operators.keyed import collapse_by_key
 from lakepub.operators.records import RecordType, conform
-from lakepub.runtime import spread
-from lakepub.storage.objects import map_in_tasks, open_root
+from lakepub.storage.paths import SharedPath
+from lakepub.storage.tasks import CHUNK_BYTES, map_in_tasks, open_root
 
 OFFER = RecordType(
     types={"title": "string", "rating": "double", "stock": "bigint"},
@@ -73,8 +73,9 @@ def load_feeds(requests: DataFrame, source: ReplySource, path: str, record: Reco
     store_bodies(downloads, files, spool)
 
     blocks = map_in_tasks(
-        spread(downloads.select("url", "destination"), "destination"),
-        partial(_read_blocks, files),
+        downloads.select("url", "destination"),
+        "destination",
+        partial(_read_blocks, SharedPath(requests.sparkSession, files).qualified_uri),
         "url string, first_line int, block string",
         rows_per_batch=256,
     )

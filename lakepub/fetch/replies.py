@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepub.functions.values import fill_default
-from lakepub.runtime import spread
-from lakepub.storage.objects import map_in_tasks, open_root, write_file
+from lakepub.storage.paths import SharedPath
+from lakepub.storage.tasks import CHUNK_BYTES, map_in_tasks, open_root, write_file
 
 DEFAULT_TIMEOUT_SECONDS = 0.5
-CHUNK_BYTES = 512 * 1024
 
 # ``http_status`` is null where no reply came. A body is either in ``body`` or, if it is large and
 # the caller offered a spool folder, in the file ``body_file`` of that folder.
@@ -76,8 +75,8 @@ class NetworkReplies:
     new_session: Callable[[], Any] | None = None
 
     def get(self, urls: DataFrame, attempt: int, spool: str | None) -> DataFrame:
-        task = partial(self._call_all, spool)
-        return map_in_tasks(spread(urls, "url"), task, REPLY_DDL, rows_per_batch=64)
+        task = partial(self._call_all, spool and SharedPath(urls.sparkSession, spool).qualified_uri)
+        return map_in_tasks(urls, "url", task, REPLY_DDL, rows_per_batch=64)
 
     def _call_all(self, spool: str | None, urls: Iterator[tuple]) -> Iterator[tuple]:
         import requests

@@ -70,14 +70,6 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(work: DataFrame, column: str) -> DataFrame:
-    """Deal out a work list, such as URLs or file names, to all cores.
-
-    Such rows are tiny and slow to process, so Spark's sizing by bytes would give them one task.
-    """
-    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, column)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -138,10 +138,15 @@ def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
     store = rehearsal.store(aliases)
 
     def read(alias: str) -> DataFrame:
-        tables = {role: store.pointer(alias).table(role) for role in ROLES}
+        pointer = store.pointer(alias)
         return union_all(
-            _labelled(store.read(table), table_alias=alias, table_role=role, table_name=table)
-            for role, table in tables.items()
+            _labelled(
+                read_alias(store, alias, role),
+                table_alias=alias,
+                table_role=role,
+                table_name=pointer.table(role),
+            )
+            for role in ROLES
         )
 
     return union_all(map(read, aliases))
@@ -157,8 +162,7 @@ def rollback_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def roll_back_and_read(alias: str) -> DataFrame:
         rolled_back = roll_back(store, alias)
-        live = store.pointer(alias).table("live")
-        rows = store.read(live)
+        rows, live = read_alias(store, alias), store.pointer(alias).table("live")
         return _labelled(rows, table_alias=alias, live_table=live, rolled_back=rolled_back)
 
     return union_all(run_concurrently(spark, roll_back_and_read, rehearsal.pointers))

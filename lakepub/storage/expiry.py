@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakepub.errors import InvalidJob
 from lakepub.operators.lookup import lookup
 from lakepub.storage.commits import COMMIT_ORDER, QUEUE_ROOT, commits, queue_entries
-from lakepub.storage.objects import delete_objects
+from lakepub.storage.deletion import delete_objects
 
 MARKER_WAVE, DATA_WAVE = 1, 2
 

@@ -41,6 +41,11 @@ class SharedPath:
         """The enclosing folder."""
         return self._beside(self.uri.rpartition("/")[0])
 
+    @property
+    def qualified_uri(self) -> str:
+        """The path with its scheme and host, for code that doesn't know the default file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)

@@ -10,8 +10,9 @@ from pyspark import cloudpickle
 from urllib3 import HTTPResponse
 
 from lakepub.fetch import calls, downloads, queries, records
-from lakepub.fetch.replies import CHUNK_BYTES, NetworkReplies, RecordedReplies
+from lakepub.fetch.replies import NetworkReplies, RecordedReplies
 from lakepub.runtime import small_frame
+from lakepub.storage.tasks import CHUNK_BYTES
 from tests.builders import BROKEN
 from tests.by_hand import NOT_JSON, offer, parse_strictly, table_rows
 from tests.compare import assert_rows

@@ -10,9 +10,11 @@ import pytest
 from lakepub.errors import InvalidJob, MissingTable, NoCommittedSnapshot
 from lakepub.runtime import small_frame
 from lakepub.storage import queries
+from lakepub.storage.deletion import delete_objects
 from lakepub.storage.expiry import carry_out_expiry, plan_expiry
-from lakepub.storage.objects import delete_objects, list_objects, open_root, write_file
+from lakepub.storage.listing import list_objects
 from lakepub.storage.queue import Commit, SnapshotQueue
+from lakepub.storage.tasks import open_root, write_file
 from lakepub.storage.versions import MergedTable, VersionedFolder
 from tests.builders import BROKEN, failing
 from tests.by_hand import table_rows
@@ -85,11 +87,11 @@ def test_merged_table_compacts_and_skips_a_repeated_batch(spark, tmp_path):
     assert_rows(table.read(), spark.range(4))
 
 
-def test_listing_is_complete_when_folders_are_handed_back(spark, tmp_path):
+def test_listing_is_complete_when_work_is_handed_back(spark, tmp_path):
     keys = [f"flat/{number}" for number in range(2500)]
     keys += [f"tree/{a}/{b}/{c}/_hidden" for a in "xyz" for b in "xyz" for c in "xy"]
     root = make_files(tmp_path, dict.fromkeys([*keys, "trek", "other/skipped"], 60))
-    listed = list_objects(spark, f"file://{root}", ["flat/", "tre", "absent/"], folders_per_task=2)
+    listed = list_objects(spark, f"file://{root}", ["flat/", "tre", "absent/"], keys_per_walk=3)
     prefix_of = {"f": "flat/", "t": "tre"}
     minute_one = datetime(1970, 1, 1, 0, 1)
     assert_rows(listed, [(prefix_of[key[0]], key, 0, minute_one) for key in [*keys, "trek"]])
