@@ -19,7 +19,7 @@ from lakepub.serving.publishing import Publication, create_alias, publish, roll_
 from lakepub.serving.stores import CatalogStore, FolderStore, ServingStore, wide_column_store
 from lakepub.sources.cache import refresh_cache
 from lakepub.storage.commits import QUEUE_ROOT
-from lakepub.storage.expiry import plan_expiry
+from lakepub.storage.expiry import plan_expiry, plan_version_expiry
 from lakepub.storage.listing import list_objects
 from lakepub.storage.queue import SnapshotQueue
 
@@ -94,6 +94,12 @@ def _plan_expiry(spark: SparkSession, args: Namespace) -> None:
     plan_expiry(spark.read.parquet(args.listing), args.keep, args.root).write.parquet(args.output)
 
 
+def _plan_version_expiry(spark: SparkSession, args: Namespace) -> None:
+    """Write the list of objects that belong to replaced versions of caches and folder tables."""
+    listing = spark.read.parquet(args.listing)
+    plan_version_expiry(listing, args.replaced_before).write.parquet(args.output)
+
+
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """GET a Parquet table of URLs, as JSON calls or as downloads."""
     requests, network = spark.read.parquet(args.requests), NetworkReplies(args.timeout)
@@ -152,6 +158,9 @@ def _parser() -> ArgumentParser:
     expiry.add_argument("--keep", type=int, default=3, help="snapshots kept per queue")
     expiry.add_argument("--root", default=QUEUE_ROOT, help="the folder of the queues")
 
+    versions = command("plan-version-expiry", _plan_version_expiry, "--listing", "--output")
+    versions.add_argument("--replaced-before", type=datetime.fromisoformat, required=True)
+
     fetching = command("fetch", _fetch, "--requests", "--replies", "--output")
     fetching.add_argument("--download-to", help="the root of the requests' destinations")
     fetching.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS, help="seconds")

@@ -16,9 +16,7 @@ from lakepub.functions.values import ColumnOrName, as_column, fill_default
 
 SECONDS_PER_HOUR = 3600
 
-# Counting from year 1 keeps every count positive, so dropping the fraction always cuts down.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -33,22 +31,25 @@ def utc_literal(moment: datetime) -> Column:
 
 def zoned_to_utc(instant: ColumnOrName) -> Column:
     """A zoned ``timestamp`` as the ``timestamp_ntz`` that a UTC clock shows."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_UNIX_EPOCH))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
 def second_number(time: ColumnOrName) -> Column:
-    """The whole seconds since the start of year 1."""
-    return (as_column(time) - F.expr(_ORIGIN)).cast("long")
+    """The whole seconds since 1970, always cut down, where Spark alone would cut towards 1970."""
+    seconds = F.unix_timestamp(time)
+    cut_time = F.timestamp_add("SECOND", seconds, F.expr(_EPOCH))
+    was_cut_up = (seconds <= 0) & (cut_time > as_column(time))
+    return seconds - was_cut_up.cast("int")
 
 
 def hour_number(time: ColumnOrName) -> Column:
-    """The whole hours since the start of year 1; consecutive hours get consecutive numbers."""
+    """The whole hours since 1970; consecutive hours get consecutive numbers."""
     return F.floor(second_number(time) / SECONDS_PER_HOUR)
 
 
 def hour_start(number: ColumnOrName) -> Column:
     """The time at which the hour with that :func:`hour_number` begins."""
-    return F.timestamp_add("HOUR", number, F.expr(_ORIGIN))
+    return F.timestamp_add("HOUR", number, F.expr(_EPOCH))
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -1,9 +1,9 @@
-"""Finding groups that are too large for one task, and cutting them into slices.
+"""Finding hot groups, which exceed one task's share of the rows, and cutting them into slices.
 
 A sample of the key columns decides which groups are hot and where to cut them, much as Spark
 plans a range shuffle. It steers only how rows are spread over tasks: every row is processed, and
 any cuts give the same result. However large the data is, there are at most ``SLICES_PER_TASK``
-slices per task slot, which bounds the sample and everything that is broadcast here.
+slices per task, which bounds the sample and everything that is broadcast here.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that fill several slices, with ``SLICE_COUNT`` for each; None if there are none."""
+    """The hot keys, with ``SLICE_COUNT`` for each; None if there are none."""
     hot = None if is_small(rows) else _find_hot_groups(rows, keys, order=[])
     return None if hot is None else hot.frame
 
@@ -118,7 +118,7 @@ def _find_hot_groups(
         cuts = F.filter(positions, lambda _, index: (index + 1) % stride == 0)
         repeat = F.size(F.array_distinct(cuts)) < F.size(cuts)
         findings += [cuts.alias("_cuts"), repeat.alias("_cuts_repeat")]
-    hot = sample.groupBy(*group).agg(*findings).where(F.col(SLICE_COUNT) >= 2)
+    hot = sample.groupBy(*group).agg(*findings).where(F.col(SLICE_COUNT) >= SLICES_PER_TASK)
     table = hot.toArrow()
     if not table.num_rows:
         return None

@@ -51,11 +51,15 @@ class PublishResult:
 
 
 def create_alias(store: ServingStore, alias: str, schema: StructType) -> Pointer:
-    """Give an alias the tables ``<alias>_a`` and ``<alias>_b``, unless it has a pointer already."""
+    """Give an alias the tables ``<alias>_a`` and ``<alias>_b``, unless its pointer names any.
+
+    An alias that has so far been loaded in place keeps that table as its live one.
+    """
     pointer = store.pointer(alias)
-    if pointer != Pointer(alias):
+    if (pointer.live_table, pointer.standby_table) != (None, None):
         return pointer
-    pointer = Pointer(alias, f"{alias}_a", f"{alias}_b")
+    live = alias if pointer.live_snapshot else f"{alias}_a"
+    pointer = replace(pointer, live_table=live, standby_table=f"{alias}_b")
     for table in sorted(pointer.tables):
         if not store.has_table(table):
             store.truncate(table, schema)

@@ -115,6 +115,6 @@ def _write_split(
         folders = {
             (*values, unquote(child.name).removeprefix(f"{label}==")): child
             for values, folder in folders.items()
-            for child in folder.subfolders()
+            for child in folder.children()
         }
     return folders

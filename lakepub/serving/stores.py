@@ -106,7 +106,7 @@ class FolderStore(ServingStore):
         self.versions(table).replace(rows)
 
     def pointer(self, alias: str) -> Pointer:
-        stored = [file for file in self._history(alias).files() if file.name.endswith(".json")]
+        stored = [file for file in self._history(alias).children() if file.name.endswith(".json")]
         return Pointer(**json.loads(stored[-1].read_text())) if stored else Pointer(alias)
 
     def _write_pointer(self, pointer: Pointer) -> None:

@@ -1,16 +1,20 @@
-"""Planning the clean-up of snapshots that nobody will read again."""
+"""Planning the clean-up of snapshots and versions that nobody will read again."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepub.errors import InvalidJob
+from lakepub.functions.times import utc_literal
 from lakepub.operators.lookup import lookup
 from lakepub.storage.commits import COMMIT_ORDER, QUEUE_ROOT, commits, queue_entries
 from lakepub.storage.deletion import delete_objects
+from lakepub.storage.paths import COMMIT_MARKER
+from lakepub.storage.versions import VERSION_NAME
 
 MARKER_WAVE, DATA_WAVE = 1, 2
 
@@ -32,15 +36,43 @@ def plan_expiry(listing: DataFrame, keep: int = 3, root: str = QUEUE_ROOT) -> Da
         F.col("recency") <= keep
     )
     expired = committed.join(kept, _SNAPSHOT, "left_anti").select(*_SNAPSHOT)
-    wave = F.when(F.col("is_commit"), MARKER_WAVE).otherwise(DATA_WAVE).alias("delete_wave")
-    objects = queue_entries(listing, root).select("object_key", *_SNAPSHOT, "size_bytes", wave)
-    return lookup(objects, expired, _SNAPSHOT, "left_semi")
+    return lookup(_as_plan(queue_entries(listing, root)), expired, _SNAPSHOT, "left_semi")
+
+
+def plan_version_expiry(listing: DataFrame, replaced_before: datetime) -> DataFrame:
+    """The objects of caches and folder tables that a later full version has replaced.
+
+    A reader may still be on a version that was replaced only recently, so only replacements before
+    the given time count. The result has the form of :func:`plan_expiry`, with the dataset's folder
+    as the queue and the version's as the snapshot.
+    """
+    pattern = rf"(?s)\A(.*/|)({VERSION_NAME})/(.*)\z"
+    names = ("queue_name", "snapshot_name", "number", "kind", "file")
+    parts = {name: F.regexp_extract("object_key", pattern, i) for i, name in enumerate(names, 1)}
+    entries = (
+        listing.where(F.col("object_key").rlike(pattern))
+        .withColumns(parts)
+        .withColumn("is_commit", F.col("file") == COMMIT_MARKER)
+    )
+    is_replacement = F.col("is_commit") & (F.col("kind") == "full")
+    oldest_needed = (
+        entries.where(is_replacement & (F.col("last_modified") < utc_literal(replaced_before)))
+        .groupBy("queue_name")
+        .agg(F.max("number").alias("oldest_needed"))
+    )
+    compared = lookup(entries, oldest_needed, ["queue_name"], "inner")
+    return _as_plan(compared.where(F.col("number") < F.col("oldest_needed")))
+
+
+def _as_plan(entries: DataFrame) -> DataFrame:
+    wave = F.when(F.col("is_commit"), MARKER_WAVE).otherwise(DATA_WAVE)
+    return entries.select("object_key", *_SNAPSHOT, "size_bytes", wave.alias("delete_wave"))
 
 
 def carry_out_expiry(
     plan: DataFrame, remove: Callable[[str], None], root: str = QUEUE_ROOT
 ) -> DataFrame:
-    """Pass a stored :func:`plan_expiry` result to :func:`delete_objects`, wave by wave.
+    """Pass a stored expiry plan to :func:`delete_objects`, wave by wave.
 
     A snapshot whose marker could not be removed still looks committed, so it keeps its data.
     """

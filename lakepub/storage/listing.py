@@ -15,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakepub.errors import InvalidJob
 from lakepub.functions.times import zoned_to_utc
 from lakepub.runtime import pin, small_frame, union_all
 from lakepub.storage.paths import SharedPath
@@ -37,7 +38,10 @@ def list_objects(
     what it has not reached, which the next pass deals out again, so one huge subtree is soon shared
     by all tasks. The first passes go down one level each, to find work for everyone.
     """
-    walk = partial(_walk, SharedPath(spark, root).qualified_uri, keys_per_walk)
+    bucket = SharedPath(spark, root)
+    if not bucket.exists():
+        raise InvalidJob(f"there is no bucket at {root}")
+    walk = partial(_walk, bucket.qualified_uri, keys_per_walk)
     starts = [(prefix, prefix[: prefix.rfind("/") + 1]) for prefix in dict.fromkeys(prefixes)]
     pending = small_frame(spark, starts, "prefix string, object_key string")
     passes = []

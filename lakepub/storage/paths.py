@@ -8,6 +8,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from lakepub.errors import InvalidJob
+
 COMMIT_MARKER = "_SUCCESS"
 
 # A writer option that leaves the commit marker to the caller.
@@ -22,7 +24,10 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        if not self.uri:
+            raise InvalidJob(f"{uri!r} is not the path of a dataset")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> SharedPath:
@@ -50,19 +55,30 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
 
-    def subfolders(self) -> list[SharedPath]:
-        """The folders directly in this one, by name; none if it doesn't exist."""
-        return self._children(folders=True)
-
-    def files(self) -> list[SharedPath]:
-        """The files directly in this folder, by name; none if it doesn't exist."""
-        return self._children(folders=False)
+    def is_folder(self) -> bool:
+        """Whether there is a folder at this path."""
+        return self._file_system.isDirectory(self._path)
+
+    def children(self) -> list[SharedPath]:
+        """The files and folders directly in this folder, by name; none if it doesn't exist."""
+        path = self._path
+        if not self._file_system.exists(path):
+            return []
+        # The paths are joined in the JVM, since fetching them one by one is slow.
+        to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        to_list = getattr(self._jvm, "scala.Predef").genericWrapArray
+        listed = to_list(to_paths(self._file_system.listStatus(path))).mkString("\0").split("\0")
+        return [self / name for name in sorted(uri.rpartition("/")[2] for uri in listed if uri)]
 
     def modified_at(self) -> datetime:
         """When the file was last written, in UTC."""
         millis = self._file_system.getFileStatus(self._path).getModificationTime()
         return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
 
+    def make_folder(self) -> None:
+        """Create this folder and those above it, unless they exist."""
+        self._file_system.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty file."""
         self._file_system.create(self._path).close()
@@ -89,16 +105,10 @@ class SharedPath:
         """Rename a file or folder. Nothing is replaced: an existing target is an error."""
         if target.exists():
             raise FileExistsError(target.uri)
-        if not target.parent.exists():
-            self._file_system.mkdirs(target.parent._path)
+        target.parent.make_folder()
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def _children(self, folders: bool) -> list[SharedPath]:
-        entries = self._file_system.listStatus(self._path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries if entry.isDirectory() == folders)
-        return [self / name for name in sorted(names)]
-
     def _beside(self, uri: str) -> SharedPath:
         other = copy(self)
         other.uri = uri
@@ -106,4 +116,5 @@ class SharedPath:
 
     @property
     def _path(self):
-        return self._new_path(self.uri)
+        # Without the slash, Hadoop doesn't take 's3a://bucket' for that bucket's root.
+        return self._new_path(f"{self.uri}/")

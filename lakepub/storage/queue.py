@@ -53,7 +53,7 @@ class SnapshotQueue:
         """The committed snapshots, oldest first. Only markers are looked at, never data files."""
         if self._listed_commits is not None:
             return self._listed_commits
-        markers = (folder / COMMIT_MARKER for folder in self.folder.subfolders())
+        markers = (path / COMMIT_MARKER for path in self.folder.children() if path.is_folder())
         return sorted(Commit(m.modified_at(), m.parent.name) for m in markers if m.exists())
 
     def newest(self) -> Commit:

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from lakepub.errors import MissingTable
 from lakepub.storage.paths import COMMIT_MARKER, NO_GLOBS, NO_MARKER, SharedPath
 
-_VERSION_NAME = re.compile(r"(\d{10})-(full|added)-\w+")
+# A version's folder: its number, its kind and a random part.
+VERSION_NAME = r"(\d{10})-(full|added)-\w+"
 
 
 class Version(NamedTuple):
@@ -30,7 +31,7 @@ class VersionedFolder:
     The content is the newest full version plus the versions added after it. A write that stops
     midway is therefore never seen, running readers keep their files, and a write may read the
     content that it replaces. The marker holds the schema, so an empty dataset has one too.
-    There is one writer at a time. Superseded folders are left for the expiry job.
+    There is one writer at a time. ``expiry.plan_version_expiry`` lists superseded folders.
     """
 
     def __init__(
@@ -48,8 +49,8 @@ class VersionedFolder:
     def current(self) -> list[Version]:
         """The versions that make up the content, oldest first; none before the first commit."""
         versions = []
-        for folder in reversed(self.folder.subfolders()):
-            name = _VERSION_NAME.fullmatch(folder.name)
+        for folder in reversed(self.folder.children()):
+            name = re.fullmatch(VERSION_NAME, folder.name)
             if name and (folder / COMMIT_MARKER).exists():
                 versions.insert(0, Version(int(name[1]), folder))
                 if name[2] == "full":

@@ -8,9 +8,11 @@ watermark. Results don't depend on arrival order, batch sizes or restarts.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -79,7 +81,9 @@ class CleanseToCache(AppendingJob):
 class DropRedeliveries(AppendingJob):
     """Each version of a record once: rows that differ only in ``landed_at`` are the same version.
 
-    The state holds an id and a SHA-256 digest per version, however large its payload is.
+    The state holds an id and a SHA-256 digest per version, however large its payload is. Spark
+    doesn't deduplicate a stream before its shuffle, so each task first thins out its own copies;
+    otherwise a flood of one version would all land in one task.
     """
 
     reads = LAKE_RECORD
@@ -92,13 +96,19 @@ class DropRedeliveries(AppendingJob):
             for name, type_name in versions.dtypes
         ]
         text = F.to_json(F.struct(*fields), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        digested = versions.withColumn("_digest", F.unhex(F.sha2(text, 256)))
         return (
-            versions.withColumn("_digest", F.unhex(F.sha2(text, 256)))
+            digested.mapInArrow(_drop_nearby_copies, digested.schema)
             .dropDuplicates(["row_id", "_digest"])
             .drop("_digest")
         )
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["_digest"].unique(), batch["_digest"]))
+
+
 class KeyedJob(LakeStreamJob):
     """Merges each batch into a keyed table, in which the greatest row by ``precedence`` stays."""
 

@@ -36,6 +36,11 @@ def test_from_lake_to_rollback_and_expiry(spark, tmp_path):
     expired = spark.read.parquet(f"{tmp_path}/plan").select("snapshot_name").distinct()
     assert_rows(expired, [("20240101-013000.parquet",)])
 
+    assert run(f"list --bucket {cache} --output {tmp_path}/versions") == 0
+    paths = f"--listing {tmp_path}/versions --output {tmp_path}/replaced"
+    assert run(f"plan-version-expiry {paths} --replaced-before 9999-01-01") == 0
+    assert spark.read.parquet(f"{tmp_path}/replaced").where("delete_wave = 1").count() == 1
+
 
 def test_fetch_reports_a_bad_url_and_succeeds(spark, tmp_path):
     small_frame(spark, [("no-scheme",)], "url string").write.parquet(f"{tmp_path}/in")

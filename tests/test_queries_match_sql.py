@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state returns what DuckDB computes from the same tables."""
 
+import re
+
 import pytest
 
 from lakepub.fetch import queries as fetch
@@ -21,8 +23,11 @@ from lakepub.storage import queries_sql as storage_sql
 from lakepub.streaming import queries as streaming
 from lakepub.streaming import queries_sql as streaming_sql
 from tests.awkward import write_awkward_tables
+from tests.builders import plan_of
 from tests.compare import assert_matches_sql
 
+SLOW_OPERATOR = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 SQL_OF = {
     plans.entity_features: plans_sql.FEATURES,
     plans.prepare_feature_snapshot: plans_sql.FEATURES,
@@ -126,12 +131,16 @@ SPLITTING_HOT_GROUPS = [
 
 @pytest.mark.parametrize("query", SQL_OF)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL_OF[query])
+    result = query(spark, data_dir)
+    assert not SLOW_OPERATOR.search(plan_of(result))
+    assert_matches_sql(result, data_dir, SQL_OF[query])
 
 
 @pytest.mark.parametrize("query", SPLITTING_HOT_GROUPS)
 def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, SQL_OF[query])
+    result = query(spark, awkward_dir)
+    assert not SLOW_OPERATOR.search(plan_of(result))
+    assert_matches_sql(result, awkward_dir, SQL_OF[query])
 
 
 @pytest.mark.parametrize(

@@ -152,6 +152,8 @@ def test_alias_without_a_pointer_is_loaded_in_place(store, queue, table, commit)
         assert publish(job).outcome == "in_place"
     assert_rows(store.read("items"), [(2, "row")])
     assert store.pointer("items").live_table is None
+    assert create_alias(store, "items", table().schema).tables == {"items", "items_b"}
+    assert_rows(read_alias(store, "items"), [(2, "row")])
 
 
 @pytest.mark.parametrize("store", ["catalog_store"], indirect=True)

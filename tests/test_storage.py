@@ -11,7 +11,7 @@ from lakepub.errors import InvalidJob, MissingTable, NoCommittedSnapshot
 from lakepub.runtime import small_frame
 from lakepub.storage import queries
 from lakepub.storage.deletion import delete_objects
-from lakepub.storage.expiry import carry_out_expiry, plan_expiry
+from lakepub.storage.expiry import carry_out_expiry, plan_expiry, plan_version_expiry
 from lakepub.storage.listing import list_objects
 from lakepub.storage.queue import Commit, SnapshotQueue
 from lakepub.storage.tasks import open_root, write_file
@@ -59,7 +59,9 @@ def test_failed_write_commits_nothing(spark, tmp_path):
         queue.read()
 
 
-def test_snapshot_name_cannot_leave_the_queue(spark, tmp_path):
+def test_queue_needs_a_path_that_no_name_can_leave(spark, tmp_path):
+    with pytest.raises(InvalidJob):
+        SnapshotQueue(spark, "")
     with pytest.raises(InvalidJob):
         SnapshotQueue(spark, str(tmp_path)).read(Commit(datetime(2024, 1, 1), ".."))
 
@@ -105,6 +107,8 @@ def test_listing_error_fails_the_job(spark, tmp_path):
     root = make_files(tmp_path, {"readable/file": 0})
     with pytest.raises(Exception, match="File name too long"):
         list_objects(spark, root, ["readable/", "x" * 300 + "/"])
+    with pytest.raises(InvalidJob):
+        list_objects(spark, f"{root}/mistyped")
 
 
 def test_deletion_stays_in_its_folder_and_reports_failures(spark, tmp_path):
@@ -133,6 +137,22 @@ def test_expiry_spares_the_data_of_a_snapshot_that_still_looks_committed(spark,
         plan_expiry(listing, keep=0)
 
 
+def test_version_expiry_leaves_exactly_the_current_content(spark, tmp_path):
+    table = VersionedFolder(spark, f"{tmp_path}/data/table")
+    never_replaced = VersionedFolder(spark, f"{tmp_path}/data/log")
+    writes = [table.replace, table.append] * 2 + [never_replaced.append] * 2
+    for number, write in enumerate(writes):
+        write(spark.range(number, number + 1))
+    make_files(tmp_path, {"data/table/0000000009-full-running/part": 0})
+    listing = list_objects(spark, str(tmp_path))
+    assert plan_version_expiry(listing, datetime(2000, 1, 1)).isEmpty()
+
+    carry_out_expiry(plan_version_expiry(listing, datetime.max), remover(tmp_path), "data/")
+    left = {int(key[:10]) for key in keys_under(tmp_path / "data/table")}
+    assert left == {2, 3, 9}
+    assert_rows(table.read().union(never_replaced.read()), spark.range(2, 6))
+
+
 def test_failed_file_write_leaves_the_old_file_and_no_draft(tmp_path):
     def chunks():
         yield b"new"
