@@ -14,6 +14,7 @@ from lakepub.fetch.calls import fetch_json
 from lakepub.fetch.downloads import fetch_files
 from lakepub.fetch.replies import DEFAULT_TIMEOUT_SECONDS, NetworkReplies
 from lakepub.plans.prepare import run_prepare
+from lakepub.scratch import temporary_pins
 from lakepub.serving.loading import KeyLayout, load_newest_snapshot
 from lakepub.serving.publishing import Publication, create_alias, publish, roll_back
 from lakepub.serving.stores import CatalogStore, FolderStore, ServingStore, wide_column_store
@@ -34,7 +35,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakepub").setLevel(logging.INFO)
     try:
-        args.run(SparkSession.builder.appName(f"lakepub {args.command}").getOrCreate(), args)
+        spark = SparkSession.builder.appName(f"lakepub {args.command}").getOrCreate()
+        with temporary_pins(spark):
+            args.run(spark, args)
     except JobError as error:
         log.error("%s failed: %s", args.command, error)
         return 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from time import sleep
 
 from pyspark.sql import Column, DataFrame
@@ -28,35 +30,41 @@ def status_code() -> Column:
     return F.when(F.col("timed_out"), TIMED_OUT).otherwise(fill_default("http_status", FAILED))
 
 
-def stored_replies(
-    requests: DataFrame, source: ReplySource, path: str, attempt: int = 1, spool: str | None = None
-) -> DataFrame:
-    """Call the non-null URLs that have no reply at ``path`` yet, and return all replies there.
+def call_once(requests: DataFrame, call: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Pass ``call`` the distinct non-null URLs with no result at ``path``; return all results.
 
-    Calls are side effects, and a lazy plan would repeat them at every read. Storing the replies
+    Calls are side effects, and a lazy plan would repeat them at every read. Storing their results
     also lets a stopped job resume.
     """
-    log = VersionedFolder(requests.sparkSession, path)
+    results = VersionedFolder(requests.sparkSession, path)
     urls = requests.select("url").where(F.isnotnull("url")).distinct()
-    if log.exists():
-        urls = urls.join(log.read(), "url", "left_anti")
-    log.append(source.get(urls, attempt, spool))
-    return log.read()
+    if results.exists():
+        urls = urls.join(results.read(), "url", "left_anti")
+    results.append(call(urls))
+    return results.read()
+
+
+def json_replies(requests: DataFrame, source: ReplySource, path: str) -> DataFrame:
+    """The stored reply for each URL, with ``json`` in place of the body; null unless a success."""
+
+    def call(urls: DataFrame) -> DataFrame:
+        return (
+            source.get(urls)
+            .withColumn("text", F.when(status_code() == OK, utf8_or_null("body")))
+            .withColumn("json", F.when(is_json("text"), F.col("text")))
+            .drop("body", "body_file", "text")
+        )
+
+    return call_once(requests, call, path)
 
 
 def fetch_json(requests: DataFrame, source: ReplySource, path: str) -> DataFrame:
-    """GET each request's ``url`` without retrying, keeping the replies at ``path``.
+    """GET each request's ``url`` without retrying, keeping the results at ``path``.
 
     Adds ``status_code``, ``response_json``, ``error_code`` and ``err_message``. Only status 200
     with a strict JSON body is a success; any other result has the body '{}' and an error.
     """
-    text = F.when(status_code() == OK, utf8_or_null("body"))
-    replies = (
-        stored_replies(requests, source, path)
-        .select("url", "http_status", "timed_out", "failure", text.alias("_text"))
-        .withColumn("_text", F.when(is_json("_text"), F.col("_text")))
-    )
-    succeeded, timed_out = F.isnotnull("_text"), F.col("timed_out")
+    succeeded, timed_out = F.isnotnull("json"), F.col("timed_out")
     bad_status = F.col("http_status") != OK
     error_code = (
         F.when(succeeded, "")
@@ -71,10 +79,10 @@ def fetch_json(requests: DataFrame, source: ReplySource, path: str) -> DataFrame
         .otherwise(fill_default("failure", "the body is not JSON"))
     )
     message = F.concat_ws(": ", error_code, "url", reason)
-    return lookup(requests, replies, ["url"]).select(
+    return lookup(requests, json_replies(requests, source, path), ["url"]).select(
         *requests.columns,
         F.when(error_code == CALL_ERROR, FAILED).otherwise(status_code()).alias("status_code"),
-        fill_default("_text", "{}").alias("response_json"),
+        fill_default("json", "{}").alias("response_json"),
         error_code.alias("error_code"),
         F.when(succeeded, "").otherwise(message).alias("err_message"),
     )
@@ -94,7 +102,8 @@ def fetch_with_retries(
     for attempt in range(1, retries + 2):
         if attempt > 1 and wait_seconds and not pending.isEmpty():
             sleep(wait_seconds)
-        results = stored_replies(pending, source, f"{path}/attempt-{attempt}", attempt).select(
+        call = partial(source.get, attempt=attempt)
+        results = call_once(pending, call, f"{path}/attempt-{attempt}").select(
             "url", F.lit(attempt).alias("attempts"), status_code().alias("status_code"), "body"
         )
         settled.append(results.where(~may_pass))

@@ -6,15 +6,15 @@ import hashlib
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.fetch.calls import OK, status_code, stored_replies
+from lakepub.fetch.calls import OK, call_once, status_code
 from lakepub.fetch.replies import ReplySource
 from lakepub.functions.values import fill_default
 from lakepub.operators.lookup import lookup
 from lakepub.operators.object_keys import with_storable_flag
-from lakepub.runtime import pin
+from lakepub.scratch import pin
 from lakepub.storage.paths import SharedPath
 from lakepub.storage.tasks import map_in_tasks, open_root, read_chunks, write_file
 
@@ -24,10 +24,15 @@ REFUSED = 0
 NOT_FOUND_BODIES = (b"null", b'{"detail":"Not Found"}')
 
 
-def is_download() -> Column:
-    """Whether a reply row carries a file: status 200 and a body that isn't just 'not found'."""
+def file_replies(requests: DataFrame, source: ReplySource, work_path: str) -> DataFrame:
+    """The stored reply for each URL; ``has_file`` unless it failed, is empty or says not found."""
     has_content = F.isnotnull("body_file") | ~F.col("body").isin(b"", *NOT_FOUND_BODIES)
-    return fill_default((status_code() == OK) & has_content, False)
+    has_file = fill_default((status_code() == OK) & has_content, False)
+
+    def call(urls: DataFrame) -> DataFrame:
+        return source.get(urls, spool=f"{work_path}/spool").withColumn("has_file", has_file)
+
+    return call_once(requests, call, f"{work_path}/replies")
 
 
 def fetch_files(requests: DataFrame, source: ReplySource, root: str, work_path: str) -> DataFrame:
@@ -40,26 +45,27 @@ def fetch_files(requests: DataFrame, source: ReplySource, root: str, work_path:
     """
     destinations = with_storable_flag(requests.select("destination").distinct(), "destination")
     planned = pin(lookup(requests, destinations, ["destination"]))
-    is_accepted, spool = fill_default("is_storable", False), f"{work_path}/spool"
-    replies = stored_replies(planned.where(is_accepted), source, f"{work_path}/replies", 1, spool)
+    is_accepted = fill_default("is_storable", False)
+    replies = file_replies(planned.where(is_accepted), source, work_path)
 
-    verdicts = replies.select("url", "http_status", "timed_out", is_download().alias("_has_file"))
-    outcomes = lookup(planned, verdicts, ["url"]).withColumns(
+    headers = replies.select("url", "http_status", "timed_out", "has_file")
+    outcomes = lookup(planned, headers, ["url"]).withColumns(
         {
             "status_code": F.when(is_accepted, status_code()).otherwise(REFUSED),
-            "downloaded": is_accepted & fill_default("_has_file", False),
+            "downloaded": is_accepted & fill_default("has_file", False),
         }
     )
     winning_url = F.max_by("url", F.when(F.col("downloaded"), F.col("request_id"))).alias("url")
     winners = outcomes.where(is_accepted).groupBy("destination").agg(winning_url)
-    bodies = lookup(winners, replies.where(is_download()), ["url"])
-    return lookup(outcomes, store_bodies(bodies, root, spool), ["destination"]).select(
+    bodies = lookup(winners, replies.where("has_file"), ["url"])
+    return lookup(outcomes, store_bodies(bodies, root, work_path), ["destination"]).select(
         *requests.columns, "status_code", "downloaded", "file_bytes", "file_md5"
     )
 
 
-def store_bodies(bodies: DataFrame, root: str, spool: str) -> DataFrame:
+def store_bodies(bodies: DataFrame, root: str, work_path: str) -> DataFrame:
     """Write each distinct ``destination`` that has a body, and describe the files found after."""
+    spool = f"{work_path}/spool"
     folders = (SharedPath(bodies.sparkSession, path).qualified_uri for path in (root, spool))
     work = bodies.select("destination", "body", "body_file")
     ddl = "destination string, file_bytes bigint, file_md5 string"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakepub.fetch import calls, downloads, health, records
 from lakepub.fetch.replies import RecordedReplies
 from lakepub.functions.values import fill_default
-from lakepub.runtime import scratch_folder
+from lakepub.scratch import scratch_folder
 from lakepub.sources.tables import read_table
 
 
@@ -69,5 +69,5 @@ def download_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_health_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the first attempts of all requests went, per host."""
     requests = read_table(spark, data_dir, "fetch_requests")
-    replies = _replies(spark, data_dir).get(requests.select("url").distinct(), 1, None)
+    replies = _replies(spark, data_dir).get(requests.select("url").distinct())
     return health.health_by_host(requests, replies)

@@ -11,11 +11,12 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.fetch.calls import OK, fetch_json, stored_replies
-from lakepub.fetch.downloads import is_download, store_bodies
+from lakepub.fetch.calls import json_replies
+from lakepub.fetch.downloads import file_replies, store_bodies
 from lakepub.fetch.replies import ReplySource
-from lakepub.functions.json_text import is_json_object, json_members, typed_members
+from lakepub.functions.json_text import is_json, json_members, opens_object, typed_members
 from lakepub.operators.keyed import collapse_by_key
+from lakepub.operators.lookup import lookup
 from lakepub.operators.records import RecordType, conform
 from lakepub.storage.paths import SharedPath
 from lakepub.storage.tasks import CHUNK_BYTES, map_in_tasks, open_root
@@ -39,14 +40,11 @@ def enrich_from_calls(
 
     An item without such a call gets a null ``request_id`` and the record's defaults.
     """
-    usable = fetch_json(requests, source, path).where(
-        (F.col("status_code") == OK) & F.col("response_json").rlike(r"\A\s*\{")
-    )
-    latest = collapse_by_key(
-        usable.select("item_key", "request_id", "response_json"), ["item_key"], ["request_id"]
-    )
+    objects = json_replies(requests, source, path).where(opens_object("json")).select("url", "json")
+    usable = lookup(requests.select("item_key", "request_id", "url"), objects, ["url"], "inner")
+    latest = collapse_by_key(usable.drop("url"), ["item_key"], ["request_id"])
     answered = items.join(latest, "item_key", "left")
-    return parse_records(answered, "response_json", record, keep=[*items.columns, "request_id"])
+    return parse_records(answered, "json", record, keep=[*items.columns, "request_id"])
 
 
 @dataclass(frozen=True)
@@ -63,40 +61,27 @@ def load_feeds(requests: DataFrame, source: ReplySource, path: str, record: Reco
     One pass writes the Parquet table ``<path>/lines``, partitioned by ``status``: 'loaded' holds
     the records, and 'bad_line' and 'not_utf8' the quarantine. Blank lines are only counted.
     """
-    files, spool, table = f"{path}/files", f"{path}/spool", f"{path}/lines"
-    digest = F.sha2("url", 256)
+    files, table, digest = f"{path}/files", f"{path}/lines", F.sha2("url", 256)
     downloads = (
-        stored_replies(requests, source, f"{path}/replies", 1, spool)
-        .where(is_download())
+        file_replies(requests, source, path)
+        .where("has_file")
         .withColumn("destination", F.concat_ws("/", F.left(digest, F.lit(2)), digest))
     )
-    store_bodies(downloads, files, spool)
+    store_bodies(downloads, files, path)
 
-    blocks = map_in_tasks(
-        downloads.select("url", "destination"),
-        "destination",
-        partial(_read_blocks, SharedPath(requests.sparkSession, files).qualified_uri),
-        "url string, first_line int, block string",
-        rows_per_batch=256,
-    )
-    lines = blocks.select(
-        "url", "first_line", F.posexplode_outer(F.split("block", "\n")).alias("offset", "line")
-    ).where(F.isnull("line") | F.col("line").rlike(r"\S"))
+    line, is_loaded = F.col("line"), F.col("status") == "loaded"
     status = (
-        F.when(F.isnull("line"), "not_utf8")
-        .when(is_json_object("line"), "loaded")
+        F.when(line.isNull(), "not_utf8")
+        .when(opens_object(line) & is_json(line), "loaded")
         .otherwise("bad_line")
     )
-    is_loaded = F.col("status") == "loaded"
-    labelled = lines.withColumn("status", status).withColumns(
-        {
-            "line_number": F.col("first_line") + F.col("offset"),
-            "good_line": F.when(is_loaded, F.col("line")),
-            "line": F.when(~is_loaded, F.col("line")),
-        }
+    lines = (
+        _read_lines(downloads, files)
+        .withColumn("status", status)
+        .withColumns({"good_line": F.when(is_loaded, line), "line": F.when(~is_loaded, line)})
     )
     located = ["url", "line_number", "line", "status"]
-    parsed = parse_records(labelled, "good_line", record, keep=located)
+    parsed = parse_records(lines, "good_line", record, keep=located)
     parsed.write.partitionBy("status").parquet(table)
 
     stored = requests.sparkSession.read.schema(parsed.schema).parquet(table)
@@ -106,6 +91,26 @@ def load_feeds(requests: DataFrame, source: ReplySource, path: str, record: Reco
     )
 
 
+def _read_lines(downloads: DataFrame, root: str) -> DataFrame:
+    """``url``, ``line_number`` and ``line`` for all but blank lines; nulls if a file isn't UTF-8.
+
+    Spark's text source would list all files in one process, and cannot number their lines.
+    """
+    blocks = map_in_tasks(
+        downloads.select("url", "destination"),
+        "destination",
+        partial(_read_blocks, SharedPath(downloads.sparkSession, root).qualified_uri),
+        "url string, first_line int, block string",
+        rows_per_batch=256,
+    )
+    each_line = F.posexplode_outer(F.split("block", "\n")).alias("offset", "line")
+    return (
+        blocks.select("url", "first_line", each_line)
+        .where(F.isnull("line") | F.col("line").rlike(r"\S"))
+        .select("url", (F.col("first_line") + F.col("offset")).alias("line_number"), "line")
+    )
+
+
 def _read_blocks(root: str, files: Iterator[tuple]) -> Iterator[tuple]:
     """Each file as blocks of whole lines, or as one null block if any of it isn't UTF-8."""
     storage, base = open_root(root)

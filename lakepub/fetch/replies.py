@@ -33,7 +33,7 @@ REPLY_DDL = (
 class ReplySource(Protocol):
     """Answers GETs."""
 
-    def get(self, urls: DataFrame, attempt: int, spool: str | None) -> DataFrame:
+    def get(self, urls: DataFrame, attempt: int = 1, spool: str | None = None) -> DataFrame:
         """One ``REPLY_DDL`` row for each of the distinct ``urls``. A failed call is a row too."""
 
 
@@ -47,7 +47,7 @@ class RecordedReplies:
     recording: DataFrame
     timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS
 
-    def get(self, urls: DataFrame, attempt: int, spool: str | None) -> DataFrame:
+    def get(self, urls: DataFrame, attempt: int = 1, spool: str | None = None) -> DataFrame:
         recorded = self.recording.where(F.col("attempt") == attempt)
         return urls.join(recorded, "url", "left").select(
             "url",
@@ -74,7 +74,7 @@ class NetworkReplies:
     calls_per_task: int = 8
     new_session: Callable[[], Any] | None = None
 
-    def get(self, urls: DataFrame, attempt: int, spool: str | None) -> DataFrame:
+    def get(self, urls: DataFrame, attempt: int = 1, spool: str | None = None) -> DataFrame:
         task = partial(self._call_all, spool and SharedPath(urls.sparkSession, spool).qualified_uri)
         return map_in_tasks(urls, "url", task, REPLY_DDL, rows_per_batch=64)
 

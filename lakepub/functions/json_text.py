@@ -55,9 +55,9 @@ def is_json(text: ColumnOrName) -> Column:
     )
 
 
-def is_json_object(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one strict JSON object. Never null."""
-    return is_json(text) & as_column(text).rlike(r"\A\s*\{")
+def opens_object(text: ColumnOrName) -> Column:
+    """Whether the text begins as an object does; for valid JSON, whether it is one."""
+    return as_column(text).rlike(r"\A\s*\{")
 
 
 def json_members(text: ColumnOrName, names: Sequence[str]) -> Column:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from lakepub.functions.numbers import finite_or_null
 from lakepub.functions.values import fill_default
 from lakepub.operators.lookup import lookup
-from lakepub.runtime import pin, small_frame
+from lakepub.runtime import small_frame
+from lakepub.scratch import pin
 from lakepub.sources.cohort import STANDARD_COHORT
 from lakepub.storage.paths import SharedPath
 

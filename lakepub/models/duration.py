@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepub.functions.times import elapsed_hours
-from lakepub.runtime import pin, small_frame
+from lakepub.runtime import small_frame
+from lakepub.scratch import pin
 
 _INPUTS = ("kind", "tier", "day_part")
 _HASHED_FEATURES = 256

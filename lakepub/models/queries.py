@@ -11,7 +11,7 @@ from lakepub.functions.times import elapsed_hours, utc_literal
 from lakepub.models.conversion import ConversionModel, is_conversion
 from lakepub.models.duration import DurationModel
 from lakepub.models.segments import segment_entities
-from lakepub.runtime import scratch_folder
+from lakepub.scratch import scratch_folder
 from lakepub.sources.tables import cohort_of
 
 TRAINING_ENDS = datetime(2024, 10, 1)

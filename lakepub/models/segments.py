@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakepub.functions.numbers import finite_or_null
 from lakepub.functions.values import fill_default
 from lakepub.models.conversion import is_conversion
-from lakepub.runtime import pin
+from lakepub.scratch import pin
 
 _TRAITS = ("mean_measure", "convert_share")
 _CELLS_PER_DEVIATION = 32

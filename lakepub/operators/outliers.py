@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.runtime import collect_bounded, pin
+from lakepub.runtime import collect_bounded
+from lakepub.scratch import pin
 
 MAX_GROUPS = 100
 

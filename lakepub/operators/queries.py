@@ -9,7 +9,7 @@ from lakepub.functions.times import duration_hours, elapsed_seconds
 from lakepub.operators import filters, running
 from lakepub.operators.ordering import read_with_positions, write_in_key_order
 from lakepub.operators.records import RecordType, conform
-from lakepub.runtime import scratch_folder
+from lakepub.scratch import scratch_folder
 from lakepub.sources.cache import latest_deliveries
 from lakepub.sources.cohort import STANDARD_COHORT
 from lakepub.sources.tables import lake_of, read_table

@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from lakepub.functions.numbers import finite_or_null
 from lakepub.functions.values import ColumnOrName
 from lakepub.operators.skew import SLICE, join_on_keys, slice_hot_groups
-from lakepub.runtime import pin
+from lakepub.scratch import pin
 
 _MAX_BROADCAST_ROWS = 2_000_000
 

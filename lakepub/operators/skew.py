@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.runtime import UNKNOWN_BYTES, input_bytes, pin, task_count
+from lakepub.runtime import UNKNOWN_BYTES, input_bytes, task_count
+from lakepub.scratch import pin
 
 SLICE = "_slice"
 SLICE_COUNT = "_slice_count"

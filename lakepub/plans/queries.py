@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakepub.plans import features, medians, profiles
 from lakepub.plans.prepare import run_prepare
-from lakepub.runtime import scratch_folder, union_all
+from lakepub.runtime import union_all
+from lakepub.scratch import scratch_folder
 from lakepub.serving.loading import FEATURE_LAYOUT, KeyLayout
 from lakepub.serving.pointers import ROLES
 from lakepub.serving.publishing import Publication, create_alias, publish, read_alias

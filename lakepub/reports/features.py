@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepub.functions.numbers import finite_or_null
@@ -67,20 +67,26 @@ def feature_history(snapshot_rows: DataFrame, committed: DataFrame, layout: KeyL
             "next_commit": F.lead("committed_at").over(in_queue),
         }
     )
-    served = layout.winners(lookup(snapshot_rows, timeline, _SNAPSHOT, "inner"), _SNAPSHOT)
+    served = lookup(layout.winners(snapshot_rows, _SNAPSHOT), timeline, _SNAPSHOT, "inner")
+    of_key = Window.partitionBy("queue_name", *layout.keys).orderBy("step")
 
-    # Among a key's snapshots with equal values, consecutive ones share step minus rank.
-    version = ["queue_name", *layout.keys, *values]
-    stretch = F.col("step") - F.row_number().over(Window.partitionBy(*version).orderBy("step"))
+    def differs_at(offset: int) -> Column:
+        neighbour = F.lead(F.struct(F.col("step") - offset, *values), offset).over(of_key)
+        return ~F.equal_null(neighbour, F.struct("step", *values))
+
+    start = F.when(F.col("begins"), F.struct("snapshot_name", "committed_at"))
     return (
-        served.withColumn("stretch", stretch)
-        .groupBy(*version, "stretch")
-        .agg(
-            F.min_by("snapshot_name", "step").alias("first_snapshot"),
-            F.min("committed_at").alias("valid_from"),
-            F.max_by("next_commit", "step").alias("valid_to"),
+        served.withColumns({"begins": differs_at(-1), "ends": differs_at(1)})
+        .withColumn("start", F.last(start, ignorenulls=True).over(of_key))
+        .where("ends")
+        .select(
+            "queue_name",
+            F.col("start.snapshot_name").alias("first_snapshot"),
+            *layout.keys,
+            *values,
+            F.col("start.committed_at").alias("valid_from"),
+            F.col("next_commit").alias("valid_to"),
         )
-        .select("queue_name", "first_snapshot", *layout.keys, *values, "valid_from", "valid_to")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakepub.reports import estimates, features, lake, queues
-from lakepub.runtime import scratch_folder
+from lakepub.scratch import scratch_folder
 from lakepub.serving.loading import FEATURE_LAYOUT
 from lakepub.sources.tables import cohort_of, lake_of, read_table
 from lakepub.storage.commits import commits

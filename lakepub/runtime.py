@@ -1,9 +1,7 @@
-"""What jobs need from their Spark session: shared scratch space, size hints and concurrency."""
+"""What jobs need from their Spark session: size hints, small tables and concurrency."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,37 +25,6 @@ MAX_CONCURRENT_JOBS = 8
 UNKNOWN_BYTES = 2**63 - 1
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all machines can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise InvalidJob("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakepub-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/lakepub/{purpose}-{uuid.uuid4().hex}"
-
-
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, where the loss of an executor can't hurt.
-
-    A Parquet table is used rather than a checkpoint: later passes read only the columns that they
-    need, and Spark knows its true size when it chooses how to join it.
-    """
-    path = scratch_folder(rows.sparkSession, "pinned")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def input_bytes(rows: DataFrame) -> int:
     """Spark's figure for the size of everything that ``rows`` reads. Runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

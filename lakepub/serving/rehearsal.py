@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lakepub.runtime import run_concurrently, scratch_folder
+from lakepub.runtime import run_concurrently
+from lakepub.scratch import scratch_folder
 from lakepub.serving import restore
 from lakepub.serving.loading import FEATURE_LAYOUT
 from lakepub.serving.pointers import Pointer

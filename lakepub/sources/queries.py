@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakepub.runtime import scratch_folder
+from lakepub.scratch import scratch_folder
 from lakepub.sources.cache import KeyedCache, read_cleansed, read_cohort, refresh_cache
 from lakepub.sources.lake import arrived_between
 from lakepub.sources.tables import lake_of, lake_path

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepub.functions.addresses import is_safe_key
-from lakepub.runtime import pin
+from lakepub.scratch import pin
 from lakepub.storage.tasks import map_in_tasks
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lakepub.errors import InvalidJob
 from lakepub.functions.times import zoned_to_utc
-from lakepub.runtime import pin, small_frame, union_all
+from lakepub.runtime import small_frame, union_all
+from lakepub.scratch import pin
 from lakepub.storage.paths import SharedPath
 from lakepub.storage.tasks import map_in_tasks, open_root
 

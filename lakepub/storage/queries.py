@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepub.runtime import scratch_folder
+from lakepub.scratch import scratch_folder
 from lakepub.sources.tables import lake_of, read_table
 from lakepub.storage.commits import commits, with_recency
 from lakepub.storage.expiry import plan_expiry

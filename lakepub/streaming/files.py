@@ -27,7 +27,10 @@ def read_file_stream(
     spark: SparkSession, path: str, record: RecordType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere under ``path``, as a stream of ``record`` rows."""
-    reader = spark.readStream.schema(record.ddl).option("recursiveFileLookup", "true")
+    # By default Spark would skip a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(record.ddl).options(
+        recursiveFileLookup="true", maxFileAge="36500d"
+    )
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)

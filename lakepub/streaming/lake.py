@@ -29,6 +29,7 @@ from lakepub.plans.features import (
     features_of,
     touched_entities,
 )
+from lakepub.scratch import temporary_pins
 from lakepub.sources.cohort import STANDARD_COHORT, CohortRules, cleanse, select_cohort
 from lakepub.sources.lake import LAKE_RECORD
 from lakepub.storage.versions import MergedTable
@@ -207,9 +208,10 @@ class FeatureRefresh(LakeStreamJob):
     def revise(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in one batch of cohort records. After a stop, only the missing step is redone."""
         self._history.merge(arrivals, batch_id)
-        revised = features_of(touched_entities(arrivals), self._history.read(), self.score)
-        revision = revised.withColumn("revision", F.lit(batch_id).cast("long"))
-        self._features.merge(revision, batch_id, resolved=True)
+        with temporary_pins(self.spark):
+            revised = features_of(touched_entities(arrivals), self._history.read(), self.score)
+            revision = revised.withColumn("revision", F.lit(batch_id).cast("long"))
+            self._features.merge(revision, batch_id, resolved=True)
 
     def read(self) -> DataFrame:
         return self._features.read().drop("revision")

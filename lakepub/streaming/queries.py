@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakepub.runtime import run_concurrently, scratch_folder, union_all
+from lakepub.runtime import run_concurrently, union_all
+from lakepub.scratch import scratch_folder
 from lakepub.serving.loading import FEATURE_LAYOUT
 from lakepub.serving.publishing import Publication, create_alias, read_alias
 from lakepub.serving.rehearsal import Rehearsal

@@ -172,7 +172,7 @@ class WatchedReplies:
     def __init__(self, source, stop_at=None):
         self.source, self.stop_at, self.calls = source, stop_at, []
 
-    def get(self, urls, attempt, spool):
+    def get(self, urls, attempt=1, spool=None):
         if attempt == self.stop_at:
             raise OSError(BROKEN)
         self.calls += [(attempt, url) for (url,) in urls.collect()]

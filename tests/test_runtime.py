@@ -5,7 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from lakepub.errors import InvalidJob
-from lakepub.runtime import collect_bounded, pin, session_settings, shared_folder
+from lakepub.runtime import collect_bounded, session_settings
+from lakepub.scratch import pin, shared_folder, temporary_pins
+from lakepub.storage.paths import SharedPath
 
 
 def cluster_session(settings):
@@ -24,6 +26,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in pin(spark.range(3)).inputFiles())
 
 
+def test_only_results_pinned_in_the_block_are_removed(spark):
+    kept = pin(spark.range(1))
+    with temporary_pins(spark):
+        folder = SharedPath(spark, pin(spark.range(2)).inputFiles()[0]).parent
+        assert folder.exists()
+    assert not folder.exists() and kept.count() == 1
+
+
 def test_bounded_collect_fails_rather_than_cuts(spark):
     assert len(collect_bounded(spark.range(3), 3)) == 3
     with pytest.raises(InvalidJob):

@@ -1,5 +1,6 @@
 """Stream jobs under shuffled arrival, small batches, and stops that make Spark repeat a batch."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -67,6 +68,17 @@ def test_late_record_revises_its_entity_only(spark, tmp_path):
     assert_rows(revised, [(1, 1, 2.0), (2, 0, 9.0)])
 
 
+def test_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    job = lake.CleanseToCache(spark, f"{tmp_path}/table")
+    for year in (2024, 2001):
+        write_lake(spark, tmp_path / f"in/{year}", {"row_id": year})
+        for file in (tmp_path / f"in/{year}").iterdir():
+            os.utime(file, (datetime(year, 1, 1).timestamp(),) * 2)
+        stream = read_file_stream(spark, f"{tmp_path}/in", job.reads)
+        catch_up(spark, job.writer(stream), f"{tmp_path}/progress")
+    assert_rows(job.read().select("row_id"), [(2024,), (2001,)])
+
+
 def test_only_a_newer_commit_is_published(spark, tmp_path):
     queue, store = SnapshotQueue(spark, f"{tmp_path}/q"), FolderStore(spark, f"{tmp_path}/store")
     for hour in (1, 2):
