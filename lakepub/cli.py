@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from lakepub.fetch.downloads import fetch_files
 from lakepub.fetch.replies import DEFAULT_TIMEOUT_SECONDS, NetworkReplies
 from lakepub.plans.prepare import run_prepare
 from lakepub.scratch import temporary_pins
-from lakepub.serving.loading import KeyLayout, load_newest_snapshot
+from lakepub.serving.loading import KeyLayout, overwrite_table, truncate_and_append, upsert_table
 from lakepub.serving.publishing import Publication, create_alias, publish, roll_back
 from lakepub.serving.stores import CatalogStore, FolderStore, ServingStore, wide_column_store
 from lakepub.sources.cache import refresh_cache
@@ -23,10 +24,29 @@ from lakepub.storage.commits import QUEUE_ROOT
 from lakepub.storage.expiry import plan_expiry, plan_version_expiry
 from lakepub.storage.listing import list_objects
 from lakepub.storage.queue import SnapshotQueue
+from lakepub.streaming import lake as streams
+from lakepub.streaming.files import catch_up, read_file_stream, start_stream
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], None]
+NewCommand = Callable[..., ArgumentParser]
+
+_LOADS = {"truncate": truncate_and_append, "overwrite": overwrite_table, "upsert": upsert_table}
+_STREAMS = {
+    "cleanse": streams.CleanseToCache,
+    "drop-redeliveries": streams.DropRedeliveries,
+    "entity-state": streams.EntityState,
+    "hourly-activity": streams.HourlyActivity,
+    "latest-per-item": streams.LatestPerItem,
+    "features": streams.FeatureRefresh,
+}
+
+_LAKE_HELP = "the Parquet lake"
+_QUEUE_HELP = "the folder of snapshots"
+_ALIAS_HELP = "the name that readers use"
+_LISTING_HELP = "a Parquet table from the list command"
+_OUTPUT_HELP = "a new Parquet folder for the result"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -65,20 +85,39 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table up to date from the files that land in the lake."""
+    job = _STREAMS[args.job](spark, args.table)
+    writer = job.writer(read_file_stream(spark, args.input, job.reads, args.files_per_batch))
+    if args.follow:
+        start_stream(spark, writer, args.progress).awaitTermination()
+    else:
+        catch_up(spark, writer, args.progress)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a ready-made query."""
+    package, _, name = args.name.partition(".")
+    try:
+        query = getattr(importlib.import_module(f"lakepub.{package}.queries"), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise InvalidJob(f"cannot load the query {args.name}: {error}") from error
+    query(spark, args.data_dir).write.parquet(args.output)
+
+
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Load a queue's newest snapshot into an alias's standby table and make that table live."""
     queue = SnapshotQueue(spark, args.queue)
-    job = Publication(queue, _store(spark, args), args.alias, _keys(args))
+    job = Publication(queue, _store(spark, args), args.alias, _layout(args))
     if args.create:
-        create_alias(job.store, job.alias, job.queue.read().schema)
+        create_alias(job.store, job.alias, queue.read().schema)
     log.info("%s: %s", job.alias, publish(job, force=args.force).outcome)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Replace one table with a queue's newest snapshot, without an alias."""
-    queue = SnapshotQueue(spark, args.queue)
-    commit = load_newest_snapshot(_store(spark, args), args.table, queue, _keys(args))
-    log.info("%s now holds %s", args.table, commit.snapshot_name)
+    """Load a queue's newest snapshot into one table, without an alias."""
+    rows = SnapshotQueue(spark, args.queue).read()
+    _LOADS[args.mode](_store(spark, args), args.table, rows, _layout(args))
 
 
 def _rollback(spark: SparkSession, args: Namespace) -> None:
@@ -122,60 +161,92 @@ def _store(spark: SparkSession, args: Namespace) -> ServingStore:
     return CatalogStore(spark, args.namespace, args.format, options)
 
 
-def _keys(args: Namespace) -> KeyLayout:
-    return KeyLayout(args.keys, args.precedence)
+def _layout(args: Namespace) -> KeyLayout:
+    return KeyLayout(args.keys, args.precedence, global_order=not args.sort_within_tasks)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="lakepub", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run: Command, *required: str) -> ArgumentParser:
+    def command(name: str, run: Command, /, **required: str) -> ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        for flag in required:
-            options.add_argument(flag, required=True)
+        for option, meaning in required.items():
+            options.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
         return options
 
-    command("refresh-cache", _refresh_cache, "--input", "--cache")
+    _add_lake_commands(command)
+    _add_serving_commands(command)
+    _add_object_commands(command)
+    return parser
+
+
+def _add_lake_commands(command: NewCommand) -> None:
+    command("refresh-cache", _refresh_cache, input=_LAKE_HELP, cache="the cache's folder")
 
-    prepare = command("prepare", _prepare, "--job-name", "--input", "--queue")
+    prepare = command("prepare", _prepare, job_name="for logs", input=_LAKE_HELP, queue=_QUEUE_HELP)
     prepare.add_argument("--cache", help="read this cleansed cache, filling it if it is missing")
     prepare.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
     prepare.add_argument("--landed-before", type=datetime.fromisoformat, help="default: all rows")
 
-    publishing = command("publish", _publish, "--queue", "--alias")
+    stream = command(
+        "stream",
+        _stream,
+        input=_LAKE_HELP,
+        table="the table's folder",
+        progress="where this table's progress and state are kept",
+    )
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--files-per-batch", type=int, help="default: all new files")
+    stream.add_argument("--follow", action="store_true", help="keep waiting for new files")
+
+    query = command("query", _query, data_dir="one <table>.parquet per table", output=_OUTPUT_HELP)
+    query.add_argument("name", help="package and query, such as reports.filter_funnel")
+
+
+def _add_serving_commands(command: NewCommand) -> None:
+    publishing = command("publish", _publish, queue=_QUEUE_HELP, alias=_ALIAS_HELP)
     publishing.add_argument("--create", action="store_true", help="give a new alias two tables")
     publishing.add_argument("--force", action="store_true", help="publish a snapshot again")
-    loading = command("load", _load, "--queue", "--table")
+    loading = command("load", _load, queue=_QUEUE_HELP, table="the table's name")
+    loading.add_argument("--mode", choices=_LOADS, default="truncate")
+    rollback = command("rollback", _rollback, alias=_ALIAS_HELP)
+
     for options in (publishing, loading):
         options.add_argument("--keys", nargs="*", required=True, help="the table's key columns")
         options.add_argument("--precedence", nargs="*", default=[], help="greatest wins per key")
-    for options in (publishing, loading, command("rollback", _rollback, "--alias")):
-        _add_store_options(options)
-
-    listing = command("list", _list, "--bucket", "--output")
+        options.add_argument("--sort-within-tasks", action="store_true", help="saves a shuffle")
+    for options in (publishing, loading, rollback):
+        options.add_argument("--namespace", required=True, help="by default one of Spark's catalog")
+        place = options.add_mutually_exclusive_group()
+        place.add_argument("--store", help="keep the namespace as a folder under this path")
+        place.add_argument("--cluster", help="the namespace is a keyspace of this database cluster")
+        options.add_argument("--format", default="parquet", help="the tables' file format")
+        options.add_argument(
+            "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+        )
+
+
+def _add_object_commands(command: NewCommand) -> None:
+    listing = command("list", _list, bucket="the folder that keys start from", output=_OUTPUT_HELP)
     listing.add_argument("--prefixes", nargs="+", default=[""])
 
-    expiry = command("plan-expiry", _plan_expiry, "--listing", "--output")
+    expiry = command("plan-expiry", _plan_expiry, listing=_LISTING_HELP, output=_OUTPUT_HELP)
     expiry.add_argument("--keep", type=int, default=3, help="snapshots kept per queue")
     expiry.add_argument("--root", default=QUEUE_ROOT, help="the folder of the queues")
 
-    versions = command("plan-version-expiry", _plan_version_expiry, "--listing", "--output")
+    versions = command(
+        "plan-version-expiry", _plan_version_expiry, listing=_LISTING_HELP, output=_OUTPUT_HELP
+    )
     versions.add_argument("--replaced-before", type=datetime.fromisoformat, required=True)
 
-    fetching = command("fetch", _fetch, "--requests", "--replies", "--output")
+    fetching = command(
+        "fetch",
+        _fetch,
+        requests="a Parquet table with url, and for downloads request_id and destination",
+        replies="where replies are kept; URLs that have one there are not called again",
+        output=_OUTPUT_HELP,
+    )
     fetching.add_argument("--download-to", help="the root of the requests' destinations")
     fetching.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS, help="seconds")
-    return parser
-
-
-def _add_store_options(options: ArgumentParser) -> None:
-    options.add_argument("--namespace", required=True, help="by default one of Spark's catalog")
-    place = options.add_mutually_exclusive_group()
-    place.add_argument("--store", help="keep the namespace as a folder under this path")
-    place.add_argument("--cluster", help="the namespace is a keyspace of this wide-column cluster")
-    options.add_argument("--format", default="parquet", help="the tables' file format")
-    options.add_argument(
-        "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
-    )

@@ -14,6 +14,7 @@ from lakepub.fetch.replies import ReplySource
 from lakepub.functions.values import fill_default
 from lakepub.operators.lookup import lookup
 from lakepub.operators.object_keys import with_storable_flag
+from lakepub.operators.skew import pin_unless_small
 from lakepub.scratch import pin
 from lakepub.storage.paths import SharedPath
 from lakepub.storage.tasks import map_in_tasks, open_root, read_chunks, write_file
@@ -57,7 +58,7 @@ def fetch_files(requests: DataFrame, source: ReplySource, root: str, work_path:
     )
     winning_url = F.max_by("url", F.when(F.col("downloaded"), F.col("request_id"))).alias("url")
     winners = outcomes.where(is_accepted).groupBy("destination").agg(winning_url)
-    bodies = lookup(winners, replies.where("has_file"), ["url"])
+    bodies = lookup(pin_unless_small(winners), replies.where("has_file"), ["url"])
     return lookup(outcomes, store_bodies(bodies, root, work_path), ["destination"]).select(
         *requests.columns, "status_code", "downloaded", "file_bytes", "file_md5"
     )

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from lakepub.errors import InvalidJob
+from lakepub.storage.paths import hadoop_settings
 
 _pinned_in_block: ContextVar[list[str]] = ContextVar("pinned_in_block")
 
@@ -60,4 +61,4 @@ def temporary_pins(spark: SparkSession) -> Iterator[None]:
     finally:
         _pinned_in_block.reset(token)
         for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), created):
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            path.getFileSystem(hadoop_settings(spark)).delete(path, True)

@@ -77,14 +77,20 @@ def truncate_and_append(
 
 
 def overwrite_table(store: ServingStore, table: str, rows: DataFrame, layout: KeyLayout) -> None:
-    """Replace the table's content, in one write, with rows that are already unique by key.
+    """Replace the table's content in one write. A null key is an error.
 
-    No value is compared or changed, so columns of any type pass through. A null key is an error.
+    The keys are checked on their own, so whole rows are collapsed only if some key repeats.
     """
     rows = fit_to_table(store, table, rows, layout)
-    if not rows.where(layout.lacks_key()).isEmpty():
+    has_null_key, most_per_key = (
+        rows.groupBy(*layout.keys)
+        .agg(F.count("*").alias("_rows"))
+        .agg(F.bool_or(layout.lacks_key()), F.max("_rows"))
+        .first()
+    )
+    if has_null_key:
         raise NullKey(f"rows for table {table} have nulls in {list(layout.keys)}")
-    store.overwrite(table, layout.in_key_order(rows))
+    store.overwrite(table, layout.in_key_order(rows if most_per_key == 1 else layout.winners(rows)))
 
 
 def upsert_table(store: ServingStore, table: str, rows: DataFrame, layout: KeyLayout) -> None:
@@ -94,6 +100,8 @@ def upsert_table(store: ServingStore, table: str, rows: DataFrame, layout: KeyLa
     winners = layout.winners(fit_to_table(store, table, rows, layout))
     if store.appends_are_upserts:
         store.append(table, layout.in_key_order(winners))
+    elif not store.has_table(table):
+        store.overwrite(table, layout.in_key_order(winners))
     else:
         kept = store.read(table).join(winners, list(layout.keys), "left_anti")
         store.overwrite(table, layout.in_key_order(winners.unionByName(kept)))

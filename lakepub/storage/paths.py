@@ -19,6 +19,11 @@ NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 NO_GLOBS = {"__globPaths__": "false"}
 
 
+def hadoop_settings(spark: SparkSession):
+    """The JVM's Hadoop configuration, including what was set on the session."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 class SharedPath:
     """A path that is opened through Hadoop, and so with the session's schemes and credentials."""
 
@@ -28,7 +33,7 @@ class SharedPath:
             raise InvalidJob(f"{uri!r} is not the path of a dataset")
         self._jvm = spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._file_system = self._path.getFileSystem(hadoop_settings(spark))
 
     def __truediv__(self, name: str) -> SharedPath:
         return self._beside(f"{self.uri}/{name}")

@@ -28,7 +28,7 @@ def test_from_lake_to_rollback_and_expiry(spark, tmp_path):
 
     assert run(f"rollback {target} --alias items") == 0
     assert run(f"rollback {target} --alias unknown") == 1
-    assert run(f"load --queue {queue} {target} --table copy --keys item_key") == 0
+    assert run(f"load --queue {queue} {target} --table copy --keys item_key --mode upsert") == 0
     assert (read_alias(store, "items").count(), store.read("copy").count()) == (1, 2)
 
     assert run(f"list --bucket {tmp_path}/bucket --output {tmp_path}/listing") == 0
@@ -47,3 +47,13 @@ def test_fetch_reports_a_bad_url_and_succeeds(spark, tmp_path):
     paths = f"--requests {tmp_path}/in --replies {tmp_path}/replies --output {tmp_path}/out"
     assert run(f"fetch {paths}") == 0
     assert spark.read.parquet(f"{tmp_path}/out").first().error_code == "requests_500"
+
+
+def test_stream_and_query_commands(spark, tmp_path):
+    lake = write_lake(spark, tmp_path / "lake_records.parquet", {}, {"deleted": 1})
+    assert run(f"stream cleanse --input {lake} --table {tmp_path}/a --progress {tmp_path}/p") == 0
+    assert run(f"query sources.cleanse_source --data-dir {tmp_path} --output {tmp_path}/b") == 0
+    assert run(f"query sources.unknown --data-dir {tmp_path} --output {tmp_path}/c") == 1
+    streamed, queried = (spark.read.parquet(f"{tmp_path}/{name}") for name in "ab")
+    assert streamed.count() == 1
+    assert_rows(streamed, queried)

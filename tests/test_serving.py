@@ -28,7 +28,7 @@ from lakepub.serving.publishing import (
 )
 from lakepub.serving.stores import CatalogStore, ConnectorStore, FolderStore, wide_column_store
 from lakepub.storage.queue import SnapshotQueue
-from tests.builders import BROKEN, failing
+from tests.builders import BROKEN, failing, plan_of
 from tests.compare import assert_rows
 
 LAYOUT = KeyLayout(["key"], precedence=["value"])
@@ -185,7 +185,7 @@ def test_aliases_that_share_a_table_are_not_published_together(job):
 
 @pytest.mark.parametrize("store", ["folder_store", "catalog_store"], indirect=True)
 def test_failed_overwrite_or_upsert_loses_no_row(store, table):
-    overwrite_table(store, "items", table((1, "old"), (2, "old")), LAYOUT)
+    overwrite_table(store, "items", table((1, "old"), (1, "loses"), (2, "old")), LAYOUT)
     with pytest.raises(NullKey):
         overwrite_table(store, "items", table((None, "new")), LAYOUT)
     with pytest.raises(Exception, match=BROKEN):
@@ -207,6 +207,13 @@ def test_load_is_in_key_order_across_files(folder_store, as_if_large, tmp_path,
     assert [k for f in files for k in pq.read_table(f)["key"].to_pylist()] == list(range(-199, 1))
 
 
+def test_sorting_within_tasks_saves_the_second_shuffle(table):
+    for global_order, shuffles in ((True, 2), (False, 1)):
+        layout = replace(LAYOUT, global_order=global_order)
+        arranged = layout.in_key_order(layout.winners(table((2, "a"), (1, "b"))))
+        assert plan_of(arranged).count(") Exchange") == shuffles
+
+
 def test_load_without_keys_keeps_every_row(folder_store, table):
     rows = table((1, "a"), (1, "a"), (None, "b"))
     truncate_and_append(folder_store, "t", rows, KeyLayout([]))

@@ -6,10 +6,11 @@ import os
 from datetime import datetime
 
 import pytest
+from pyarrow import fs
 
 from lakepub.errors import InvalidJob, MissingTable, NoCommittedSnapshot
 from lakepub.runtime import small_frame
-from lakepub.storage import queries
+from lakepub.storage import listing, queries
 from lakepub.storage.deletion import delete_objects
 from lakepub.storage.expiry import carry_out_expiry, plan_expiry, plan_version_expiry
 from lakepub.storage.listing import list_objects
@@ -99,6 +100,14 @@ def test_listing_is_complete_when_work_is_handed_back(spark, tmp_path):
     assert_rows(listed, [(prefix_of[key[0]], key, 0, minute_one) for key in [*keys, "trek"]])
 
 
+def test_walk_of_a_store_that_is_not_mounted(tmp_path, monkeypatch):
+    make_files(tmp_path, {"bucket/a/b/_c": 1, "bucket/a/d": 2})
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(listing, "open_root", lambda root: (remote, "bucket"))
+    found = listing._walk("s3a://bucket", 10, True, iter([("a/", "a/"), ("x/", "x/")]))
+    assert_rows(found, [("a/", "a/b/_c", 0, 1_000_000), ("a/", "a/d", 0, 2_000_000)])
+
+
 def test_prefix_that_names_a_file_as_a_folder_lists_nothing(spark, tmp_path):
     assert list_objects(spark, make_files(tmp_path, {"file": 0}), ["file/"]).isEmpty()
 
@@ -129,12 +138,12 @@ def test_deletion_stays_in_its_folder_and_reports_failures(spark, tmp_path):
 
 def test_expiry_spares_the_data_of_a_snapshot_that_still_looks_committed(spark, tmp_path):
     files = {f"queues/q/{s}/{name}": s for s in (1, 2, 3) for name in ("_SUCCESS", "part")}
-    listing = list_objects(spark, make_files(tmp_path, files | {"queues/q/0/part": 0}))
-    carry_out_expiry(plan_expiry(listing, keep=1), remover(tmp_path, ["queues/q/2/_SUCCESS"]))
+    objects = list_objects(spark, make_files(tmp_path, files | {"queues/q/0/part": 0}))
+    carry_out_expiry(plan_expiry(objects, keep=1), remover(tmp_path, ["queues/q/2/_SUCCESS"]))
     assert set(files) - set(keys_under(tmp_path)) == {"queues/q/1/_SUCCESS", "queues/q/1/part"}
     assert (tmp_path / "queues/q/0/part").exists()
     with pytest.raises(InvalidJob):
-        plan_expiry(listing, keep=0)
+        plan_expiry(objects, keep=0)
 
 
 def test_version_expiry_leaves_exactly_the_current_content(spark, tmp_path):
@@ -144,10 +153,10 @@ def test_version_expiry_leaves_exactly_the_current_content(spark, tmp_path):
     for number, write in enumerate(writes):
         write(spark.range(number, number + 1))
     make_files(tmp_path, {"data/table/0000000009-full-running/part": 0})
-    listing = list_objects(spark, str(tmp_path))
-    assert plan_version_expiry(listing, datetime(2000, 1, 1)).isEmpty()
+    objects = list_objects(spark, str(tmp_path))
+    assert plan_version_expiry(objects, datetime(2000, 1, 1)).isEmpty()
 
-    carry_out_expiry(plan_version_expiry(listing, datetime.max), remover(tmp_path), "data/")
+    carry_out_expiry(plan_version_expiry(objects, datetime.max), remover(tmp_path), "data/")
     left = {int(key[:10]) for key in keys_under(tmp_path / "data/table")}
     assert left == {2, 3, 9}
     assert_rows(table.read().union(never_replaced.read()), spark.range(2, 6))
