@@ -2,8 +2,8 @@
 
 A sample of the key columns decides which groups are hot and where to cut them, much as Spark
 plans a range shuffle. It steers only how rows are spread over tasks: every row is processed, and
-any cuts give the same result. However large the data is, there are at most ``SLICES_PER_TASK``
-slices per task, which bounds the sample and everything that is broadcast here.
+any cuts give the same result. However large the data and the cluster are, there are at most
+``MAX_SLICES`` slices, which bounds the sample and everything that is collected or broadcast here.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ MIN_SLICE_ROWS = "spark.lakepub.skew.minSliceRows"
 _DEFAULTS = {MIN_INPUT_BYTES: 8 * 1024 * 1024, MIN_SLICE_ROWS: 20_000}
 
 SLICES_PER_TASK = 4
+MAX_SLICES = 32_768
 _SAMPLED_ROWS_PER_SLICE = 32
 # A generous size for a stored row, from which the sampling rate is guessed on the high side.
 _WIDE_ROW_BYTES = 2048
@@ -99,20 +100,22 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def _planning_sample(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
+    """A uniform sample of bounded size, and how many of its rows stand for one slice."""
+    max_slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
+    size = input_bytes(rows)
+    known_rows = size // _WIDE_ROW_BYTES if size < UNKNOWN_BYTES else 0
+    slice_rows = max(_setting(rows, MIN_SLICE_ROWS), known_rows // max_slices)
+    stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
+    generous = rows.select(*dict.fromkeys(columns)).sample(stride / slice_rows, seed=1)
+    return generous.orderBy(F.rand(seed=2)).limit(stride * max_slices), stride
+
+
 def _find_hot_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
 ) -> _HotGroups | None:
     """Each hot group's number of slices and, given an order, the positions at which they begin."""
-    size, max_slices = input_bytes(rows), SLICES_PER_TASK * task_count(rows.sparkSession)
-    known_rows = size // _WIDE_ROW_BYTES if size < UNKNOWN_BYTES else 0
-    slice_rows = max(_setting(rows, MIN_SLICE_ROWS), known_rows // max_slices)
-    stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-    sample = (
-        rows.select(*dict.fromkeys([*group, *order]))
-        .sample(stride / slice_rows, seed=1)
-        .orderBy(F.rand(seed=2))
-        .limit(stride * max_slices)
-    )
+    sample, stride = _planning_sample(rows, [*group, *order])
     findings = [(F.count("*") / stride).cast("int").alias(SLICE_COUNT)]
     if order:
         positions = F.sort_array(F.collect_list(F.struct(*order)))
