@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -17,12 +18,13 @@ from lakepub.fetch.replies import DEFAULT_TIMEOUT_SECONDS, NetworkReplies
 from lakepub.plans.prepare import run_prepare
 from lakepub.scratch import temporary_pins
 from lakepub.serving.loading import KeyLayout, overwrite_table, truncate_and_append, upsert_table
-from lakepub.serving.publishing import Publication, create_alias, publish, roll_back
+from lakepub.serving.publishing import Publication, create_alias, publish, publish_all, roll_back
 from lakepub.serving.stores import CatalogStore, FolderStore, ServingStore, wide_column_store
 from lakepub.sources.cache import refresh_cache
 from lakepub.storage.commits import QUEUE_ROOT
 from lakepub.storage.expiry import plan_expiry, plan_version_expiry
 from lakepub.storage.listing import list_objects
+from lakepub.storage.paths import SharedPath
 from lakepub.storage.queue import SnapshotQueue
 from lakepub.streaming import lake as streams
 from lakepub.streaming.files import catch_up, read_file_stream, start_stream
@@ -114,6 +116,17 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
     log.info("%s: %s", job.alias, publish(job, force=args.force).outcome)
 
 
+def _publish_all(spark: SparkSession, args: Namespace) -> None:
+    """Publish several aliases side by side, each from its own queue and with its own keys."""
+    store, aliases = _store(spark, args), json.loads(SharedPath(spark, args.aliases).read_text())
+    jobs = [
+        Publication(SnapshotQueue(spark, entry.pop("queue")), store, alias, KeyLayout(**entry))
+        for alias, entry in aliases.items()
+    ]
+    for result in publish_all(jobs):
+        log.info("%s: %s", result.pointer.table_alias, result.outcome)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a queue's newest snapshot into one table, without an alias."""
     rows = SnapshotQueue(spark, args.queue).read()
@@ -209,6 +222,8 @@ def _add_serving_commands(command: NewCommand) -> None:
     publishing = command("publish", _publish, queue=_QUEUE_HELP, alias=_ALIAS_HELP)
     publishing.add_argument("--create", action="store_true", help="give a new alias two tables")
     publishing.add_argument("--force", action="store_true", help="publish a snapshot again")
+    aliases_help = 'a JSON file: {"<alias>": {"queue": ..., "keys": [...], "precedence": [...]}}'
+    publishing_all = command("publish-all", _publish_all, aliases=aliases_help)
     loading = command("load", _load, queue=_QUEUE_HELP, table="the table's name")
     loading.add_argument("--mode", choices=_LOADS, default="truncate")
     rollback = command("rollback", _rollback, alias=_ALIAS_HELP)
@@ -217,7 +232,7 @@ def _add_serving_commands(command: NewCommand) -> None:
         options.add_argument("--keys", nargs="*", required=True, help="the table's key columns")
         options.add_argument("--precedence", nargs="*", default=[], help="greatest wins per key")
         options.add_argument("--sort-within-tasks", action="store_true", help="saves a shuffle")
-    for options in (publishing, loading, rollback):
+    for options in (publishing, publishing_all, loading, rollback):
         options.add_argument("--namespace", required=True, help="by default one of Spark's catalog")
         place = options.add_mutually_exclusive_group()
         place.add_argument("--store", help="keep the namespace as a folder under this path")

@@ -120,7 +120,8 @@ def _find_hot_groups(
     if order:
         positions = F.sort_array(F.collect_list(F.struct(*order)))
         cuts = F.filter(positions, lambda _, index: (index + 1) % stride == 0)
-        repeat = F.size(F.array_distinct(cuts)) < F.size(cuts)
+        next_cuts = F.slice(cuts, 2, MAX_SLICES)
+        repeat = F.array_contains(F.zip_with(cuts, next_cuts, F.equal_null), True)
         findings += [cuts.alias("_cuts"), repeat.alias("_cuts_repeat")]
     hot = sample.groupBy(*group).agg(*findings).where(F.col(SLICE_COUNT) >= SLICES_PER_TASK)
     table = hot.toArrow()

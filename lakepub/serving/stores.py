@@ -218,6 +218,7 @@ class ConnectorStore(ServingStore):
 
     ``options_for`` gives the connector's options for a table name. The pointers are rows of
     ``pointer_table``, keyed by ``table_alias``, where the database's own clients can look them up.
+    Where those clients expect other column names, ``pointer_columns`` maps ours to theirs.
     """
 
     appends_are_upserts = True
@@ -228,11 +229,13 @@ class ConnectorStore(ServingStore):
         connector: str,
         options_for: Callable[[str], Mapping[str, str]],
         pointer_table: str = "table_pointers",
+        pointer_columns: Mapping[str, str] | None = None,
     ):
         super().__init__(spark)
         self.connector = connector
         self.options_for = options_for
         self.pointer_table = pointer_table
+        self.pointer_columns = dict(pointer_columns or {})
 
     def has_table(self, table: str) -> bool:
         return True
@@ -250,14 +253,16 @@ class ConnectorStore(ServingStore):
         self._save(table, rows, "overwrite")
 
     def pointer(self, alias: str) -> Pointer:
-        stored = self.read(self.pointer_table).where(F.col("table_alias") == alias)
-        newest = stored.orderBy(F.desc("version")).first()
+        our_names = {theirs: ours for ours, theirs in self.pointer_columns.items()}
+        stored = self.read(self.pointer_table).withColumnsRenamed(our_names)
+        newest = stored.where(F.col("table_alias") == alias).orderBy(F.desc("version")).first()
         if newest is None:
             return Pointer(alias)
         return Pointer(**{name: v for name, v in newest.asDict().items() if v is not None})
 
     def _write_pointer(self, pointer: Pointer) -> None:
-        self.append(self.pointer_table, small_frame(self.spark, [astuple(pointer)], POINTER_DDL))
+        row = small_frame(self.spark, [astuple(pointer)], POINTER_DDL)
+        self.append(self.pointer_table, row.withColumnsRenamed(self.pointer_columns))
 
     def _save(self, table: str, rows: DataFrame, mode: str) -> None:
         rows.write.format(self.connector).options(**self.options_for(table)).mode(mode).save()

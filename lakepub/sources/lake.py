@@ -45,13 +45,11 @@ def read_mixed_lake(spark: SparkSession, path: str, record: RecordType) -> DataF
     return conform(reader.parquet(path), record)
 
 
-def arrived_between(
-    start: datetime | None, end: datetime | None, column: str = "landed_at"
-) -> Column:
+def arrived_between(start: datetime | None, end: datetime | None) -> Column:
     """Whether a row arrived from ``start`` and before ``end``, either of which may be open.
 
     A row without a time counts as the latest, so consecutive periods take every row once.
     """
-    time = F.col(column)
+    time = F.col("landed_at")
     from_start = F.lit(True) if start is None else time >= utc_literal(start)
     return from_start | time.isNull() if end is None else from_start & (time < utc_literal(end))

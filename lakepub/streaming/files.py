@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakepub.functions.times import utc_literal
 from lakepub.operators.records import RecordType
-from lakepub.runtime import input_bytes, run_concurrently, session_settings
-from lakepub.sources.lake import arrived_between
+from lakepub.runtime import input_bytes, session_settings
 from lakepub.storage.paths import SharedPath
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -73,21 +72,26 @@ def replay(
     job is stopped after each wave and resumed from its stored progress for the next one.
     """
     spark, folder = rows.sparkSession, SharedPath(rows.sparkSession, path)
-    shares = [wave / waves for wave in range(1, waves)]
-    cutoffs = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] if shares else None
-    periods = dict(enumerate(pairwise([None, *(cutoffs or []), None])))
-
-    def stage(wave: int) -> SharedPath:
-        staged = folder / "staged" / f"wave-{wave}"
-        delivered = rows.where(arrived_between(*periods[wave], arrival))
-        delivered.select(*record.types).write.parquet(staged.uri)
-        return staged
-
     # A stateful stream can't merge small partitions as a batch does, so they are sized here.
     wanted = input_bytes(rows) // _MIN_BYTES_PER_PARTITION + 1
     partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
     landing = folder / "landing"
-    for staged in run_concurrently(spark, stage, periods):
+    for staged in _stage_waves(rows.select(*record.types), folder / "staged", arrival, waves):
         staged.move_to(landing / staged.name)
         stream = read_file_stream(spark, landing.uri, record)
         catch_up(spark, job(stream), (folder / "progress").uri, partitions)
+
+
+def _stage_waves(rows: DataFrame, folder: SharedPath, arrival: str, waves: int) -> list[SharedPath]:
+    """Write the rows as up to ``waves`` folders, earliest first; rows without a time come last."""
+    starts = F.percentile_approx(arrival, [wave / waves for wave in range(waves)], 100)
+    cutoffs = (rows.agg(starts).first()[0] or [])[1:]
+    earlier = (F.when(F.col(arrival) < utc_literal(time), i) for i, time in enumerate(cutoffs))
+    numbered = rows.withColumn("_wave", F.coalesce(*earlier, F.lit(waves - 1)))
+    numbered.write.partitionBy("_wave").parquet(folder.uri)
+    staged = [path for wave in range(waves) if (path := folder / f"_wave={wave}").exists()]
+    if not staged:
+        # Even an empty table makes one batch, so that the job's result exists.
+        staged = [folder / "empty"]
+        rows.write.parquet(staged[0].uri)
+    return staged

@@ -1,9 +1,13 @@
 """The commands as a scheduler uses them."""
 
+import json
+from datetime import datetime
+
 from lakepub.cli import main
 from lakepub.runtime import small_frame
 from lakepub.serving.publishing import read_alias
 from lakepub.serving.stores import FolderStore
+from lakepub.storage.queue import SnapshotQueue
 from tests.builders import write_lake
 from tests.compare import assert_rows
 
@@ -42,6 +46,15 @@ def test_from_lake_to_rollback_and_expiry(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/replaced").where("delete_wave = 1").count() == 1
 
 
+def test_publish_all_reads_its_aliases_from_a_file(spark, tmp_path):
+    SnapshotQueue(spark, f"{tmp_path}/busy").write(spark.range(2), datetime(2024, 1, 1))
+    aliases = {name: {"queue": f"{tmp_path}/{name}", "keys": ["id"]} for name in ("idle", "busy")}
+    (tmp_path / "aliases.json").write_text(json.dumps(aliases))
+    target = f"--store {tmp_path} --namespace serving"
+    assert run(f"publish-all --aliases {tmp_path}/aliases.json {target}") == 0
+    assert_rows(read_alias(FolderStore(spark, f"{tmp_path}/serving"), "busy"), spark.range(2))
+
+
 def test_fetch_reports_a_bad_url_and_succeeds(spark, tmp_path):
     small_frame(spark, [("no-scheme",)], "url string").write.parquet(f"{tmp_path}/in")
     paths = f"--requests {tmp_path}/in --replies {tmp_path}/replies --output {tmp_path}/out"

@@ -200,6 +200,16 @@ def test_upsert_through_a_connector_writes_only_the_winners(connector_store, tab
     assert_rows(connector_store.read("items"), [(1, "b")])
 
 
+def test_connector_takes_over_a_pointer_table_with_other_names(spark, connector_store):
+    names = {"table_alias": "name", "live_table": "serving"}
+    store = ConnectorStore(spark, "parquet", connector_store.options_for, "aliases", names)
+    existing = small_frame(spark, [("items", "items_a", "items_b", *[None] * 6)], POINTER_DDL)
+    store.overwrite("aliases", existing.withColumnsRenamed(names))
+    store.save_pointer(store.pointer("items").swapped())
+    stored = store.read("aliases").where("version = 1")
+    assert_rows(stored.select("name", "serving"), [("items", "items_b")])
+
+
 def test_load_is_in_key_order_across_files(folder_store, as_if_large, tmp_path, table):
     truncate_and_append(folder_store, "t", table(*((-key, "v") for key in range(200))), LAYOUT)
     files = sorted(tmp_path.rglob("part-*"))
