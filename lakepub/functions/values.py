@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def fill_default(value: ColumnOrName, default: object) -> Column:
     """Replace null, and only null: unlike ``DataFrame.fillna``, NaN stays."""
     return F.coalesce(value, F.lit(default))

@@ -35,6 +35,21 @@ def clip_outliers(rows: DataFrame, group: str, value: str, deviations: int = 5)
     histogram = pin(
         rows.where(F.isnotnull(value)).groupBy(group, F.col(value).alias("_value")).count()
     )
+    intervals, passes = _settle(histogram, group, deviations)
+    kept, weight = F.when(_within(group, intervals), F.col("_value")), F.col("count")
+    kept_rows = F.sum(F.when(kept.isNotNull(), weight))
+    return histogram.groupBy(group).agg(
+        _per_group(group, passes, 0).alias("rounds"),
+        kept_rows.alias("kept_rows"),
+        (F.sum(weight) - kept_rows).alias("removed_rows"),
+        F.min(kept).alias("min_value"),
+        F.max(kept).alias("max_value"),
+        (F.sum(weight * kept.cast("decimal(19,0)")).cast("double") / kept_rows).alias("mean_value"),
+    )
+
+
+def _settle(histogram: DataFrame, group: str, deviations: int) -> tuple[dict, Counter]:
+    """Each group's final interval, and the number of its passes that removed something."""
     intervals: dict[object, Interval] = {}
     passes = Counter()
     lumps = _lumps(histogram, group, F.lit(False), MAX_GROUPS)
@@ -50,17 +65,7 @@ def clip_outliers(rows: DataFrame, group: str, value: str, deviations: int = 5)
         middles = {k: (lo + _EDGE_WIDTH, hi - _EDGE_WIDTH) for k, (lo, hi) in unsettled.items()}
         remaining, bound = histogram.where(_within(group, unsettled)), 2 * _EDGE_WIDTH + 1
         lumps = _lumps(remaining, group, ~_within(group, middles), bound * len(unsettled))
-
-    kept, weight = F.when(_within(group, intervals), F.col("_value")), F.col("count")
-    kept_rows = F.sum(F.when(kept.isNotNull(), weight))
-    return histogram.groupBy(group).agg(
-        _per_group(group, passes, 0).alias("rounds"),
-        kept_rows.alias("kept_rows"),
-        (F.sum(weight) - kept_rows).alias("removed_rows"),
-        F.min(kept).alias("min_value"),
-        F.max(kept).alias("max_value"),
-        (F.sum(weight * kept.cast("decimal(19,0)")).cast("double") / kept_rows).alias("mean_value"),
-    )
+    return intervals, passes
 
 
 class _Lump(NamedTuple):
@@ -86,6 +91,7 @@ def _within(group: str, intervals: Mapping[object, Interval]) -> Column:
 def _lumps(
     histogram: DataFrame, group: str, is_apart: Column, bound: int
 ) -> dict[object, list[_Lump]]:
+    """Per group, one lump for each value that ``is_apart`` and one for all the others."""
     sums = histogram.groupBy(group, F.when(is_apart, F.col("_value"))).agg(
         F.sum("count"),
         F.expr("sum(count * CAST(_value AS DECIMAL(19, 0)))"),
@@ -107,6 +113,7 @@ def _clip(lumps: list[_Lump], deviations: int) -> tuple[Interval, int, bool]:
     passes = 0
     while True:
         rows, total, squares, _, _ = map(sum, zip(*lumps))
+        # A value v stays while |rows * v - total| is at most this.
         reach = isqrt(deviations**2 * (rows * squares - total**2))
         before = min(lump.low for lump in lumps), max(lump.high for lump in lumps)
         low = max(before[0], -((reach - total) // rows))

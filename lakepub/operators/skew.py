@@ -29,7 +29,8 @@ _DEFAULTS = {MIN_INPUT_BYTES: 8 * 1024 * 1024, MIN_SLICE_ROWS: 20_000}
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
-_SAMPLED_ROWS_PER_SLICE = 32
+# Sampled rows per slice. With this many, slices differ in size by about a fifth.
+_STRIDE = 32
 # A generous size for a stored row, from which the sampling rate is guessed on the high side.
 _WIDE_ROW_BYTES = 2048
 
@@ -100,26 +101,25 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
-def _planning_sample(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, int]:
-    """A uniform sample of bounded size, and how many of its rows stand for one slice."""
+def _planning_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A uniform sample of bounded size, in which ``_STRIDE`` rows stand for one slice."""
     max_slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
     size = input_bytes(rows)
     known_rows = size // _WIDE_ROW_BYTES if size < UNKNOWN_BYTES else 0
-    slice_rows = max(_setting(rows, MIN_SLICE_ROWS), known_rows // max_slices)
-    stride = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-    generous = rows.select(*dict.fromkeys(columns)).sample(stride / slice_rows, seed=1)
-    return generous.orderBy(F.rand(seed=2)).limit(stride * max_slices), stride
+    slice_rows = max(_setting(rows, MIN_SLICE_ROWS), known_rows // max_slices, _STRIDE)
+    generous = rows.select(*dict.fromkeys(columns)).sample(_STRIDE / slice_rows, seed=1)
+    return generous.orderBy(F.rand(seed=2)).limit(_STRIDE * max_slices)
 
 
 def _find_hot_groups(
     rows: DataFrame, group: Sequence[str], order: Sequence[str]
 ) -> _HotGroups | None:
     """Each hot group's number of slices and, given an order, the positions at which they begin."""
-    sample, stride = _planning_sample(rows, [*group, *order])
-    findings = [(F.count("*") / stride).cast("int").alias(SLICE_COUNT)]
+    sample = _planning_sample(rows, [*group, *order])
+    findings = [(F.count("*") / _STRIDE).cast("int").alias(SLICE_COUNT)]
     if order:
         positions = F.sort_array(F.collect_list(F.struct(*order)))
-        cuts = F.filter(positions, lambda _, index: (index + 1) % stride == 0)
+        cuts = F.filter(positions, lambda _, index: (index + 1) % _STRIDE == 0)
         next_cuts = F.slice(cuts, 2, MAX_SLICES)
         repeat = F.array_contains(F.zip_with(cuts, next_cuts, F.equal_null), True)
         findings += [cuts.alias("_cuts"), repeat.alias("_cuts_repeat")]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepub.functions.numbers import finite_or_null
-from lakepub.functions.values import fill_default
+from lakepub.functions.values import any_of, fill_default
 from lakepub.operators.lookup import lookup
 from lakepub.operators.running import Frame, Running, with_running
 from lakepub.operators.skew import pin_unless_small
@@ -31,7 +31,7 @@ def audit_snapshots(snapshot_rows: DataFrame, committed: DataFrame, layout: KeyL
         for name in values
     ]
     by_key = snapshot_rows.groupBy(*_SNAPSHOT, *layout.keys).agg(
-        F.count("*").alias("rows"), F.greatest(*varies, F.lit(False), F.lit(False)).alias("varies")
+        F.count("*").alias("rows"), any_of(varies).alias("varies")
     )
     lacks_key = layout.lacks_key()
     counts = {
@@ -71,6 +71,7 @@ def feature_history(snapshot_rows: DataFrame, committed: DataFrame, layout: KeyL
     of_key = Window.partitionBy("queue_name", *layout.keys).orderBy("step")
 
     def differs_at(offset: int) -> Column:
+        """Whether the key is absent, or has other values, ``offset`` snapshots away."""
         neighbour = F.lead(F.struct(F.col("step") - offset, *values), offset).over(of_key)
         return ~F.equal_null(neighbour, F.struct("step", *values))
 

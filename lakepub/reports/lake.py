@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepub.functions.times import SECONDS_PER_HOUR, elapsed_seconds, hour_number
-from lakepub.functions.values import fill_default, presence_flag, presence_flags
+from lakepub.functions.values import any_of, fill_default, presence_flag, presence_flags
 from lakepub.operators.filters import is_undeleted, lacks_tag
 from lakepub.operators.outliers import clip_outliers
 from lakepub.operators.quantiles import count_rows, percentile, ranked_values
@@ -64,7 +64,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
         for slot, data_type in slots.items()
     ]
     cells = F.inline(F.arrays_zip(F.lit(list(range(len(rows.columns)))), *by_slot))
-    has_value = F.coalesce(*(F.when(F.isnotnull(slot), True) for slot in slots), F.lit(False))
+    has_value = any_of(map(F.isnotnull, slots))
     is_present = sum(presence_flag(slot, data_type) for slot, data_type in slots.items()) > 0
     counts = {
         "null_rows": F.sum(F.when(~has_value, F.col("count"))),

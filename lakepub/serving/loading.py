@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepub.errors import InvalidJob, NullKey, SchemaMismatch
+from lakepub.functions.values import any_of
 from lakepub.operators.filters import filter_not_null
 from lakepub.operators.keyed import collapse_by_key
 from lakepub.operators.ordering import order_by_keys
@@ -31,7 +32,7 @@ class KeyLayout:
 
     def lacks_key(self) -> Column:
         """True for a row that cannot be stored because part of its key is null."""
-        return F.coalesce(*(F.when(F.isnull(key), True) for key in self.keys), F.lit(False))
+        return any_of(map(F.isnull, self.keys))
 
     def winners(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """The rows that a load leaves, one per complete key; separately for each ``within``."""

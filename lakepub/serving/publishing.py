@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ class PublishResult:
 
     outcome: Literal["swapped", "in_place", "unchanged", "no_snapshot"]
     pointer: Pointer
-    commit: Commit | None
+    commit: Commit | None = None
     rejected: DataFrame | None = None
 
 
@@ -109,20 +110,23 @@ def publish_all(jobs: Sequence[Publication]) -> list[PublishResult]:
     if shared:
         raise InvalidJob(f"several aliases would load or serve the tables {shared}")
 
-    newest: dict[str, Commit | None] = {}
-    for queue in {job.queue.folder.uri: job.queue for job in jobs}.values():
-        try:
-            newest[queue.folder.uri] = queue.newest()
-        except NoCommittedSnapshot as error:
-            log.warning("%s", error)
+    spark, by_queue = jobs[0].store.spark, defaultdict(dict)
+    for position, job in enumerate(jobs):
+        by_queue[job.queue.folder.uri][position] = job
+    results = run_concurrently(spark, _publish_from_one_queue, by_queue.values())
+    return [result for _, result in sorted(chain.from_iterable(results))]
 
-    def run(job: Publication) -> PublishResult:
-        commit = newest.get(job.queue.folder.uri)
-        if commit is None:
-            return PublishResult("no_snapshot", job.store.pointer(job.alias), None)
-        return publish(job, commit)
 
-    return run_concurrently(jobs[0].store.spark, run, jobs)
+def _publish_from_one_queue(jobs: dict[int, Publication]) -> list[tuple[int, PublishResult]]:
+    queue = next(iter(jobs.values())).queue
+    try:
+        commit = queue.newest()
+    except NoCommittedSnapshot as error:
+        log.warning("%s", error)
+        results = [PublishResult("no_snapshot", j.store.pointer(j.alias)) for j in jobs.values()]
+    else:
+        results = run_concurrently(queue.spark, lambda job: publish(job, commit), jobs.values())
+    return list(zip(jobs, results, strict=True))
 
 
 def publish_report(
@@ -134,7 +138,11 @@ def publish_report(
         tables = {role: result.pointer.table(role) for role in ROLES}
         snapshot = result.commit.snapshot_name if result.commit else None
         outcomes.append((job.alias, result.outcome, snapshot, *tables.values()))
-        counted = {f"{role}_rows": job.store.read(table) for role, table in tables.items()}
+        counted = {
+            f"{role}_rows": job.store.read(table)
+            for role, table in tables.items()
+            if job.store.has_table(table)
+        }
         if result.rejected is not None:
             counted["rejected_rows"] = result.rejected
         marks += [

@@ -165,7 +165,8 @@ def _lake(draw: random.Random) -> list[tuple]:
     copied = (7, 1, 1, 1.0, "p", "view", "pinned", "A", 0, [], TIMES[2], TIMES[3], TIMES[6])
     redelivered = [(*row[:-1], draw.choice(TIMES)) for row in rows[:60]]
     retagged = [(*row[:9], draw.choice([[None], [""], []]), *row[10:]) for row in rows[:60]]
-    rows += [copied] * 360 + redelivered + retagged
+    remeasured = [(*copied[:3], draw.gauss(0, 9), *copied[4:]) for _ in range(200)]
+    rows += [copied] * 460 + redelivered + retagged + remeasured
     return draw.sample(rows, len(rows))
 
 
@@ -234,6 +235,8 @@ def _queues_and_store(draw: random.Random) -> dict[str, list[tuple]]:
         for item in (1, 2, 5)
         for month in (0, 1, 12)
     ]
+    snapshots += [("item_features", "b", item, 1, 0.0, 0, 2.0, 1) for item in range(200)]
+    stored += [("item_features_a", item, 1, item / 8, 0, 2.0, 1) for item in range(10, 300)]
     return {
         "snapshot_rows": snapshots,
         "queue_objects": listing,
@@ -244,7 +247,7 @@ def _queues_and_store(draw: random.Random) -> dict[str, list[tuple]]:
 
 def _bucket(draw: random.Random) -> dict[str, list[tuple]]:
     start = datetime(2024, 3, 9, 20)
-    runs = [start + timedelta(minutes=30 * step) for step in draw.sample(range(120), 60)]
+    runs = [start + timedelta(minutes=30 * step) for step in draw.sample(range(900), 450)]
     folders = [f"queues/long/{run:%Y%m%d-%H%M%S}.parquet" for run in runs]
     folders += [f"queues/Long/{run:%Y%m%d-%H%M%S}.parquet" for run in runs[:5]]
     folders += [
@@ -252,11 +255,13 @@ def _bucket(draw: random.Random) -> dict[str, list[tuple]]:
         for name in ("20240230-003000", "20240320-243000", "20240320-003060", "2024032-0003000")
     ]
     keys = [f"{folder}/{file}" for folder in folders for file in ("_SUCCESS", "part", "x/_SUCCESS")]
+    keys += [f"queues/long/failed-{number}/part" for number in range(200)]
+    keys += [f"{folders[1]}/part-{number}" for number in range(500)]
     keys += ["", "/", "top", "queues/file", "queues/bare/", "queues//s/_SUCCESS", "queues/q//x"]
     keys += ["queues/failed/s/part", "queues_old/q/s/_SUCCESS", "exports/a", "exports/a/b"]
     keys += ["exports/../up", "exports/./here", "exports/" + "é" * 128, "exports/" + "x" * 255]
     keys += ["exports/.hid/_a b%20[1]:*.gz", "exports/é", "exports/e\u0301", "exports/new\nline"]
-    offsets = [timedelta(minutes=20 * step, microseconds=step % 2) for step in range(60)]
+    offsets = [timedelta(minutes=20 * step, microseconds=step % 2) for step in range(900)]
     details = ([None, "", *"e" * 8], [start + offset for offset in offsets], [0, 1, 2**20, 2**40])
     asked = draw.sample(keys, 90) + keys[-20:] * 2
     asked += [None, folders[0], "queues/long/gone", "queues/../top", "/queues/file", "QUEUES/file"]
@@ -281,5 +286,6 @@ def _calls(draw: random.Random) -> dict[str, list[tuple]]:
     calls = [(key, url, None) for key, url in enumerate(urls)]
     calls += [(None, url, f"f é/{number}.gz") for number, url in enumerate(urls)]
     calls += _rows(draw, 120, [None, 1, 2, 999], [None, "", *urls, *urls[:1] * 50], ["", *unsafe])
+    calls += [(2, urls[0], "shared")] * 200
     calls += [(3, None, None), (3, None, "no-url")]
     return {"fetch_requests": [(i, *call) for i, call in enumerate(calls)], "http_replies": replies}

@@ -1,6 +1,7 @@
 """Every ready-made query that SQL can state returns what DuckDB computes from the same tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +11,7 @@ from lakepub.functions import queries as functions
 from lakepub.functions import queries_sql as functions_sql
 from lakepub.operators import queries as operators
 from lakepub.operators import queries_sql as operators_sql
+from lakepub.operators import skew
 from lakepub.plans import queries as plans
 from lakepub.plans import queries_sql as plans_sql
 from lakepub.reports import queries as reports
@@ -130,15 +132,24 @@ SPLITTING_HOT_GROUPS = [
 
 
 @pytest.mark.parametrize("query", SQL_OF)
-def test_query_matches_its_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
+def test_query_matches_its_sql(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
     assert not SLOW_OPERATOR.search(plan_of(result))
-    assert_matches_sql(result, data_dir, SQL_OF[query])
+    assert_matches_sql(result, awkward_dir, SQL_OF[query])
+
+
+@pytest.mark.parametrize(
+    "query", [plans.prepare_feature_snapshot, serving.publish_blue_green, plans.lake_to_serving]
+)
+def test_main_jobs_on_the_sample_tables(spark, sample_dir, query):
+    assert_matches_sql(query(spark, sample_dir), sample_dir, SQL_OF[query])
 
 
 @pytest.mark.parametrize("query", SPLITTING_HOT_GROUPS)
 def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, as_if_large, query):
-    result = query(spark, awkward_dir)
+    with patch.object(skew, "_HotGroups", wraps=skew._HotGroups) as found_hot_groups:
+        result = query(spark, awkward_dir)
+    found_hot_groups.assert_called()
     assert not SLOW_OPERATOR.search(plan_of(result))
     assert_matches_sql(result, awkward_dir, SQL_OF[query])
 

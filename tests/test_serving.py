@@ -23,6 +23,7 @@ from lakepub.serving.publishing import (
     create_alias,
     publish,
     publish_all,
+    publish_report,
     read_alias,
     roll_back,
 )
@@ -173,7 +174,11 @@ def test_failing_alias_does_not_stop_the_others(spark, tmp_path, job, table, com
     idle = replace(job, alias="idle", queue=SnapshotQueue(spark, str(tmp_path / "none")))
     with pytest.raises(SchemaMismatch):
         publish_all([replace(job, alias="unfit", layout=KeyLayout(["absent"])), idle, job])
-    assert [result.outcome for result in publish_all([idle, job])] == ["no_snapshot", "unchanged"]
+    report = publish_report(spark, [idle, job], publish_all([idle, job]))
+    assert_rows(
+        report.select("table_alias", "outcome", "live_rows", "standby_rows"),
+        [("idle", "no_snapshot", 0, 0), ("items", "unchanged", 1, 1)],
+    )
 
 
 @pytest.mark.parametrize("store", ["folder_store"], indirect=True)
