@@ -121,6 +121,7 @@ class CatalogStore(ServingStore):
     """File-backed tables in an existing namespace of Spark's catalog.
 
     Each alias has a view ``<alias>_live`` for SQL readers, and its pointer is a property of it.
+    An overwrite points the table at a new folder and leaves the old one for its owner to remove.
     """
 
     _POINTER_PROPERTY = "lakepub.pointer"

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakepub.errors import InvalidJob
 from lakepub.operators.filters import filter_not_null
 from lakepub.operators.keyed import collapse_by_key
 from lakepub.sources.cohort import STANDARD_COHORT, CohortRules, cleanse, select_cohort
 from lakepub.sources.lake import read_lake
+from lakepub.storage.paths import COMMIT_MARKER
 from lakepub.storage.versions import MergedTable, VersionedFolder
 
+# Where Spark logs the files that a stream has committed to a folder.
+_STREAM_LOG = "_spark_metadata"
+
 
 def refresh_cache(
     spark: SparkSession, lake_path: str, cache_path: str, rules: CohortRules = STANDARD_COHORT
@@ -19,6 +24,8 @@ def refresh_cache(
     Readers get the earlier cache until the new one is completely written.
     """
     cache = VersionedFolder(spark, cache_path)
+    if (cache.folder / _STREAM_LOG).exists():
+        raise InvalidJob(f"the cache {cache_path} is kept up to date by a stream")
     cache.replace(cleanse(read_lake(spark, lake_path), rules))
     return cache.read()
 
@@ -31,12 +38,17 @@ def read_cleansed(
 ) -> DataFrame:
     """Cleansed records, from the raw lake or, given ``cache_path``, from the cache.
 
-    An existing cache is taken as it is, however old. A missing one is filled first.
+    An existing cache is taken as it is, however old. Besides one from :func:`refresh_cache`, that
+    can be a plain committed Parquet folder or one that a stream extends. A missing one is filled.
     """
     if cache_path is None:
         return cleanse(read_lake(spark, lake_path), rules)
     cache = VersionedFolder(spark, cache_path)
-    return cache.read() if cache.exists() else refresh_cache(spark, lake_path, cache_path, rules)
+    if cache.exists():
+        return cache.read()
+    if (cache.folder / COMMIT_MARKER).exists() or (cache.folder / _STREAM_LOG).exists():
+        return spark.read.parquet(cache_path)
+    return refresh_cache(spark, lake_path, cache_path, rules)
 
 
 def read_cohort(
@@ -69,7 +81,7 @@ class KeyedCache:
         max_parts: int = 8,
     ):
         self.rules = rules
-        self._deliveries = MergedTable(spark, path, latest_deliveries, max_parts)
+        self._deliveries = MergedTable(spark, f"{path}/deliveries", latest_deliveries, max_parts)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take in raw lake rows. Batches may come in any order, and any number of times."""

@@ -70,3 +70,8 @@ def test_stream_and_query_commands(spark, tmp_path):
     streamed, queried = (spark.read.parquet(f"{tmp_path}/{name}") for name in "ab")
     assert streamed.count() == 1
     assert_rows(streamed, queried)
+
+    no_lake = f"--input {tmp_path}/absent --cache {tmp_path}/a"
+    assert run(f"prepare --job-name items {no_lake} --queue {tmp_path}/queue") == 0
+    assert SnapshotQueue(spark, f"{tmp_path}/queue").read().count() == 1
+    assert run(f"refresh-cache --input {lake} --cache {tmp_path}/a") == 1

@@ -138,7 +138,7 @@ def test_only_hot_groups_are_sliced_and_their_slices_are_even(spark, as_if_large
     assert slice_hot_groups(rows.where("group >= 0"), ["group"], ["time"]) is None
 
 
-def test_thousands_of_slices_give_the_same_result(spark, as_if_large):
+def test_over_a_thousand_slices_give_the_same_result(spark, as_if_large):
     rows = spark.range(40_000).select((F.col("id") % 2).alias("group"), "id")
     many_tasks = {
         "spark.sql.shuffle.partitions": 2000,

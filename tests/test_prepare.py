@@ -87,6 +87,14 @@ def test_cache_is_filled_once_and_changes_only_on_refresh(spark, tmp_path):
     assert_rows(read_cleansed(spark, lake, cache), read_cleansed(spark, lake))
 
 
+def test_plain_parquet_cache_counts_only_with_its_marker(spark, tmp_path):
+    lake = write_lake(spark, tmp_path / "lake", {"row_id": 1})
+    cache = write_lake(spark, tmp_path / "cache", {"row_id": 2})
+    assert read_cleansed(spark, lake, cache).first().row_id == 2
+    (tmp_path / "cache/_SUCCESS").unlink()
+    assert_rows(read_cleansed(spark, lake, cache).select("row_id"), [(1,)])
+
+
 def test_cohort_rules_are_parameters(spark, tmp_path):
     lake = write_lake(spark, tmp_path / "lake", {"tier": "A"}, {"tier": "D", "kind": "share"})
     rules = CohortRules(tiers=["D"], kind_groups={"social": ["share"]})
