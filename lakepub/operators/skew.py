@@ -31,6 +31,7 @@ SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 # Sampled rows per slice. With this many, slices differ in size by about a fifth.
 _STRIDE = 32
+_LEADING_COLUMNS = 2
 # A generous size for a stored row, from which the sampling rate is guessed on the high side.
 _WIDE_ROW_BYTES = 2048
 
@@ -77,15 +78,20 @@ def slice_hot_groups(
     if not however_small and is_small(rows):
         return None
     columns = [*rows.columns, slice_as]
-    hot = _find_hot_groups(rows, group, order)
-    if hot is not None and any(hot.table["_cuts_repeat"].to_pylist()):
+    # The first order columns usually tell rows apart, and the extra scans then skip the others.
+    cut_by = order[:_LEADING_COLUMNS]
+    hot = _find_hot_groups(rows, group, cut_by)
+    if hot is not None and hot.cuts_repeat and len(order) > len(cut_by):
+        cut_by = order
+        hot = _find_hot_groups(rows, group, cut_by)
+    if hot is not None and hot.cuts_repeat:
         # Rows that tie in the whole order fill slices on their own. Random numbers tell them
         # apart, and are stored so that every later pass and retried task sees the same ones.
-        rows, order = pin(rows.withColumn("_tie", F.rand())), [*order, "_tie"]
-        hot = _find_hot_groups(rows, group, order)
+        rows, cut_by = pin(rows.withColumn("_tie", F.rand())), [*order, "_tie"]
+        hot = _find_hot_groups(rows, group, cut_by)
     if hot is None:
         return None
-    numbered = _number_slices(rows, group, order, hot, slice_as)
+    numbered = _number_slices(rows, group, cut_by, hot, slice_as)
     return Sliced(numbered.select(*columns), numbered.where(F.isnotnull("_cuts")).select(*columns))
 
 
@@ -96,6 +102,11 @@ class _HotGroups:
     table: pa.Table
     frame: DataFrame
 
+    @property
+    def cuts_repeat(self) -> bool:
+        """Whether rows at one position would fill more than a slice."""
+        return any(self.table["_cuts_repeat"].to_pylist())
+
 
 def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

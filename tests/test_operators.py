@@ -128,6 +128,15 @@ def test_exact_copies_are_split_and_numbered_without_gaps(spark, as_if_large):
     assert slices.agg(F.max("count")).first()[0] < 300
 
 
+@pytest.mark.parametrize("order", [["coarse", "same", "id"], ["same", "group", "id"]])
+def test_later_order_columns_count_whether_or_not_cuts_use_them(spark, as_if_large, order):
+    rows = spark.range(3000).selectExpr("1 AS group", "0 AS same", "id DIV 7 AS coarse", "id")
+    counted = with_running(rows, ["group"], order, {"before": prior_count("id")})
+    assert_rows(counted.select("id", "before"), enumerate(range(3000)))
+    slices = slice_hot_groups(rows, ["group"], order).rows.groupBy(SLICE).count()
+    assert slices.agg(F.max("count")).first()[0] < 300
+
+
 def test_only_hot_groups_are_sliced_and_their_slices_are_even(spark, as_if_large):
     group = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000).alias("group")
     rows = spark.range(60_000).select(group, F.xxhash64("id").alias("time"))

@@ -115,3 +115,10 @@ def test_features_take_one_shuffle_and_read_only_what_they_need(spark, sample_di
     assert plan.count(") Exchange") == plan.count(") Sort") == plan.count(") Window") == 1
     assert "EqualTo(deleted,0)" in plan and "In(tier, [A,B,C])" in plan
     assert "payload" not in plan and "Python" not in plan
+
+
+def test_totals_of_a_hot_entity_come_from_a_narrow_scan(spark, sample_dir, as_if_large):
+    three_entities = cohort_of(spark, sample_dir).withColumn("entity_id", F.hash("tier"))
+    plan = plan_of(entity_features(three_entities))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert sorted("started_at" in scan for scan in scans) == [False, True]
