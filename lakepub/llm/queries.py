@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakepub.llm.decontamination import find_contamination
+from lakepub.llm.jaccard import jaccard_components
+from lakepub.llm.language_model import score_documents, train_language_model
+from lakepub.llm.main_text import extract_main_text
 from lakepub.llm.packing import pack_documents, unpack_pieces
+from lakepub.llm.quality import QualityModel, co_train, score_quality
 from lakepub.llm.token_counts import count_section_tokens, line_sections
 from lakepub.llm.token_store import read_token_store, write_token_store
 from lakepub.llm.tokenizing import tokenizer_path
+from lakepub.llm.vector_dedup import near_duplicate_vectors
 from lakepub.scratch import scratch_folder
 from lakepub.sources.tables import read_table
 
@@ -43,19 +48,64 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; each piece's place and checksum."""
-    return packed_pieces_of(read_table(spark, data_dir, "documents"))
+    return packed_pieces_of(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def packed_pieces_of(docs: DataFrame) -> DataFrame:
-    """The result of :func:`packed_pieces` for any documents."""
+    """The result of :func:`packed_pieces` for any documents, with each piece's ``ids``."""
     sequences = pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), SEQUENCE_LENGTH, end_id=1)
     checksum = F.crc32("ids").alias("ids_crc32")
     return unpack_pieces(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without its menus, adverts and other boilerplate."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_blocks", "n_content_blocks")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.9 or more, its component, and whether it is kept."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probabilities of being well written and not toxic, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality_model_of(docs, read_table(spark, data_dir, "labels"))
+    return score_quality(docs, model, keep=["doc_id"])
+
+
+def quality_model_of(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The model behind :func:`document_quality`, for any documents and labels."""
+    passes = {"quality": F.col("quality") == 1, "safety": F.col("toxic") == 0}
+    return co_train(docs, labels, passes, metadata_columns=["source", "lang", "n_chars"])
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: five-word shingles, a similarity of 0.8 or more."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a recurrent model on six sevenths of the documents, and score all of them."""
+    held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 7, F.lit(2))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = train_language_model(docs.filter(~F.col("held_out")))
+    return score_documents(docs, model, keep=["doc_id", "held_out"]).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
     )
