@@ -11,10 +11,13 @@ from lakepub.llm.arrays import from_lists, owners, row_sums
 
 FEATURES = 1 << 20
 
-# The G statistic that a feature unrelated to the label exceeds once in a hundred times.
-_SIGNIFICANT = 6.63
-_LASSO = 0.5
-_NEWTON_STEPS = 15
+# The G statistic that a feature unrelated to the label exceeds once in twenty times.
+_SIGNIFICANT = 3.84
+_LEAST_LOG_RATIO = 0.5
+_RIDGE = 1.0
+_CALIBRATION_RIDGE = 4.0
+_NEWTON_STEPS = 10
+_CONJUGATE_STEPS = 15
 
 
 class LinearModel(NamedTuple):
@@ -35,8 +38,9 @@ class LinearModel(NamedTuple):
         """Platt scaling on held-out rows. The fewer they are, the less it changes the model."""
         raw = self.log_odds(rows)
         design = np.column_stack([raw, np.ones(len(raw))])
-        stretch, shift = _newton(design, labels, lambda _: np.full(2, 4.0), raw)
-        return LinearModel(self.features, (1 + stretch) * self.weights, (1 + stretch) * self.bias + shift)
+        ridge = np.full(2, _CALIBRATION_RIDGE)
+        stretch, shift = _regression(design.dot, design.T.dot, labels, ridge, raw) + [1, 0]
+        return LinearModel(self.features, stretch * self.weights, stretch * self.bias + shift)
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -45,8 +49,10 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_linear(rows: pa.Array, labels: np.ndarray, prior: float, max_features: int) -> LinearModel:
-    """Lasso regression on the features most associated with the boolean ``labels``.
+    """Ridge regression on the features most associated with the boolean ``labels``.
 
+    Each feature is scaled by its naive Bayes log ratio (Wang and Manning, 2012), so a few telling
+    words can decide alone while many faint ones add up.
     The bias is drawn towards the log-odds ``prior``, which is all that remains without rows.
     """
     features, offsets = from_lists(rows)
@@ -54,21 +60,25 @@ def fit_linear(rows: pa.Array, labels: np.ndarray, prior: float, max_features: i
     totals = np.bincount(features)
     seen = np.flatnonzero(totals > 1)
     positives = np.bincount(features[labels[row]], minlength=len(totals))
+    negatives, expected = (totals - positives)[seen], probability(prior)
     evidence = _g_statistic(positives[seen], totals[seen], labels.sum(), len(labels))
-    best = np.argsort(-evidence, kind="stable")[:max_features]
-    chosen = seen[best[evidence[best] > _SIGNIFICANT]]
+    ratios = np.abs(np.log((positives[seen] + 4 * expected) / (negatives + 4 - 4 * expected)) - prior)
+    telling = np.flatnonzero((evidence > _SIGNIFICANT) & (ratios > _LEAST_LOG_RATIO))
+    best = telling[np.argsort(-evidence[telling], kind="stable")[:max_features]]
 
-    # Features that were not chosen fall on the last column, which is the bias.
-    place = np.full(FEATURES, len(chosen), np.int32)
-    place[chosen] = np.arange(len(chosen))
-    design = np.zeros((len(labels), len(chosen) + 1), np.float32)
-    design[row, place[features]] = design[:, -1] = 1
+    place = np.full(FEATURES, -1)
+    place[seen[best]] = np.arange(len(best))
+    row, column = row[place[features] >= 0], place[features][place[features] >= 0]
+    scales = ratios[best]
 
-    def lasso(weights: np.ndarray) -> np.ndarray:
-        return np.append(_LASSO / np.maximum(np.abs(weights[:-1]), 1e-3), 0.1)
+    def forward(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(row, (scales * weights[:-1])[column], len(labels)) + weights[-1]
 
-    weights = _newton(design, labels, lasso, prior)
-    return LinearModel(chosen, weights[:-1], prior + float(weights[-1]))
+    def backward(errors: np.ndarray) -> np.ndarray:
+        return np.append(scales * np.bincount(column, errors[row], len(best)), errors.sum())
+
+    weights = _regression(forward, backward, labels, np.append(np.full(len(best), _RIDGE), 0.1), prior)
+    return LinearModel(seen[best], scales * weights[:-1], prior + float(weights[-1]))
 
 
 def _g_statistic(positives, totals, all_positives: int, rows: int) -> np.ndarray:
@@ -80,20 +90,24 @@ def _g_statistic(positives, totals, all_positives: int, rows: int) -> np.ndarray
     return 2 * (apart - log_likelihood(all_positives, rows))
 
 
-def _newton(design: np.ndarray, labels: np.ndarray, ridge_at, offset) -> np.ndarray:
-    """Damped Newton steps on the logistic loss; ``ridge_at`` gives each weight's next penalty."""
+def _regression(forward, backward, labels: np.ndarray, ridge: np.ndarray, offset) -> np.ndarray:
+    """Logistic regression by damped Newton steps, given products with the design and its transpose."""
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = design @ weights.astype(design.dtype) + offset
-        return np.logaddexp(0, np.where(labels, -log_odds, log_odds)).sum() + ridge @ weights**2 / 2
+        margins = np.where(labels, 1, -1) * (forward(weights) + offset)
+        return np.logaddexp(0, -margins).sum() + ridge @ weights**2 / 2
 
-    weights = np.zeros(design.shape[1])
-    ridge = ridge_at(weights + 1)
+    weights = np.zeros(len(ridge))
     for _ in range(_NEWTON_STEPS):
-        fitted = probability(design @ weights.astype(design.dtype) + offset).astype(design.dtype)
-        scaled = design * np.sqrt(fitted * (1 - fitted))[:, None]
-        gradient = design.T @ (fitted - labels) + ridge * weights
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
+        fitted = probability(forward(weights) + offset)
+        step = np.zeros_like(weights)
+        direction = residual = backward(fitted - labels) + ridge * weights
+        for _ in range(_CONJUGATE_STEPS):
+            if (before := residual @ residual) < 1e-12:
+                break
+            curved = backward(fitted * (1 - fitted) * forward(direction)) + ridge * direction
+            length = before / (direction @ curved)
+            step, residual = step + length * direction, residual - length * curved
+            direction = residual + residual @ residual / before * direction
         weights = min((weights - size * step for size in (1, 0.5, 0.1, 0)), key=loss)
-        ridge = ridge_at(weights)
     return weights

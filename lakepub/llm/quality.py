@@ -73,7 +73,7 @@ def co_train(
     confidence: float = 0.95,
     labels_per_exchange: int = 500,
     max_labelled: int = MAX_LABELLED,
-    max_features: int = 128,
+    max_features: int = 1024,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
