@@ -6,12 +6,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lakepub.llm.arrays import find_sorted, offsets_of, ranges, run_heads, runs
+from lakepub.llm.arrays import find_sorted, offsets_of, ranges, run_heads, runs, stable_order
 
 # A rule takes the room of four symbols, so a pair must occur more often than that to pay.
 MIN_PAIR_COUNT = 5
 MAX_PASSES = 8
-_FILTER_BITS = 20
+_PAIRS_PER_STEP = 1024
+_TABLE_BITS = 18
 
 
 class Grammar(NamedTuple):
@@ -89,27 +90,36 @@ def _pair_keys(symbols: np.ndarray) -> np.ndarray:
 
 
 def _frequent_pairs(keys: np.ndarray, dtype: np.dtype, room: int) -> np.ndarray:
-    """Up to ``room`` keys, taken by falling count, such that no symbol ends one and starts another."""
+    """Up to ``room`` keys, by falling count, such that no symbol ends one and starts another."""
     distinct, counts = runs(np.sort(keys))
     frequent = np.flatnonzero(counts >= MIN_PAIR_COUNT)
-    ranked = distinct[frequent[np.argsort(-counts[frequent], kind="stable")]]
-    lefts, rights, chosen = {np.iinfo(dtype).max}, {np.iinfo(dtype).max}, []
-    for rank, (left, right) in enumerate(zip(*ranked.view(dtype).reshape(-1, 2).T.tolist())):
-        if len(chosen) >= room:
+    ranked = distinct[frequent[stable_order(len(keys) - counts[frequent])]]
+    pairs, fence = ranked.view(dtype).reshape(-1, 2), np.iinfo(dtype).max
+    pairs = pairs[(pairs[:, 0] != fence) & (pairs[:, 1] != fence)]
+    starts, ends = (bytearray(int(pairs.max(initial=0)) + 1) for _ in range(2))
+    chosen = []
+    for first in range(0, len(pairs), _PAIRS_PER_STEP):
+        lefts, rights = pairs[first : first + _PAIRS_PER_STEP].T
+        free = ~(np.frombuffer(ends, bool)[lefts] | np.frombuffer(starts, bool)[rights])
+        for left, right in zip(lefts[free].tolist(), rights[free].tolist()):
+            if not (ends[left] or starts[right]):
+                chosen += left, right
+                starts[left] = ends[right] = True
+        if len(chosen) >= 2 * room:
             break
-        if left not in rights and right not in lefts:
-            chosen.append(rank)
-            lefts.add(left)
-            rights.add(right)
-    return np.sort(ranked[chosen])
+    return np.sort(np.array(chosen[: 2 * room], dtype).view(keys.dtype))
 
 
 def _replace(symbols: np.ndarray, keys: np.ndarray, pairs: np.ndarray, first_new: int) -> np.ndarray:
     """Replace the occurrences of the ascending ``pairs`` by the symbols from ``first_new`` on."""
-    may_match = np.zeros(1 << _FILTER_BITS, bool)
-    may_match[_filter_slots(pairs)] = True
-    at = np.flatnonzero(may_match.take(_filter_slots(keys)))
-    rule = find_sorted(pairs, keys[at])
+    # A hash table settles nearly every position, and a binary search those with a shared slot.
+    table = np.zeros(1 << _TABLE_BITS, symbols.dtype)
+    table[_slots(pairs)] = np.arange(len(pairs)) + 1
+    guesses = table.take(_slots(keys))
+    at = np.flatnonzero(guesses > 0)
+    rule = guesses[at].astype(np.int64) - 1
+    wrong = np.flatnonzero(pairs[rule] != keys[at])
+    rule[wrong] = find_sorted(pairs, keys[at[wrong]])
     at, rule = at[rule >= 0], rule[rule >= 0]
     # Matches overlap only in a run of one symbol, where every second one is taken.
     place = np.arange(len(at))
@@ -118,6 +128,6 @@ def _replace(symbols: np.ndarray, keys: np.ndarray, pairs: np.ndarray, first_new
     return np.delete(symbols, at[taken] + 1)
 
 
-def _filter_slots(keys: np.ndarray) -> np.ndarray:
+def _slots(keys: np.ndarray) -> np.ndarray:
     bits = 8 * keys.itemsize
-    return (keys * keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))) >> (bits - _FILTER_BITS)
+    return (keys * keys.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))) >> (bits - _TABLE_BITS)

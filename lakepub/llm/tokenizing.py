@@ -1,13 +1,14 @@
 """Encode whole documents with a ``tokenizers`` file, merging each distinct word only once.
 
-The usual pre-tokenizers never let a token run from a word into the white space after it. Texts
-are cut at those places, the library encodes the pieces that a worker has not met yet, and NumPy
-puts the documents together. Ids and offsets are those of encoding each text in one call.
+The usual pre-tokenizers never let a token run from a word into the white space, full stop or comma
+after it. Texts are cut at those places, the library encodes the pieces that a worker has not met
+yet, and NumPy puts the documents together. Ids and offsets are those of encoding each text whole.
 """
 
 from __future__ import annotations
 
 import os
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lakepub.llm.arrays import offsets_of, ranges, to_binary
-from lakepub.llm.words import utf8_of
+from lakepub.llm.arrays import find_sorted, offsets_of, ranges, stable_order, to_binary
+from lakepub.llm.words import hash_texts, utf8_of
 
 # A worker forgets the pieces that it knows once they take this much memory.
-CACHE_BYTES = 48 << 20
-PIECES_PER_CALL = 1000
+CACHE_BYTES = 72 << 20
+PIECES_PER_CALL = 128
 
 # A tokenizer is given pieces only if that leaves its result for this text as it is.
 _PROBE = "It's  a test,\n\n of 12 345 cafés   and\tTABS \n. The end "
@@ -81,15 +82,17 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode non-null texts, adding no special tokens."""
-        if self._known.nbytes + self._ids.nbytes + self._spans.nbytes > self._cache_bytes:
+        cached = self._known, self._hashes, self._by_hash, self._offsets, self._ids, self._spans
+        if sum(part.nbytes for part in cached) > self._cache_bytes:
             self._forget()
         data, text_offsets = utf8_of(texts)
         cuts = self._cuts(data, text_offsets)
         pieces = to_binary(data, cuts).view(pa.string()).dictionary_encode()
         distinct = pieces.indices.to_numpy()
         entries = self._entries_of(pieces.dictionary)
-        counts = self._counts[entries][distinct]
-        tokens = ranges(offsets_of(self._counts)[entries][distinct], counts)
+        firsts = self._offsets[entries]
+        counts = (self._offsets[entries + 1] - firsts)[distinct]
+        tokens = ranges(firsts[distinct], counts)
         offsets = offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
         if not self._with_spans:
             return Encoded(self._ids[tokens], offsets)
@@ -105,7 +108,8 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.string())
-        self._counts = np.zeros(0, np.int32)
+        self._hashes, self._by_hash = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._offsets = np.zeros(1, np.int32)
         self._ids = np.zeros(0, self._id_type)
         self._spans = np.zeros((0, 2), np.int32)
 
@@ -116,30 +120,41 @@ class PieceEncoder:
             blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
             before = data.take(blanks - 2, mode="clip"), data.take(blanks - 1, mode="clip")
             is_cut[blanks[~self._ends_space[before]]] = True
+            marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+            is_cut[marks[np.strings.isalpha(data.take(marks - 1, mode="clip").view("S1"))]] = True
         return np.flatnonzero(is_cut)
 
     def _entries_of(self, pieces: pa.Array) -> np.ndarray:
         """Where the distinct ``pieces`` are in the cache, after adding those that were not."""
-        matches = pc.index_in(self._known, value_set=pieces).fill_null(-1).to_numpy()
+        hashes = hash_texts(pieces)
+        order = stable_order(hashes)
+        places = find_sorted(self._hashes, hashes[order])
+        likely, entry = order[places >= 0], self._by_hash[places[places >= 0]]
+        same = pc.equal(pieces.take(likely), self._known.take(entry)).to_numpy(zero_copy_only=False)
         entries = np.full(len(pieces), -1)
-        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        missing = np.flatnonzero(entries < 0)
+        entries[likely[same]] = entry[same]
+
+        missing = order[entries[order] < 0]
         entries[missing] = len(self._known) + np.arange(len(missing))
+        places = np.searchsorted(self._hashes, hashes[missing])
+        self._hashes = np.insert(self._hashes, places, hashes[missing])
+        self._by_hash = np.insert(self._by_hash, places, entries[missing])
         self._learn(pieces.take(missing))
         return entries
 
     def _learn(self, pieces: pa.Array) -> None:
-        counts, ids, spans = [self._counts], [self._ids], [self._spans]
+        offsets, ids, spans = [self._offsets], [self._ids], [self._spans]
         for first in range(0, len(pieces), PIECES_PER_CALL):
             some = pieces.slice(first, PIECES_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            piece_of_token = np.array(encoding.word_ids, np.int64)
-            counts.append(np.bincount(piece_of_token, minlength=len(some)).astype(np.int32))
+            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+            offsets.append(offsets[-1][-1] + np.cumsum(counts, dtype=np.int32))
             ids.append(np.array(encoding.ids, self._id_type))
             if self._with_spans:
-                spans.append(np.array(encoding.offsets, np.int32).reshape(-1, 2))
+                ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int32)
+                spans.append(ends.reshape(-1, 2))
         self._known = pa.concat_arrays([self._known, pieces])
-        self._counts, self._ids, self._spans = map(np.concatenate, (counts, ids, spans))
+        self._offsets, self._ids, self._spans = map(np.concatenate, (offsets, ids, spans))
 
 
 def _last_bytes_of_spaces() -> np.ndarray:

@@ -57,20 +57,30 @@ class Words:
 
     def beginnings(self, size: int) -> np.ndarray:
         """The first ``size`` bytes (eight at most) of each word, as an integer."""
-        return self._read(self._letter_offsets[:-1], np.minimum(self._lengths, size))
+        return _read(self._letters, self._letter_offsets[:-1], np.minimum(self._lengths, size))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every process."""
-        hashes = mix(self.beginnings(8)) + self._lengths.view(np.uint64) * _GOLDEN_RATIO
-        long_words = np.flatnonzero(self._lengths > 8)
-        block_counts = (self._lengths[long_words] - 1) // 8
-        word, at = np.repeat(long_words, block_counts), 8 * ranges(1, block_counts)
-        sizes = np.minimum(self._lengths[word] - at, 8)
-        blocks = self._read(self._letter_offsets[word] + at, sizes)
-        placed = mix(mix(blocks) + at.view(np.uint64))
-        hashes[long_words] += row_sums(placed, offsets_of(block_counts))
-        return mix(hashes)
-
-    def _read(self, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        at_any_byte = np.ndarray(len(self._letters) - 7, "<u8", self._letters, strides=1)
-        return at_any_byte[positions] & _LOW_BYTES[sizes]
+        return _hashes(self._letters, self._letter_offsets[:-1], self._lengths)
+
+
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each of some non-null texts."""
+    data, offsets = utf8_of(texts)
+    return _hashes(data.tobytes() + bytes(8), offsets[:-1], np.diff(offsets))
+
+
+def _hashes(padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    hashes = mix(_read(padded, starts, np.minimum(lengths, 8)))
+    hashes += lengths.view(np.uint64) * _GOLDEN_RATIO
+    longer = np.flatnonzero(lengths > 8)
+    block_counts = (lengths[longer] - 1) // 8
+    owner, at = np.repeat(longer, block_counts), 8 * ranges(1, block_counts)
+    blocks = _read(padded, starts[owner] + at, np.minimum(lengths[owner] - at, 8))
+    hashes[longer] += row_sums(mix(mix(blocks) + at.view(np.uint64)), offsets_of(block_counts))
+    return mix(hashes)
+
+
+def _read(padded: bytes, positions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each position, as integers. The last eight bytes are padding."""
+    return np.ndarray(len(padded) - 7, "<u8", padded, strides=1)[positions] & _LOW_BYTES[sizes]
