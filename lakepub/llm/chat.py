@@ -1,7 +1,7 @@
 """Rebuild conversations from an event log and render them for training, all in Spark expressions.
 
-An event is (``conv_id``, ``seq``, ``turn``, ``kind``, ``role``, ``text``). ``turn`` names the message
-that it concerns by its place in the conversation, and ``seq`` orders the events.
+An event is (``conv_id``, ``seq``, ``turn``, ``kind``, ``role``, ``text``). ``turn`` names the
+message that it concerns by its place in the conversation, and ``seq`` orders the events.
 
 The log is shuffled once, by conversation and part. A part is a fixed stretch of turns, so an
 ordinary conversation is one part, and an endless one is shared among tasks.
@@ -19,7 +19,7 @@ from lakepub.llm.shards import text_or_empty
 
 TURNS_PER_PART = 128
 
-# These events replace a message's text. A "delta" appends to it, and a "delete" removes the message.
+# These events replace a message's text. A "delta" appends to it, and a "delete" removes it.
 REPLACING = ("message", "edit", "regenerate")
 
 # The template: how a conversation starts, and what opens and closes the turn of each role.
@@ -135,7 +135,9 @@ def parse_turns(formatted: Column) -> Column:
         name, text = (F.substring_index(after(ROLE_MARK), TEXT_MARK, side) for side in (1, -1))
         result = fields(unescape(name), text)
         for role, (opener, _) in TURN_MARKS.items():
-            result = F.when(turn.startswith(opener), fields(F.lit(role), after(opener))).otherwise(result)
+            result = F.when(
+                turn.startswith(opener), fields(F.lit(role), after(opener))
+            ).otherwise(result)
         return result
 
     return F.transform(F.regexp_extract_all(formatted, F.lit(pattern), 0), parsed)
@@ -149,10 +151,14 @@ def audit_formatted(parts: DataFrame) -> DataFrame:
     """
     formatted = F.col("formatted")
     lines = F.transform(
-        parse_turns(formatted), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+        parse_turns(formatted), lambda turn: F.concat_ws(
+            "\n", turn["role"], turn["text"], F.lit("")
+        )
     )
     masked = F.transform(
-        "loss_mask", lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"]))
+        "loss_mask", lambda span: unescape(
+            F.substring(formatted, span["start"] + 1, span["length"])
+        )
     )
     read = F.struct("part", lines.alias("lines"), masked.alias("masked"))
     whole = parts.groupBy("conv_id").agg(

@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 
 def star_edges(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For edges in memory: each node that reaches a smaller one, and the smallest that it reaches."""
+    """For edges in memory: each node that reaches a smaller one, and the smallest of those."""
     nodes, ends = np.unique(np.concatenate([first, second]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepub.errors import InvalidJob
-from lakepub.llm.arrays import from_lists, offsets_of, owners, ranges, row_sums, to_lists, to_structs
+from lakepub.llm.arrays import (
+    from_lists,
+    offsets_of,
+    owners,
+    ranges,
+    row_sums,
+    to_lists,
+    to_structs,
+)
 from lakepub.llm.fm_index import FMIndex
 from lakepub.llm.shards import SHARD_BYTES, annotate, column, shard_count, text_or_empty
 from lakepub.llm.words import NON_ALPHANUMERIC, Words, code_points_before
@@ -58,14 +66,18 @@ def find_contamination(
     if window < 1:
         raise InvalidJob("a phrase must have at least one word")
     results = ["n_words", "n_hit", "items", "spans"]
-    kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in results]
+    kept = [
+        name for name in (docs.columns if keep is None else keep) if name.lower() not in results
+    ]
     slots = [f"column_{position}" for position in range(len(kept))]
     nothing = F.lit(None).cast(f"struct<{_FOUND}>")
     found = docs.select(
         *map(column, kept), text_or_empty(text_column), nothing["items"], nothing["spans"]
     ).toDF(*slots, "text", "items", "spans")
 
-    items = benchmark.select(text_or_empty("item_id"), text_or_empty("text")).toDF("item_id", "text")
+    items = benchmark.select(text_or_empty("item_id"), text_or_empty("text")).toDF(
+        "item_id", "text"
+    )
     blocks = shard_count(items, "text", block_bytes)
     for block in range(blocks):
         in_block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)

@@ -110,7 +110,9 @@ def _frequent_pairs(keys: np.ndarray, dtype: np.dtype, room: int) -> np.ndarray:
     return np.sort(np.array(chosen[: 2 * room], dtype).view(keys.dtype))
 
 
-def _replace(symbols: np.ndarray, keys: np.ndarray, pairs: np.ndarray, first_new: int) -> np.ndarray:
+def _replace(
+    symbols: np.ndarray, keys: np.ndarray, pairs: np.ndarray, first_new: int
+) -> np.ndarray:
     """Replace the occurrences of the ascending ``pairs`` by the symbols from ``first_new`` on."""
     # A hash table settles nearly every position, and a binary search those with a shared slot.
     table = np.zeros(1 << _TABLE_BITS, symbols.dtype)

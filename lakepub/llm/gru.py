@@ -75,14 +75,18 @@ class Network:
         state = np.zeros((self.size.hidden, len(lanes)), self.weights.dtype)
         totals, done = np.zeros(len(lanes)), 0
         while active := np.count_nonzero(lengths > done):
-            steps = np.arange(done, min(done + max(SCORING_WINDOW // active, 1), lengths[0]))[:, None]
+            steps = np.arange(
+                done, min(done + max(SCORING_WINDOW // active, 1), lengths[0])
+            )[:, None]
             at = starts[:active] + np.minimum(steps, lengths[:active] - 1)
             states = self._with_bias(self.size.hidden, *at.shape)
             state = state[:, :active]
             for step, driven in enumerate(self.from_input @ self._embed(inputs[at])):
                 states[:-1, step] = state = self._advance(state, driven)[0]
             logs = self._predict(states.reshape(len(states), -1), symbols[at].ravel())
-            totals[lanes[:active]] += logs.reshape(at.shape).sum(0, float, where=steps < lengths[:active])
+            totals[lanes[:active]] += logs.reshape(at.shape).sum(
+                0, float, where=steps < lengths[:active]
+            )
             done += len(steps)
         return totals
 
@@ -131,7 +135,9 @@ class Network:
         to_embedding = (self.from_input[:, :-1].T @ to_gates).transpose(1, 0, 2)
         read = inputs.ravel().astype(np.intp)
         for dimension, errors in enumerate(to_embedding):
-            gradient.embedding[:, dimension] = np.bincount(read, errors.ravel(), len(self.embedding))
+            gradient.embedding[:, dimension] = np.bincount(
+                read, errors.ravel(), len(self.embedding)
+            )
         return state, gradient.weights
 
     def _with_bias(self, rows: int, *shape: int) -> np.ndarray:
@@ -158,7 +164,7 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: Network | None = None
     ) -> np.ndarray:
-        """The targets' log probabilities or, if there is a ``gradient`` to fill, the states' errors."""
+        """The targets' log probabilities or, given a ``gradient`` to fill, the states' errors."""
         classes, members = np.divmod(np.maximum(targets, 0), self.size.class_size)
         order = np.argsort(classes.astype(np.uint16), kind="stable")
         restore = np.empty_like(order)

@@ -26,7 +26,14 @@ _UNSHOWN = set(
 )
 _AROUND_ARTICLES = set("aside dialog footer form header menu nav".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_CLOSED_BY_THE_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_CLOSED_BY_THE_NEXT = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words of class names, ids and roles that mark an element, and names that only describe a page.
 _BOILERPLATE_WORDS = set(
@@ -131,7 +138,9 @@ class _BlockReader(HTMLParser):
             distance = self._last_depth + depth - 2 * min(self._least_depth, depth)
             sibling = self._last_child.get(parent, -1)
             self._last_child[parent] = len(self.blocks)
-            self.blocks.append((text, tag, self._holder.zone, len(text), self._link_chars, distance, sibling))
+            self.blocks.append(
+                (text, tag, self._holder.zone, len(text), self._link_chars, distance, sibling)
+            )
             self._last_depth = self._least_depth = depth
         self._pieces, self._link_chars = [], 0
 

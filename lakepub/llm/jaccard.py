@@ -94,7 +94,9 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
     slots = [f"column_{position}" for position in range(len(docs.columns))]
     slot = dict(zip(docs.columns, map(F.col, slots)))
     rows = docs.toDF(*slots).withColumn("doc_id", slot[id_column].cast("long"))
-    best_first = Window.partitionBy("doc_id").orderBy(slot[options.get("text_column", "text")].desc())
+    best_first = Window.partitionBy("doc_id").orderBy(
+        slot[options.get("text_column", "text")].desc()
+    )
     named = rows.filter(F.isnotnull("doc_id")).join(dropped, "doc_id", "anti")
     kept = named.withColumn("place", F.row_number().over(best_first)).filter(F.col("place") == 1)
     unnamed = rows.filter(F.isnull("doc_id"))
@@ -150,7 +152,9 @@ def _signed_sets(
         is_first = np.zeros(len(ids), bool)
         is_first[np.unique(sums, axis=0, return_index=True)[1]] = True
         kept = np.flatnonzero(is_first[doc] & (frequency > 1))
-        kept = kept[arrays.stable_order(doc[kept] * (frequency.max(initial=0) + 1) + frequency[kept])]
+        kept = kept[
+            arrays.stable_order(doc[kept] * (frequency.max(initial=0) + 1) + frequency[kept])
+        ]
         offsets = arrays.offsets_of(np.bincount(doc[kept], minlength=len(ids)))
         signatures, signature_offsets = prefix_signatures(
             tokens[kept], frequency[kept], offsets, sizes, ratio, class_limits
@@ -168,11 +172,16 @@ def _signed_sets(
         )
 
     counts = "origin long, range long, keys binary, counts binary"
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).groupBy("shard")
-    replies = sharded.applyInArrow(count_shard, counts).groupBy("range").applyInArrow(total_range, counts)
+    sharded = texts.withColumn(
+        "shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    ).groupBy("shard")
+    replies = sharded.applyInArrow(count_shard, counts).groupBy("range").applyInArrow(
+        total_range, counts
+    )
     return sharded.cogroup(replies.groupBy("origin")).applyInArrow(
         sign_shard,
-        "id long, size long, fingerprint binary, shared long, tokens binary, signatures array<long>",
+        "id long, size long, fingerprint binary, shared long, tokens binary,"
+        " signatures array<long>",
     )
 
 
@@ -180,7 +189,9 @@ def _count_rows(origins, ranges, keys: np.ndarray, counts: np.ndarray, lengths)
     """Pack counted keys into one row for each shard of origin and range."""
     offsets = arrays.offsets_of(lengths)
     counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
-    keys, counts = arrays.to_binary(keys.astype(np.uint32), offsets), arrays.to_binary(counts, offsets)
+    keys, counts = arrays.to_binary(keys.astype(np.uint32), offsets), arrays.to_binary(
+        counts, offsets
+    )
     return pa.table({"origin": origins, "range": ranges, "keys": keys, "counts": counts})
 
 
@@ -227,7 +238,9 @@ def _placed_by_pivot(signed: DataFrame, ratio: Fraction, block_docs: int) -> Dat
     # The smaller set of a similar pair has at least 2t / (1 + t) of its tokens in the other.
     can_be_smaller = shared * (ratio.numerator + ratio.denominator) >= 2 * ratio.numerator * size
     postings = signed.select(
-        "id", size, shared, can_be_smaller.alias("can_be_smaller"), F.explode("signatures").alias("signature")
+        "id", size, shared, can_be_smaller.alias("can_be_smaller"), F.explode("signatures").alias(
+            "signature"
+        )
     )
     own_share = (size - shared) / size
     pivots = (
@@ -259,7 +272,10 @@ def _unsettled_tiles(postings: DataFrame) -> DataFrame:
         postings.join(unsettled, "signature", "semi")
         .repartition("signature", "family", "block")
         .groupBy("signature", "family", "block")
-        .agg(F.sort_array(F.collect_set("id")).alias("left"), F.max("can_be_smaller").alias("any_smaller"))
+        .agg(
+            F.sort_array(F.collect_set("id")).alias("left"),
+            F.max("can_be_smaller").alias("any_smaller"),
+        )
     )
     # Families are paired before their blocks are, so a joined family never meets itself.
     partners = cells.select("signature", family.alias("partner")).distinct()
@@ -272,7 +288,12 @@ def _unsettled_tiles(postings: DataFrame) -> DataFrame:
         .filter((family != partner) | (F.col("block") <= F.col("partner_block")))
         .filter(F.col("any_smaller") | F.col("partner_smaller"))
         .groupBy("family", "block", "partner", "partner_block")
-        .agg(*(F.array_distinct(F.flatten(F.collect_set(side))).alias(side) for side in ("left", "right")))
+        .agg(
+            *(
+                F.array_distinct(F.flatten(F.collect_set(side))).alias(side)
+                for side in ("left", "right")
+            )
+        )
     )
 
 

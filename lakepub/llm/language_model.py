@@ -39,6 +39,9 @@ SCHEDULE = ((0.1, 0.04), (0.25, 0.025), (0.65, 0.01))
 _END = 0
 _KEYS_PER_COUNT = 4 << 20
 _WEIGHTS_PER_ROW = 32
+_PARTIAL = (
+    "n_tokens long, listed long, listed_logs double, symbol_logs double, unlisted array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ class LanguageModel:
     """A trained network, the ``counts`` (key, count) of all training words, and their totals.
 
     ``lexicon`` has the ascending ``keys`` of the most frequent words with their ``counts`` and
-    ``symbols``, the symbol of each shape as ``shape_symbols``, and each symbol's add-one ``masses``.
+    ``symbols``, each shape's symbol as ``shape_symbols``, and each symbol's add-one ``masses``.
     """
 
     network: Network
@@ -90,12 +93,17 @@ def train_language_model(
     shares = np.cumsum([0, *(share for share, _ in schedule)])
     bounds = (shares / shares[-1]).tolist()
     for low, high, (_, rate) in zip(bounds, bounds[1:], schedule):
-        network = _train_stage(texts.filter((draw >= low) & (draw < high)), network, shared, window, rate)
+        network = _train_stage(
+            texts.filter((draw >= low) & (draw < high)), network, shared, window, rate
+        )
     return LanguageModel(network, shared, counts, int(tokens.sum()), int(words.sum()))
 
 
 def score_documents(
-    docs: DataFrame, model: LanguageModel, text_column: str = "text", keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    model: LanguageModel,
+    text_column: str = "text",
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Each row's ``keep`` columns, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -119,15 +127,16 @@ def score_documents(
             "listed": np.diff(offsets) - unlisted,
             "listed_logs": arrays.row_sums(np.log10(counts + 1), offsets),
             "symbol_logs": logs - arrays.row_sums(np.log10(lexicon["masses"])[symbols], offsets),
-            "unlisted": arrays.to_lists(keys[counts == 0].view(np.int64), arrays.offsets_of(unlisted)),
+            "unlisted": arrays.to_lists(
+                keys[counts == 0].view(np.int64), arrays.offsets_of(unlisted)
+            ),
         }
 
     results = ["n_tokens", "n_known", "base_score", "score"]
     kept = [name for name in keep if name.lower() not in results]
     slots = [f"column_{position}" for position in range(len(kept))]
     rows = docs.select(*map(column, kept), text_or_empty(text_column)).toDF(*slots, "text")
-    partial = "n_tokens long, listed long, listed_logs double, symbol_logs double, unlisted array<long>"
-    scored = annotate(rows, slots, {"text": F.col("text")}, score, partial)
+    scored = annotate(rows, slots, {"text": F.col("text")}, score, _PARTIAL)
     scored = pin(scored.withColumn("row", F.monotonically_increasing_id()))
     joined = (
         scored.select("row", F.explode("unlisted").alias("key"))
@@ -228,7 +237,9 @@ def _train_stage(
             tokens += len(keys)
         if tokens:
             weighted = tokens * np.append(trainer.network.weights.astype(float), 1)
-            rows = np.pad(weighted, (0, -len(weighted) % _WEIGHTS_PER_ROW)).reshape(-1, _WEIGHTS_PER_ROW)
+            rows = np.pad(weighted, (0, -len(weighted) % _WEIGHTS_PER_ROW)).reshape(
+                -1, _WEIGHTS_PER_ROW
+            )
             yield pa.record_batch([np.arange(len(rows)), *rows.T.copy()], ["row", *names])
 
     names = [f"weight_{position}" for position in range(_WEIGHTS_PER_ROW)]

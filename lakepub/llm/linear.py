@@ -62,7 +62,9 @@ def fit_linear(rows: pa.Array, labels: np.ndarray, prior: float, max_features: i
     positives = np.bincount(features[labels[row]], minlength=len(totals))
     negatives, expected = (totals - positives)[seen], probability(prior)
     evidence = _g_statistic(positives[seen], totals[seen], labels.sum(), len(labels))
-    ratios = np.abs(np.log((positives[seen] + 4 * expected) / (negatives + 4 - 4 * expected)) - prior)
+    ratios = np.abs(
+        np.log((positives[seen] + 4 * expected) / (negatives + 4 - 4 * expected)) - prior
+    )
     telling = np.flatnonzero((evidence > _SIGNIFICANT) & (ratios > _LEAST_LOG_RATIO))
     best = telling[np.argsort(-evidence[telling], kind="stable")[:max_features]]
 
@@ -77,7 +79,9 @@ def fit_linear(rows: pa.Array, labels: np.ndarray, prior: float, max_features: i
     def backward(errors: np.ndarray) -> np.ndarray:
         return np.append(scales * np.bincount(column, errors[row], len(best)), errors.sum())
 
-    weights = _regression(forward, backward, labels, np.append(np.full(len(best), _RIDGE), 0.1), prior)
+    weights = _regression(
+        forward, backward, labels, np.append(np.full(len(best), _RIDGE), 0.1), prior
+    )
     return LinearModel(seen[best], scales * weights[:-1], prior + float(weights[-1]))
 
 
@@ -86,12 +90,14 @@ def _g_statistic(positives, totals, all_positives: int, rows: int) -> np.ndarray
         terms = [count * np.log(np.maximum(count, 1)) for count in (hits, trials - hits, trials)]
         return terms[0] + terms[1] - terms[2]
 
-    apart = log_likelihood(positives, totals) + log_likelihood(all_positives - positives, rows - totals)
+    apart = log_likelihood(positives, totals) + log_likelihood(
+        all_positives - positives, rows - totals
+    )
     return 2 * (apart - log_likelihood(all_positives, rows))
 
 
 def _regression(forward, backward, labels: np.ndarray, ridge: np.ndarray, offset) -> np.ndarray:
-    """Logistic regression by damped Newton steps, given products with the design and its transpose."""
+    """Logistic regression by Newton steps, from products with a matrix and its transpose."""
 
     def loss(weights: np.ndarray) -> float:
         margins = np.where(labels, 1, -1) * (forward(weights) + offset)

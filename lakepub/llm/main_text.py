@@ -80,7 +80,9 @@ def extract_main_text(
         labels = [source_side(own.as_py(), pairs.as_py()) for own, pairs in zip(terminals, edges)]
         return pa.array(labels, pa.list_(pa.bool_()))
 
-    parsed = pin(annotate(rows, slots, {"text": F.col("html")}, split, f"blocks array<{BLOCK_TYPE}>"))
+    parsed = pin(
+        annotate(rows, slots, {"text": F.col("html")}, split, f"blocks array<{BLOCK_TYPE}>")
+    )
     blocks = F.col("blocks")
     terminals = _terminal_capacities(blocks, _learn_shapes(parsed), costs)
     labelled = parsed.withColumn("labels", is_content(terminals, _smoothness_edges(blocks, costs)))
@@ -101,7 +103,9 @@ def _shape(tag: Column, chars: Column, link_chars: Column) -> Column:
 
 def _learn_shapes(parsed: DataFrame) -> list[float]:
     """Each shape's log-odds of content, from all blocks whose markup says what they are."""
-    fields = [F.col(f"blocks.{name}").alias(name) for name in ("tag", "chars", "link_chars", "zone")]
+    fields = [
+        F.col(f"blocks.{name}").alias(name) for name in ("tag", "chars", "link_chars", "zone")
+    ]
     blocks = parsed.select(F.inline(F.arrays_zip(*fields)))
     counted = blocks.groupBy(_shape(*map(F.col, ("tag", "chars", "link_chars"))), "zone").count()
     counts = {(shape, zone): count for shape, zone, count in counted.collect()}
@@ -135,11 +139,16 @@ def _smoothness_edges(blocks: Column, costs: Costs) -> Column:
 
     def edges(block: Column, position: Column) -> Column:
         # Siblings are two steps apart in the tree; neighbours further apart bind less.
-        adjacent = (_UNIT * costs.adjacent / F.greatest(block["distance"] - 1, F.lit(1))).cast("int")
+        adjacent = (
+            _UNIT * costs.adjacent / F.greatest(block["distance"] - 1, F.lit(1))
+        ).cast("int")
         same_parent = F.lit(int(_UNIT * costs.same_parent))
         return F.array(
             F.when(position > 0, F.array(position, position - 1, adjacent)),
-            F.when(block["sibling"].between(0, position - 2), F.array(position, block["sibling"], same_parent)),
+            F.when(
+                block["sibling"].between(0, position - 2),
+                F.array(position, block["sibling"], same_parent),
+            ),
         )
 
     def within_zone(edge: Column) -> Column:

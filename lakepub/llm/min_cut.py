@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 
 def source_side(terminals: Sequence[int], edges: Iterable[Sequence[int]]) -> list[bool]:
-    """For each node, whether it lies with the source in the minimum cut that keeps the fewest there.
+    """Whether each node lies with the source, in the minimum cut that keeps the fewest there.
 
     A positive terminal value is the capacity from the source, a negative one that to the sink.
     ``edges`` are undirected (node, node, capacity). Flow is sent from each node in turn, along

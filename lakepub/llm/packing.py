@@ -85,7 +85,7 @@ def pack_documents(
 
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed ``sequences``, with the ``ids`` that its sequence holds for it."""
+    """One row per piece of packed ``sequences``, with the ``ids`` found at its place."""
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     first, size = (ID_BYTES * F.col(name).cast("int") for name in ("offset", "length"))
     return pieces.withColumn("ids", F.substring("ids", first + 1, size))

@@ -116,12 +116,18 @@ def co_train(
         for number, view in pupils:
             own = offers.filter((pc.field("criterion") == number) & (pc.field("pupil") == view))
             received[number, view].append(own)
-    counts = {(list(passes)[number], view): sum(map(len, received[number, view])) for number, view in pupils}
+    counts = {
+        (list(passes)[number], view): sum(map(len, received[number, view]))
+        for number, view in pupils
+    }
     return QualityModel(dict(zip(passes, fitted())), tuple(metadata_columns), counts)
 
 
 def score_quality(
-    docs: DataFrame, model: QualityModel, text_column: str = "text", keep: Sequence[str] | None = None
+    docs: DataFrame,
+    model: QualityModel,
+    text_column: str = "text",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each row's ``keep`` columns (default all), ``<criterion>_score`` for each, and ``kept``.
 
@@ -150,7 +156,9 @@ def _scored(
     def score(shard: pa.RecordBatch) -> dict:
         content = _content_features(shard["text"])
         scores = {
-            name: probability(by_content.log_odds(content) + by_metadata.log_odds(shard["metadata"]) - prior)
+            name: probability(
+                by_content.log_odds(content) + by_metadata.log_odds(shard["metadata"]) - prior
+            )
             for name, (by_content, by_metadata, prior) in criteria.items()
         }
         return scores | {"kept": np.min(list(scores.values()), axis=0) >= 0.5}
@@ -178,7 +186,10 @@ def _content_features(texts: pa.Array) -> pa.ListArray:
     whole, stems = _present(doc, hashes), _present(doc, mix(words.beginnings(_STEM_BYTES)))
 
     raw, sizes = words.data.tobytes(), np.diff(words.text_offsets)
-    of_kind = (np.frombuffer(raw.translate(bytes(b in kind for b in range(256))), np.uint8) for kind in _BYTE_KINDS)
+    of_kind = (
+        np.frombuffer(raw.translate(bytes(b in kind for b in range(256))), np.uint8)
+        for kind in _BYTE_KINDS
+    )
     byte_counts = [row_sums(flags, words.text_offsets, np.int32) for flags in of_kind]
     word_counts = [
         row_sums(~(run_heads(hashes) | run_heads(doc)), words.offsets, np.int32),
@@ -186,7 +197,9 @@ def _content_features(texts: pa.Array) -> pa.ListArray:
         row_sums(words.ends - words.starts > 3, words.offsets, np.int32),
     ]
     # The added lengths keep the shares of a very short text from looking extreme.
-    measures = np.vstack([np.array(byte_counts) / (sizes + 10), np.array(word_counts) / (words.counts + 2)])
+    measures = np.vstack(
+        [np.array(byte_counts) / (sizes + 10), np.array(word_counts) / (words.counts + 2)]
+    )
     text, level = np.nonzero((measures.T[:, :, None] > _LEVELS).reshape(len(texts), -1))
 
     present = runs(np.sort(np.concatenate([whole, stems, text * FEATURES + level])))[0]
@@ -210,10 +223,14 @@ def _labelled_sample(rows: DataFrame, names: Sequence[str]) -> pa.Table:
         "content array<int>",
     )
     single = described.groupBy("id", *names).agg(F.max(F.struct(*VIEWS)).alias("views"))
-    return single.select(F.xxhash64("id").alias("draw"), *names, "views.*").toArrow().sort_by("draw")
+    return single.select(
+        F.xxhash64("id").alias("draw"), *names, "views.*"
+    ).toArrow().sort_by("draw")
 
 
-def _fit(sample: pa.Table, label: str, received: list[list[pa.Table]], max_features: int) -> Criterion:
+def _fit(
+    sample: pa.Table, label: str, received: list[list[pa.Table]], max_features: int
+) -> Criterion:
     sample = sample.filter(pc.is_valid(sample[label]))
     labels = sample[label].to_numpy().astype(bool)
     prior = math.log((labels.sum() + 1) / ((~labels).sum() + 1))
@@ -221,8 +238,12 @@ def _fit(sample: pa.Table, label: str, received: list[list[pa.Table]], max_featu
     models = []
     for view, offers in zip(VIEWS, received):
         parts = [sample[view].filter(~held_out), *(offer["features"] for offer in offers)]
-        rows = pa.concat_arrays([part.combine_chunks().cast(pa.list_(pa.int32())) for part in parts])
-        targets = np.concatenate([labels[~held_out], *(offer["label"].to_numpy() for offer in offers)])
+        rows = pa.concat_arrays(
+            [part.combine_chunks().cast(pa.list_(pa.int32())) for part in parts]
+        )
+        targets = np.concatenate(
+            [labels[~held_out], *(offer["label"].to_numpy() for offer in offers)]
+        )
         model = fit_linear(rows, targets.astype(bool), prior, max_features)
         models.append(model.calibrated(sample[view].filter(held_out), labels[held_out]))
     return Criterion(*models, prior)

@@ -78,7 +78,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probabilities of being well written and not toxic, and whether it is kept."""
+    """Every document's chances of being well written and not toxic, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     model = quality_model_of(docs, read_table(spark, data_dir, "labels"))
     return score_quality(docs, model, keep=["doc_id"])
@@ -98,7 +98,9 @@ def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a recurrent model on six sevenths of the documents, and score all of them."""
     held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string")) % 7, F.lit(2))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", held_out.alias("held_out")
+    )
     model = train_language_model(docs.filter(~F.col("held_out")))
     return score_documents(docs, model, keep=["doc_id", "held_out"]).select(
         "doc_id",

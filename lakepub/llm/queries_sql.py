@@ -16,7 +16,8 @@ items AS (
     FROM items WHERE n > 0
 ), windows AS (
     SELECT doc_id, n, place, string_agg(word, ' ') OVER (
-        PARTITION BY doc_id, n ORDER BY place ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING) AS phrase
+        PARTITION BY doc_id, n ORDER BY place ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING
+    ) AS phrase
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs),
         (SELECT DISTINCT n FROM phrases)
 ), hits AS (

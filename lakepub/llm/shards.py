@@ -76,7 +76,9 @@ def annotate(
     column replaces a kept one of its name. Nothing is shuffled.
     """
     new = StructType.fromDDL(added)
-    kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in new.names]
+    kept = [
+        name for name in (rows.columns if keep is None else keep) if name.lower() not in new.names
+    ]
     slots = [f"kept_{position}" for position in range(len(kept))]
     source = rows.select(*map(column, kept), *inputs.values()).toDF(*slots, *inputs)
 

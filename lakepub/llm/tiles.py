@@ -43,7 +43,9 @@ def compare_tiles(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [compare(tile.values) for tile in batch["members"]]
-            yield pa.record_batch({name: np.concatenate([x[name] for x in found]) for name in found[0]})
+            yield pa.record_batch(
+                {name: np.concatenate([x[name] for x in found]) for name in found[0]}
+            )
 
     return gathered.select("members").mapInArrow(run, schema)
 

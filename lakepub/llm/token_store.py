@@ -97,7 +97,7 @@ def write_token_store(
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored document: ``doc_id``, ``start`` in the corpus, ``n_tokens``, four-byte ``ids``."""
+    """Every document: ``doc_id``, ``start`` in the corpus, ``n_tokens``, four-byte ``ids``."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, grammar, symbols in _opened(batches):

@@ -64,7 +64,9 @@ def near_duplicate_vectors(
     vector = column(vector_column)
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     rows = pin(
-        vectors.select(column(id_column).cast("long").alias("id"), F.when(usable, vector).alias("vector"))
+        vectors.select(
+            column(id_column).cast("long").alias("id"), F.when(usable, vector).alias("vector")
+        )
         .filter(F.isnotnull("id"))
         .groupBy("id")
         .agg(F.max("vector").alias("vector"))
@@ -73,14 +75,18 @@ def near_duplicate_vectors(
     distinct = pin(
         rows.filter(F.isnotnull("digest"))
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(
+            F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        )
     )
     bits, tables = hashing_plan(distinct.count(), threshold, recall)
     sketches = pin(_sketches(distinct.select("id", "vector"), bits, tables, seed))
     tiles = _close_tiles(_bucket_tiles(sketches, block_vectors), bits * tables, threshold)
     items = distinct.drop("digest").join(sketches, "id")
     found = pin(
-        compare_tiles(tiles, items, lambda tile: _verify(tile, threshold), "id long, links long, root long")
+        compare_tiles(
+            tiles, items, lambda tile: _verify(tile, threshold), "id long, links long, root long"
+        )
     )
     roots = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
 
@@ -131,16 +137,23 @@ def _sketches(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFram
 def _bucket_tiles(sketches: DataFrame, block_vectors: int) -> DataFrame:
     """The ``members`` of each pair of blocks (``low``, ``high``) of each bucket."""
     postings = sketches.select("id", "keys", F.posexplode("keys").alias("table", "bucket"))
-    blocks = postings.groupBy("table", "bucket").agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
+    blocks = postings.groupBy("table", "bucket").agg(
+        F.ceil(F.count("*") / block_vectors).alias("blocks")
+    )
     # Buckets of several blocks are few; stored, they are broadcast if Spark finds them small.
     crowded = pin(blocks.filter(F.col("blocks") > 1))
     count = F.coalesce("blocks", F.lit(1))
     dealt = postings.join(crowded, ["table", "bucket"], "left").withColumns(
-        {"block": F.pmod(F.hash("id"), count), "partner": F.explode(F.sequence(F.lit(0), count - 1))}
+        {
+            "block": F.pmod(F.hash("id"), count),
+            "partner": F.explode(F.sequence(F.lit(0), count - 1)),
+        }
     )
     tile = ["table", "bucket", "low", "high"]
     return (
-        dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        dealt.withColumns(
+            {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+        )
         .repartition(*tile)
         .groupBy(*tile)
         .agg(F.collect_list(F.struct("id", "block", "keys")).alias("members"))
@@ -164,13 +177,19 @@ def _close_tiles(tiles: DataFrame, signs: int, threshold: float) -> DataFrame:
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, blocks, keys = batch["members"].flatten().flatten()
-            ids, blocks, keys = ids.to_numpy(), blocks.to_numpy(), from_lists(keys)[0].reshape(len(ids), -1)
+            ids, blocks, keys = ids.to_numpy(), blocks.to_numpy(), from_lists(keys)[0].reshape(
+                len(ids), -1
+            )
             starts = offsets_of(batch["members"].value_lengths().to_numpy())
             close = []
             for number, tile in enumerate(batch.drop_columns("members").to_pylist()):
                 members = np.arange(starts[number], starts[number + 1])
                 left, right = (members[blocks[members] == tile[end]] for end in ("low", "high"))
-                a, b = np.nonzero(_sign_matrix(keys[left], signs) @ _sign_matrix(keys[right], signs).T >= signs - 2 * limit)
+                a, b = np.nonzero(
+                    _sign_matrix(keys[left], signs) @ _sign_matrix(
+                        keys[right], signs
+                    ).T >= signs - 2 * limit
+                )
                 a, b = left[a], right[b]
                 a, b = _first_collisions(keys, tile["table"], a[a != b], b[a != b])
                 if len(a):
@@ -206,7 +225,9 @@ def _verify(members: pa.StructArray, threshold: float) -> dict[str, np.ndarray]:
     counted = (lengths[a] == lengths[b]) & ((a < b) | (tile["low"] != tile["high"]))
     keys = from_lists(members.field("keys"))[0].reshape(len(ids), -1)
     a, b = _first_collisions(keys, tile["table"], a[counted], b[counted])
-    links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
+    links = (
+        np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+    ).astype(np.int64)
     roots = ids.copy()
     followers, leaders = star_edges(a, b)
     roots[followers] = ids[leaders]
