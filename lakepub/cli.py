@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import json
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -14,16 +15,27 @@ from pyspark.sql import SparkSession
 from lakepub.errors import InvalidJob, JobError
 from lakepub.fetch.calls import fetch_json
 from lakepub.fetch.downloads import fetch_files
+from lakepub.fetch.records import latest_documents
 from lakepub.fetch.replies import DEFAULT_TIMEOUT_SECONDS, NetworkReplies
 from lakepub.plans.prepare import run_prepare
+from lakepub.plans.user_query import publish_query
 from lakepub.scratch import temporary_pins
+from lakepub.serving.adopted import POINTER_COLUMNS, AdoptedStore
 from lakepub.serving.loading import KeyLayout, overwrite_table, truncate_and_append, upsert_table
-from lakepub.serving.publishing import Publication, create_alias, publish, publish_all, roll_back
+from lakepub.serving.publishing import (
+    Publication,
+    commit_and_publish,
+    create_alias,
+    publish,
+    publish_all,
+    roll_back,
+)
 from lakepub.serving.stores import CatalogStore, FolderStore, ServingStore, wide_column_store
-from lakepub.sources.cache import refresh_cache
+from lakepub.sources.cache import read_cohort, refresh_cache
 from lakepub.storage.commits import QUEUE_ROOT
 from lakepub.storage.expiry import plan_expiry, plan_version_expiry
 from lakepub.storage.listing import list_objects
+from lakepub.storage.pages import FolderPages, resume_inventory
 from lakepub.storage.paths import SharedPath
 from lakepub.storage.queue import SnapshotQueue
 from lakepub.streaming import lake as streams
@@ -89,7 +101,7 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from the files that land in the lake."""
-    job = _STREAMS[args.job](spark, args.table)
+    job = _STREAMS[args.job](spark, args.table, buckets=args.buckets)
     writer = job.writer(read_file_stream(spark, args.input, job.reads, args.files_per_batch))
     if args.follow:
         start_stream(spark, writer, args.progress).awaitTermination()
@@ -109,13 +121,30 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Load a queue's newest snapshot into an alias's standby table and make that table live."""
-    queue = SnapshotQueue(spark, args.queue)
-    job = Publication(queue, _store(spark, args), args.alias, _layout(args))
+    job = _publication(spark, args, _layout(args))
     if args.create:
-        create_alias(job.store, job.alias, queue.read().schema)
+        create_alias(job.store, job.alias, job.queue.read().schema)
     log.info("%s: %s", job.alias, publish(job, force=args.force).outcome)
 
 
+def _publish_query(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL query over the cohort and other tables, commit its result and publish it."""
+    inputs = {name: spark.read.parquet(path) for name, path in args.table}
+    if args.input:
+        inputs["cohort"] = read_cohort(spark, args.input, args.cache)
+    query = args.sql or SharedPath(spark, args.sql_file).read_text()
+    publish_query(args.job_name, inputs, query, _publication(spark, args, _layout(args)))
+
+
+def _publish_fetched(spark: SparkSession, args: Namespace) -> None:
+    """Fetch each item's JSON document, with retries, commit them and publish them."""
+    job = _publication(spark, args, KeyLayout(["item_key"]))
+    requests = spark.read.parquet(args.requests)
+    if "destination" in requests.columns:
+        requests = requests.where("destination IS NULL OR destination = ''")
+    commit_and_publish(latest_documents(requests, _network(args), args.replies, args.wait), job)
+
+
 def _publish_all(spark: SparkSession, args: Namespace) -> None:
     """Publish several aliases side by side, each from its own queue and with its own keys."""
     store, aliases = _store(spark, args), json.loads(SharedPath(spark, args.aliases).read_text())
@@ -144,6 +173,12 @@ def _list(spark: SparkSession, args: Namespace) -> None:
     list_objects(spark, args.bucket, args.prefixes).drop("prefix").write.parquet(args.output)
 
 
+def _resume_listing(spark: SparkSession, args: Namespace) -> None:
+    """Finish an inventory of a bucket's keys that broke off, listing only the later ones."""
+    pages = FolderPages(SharedPath(spark, args.bucket).qualified_uri)
+    resume_inventory(spark.read.parquet(args.stored), pages, args.output, args.prefix)
+
+
 def _plan_expiry(spark: SparkSession, args: Namespace) -> None:
     """Write the list of objects that belong to superseded snapshots."""
     plan_expiry(spark.read.parquet(args.listing), args.keep, args.root).write.parquet(args.output)
@@ -157,7 +192,7 @@ def _plan_version_expiry(spark: SparkSession, args: Namespace) -> None:
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """GET a Parquet table of URLs, as JSON calls or as downloads."""
-    requests, network = spark.read.parquet(args.requests), NetworkReplies(args.timeout)
+    requests, network = spark.read.parquet(args.requests), _network(args)
     if args.download_to:
         results = fetch_files(requests, network, args.download_to, args.replies)
     else:
@@ -165,13 +200,29 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     results.write.parquet(args.output)
 
 
+def _network(args: Namespace) -> NetworkReplies:
+    if args.user is None:
+        return NetworkReplies(args.timeout)
+    if args.password_variable not in os.environ:
+        raise InvalidJob(f"--user needs a password in the variable {args.password_variable}")
+    return NetworkReplies(args.timeout, auth=(args.user, os.environ[args.password_variable]))
+
+
 def _store(spark: SparkSession, args: Namespace) -> ServingStore:
     options = dict(args.option)
     if args.cluster:
-        return wide_column_store(spark, args.cluster, args.namespace, options=options)
-    if args.store:
-        return FolderStore(spark, f"{args.store}/{args.namespace}", args.format, options)
-    return CatalogStore(spark, args.namespace, args.format, options)
+        store = wide_column_store(spark, args.cluster, args.namespace, options=options)
+    elif args.store:
+        store = FolderStore(spark, f"{args.store}/{args.namespace}", args.format, options)
+    else:
+        store = CatalogStore(spark, args.namespace, args.format, options)
+    if args.pointer_table:
+        return AdoptedStore(store, args.pointer_table, args.pointer_columns)
+    return store
+
+
+def _publication(spark: SparkSession, args: Namespace, layout: KeyLayout) -> Publication:
+    return Publication(SnapshotQueue(spark, args.queue), _store(spark, args), args.alias, layout)
 
 
 def _layout(args: Namespace) -> KeyLayout:
@@ -212,6 +263,7 @@ def _add_lake_commands(command: NewCommand) -> None:
     )
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--files-per-batch", type=int, help="default: all new files")
+    stream.add_argument("--buckets", type=int, help="of a new keyed table; default: one per task")
     stream.add_argument("--follow", action="store_true", help="keep waiting for new files")
 
     query = command("query", _query, data_dir="one <table>.parquet per table", output=_OUTPUT_HELP)
@@ -228,15 +280,36 @@ def _add_serving_commands(command: NewCommand) -> None:
     loading.add_argument("--mode", choices=_LOADS, default="truncate")
     rollback = command("rollback", _rollback, alias=_ALIAS_HELP)
 
-    for options in (publishing, loading):
+    target = {"queue": _QUEUE_HELP, "alias": _ALIAS_HELP}
+    querying = command("publish-query", _publish_query, job_name="for logs", **target)
+    text = querying.add_mutually_exclusive_group(required=True)
+    text.add_argument("--sql", help="the query")
+    text.add_argument("--sql-file", help="a file that holds the query")
+    querying.add_argument("--input", help="a Parquet lake; the query calls its cohort 'cohort'")
+    querying.add_argument("--cache", help="read the cohort from this cleansed cache")
+    querying.add_argument("--table", nargs=2, action="append", default=[], metavar=("NAME", "PATH"))
+
+    requests_help = "a Parquet table with request_id, item_key and url"
+    fetched = command("publish-fetched", _publish_fetched, requests=requests_help, **target)
+    fetched.add_argument("--wait", type=float, default=300, help="seconds before each retry")
+    _add_call_options(fetched)
+
+    for options in (publishing, loading, querying):
         options.add_argument("--keys", nargs="*", required=True, help="the table's key columns")
         options.add_argument("--precedence", nargs="*", default=[], help="greatest wins per key")
         options.add_argument("--sort-within-tasks", action="store_true", help="saves a shuffle")
-    for options in (publishing, publishing_all, loading, rollback):
+    for options in (publishing, publishing_all, loading, rollback, querying, fetched):
         options.add_argument("--namespace", required=True, help="by default one of Spark's catalog")
         place = options.add_mutually_exclusive_group()
         place.add_argument("--store", help="keep the namespace as a folder under this path")
         place.add_argument("--cluster", help="the namespace is a keyspace of this database cluster")
+        options.add_argument("--pointer-table", help="use this existing three-column table")
+        options.add_argument(
+            "--pointer-columns",
+            nargs=3,
+            default=POINTER_COLUMNS,
+            metavar=("ALIAS", "LIVE", "STANDBY"),
+        )
         options.add_argument("--format", default="parquet", help="the tables' file format")
         options.add_argument(
             "--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
@@ -247,6 +320,15 @@ def _add_object_commands(command: NewCommand) -> None:
     listing = command("list", _list, bucket="the folder that keys start from", output=_OUTPUT_HELP)
     listing.add_argument("--prefixes", nargs="+", default=[""])
 
+    resuming = command(
+        "resume-listing",
+        _resume_listing,
+        bucket="the folder that keys start from",
+        stored="a Parquet table with each object_key listed so far",
+        output=_OUTPUT_HELP,
+    )
+    resuming.add_argument("--prefix", default="")
+
     expiry = command("plan-expiry", _plan_expiry, listing=_LISTING_HELP, output=_OUTPUT_HELP)
     expiry.add_argument("--keep", type=int, default=3, help="snapshots kept per queue")
     expiry.add_argument("--root", default=QUEUE_ROOT, help="the folder of the queues")
@@ -260,8 +342,19 @@ def _add_object_commands(command: NewCommand) -> None:
         "fetch",
         _fetch,
         requests="a Parquet table with url, and for downloads request_id and destination",
-        replies="where replies are kept; URLs that have one there are not called again",
         output=_OUTPUT_HELP,
     )
     fetching.add_argument("--download-to", help="the root of the requests' destinations")
-    fetching.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS, help="seconds")
+    _add_call_options(fetching)
+
+
+def _add_call_options(options: ArgumentParser) -> None:
+    replies_help = "where replies are kept; URLs that have one there are not called again"
+    options.add_argument("--replies", required=True, help=replies_help)
+    options.add_argument("--timeout", type=float, default=DEFAULT_TIMEOUT_SECONDS, help="seconds")
+    options.add_argument("--user", help="send this user and a password with every call")
+    options.add_argument(
+        "--password-variable",
+        default="LAKEPUB_HTTP_PASSWORD",
+        help="the environment variable that holds the password; default: %(default)s",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 from time import sleep
@@ -15,10 +16,14 @@ from lakepub.functions.text import utf8_or_null
 from lakepub.functions.values import fill_default
 from lakepub.operators.lookup import lookup
 from lakepub.runtime import union_all
+from lakepub.scratch import pin
 from lakepub.storage.versions import VersionedFolder
 
 OK, TIMED_OUT, TOO_MANY_REQUESTS, FAILED = 200, 408, 429, 500
 
+# About so many calls are committed together, and a stop repeats no more than those.
+CALLS_PER_COMMIT = 1_000_000
+
 # The error codes that consumers of fetch results match on.
 TIMEOUT_ERROR = "requests_408"
 CALL_ERROR = "requests_500"
@@ -30,17 +35,32 @@ def status_code() -> Column:
     return F.when(F.col("timed_out"), TIMED_OUT).otherwise(fill_default("http_status", FAILED))
 
 
-def call_once(requests: DataFrame, call: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+def json_or_null(body: str, status: Column) -> Column:
+    """The text of a body that came with status 200 and is exactly one strict JSON value."""
+    text = F.when(status == OK, utf8_or_null(body))
+    return F.when(is_json(text), text)
+
+
+def call_once(
+    requests: DataFrame, call: Callable[[DataFrame], DataFrame], path: str, wait_seconds: float = 0
+) -> DataFrame:
     """Pass ``call`` the distinct non-null URLs with no result at ``path``; return all results.
 
-    Calls are side effects, and a lazy plan would repeat them at every read. Storing their results
-    also lets a stopped job resume.
+    Calls are side effects, and a lazy plan would repeat them at every read. Their results are
+    committed in hash shards of the URLs, so a stopped job resumes at its unfinished shard. The job
+    first waits for ``wait_seconds``, but only if there is something to call.
     """
     results = VersionedFolder(requests.sparkSession, path)
     urls = requests.select("url").where(F.isnotnull("url")).distinct()
-    if results.exists():
-        urls = urls.join(results.read(), "url", "left_anti")
-    results.append(call(urls))
+    is_resumed = results.exists()
+    urls = pin(urls.join(results.read(), "url", "left_anti") if is_resumed else urls)
+    shards = math.ceil(urls.count() / CALLS_PER_COMMIT)
+    if shards and wait_seconds:
+        sleep(wait_seconds)
+    for shard in range(shards):
+        results.append(call(urls.where(F.pmod(F.crc32("url"), F.lit(shards)) == shard)))
+    if not shards and not is_resumed:
+        results.clear(call(urls).schema)
     return results.read()
 
 
@@ -48,12 +68,8 @@ def json_replies(requests: DataFrame, source: ReplySource, path: str) -> DataFra
     """The stored reply for each URL, with ``json`` in place of the body; null unless a success."""
 
     def call(urls: DataFrame) -> DataFrame:
-        return (
-            source.get(urls)
-            .withColumn("text", F.when(status_code() == OK, utf8_or_null("body")))
-            .withColumn("json", F.when(is_json("text"), F.col("text")))
-            .drop("body", "body_file", "text")
-        )
+        replies = source.get(urls).withColumn("json", json_or_null("body", status_code()))
+        return replies.drop("body", "body_file")
 
     return call_once(requests, call, path)
 
@@ -100,10 +116,8 @@ def fetch_with_retries(
     may_pass = status.isin(TIMED_OUT, TOO_MANY_REQUESTS) | status.between(500, 599)
     pending, settled = requests, []
     for attempt in range(1, retries + 2):
-        if attempt > 1 and wait_seconds and not pending.isEmpty():
-            sleep(wait_seconds)
-        call = partial(source.get, attempt=attempt)
-        results = call_once(pending, call, f"{path}/attempt-{attempt}").select(
+        call, wait = partial(source.get, attempt=attempt), wait_seconds if attempt > 1 else 0
+        results = call_once(pending, call, f"{path}/attempt-{attempt}", wait).select(
             "url", F.lit(attempt).alias("attempts"), status_code().alias("status_code"), "body"
         )
         settled.append(results.where(~may_pass))

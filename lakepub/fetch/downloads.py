@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakepub.fetch.calls import OK, call_once, status_code
 from lakepub.fetch.replies import ReplySource
+from lakepub.functions.addresses import is_safe_key, stays_inside
 from lakepub.functions.values import fill_default
 from lakepub.operators.lookup import lookup
-from lakepub.operators.object_keys import with_storable_flag
-from lakepub.operators.skew import pin_unless_small
+from lakepub.operators.object_keys import with_folder_flag
 from lakepub.scratch import pin
 from lakepub.storage.paths import SharedPath
 from lakepub.storage.tasks import map_in_tasks, open_root, read_chunks, write_file
@@ -24,14 +25,30 @@ REFUSED = 0
 # Bodies with which services answer "not found" under status 200.
 NOT_FOUND_BODIES = (b"null", b'{"detail":"Not Found"}')
 
+_SPOOLED = pa.schema({"body_file": pa.string(), "file_bytes": pa.int64(), "file_md5": pa.string()})
+
+
+def spool_of(work_path: str) -> str:
+    """The folder in which a job keeps the bodies that it has received."""
+    return f"{work_path}/spool"
+
 
 def file_replies(requests: DataFrame, source: ReplySource, work_path: str) -> DataFrame:
-    """The stored reply for each URL; ``has_file`` unless it failed, is empty or says not found."""
+    """The stored reply for each URL, with ``body_file``, ``file_bytes`` and ``file_md5``.
+
+    The task that receives a body writes it to the spool and hashes it, so no body is shuffled or
+    kept in a table. The three are null if the call failed, or its body is empty or says not found.
+    """
     has_content = F.isnotnull("body_file") | ~F.col("body").isin(b"", *NOT_FOUND_BODIES)
     has_file = fill_default((status_code() == OK) & has_content, False)
+    spool = SharedPath(requests.sparkSession, spool_of(work_path)).qualified_uri
 
     def call(urls: DataFrame) -> DataFrame:
-        return source.get(urls, spool=f"{work_path}/spool").withColumn("has_file", has_file)
+        bodies = {name: F.when(has_file, F.col(name)) for name in ("body", "body_file")}
+        replies = source.get(urls, spool=spool).withColumns(bodies)
+        headers = replies.drop(*bodies).schema.toNullable().toDDL()
+        ddl = f"{headers}, body_file string, file_bytes bigint, file_md5 string"
+        return replies.mapInArrow(partial(_spool_bodies, spool), ddl)
 
     return call_once(requests, call, f"{work_path}/replies")
 
@@ -41,49 +58,78 @@ def fetch_files(requests: DataFrame, source: ReplySource, root: str, work_path:
 
     Adds ``status_code``, ``downloaded``, and the ``file_bytes`` and ``file_md5`` of whatever is at
     the destination afterwards. A destination that leaves the root or is a folder of another one
-    is refused with status 0. Where downloads share one, the greatest ``request_id`` wins. Files
-    appear whole or not at all, and replies are kept at ``work_path`` for a rerun.
+    is refused with status 0. One that no file can be named is fetched, but not downloaded. Where
+    downloads share one, the greatest ``request_id`` wins. Files appear whole or not at all, and
+    replies are kept at ``work_path`` for a rerun.
     """
-    destinations = with_storable_flag(requests.select("destination").distinct(), "destination")
-    planned = pin(lookup(requests, destinations, ["destination"]))
-    is_accepted = fill_default("is_storable", False)
-    replies = file_replies(planned.where(is_accepted), source, work_path)
+    destinations = with_folder_flag(requests.select("destination").distinct(), "destination")
+    folders = pin(destinations.where("is_folder"))
+    planned = lookup(requests, folders, ["destination"])
+    is_accepted = fill_default(stays_inside("destination") & F.isnull("is_folder"), False)
+    is_storable = is_accepted & is_safe_key("destination")
 
-    headers = replies.select("url", "http_status", "timed_out", "has_file")
-    outcomes = lookup(planned, headers, ["url"]).withColumns(
-        {
-            "status_code": F.when(is_accepted, status_code()).otherwise(REFUSED),
-            "downloaded": is_accepted & fill_default("has_file", False),
-        }
+    replies = file_replies(planned.where(is_accepted), source, work_path)
+    downloaded = is_storable & F.isnotnull("body_file")
+    outcomes = pin(
+        lookup(planned, replies, ["url"]).select(
+            *requests.columns,
+            F.when(is_accepted, status_code()).otherwise(REFUSED).alias("status_code"),
+            downloaded.alias("downloaded"),
+            is_storable.alias("_is_storable"),
+            F.when(downloaded, F.struct("request_id", *_SPOOLED.names)).alias("_download"),
+        )
     )
-    winning_url = F.max_by("url", F.when(F.col("downloaded"), F.col("request_id"))).alias("url")
-    winners = outcomes.where(is_accepted).groupBy("destination").agg(winning_url)
-    bodies = lookup(pin_unless_small(winners), replies.where("has_file"), ["url"])
-    return lookup(outcomes, store_bodies(bodies, root, work_path), ["destination"]).select(
-        *requests.columns, "status_code", "downloaded", "file_bytes", "file_md5"
+    winners = (
+        outcomes.where("_is_storable")
+        .groupBy("destination")
+        .agg(F.max("_download").alias("winner"))
+        .select("destination", *(f"winner.{name}" for name in _SPOOLED.names))
     )
-
-
-def store_bodies(bodies: DataFrame, root: str, work_path: str) -> DataFrame:
-    """Write each distinct ``destination`` that has a body, and describe the files found after."""
-    spool = f"{work_path}/spool"
-    folders = (SharedPath(bodies.sparkSession, path).qualified_uri for path in (root, spool))
-    work = bodies.select("destination", "body", "body_file")
+    uris = (SharedPath(requests.sparkSession, p).qualified_uri for p in (root, spool_of(work_path)))
     ddl = "destination string, file_bytes bigint, file_md5 string"
-    return pin(map_in_tasks(work, "destination", partial(_store, *folders), ddl))
+    files = pin(map_in_tasks(winners, "destination", partial(_deliver, *uris), ddl))
+    return lookup(outcomes.drop("_is_storable", "_download"), files, ["destination"])
 
 
-def _store(root: str, spool: str, bodies: Iterator[tuple]) -> Iterator[tuple]:
+def _spool_bodies(spool: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, base = open_root(spool)
+
+    def spooled(body: bytes | None, name: str | None) -> dict:
+        if body is not None:
+            # Named by its content, a file is the same whichever attempt of a task writes it.
+            name = hashlib.sha256(body).hexdigest()
+            write_file(storage, f"{base}/{name}", [body])
+        if name is None:
+            return {}
+        chunks = read_chunks(storage, f"{base}/{name}") if body is None else [body]
+        return dict(zip(_SPOOLED.names, (name, *_size_and_md5(chunks)), strict=True))
+
+    for batch in batches:
+        bodies = zip(batch["body"], batch["body_file"], strict=True)
+        files = pa.RecordBatch.from_pylist(
+            [spooled(b.as_py(), n.as_py()) for b, n in bodies], _SPOOLED
+        )
+        headers = batch.drop_columns(["body", "body_file"])
+        yield pa.record_batch(
+            headers.columns + files.columns, headers.schema.names + _SPOOLED.names
+        )
+
+
+def _deliver(root: str, spool: str, winners: Iterator[tuple]) -> Iterator[tuple]:
+    """Copy each winning body to its destination, or else describe a file that is there already."""
     (storage, base), (spool_storage, spool_base) = open_root(root), open_root(spool)
-    for destination, body, body_file in bodies:
+    for destination, body_file, *described in winners:
         path = f"{base}/{destination}"
-        if body is not None:
-            write_file(storage, path, [body])
-        elif body_file is not None:
+        if body_file is not None:
             write_file(storage, path, read_chunks(spool_storage, f"{spool_base}/{body_file}"))
-        found = storage.get_file_info(path)
-        if found.is_file:
-            digest = hashlib.md5(usedforsecurity=False)
-            for chunk in read_chunks(storage, path):
-                digest.update(chunk)
-            yield destination, found.size, digest.hexdigest()
+            yield destination, *described
+        elif storage.get_file_info(path).is_file:
+            yield destination, *_size_and_md5(read_chunks(storage, path))
+
+
+def _size_and_md5(chunks: Iterable[bytes]) -> tuple[int, str]:
+    size, digest = 0, hashlib.md5(usedforsecurity=False)
+    for chunk in chunks:
+        size += len(chunk)
+        digest.update(chunk)
+    return size, digest.hexdigest()

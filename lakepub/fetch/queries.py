@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,11 @@ from lakepub.fetch import calls, downloads, health, records
 from lakepub.fetch.replies import RecordedReplies
 from lakepub.functions.values import fill_default
 from lakepub.scratch import scratch_folder
+from lakepub.serving.loading import KeyLayout
+from lakepub.serving.publishing import Publication, commit_and_publish, read_alias
+from lakepub.serving.stores import FolderStore
 from lakepub.sources.tables import read_table
+from lakepub.storage.queue import SnapshotQueue
 
 
 def _replies(spark: SparkSession, data_dir: str) -> RecordedReplies:
@@ -71,3 +78,15 @@ def fetch_health_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "fetch_requests")
     replies = _replies(spark, data_dir).get(requests.select("url").distinct())
     return health.health_by_host(requests, replies)
+
+
+def fetch_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch each item's document from a service that demands credentials, publish it, read it."""
+    work, credentials = scratch_folder(spark, "documents"), ("job", secrets.token_hex())
+    service = replace(_replies(spark, data_dir), auth=credentials, demands=credentials)
+    requests = _json_requests(spark, data_dir)
+    documents = records.latest_documents(requests, service, f"{work}/replies", wait_seconds=0)
+    queue, store = SnapshotQueue(spark, f"{work}/queue"), FolderStore(spark, f"{work}/store")
+    job = Publication(queue, store, "item_documents", KeyLayout(["item_key"]))
+    commit_and_publish(documents, job)
+    return read_alias(store, job.alias)

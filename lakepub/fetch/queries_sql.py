@@ -16,7 +16,8 @@ WITH answered AS (
     FROM ({_FIRST_CALLS}) own
     WHERE destination <> ''
 ), calls AS (
-    SELECT *, (status_code = 200
+    SELECT *, (status_code = 200 AND NOT contains(destination, chr(0))
+        AND list_max([strlen(part) FOR part IN string_split(destination, '/')]) <= 255
         AND body NOT IN (''::BLOB, 'null'::BLOB, '{{"detail":"Not Found"}}'::BLOB)) IS TRUE
         AS downloaded
     FROM answered

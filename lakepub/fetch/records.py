@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,16 +12,19 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.fetch.calls import json_replies
-from lakepub.fetch.downloads import file_replies, store_bodies
+from lakepub.fetch.calls import fetch_with_retries, json_or_null, json_replies
+from lakepub.fetch.downloads import file_replies, spool_of
 from lakepub.fetch.replies import ReplySource
 from lakepub.functions.json_text import is_json, json_members, opens_object, typed_members
 from lakepub.operators.keyed import collapse_by_key
 from lakepub.operators.lookup import lookup
 from lakepub.operators.records import RecordType, conform
+from lakepub.scratch import pin
 from lakepub.storage.paths import SharedPath
 from lakepub.storage.tasks import CHUNK_BYTES, map_in_tasks, open_root
 
+log = logging.getLogger(__name__)
+
 OFFER = RecordType(
     types={"title": "string", "rating": "double", "stock": "bigint"},
     defaults={"title": "", "rating": 0, "stock": 0},
@@ -47,6 +51,25 @@ def enrich_from_calls(
     return parse_records(answered, "json", record, keep=[*items.columns, "request_id"])
 
 
+def latest_documents(
+    requests: DataFrame, source: ReplySource, path: str, wait_seconds: float = 300
+) -> DataFrame:
+    """For each ``item_key``, its last request that ends in JSON after at most two retries.
+
+    Returns that ``request_id``, its URL's ``attempts`` and the body as ``response_json``. The
+    replies of every attempt, failures included, stay under ``path``, and failures are logged.
+    """
+    wanted = requests.select("item_key", "request_id", "url")
+    results = fetch_with_retries(wanted, source, path, wait_seconds=wait_seconds)
+    document = json_or_null("body", F.col("status_code")).alias("response_json")
+    answered = pin(results.select("item_key", "request_id", "attempts", document))
+    if failed := answered.where(F.isnull("response_json")).count():
+        log.warning(
+            "%d requests ended without a JSON document; see the replies in %s", failed, path
+        )
+    return collapse_by_key(answered.dropna(), ["item_key"], ["request_id"])
+
+
 @dataclass(frozen=True)
 class FeedLoad:
     """The stored records of a load, and the files and lines that were set aside."""
@@ -61,13 +84,8 @@ def load_feeds(requests: DataFrame, source: ReplySource, path: str, record: Reco
     One pass writes the Parquet table ``<path>/lines``, partitioned by ``status``: 'loaded' holds
     the records, and 'bad_line' and 'not_utf8' the quarantine. Blank lines are only counted.
     """
-    files, table, digest = f"{path}/files", f"{path}/lines", F.sha2("url", 256)
-    downloads = (
-        file_replies(requests, source, path)
-        .where("has_file")
-        .withColumn("destination", F.concat_ws("/", F.left(digest, F.lit(2)), digest))
-    )
-    store_bodies(downloads, files, path)
+    table = f"{path}/lines"
+    downloads = file_replies(requests, source, path).where(F.isnotnull("body_file"))
 
     line, is_loaded = F.col("line"), F.col("status") == "loaded"
     status = (
@@ -76,7 +94,7 @@ def load_feeds(requests: DataFrame, source: ReplySource, path: str, record: Reco
         .otherwise("bad_line")
     )
     lines = (
-        _read_lines(downloads, files)
+        _read_lines(downloads, spool_of(path))
         .withColumn("status", status)
         .withColumns({"good_line": F.when(is_loaded, line), "line": F.when(~is_loaded, line)})
     )
@@ -97,8 +115,8 @@ def _read_lines(downloads: DataFrame, root: str) -> DataFrame:
     Spark's text source would list all files in one process, and cannot number their lines.
     """
     blocks = map_in_tasks(
-        downloads.select("url", "destination"),
-        "destination",
+        downloads.select("url", "body_file"),
+        "url",
         partial(_read_blocks, SharedPath(downloads.sparkSession, root).qualified_uri),
         "url string, first_line int, block string",
         rows_per_batch=256,

@@ -21,6 +21,7 @@ from lakepub.storage.paths import SharedPath
 from lakepub.storage.tasks import CHUNK_BYTES, map_in_tasks, open_root, write_file
 
 DEFAULT_TIMEOUT_SECONDS = 0.5
+UNAUTHORIZED = 401
 
 # ``http_status`` is null where no reply came. A body is either in ``body`` or, if it is large and
 # the caller offered a spool folder, in the file ``body_file`` of that folder.
@@ -41,15 +42,22 @@ class ReplySource(Protocol):
 class RecordedReplies:
     """Replays a table of ``url``, ``attempt``, ``http_status``, ``wait_ms`` and ``body``.
 
-    It has at most one row per url and attempt. A call without a row fails to connect.
+    It has at most one row per url and attempt. A call without a row fails to connect. If the
+    recorded service ``demands`` credentials, every call with another ``auth`` is answered with 401.
     """
 
     recording: DataFrame
     timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS
+    auth: Any = field(default=None, repr=False)
+    demands: Any = field(default=None, repr=False)
 
     def get(self, urls: DataFrame, attempt: int = 1, spool: str | None = None) -> DataFrame:
-        recorded = self.recording.where(F.col("attempt") == attempt)
-        return urls.join(recorded, "url", "left").select(
+        if self.demands in (None, self.auth):
+            replies = urls.join(self.recording.where(F.col("attempt") == attempt), "url", "left")
+        else:
+            refusal = {"http_status": UNAUTHORIZED, "wait_ms": 0, "body": b""}
+            replies = urls.withColumns({name: F.lit(value) for name, value in refusal.items()})
+        return replies.select(
             "url",
             "http_status",
             "wait_ms",
@@ -76,7 +84,8 @@ class NetworkReplies:
 
     def get(self, urls: DataFrame, attempt: int = 1, spool: str | None = None) -> DataFrame:
         task = partial(self._call_all, spool and SharedPath(urls.sparkSession, spool).qualified_uri)
-        return map_in_tasks(urls, "url", task, REPLY_DDL, rows_per_batch=64)
+        # A JSON body can have any size, so only a few are held at a time.
+        return map_in_tasks(urls, "url", task, REPLY_DDL, rows_per_batch=self.calls_per_task)
 
     def _call_all(self, spool: str | None, urls: Iterator[tuple]) -> Iterator[tuple]:
         import requests

@@ -12,13 +12,15 @@ from lakepub.functions.values import ColumnOrName, as_column, fill_default
 MAX_SEGMENT_BYTES = 255
 
 
+def stays_inside(key: ColumnOrName) -> Column:
+    """Whether every segment of a relative key leads down from the folder it is joined to."""
+    return ~F.arrays_overlap(F.split(key, "/"), F.lit(["", ".", ".."]))
+
+
 def is_safe_key(key: ColumnOrName) -> Column:
-    """Whether a relative key can name a file and stays below the folder it is joined to."""
-    has_bad_segment = F.exists(
-        F.split(key, "/"),
-        lambda part: part.isin("", ".", "..") | (F.octet_length(part) > MAX_SEGMENT_BYTES),
-    )
-    return ~(has_bad_segment | as_column(key).contains("\0"))
+    """Whether a relative key stays inside its folder, and a file can have that name."""
+    is_too_long = F.exists(F.split(key, "/"), lambda part: F.octet_length(part) > MAX_SEGMENT_BYTES)
+    return stays_inside(key) & ~is_too_long & ~as_column(key).contains("\0")
 
 
 def folder_depth(key: ColumnOrName) -> Column:

@@ -11,15 +11,20 @@ from pyspark.sql import types as T
 from lakepub.functions.times import time_text, zoned_to_utc
 from lakepub.functions.values import ColumnOrName, as_column
 
-# Extensions to JSON that Spark accepts unless told otherwise.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Parser options that lift its limits on strings, numbers and nesting.
+ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
-# For each Spark type, the variant types of the JSON literals that count as a value of it.
+# The others turn off extensions to JSON that Spark accepts unless told otherwise.
+_STRICT = ANY_SIZE | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+
+# For each Spark type, the members that count as a value of it, as ``json_members`` writes them.
 _LITERALS_OF_TYPE = {
-    "string": "^STRING",
-    "boolean": "^BOOLEAN",
-    "bigint": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
+    "string": r"\A=",
+    "boolean": r"\A(true|false)\z",
+    "bigint": r"\A-?\d+\z",
+    "double": r'\A(-?\d|"-?Infinity)',
 }
 
 
@@ -45,14 +50,16 @@ def _times_as_text(value: Column, data_type: T.DataType) -> Column:
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one strict JSON value, outer white space allowed. Never null.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of a list, and its own digest, which it cannot contain, has to come out as the second.
+    Spark's parser ignores whatever follows the first value. But only a single value is valid both
+    as a list's content and as a member's value, so the text is tried in both places. The parser
+    skips over it there, without building anything, however long or deeply nested it is.
     """
-    digest = F.md5(text)
-    as_list = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    return F.get(F.from_json(as_list, "array<string>", _STRICT), 1).eqNullSafe(
-        F.coalesce(digest, F.lit(""))
-    )
+
+    def fits_between(before: str, after: str) -> Column:
+        document = F.concat(F.lit('{"skipped":' + before), text, F.lit(after + ',"end":true}'))
+        return F.from_json(document, "end boolean", _STRICT)["end"].eqNullSafe(True)
+
+    return fits_between("[", "]") & fits_between("", "")
 
 
 def opens_object(text: ColumnOrName) -> Column:
@@ -61,9 +68,16 @@ def opens_object(text: ColumnOrName) -> Column:
 
 
 def json_members(text: ColumnOrName, names: Sequence[str]) -> Column:
-    """A struct of an object's top-level members as variants; the last of a repeated name counts."""
-    schema = T.StructType([T.StructField(name, T.VariantType()) for name in names])
-    return F.from_json(text, schema, _STRICT)
+    """A struct of an object's top-level members as text; the last of a repeated name counts.
+
+    Spark reads 7 and "7" as the same text, so every string is first marked with a leading '='.
+    """
+    marked = F.regexp_replace(text, _STRING_LITERAL, '"=$1"')
+    as_marked, as_named = (
+        T.StructType([T.StructField(mark + name, T.StringType()) for name in names])
+        for mark in ("=", "")
+    )
+    return F.from_json(marked, as_marked, _STRICT).cast(as_named)
 
 
 def typed_members(members: ColumnOrName, types: Mapping[str, str]) -> dict[str, Column]:
@@ -71,11 +85,12 @@ def typed_members(members: ColumnOrName, types: Mapping[str, str]) -> dict[str,
 
     Nothing is coerced: "7" and 7.0 are not ``bigint`` values, and 7 is not a ``string``.
     """
-    members = as_column(members)
-    return {
-        name: F.when(
-            F.schema_of_variant(members[name]).rlike(_LITERALS_OF_TYPE[type_name]),
-            members[name].try_cast(type_name),
+
+    def typed(literal: Column, type_name: str) -> Column:
+        # A number beyond the range of a double comes out as "Infinity", in quotes.
+        bare = F.substr(literal, F.lit(2)) if type_name == "string" else F.btrim(
+            literal, F.lit('"')
         )
-        for name, type_name in types.items()
-    }
+        return F.when(literal.rlike(_LITERALS_OF_TYPE[type_name]), bare.try_cast(type_name))
+
+    return {name: typed(as_column(members)[name], type_name) for name, type_name in types.items()}

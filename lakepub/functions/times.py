@@ -42,6 +42,11 @@ def second_number(time: ColumnOrName) -> Column:
     return seconds - was_cut_up.cast("int")
 
 
+def whole_seconds(time: ColumnOrName) -> Column:
+    """The time without its fraction of a second."""
+    return F.timestamp_add("SECOND", second_number(time), F.expr(_EPOCH))
+
+
 def hour_number(time: ColumnOrName) -> Column:
     """The whole hours since 1970; consecutive hours get consecutive numbers."""
     return F.floor(second_number(time) / SECONDS_PER_HOUR)

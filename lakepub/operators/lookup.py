@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from lakepub.operators.skew import SLICE_COUNT, find_hot_keys, is_small, join_on_keys
+from lakepub.operators.skew import SLICE_COUNT, find_hot_keys, join_on_keys
+from lakepub.runtime import fits_broadcast
 
 JoinKind = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -22,7 +23,7 @@ def lookup(
     A small table is left to Spark's own size-checked broadcast. Otherwise the rows of each hot
     key are salted over several tasks, and only that key's table rows are copied to them.
     """
-    hot = None if _will_broadcast(table) else find_hot_keys(rows, keys)
+    hot = None if fits_broadcast(table) else find_hot_keys(rows, keys)
     if hot is None:
         return join_on_keys(rows, table, keys, how)
 
@@ -38,8 +39,3 @@ def lookup(
 
     left, right = salted(rows, one_salt), salted(table, every_salt)
     return join_on_keys(left, right, [*keys, "_salt"], how).drop("_salt")
-
-
-def _will_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    return not threshold.startswith(("-", "0")) and is_small(table)

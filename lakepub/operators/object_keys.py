@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 from lakepub.functions.addresses import enclosing_folders, is_safe_key
 
 
-def with_storable_flag(keys: DataFrame, key: str) -> DataFrame:
-    """Add ``is_storable`` to distinct keys: false if unsafe, or if another key lies beneath it."""
+def with_folder_flag(keys: DataFrame, key: str) -> DataFrame:
+    """Add ``is_folder`` to distinct keys: whether another key lies beneath it."""
     folders = keys.select(F.explode(enclosing_folders(key)).alias("_folder")).distinct()
     return keys.join(folders, F.concat(key, F.lit("/")) == F.col("_folder"), "left").select(
-        *keys.columns, (is_safe_key(key) & F.isnull("_folder")).alias("is_storable")
+        *keys.columns, F.isnotnull("_folder").alias("is_folder")
     )
+
+
+def storable_keys(keys: DataFrame, key: str) -> DataFrame:
+    """The rows of those distinct keys that can all be files of one folder tree."""
+    flagged = with_folder_flag(keys, key)
+    return flagged.where(is_safe_key(key) & ~F.col("is_folder")).drop("is_folder")

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakepub.runtime import small_frame
+from lakepub.operators.lookup import lookup
+from lakepub.runtime import run_concurrently
+from lakepub.scratch import pin
+from lakepub.storage.paths import COMMIT_MARKER, NO_MARKER, SharedPath
+
+# How Spark names a file: the task's number, the job's id, and the file's number within the task.
+_FILE_NAME = r"^part-(\d+)-(.*)[-.]c(\d+)(\..*)$"
 
 
 def order_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,23 +31,43 @@ def order_by_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def write_in_key_order(rows: DataFrame, keys: Sequence[str], path: str) -> None:
     """Write a new Parquet folder whose files give the sorted rows when read in name order."""
-    order_by_keys(rows, keys).write.parquet(path)
+    folder = SharedPath(rows.sparkSession, path)
+    order_by_keys(rows, keys).write.options(**NO_MARKER).parquet(path)
+    moves = sortable_names([file.name for file in folder.children()]).items()
+    run_concurrently(
+        rows.sparkSession, lambda move: (folder / move[0]).move_to(folder / move[1]), moves
+    )
+    (folder / COMMIT_MARKER).touch()
+
+
+def sortable_names(names: Sequence[str]) -> dict[str, str]:
+    """New names for those of Spark's files whose numbers have fewer digits than the longest.
+
+    Spark pads them to five and three digits, so 'c1000' would sort before 'c101'.
+    """
+    files = [match for name in names if (match := re.match(_FILE_NAME, name))]
+    task_digits, file_digits = (max((len(file[n]) for file in files), default=0) for n in (1, 3))
+    return {
+        file[0]: f"part-{task.zfill(task_digits)}-{job}-c{number.zfill(file_digits)}{ending}"
+        for file, (task, job, number, ending) in zip(files, map(re.Match.groups, files))
+        if (len(task), len(number)) != (task_digits, file_digits)
+    }
 
 
 def read_with_positions(spark: SparkSession, path: str, position_as: str) -> DataFrame:
-    """Read a Parquet folder and number its rows from 1, in the order of the files' names.
+    """Read a Parquet folder and number its rows from 1, in the order in which they were written.
 
-    A row's position is its place in its file plus the rows in earlier files, so no row is
-    shuffled. What is collected and broadcast is one number per file, less than the file list.
+    A row's position is its place in its file plus the rows in earlier files. Those sums are a
+    table with one row per file, so unless that is too large to broadcast, no row is shuffled.
     """
     stored = spark.read.parquet(path)
     located = stored.withColumns(
         {"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
     )
-    sizes = dict(sorted(located.groupBy("_file").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=1))
-    files = small_frame(spark, starts, "_file string, _start bigint")
-    position = F.col("_start") + F.col("_index")
-    return located.join(F.broadcast(files), "_file").select(
+    numbers = (F.regexp_extract("_file", _FILE_NAME, n).try_cast("bigint") for n in (1, 3))
+    before = F.sum("count").over(Window.orderBy(*numbers, "_file")) - F.col("count")
+    files = pin(located.groupBy("_file").count().select("_file", before.alias("_before")))
+    position = F.col("_before") + F.col("_index") + 1
+    return lookup(located, files, ["_file"], "inner").select(
         position.alias(position_as), *stored.columns
     )

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Mapping
 from math import isqrt
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.runtime import collect_bounded
+from lakepub.operators.lookup import lookup
+from lakepub.runtime import union_all
 from lakepub.scratch import pin
 
-MAX_GROUPS = 100
-
 # Values this near an end of their interval are summed one by one, and all others as one lump.
 _EDGE_WIDTH = 4096
 
@@ -24,9 +22,8 @@ Interval = tuple[int, int]
 def clip_outliers(rows: DataFrame, group: str, value: str, deviations: int = 5) -> DataFrame:
     """Per group, drop values over ``deviations`` standard deviations from the mean until none is.
 
-    Returns one row for each of at most ``MAX_GROUPS`` groups, with ``rounds`` (the passes that
-    removed something), ``kept_rows``, ``removed_rows``, and the ``min_value``, ``max_value`` and
-    ``mean_value`` of what is kept.
+    Returns one row per group, with ``rounds`` (the passes that removed something), ``kept_rows``,
+    ``removed_rows``, and the ``min_value``, ``max_value`` and ``mean_value`` of what is kept.
 
     The rows are scanned once, into a histogram. What survives is always an interval, so a pass
     needs only sums over the histogram, and passes that merely nibble at the ends share one Spark
@@ -35,11 +32,10 @@ def clip_outliers(rows: DataFrame, group: str, value: str, deviations: int = 5)
     histogram = pin(
         rows.where(F.isnotnull(value)).groupBy(group, F.col(value).alias("_value")).count()
     )
-    intervals, passes = _settle(histogram, group, deviations)
-    kept, weight = F.when(_within(group, intervals), F.col("_value")), F.col("count")
+    bounded = lookup(histogram, _final_intervals(histogram, group, deviations), [group], "inner")
+    kept, weight = F.when(_within(0), F.col("_value")), F.col("count")
     kept_rows = F.sum(F.when(kept.isNotNull(), weight))
-    return histogram.groupBy(group).agg(
-        _per_group(group, passes, 0).alias("rounds"),
+    return bounded.groupBy(group, "rounds").agg(
         kept_rows.alias("kept_rows"),
         (F.sum(weight) - kept_rows).alias("removed_rows"),
         F.min(kept).alias("min_value"),
@@ -48,24 +44,23 @@ def clip_outliers(rows: DataFrame, group: str, value: str, deviations: int = 5)
     )
 
 
-def _settle(histogram: DataFrame, group: str, deviations: int) -> tuple[dict, Counter]:
-    """Each group's final interval, and the number of its passes that removed something."""
-    intervals: dict[object, Interval] = {}
-    passes = Counter()
-    lumps = _lumps(histogram, group, F.lit(False), MAX_GROUPS)
-    while lumps:
-        unsettled = {}
-        for key, parts in lumps.items():
-            intervals[key], made, is_settled = _clip(parts, deviations)
-            passes[key] += made
-            if not is_settled:
-                unsettled[key] = intervals[key]
-        if not unsettled:
-            break
-        middles = {k: (lo + _EDGE_WIDTH, hi - _EDGE_WIDTH) for k, (lo, hi) in unsettled.items()}
-        remaining, bound = histogram.where(_within(group, unsettled)), 2 * _EDGE_WIDTH + 1
-        lumps = _lumps(remaining, group, ~_within(group, middles), bound * len(unsettled))
-    return intervals, passes
+def _final_intervals(histogram: DataFrame, group: str, deviations: int) -> DataFrame:
+    """Each group's interval from ``_low`` to ``_high``, and its ``rounds``."""
+
+    def clip(rows: pa.Table) -> pa.Table:
+        return _clip_group(rows, deviations)
+
+    schema = histogram.select(group).schema.toDDL()
+    schema += ", _low bigint, _high bigint, rounds int, _is_settled boolean"
+    lumps, settled = _lumps(histogram.withColumn("rounds", F.lit(0)), group, F.lit(False)), []
+    while True:
+        intervals = pin(lumps.groupBy(group).applyInArrow(clip, schema))
+        settled.append(intervals.where("_is_settled"))
+        unsettled = intervals.where("NOT _is_settled")
+        if unsettled.isEmpty():
+            return union_all(settled)
+        remaining = lookup(histogram, unsettled, [group], "inner").where(_within(0))
+        lumps = _lumps(remaining, group, ~_within(_EDGE_WIDTH))
 
 
 class _Lump(NamedTuple):
@@ -78,31 +73,30 @@ class _Lump(NamedTuple):
     high: int
 
 
-def _per_group(group: str, values: Mapping[object, object], otherwise: object) -> Column:
-    cases = [F.when(F.equal_null(group, F.lit(key)), value) for key, value in values.items()]
-    return F.coalesce(*cases, F.lit(otherwise))
+def _within(margin: int) -> Column:
+    return F.col("_value").between(F.col("_low") + margin, F.col("_high") - margin)
 
 
-def _within(group: str, intervals: Mapping[object, Interval]) -> Column:
-    tests = {key: F.col("_value").between(*interval) for key, interval in intervals.items()}
-    return _per_group(group, tests, False)
-
-
-def _lumps(
-    histogram: DataFrame, group: str, is_apart: Column, bound: int
-) -> dict[object, list[_Lump]]:
+def _lumps(histogram: DataFrame, group: str, is_apart: Column) -> DataFrame:
     """Per group, one lump for each value that ``is_apart`` and one for all the others."""
-    sums = histogram.groupBy(group, F.when(is_apart, F.col("_value"))).agg(
+    sums = F.struct(
         F.sum("count"),
         F.expr("sum(count * CAST(_value AS DECIMAL(19, 0)))"),
         F.expr("sum(count * CAST(_value AS DECIMAL(19, 0)) * _value)"),
         F.min("_value"),
         F.max("_value"),
     )
-    lumps = defaultdict(list)
-    for key, _, *numbers in collect_bounded(sums, bound):
-        lumps[key].append(_Lump(*map(int, numbers)))
-    return lumps
+    apart = F.when(is_apart, F.col("_value")).alias("_apart")
+    return histogram.groupBy(group, "rounds", apart).agg(sums.alias("_lump"))
+
+
+def _clip_group(rows: pa.Table, deviations: int) -> pa.Table:
+    """One group's next interval, from its at most ``2 * _EDGE_WIDTH + 1`` lumps."""
+    lumps = [_Lump(*map(int, sums.values())) for sums in rows["_lump"].to_pylist()]
+    (low, high), passes, is_settled = _clip(lumps, deviations)
+    rounds = pa.array([rows["rounds"][0].as_py() + passes], pa.int32())
+    found = {"_low": [low], "_high": [high], "rounds": rounds, "_is_settled": [is_settled]}
+    return pa.table({rows.column_names[0]: rows[0][:1], **found})
 
 
 def _clip(lumps: list[_Lump], deviations: int) -> tuple[Interval, int, bool]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakepub.operators.running import Frame, Running, with_running
-from lakepub.operators.skew import pin_unless_small
+from lakepub.scratch import pin
 
 
 def ranked_values(
@@ -31,7 +31,7 @@ def ranked_values(
         "last_rank": Running("sum", weight, Frame.THROUGH),
         "value_count": Running("sum", weight, Frame.WHOLE),
     }
-    return with_running(pin_unless_small(histogram), group, [value], ranks)
+    return with_running(pin(histogram), group, [value], ranks)
 
 
 def count_rows(condition: Column | None = None) -> Column:

@@ -1,9 +1,12 @@
 """The exact median of all earlier values in an ordered group.
 
 Spark has no incremental median, so it sorts and partitions the rows and pandas slides over them.
-A hot group is cut into slices, and a slice doesn't need its whole past: ``m`` new values move the
+A long group is cut into slices, and a slice doesn't need its whole past: ``m`` new values move the
 median by at most ``m / 2`` places, and dropping equally many values from both ends doesn't move
-it at all. Each slice is therefore seeded with only the ``m + 2`` or so central earlier values.
+it at all. Each slice is therefore seeded with only the ``m + 3`` central earlier values.
+
+Seeds are handed down a tree. A stretch of slices picks those of its at most ``fan_out`` parts from
+its own seeds and values, so no step grows with the square of the number of slices.
 """
 
 from __future__ import annotations
@@ -19,106 +22,144 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from lakepub.functions.numbers import finite_or_null
 from lakepub.functions.values import ColumnOrName
-from lakepub.operators.skew import SLICE, join_on_keys, slice_hot_groups
+from lakepub.operators.lookup import lookup
+from lakepub.operators.running import Frame, Running, with_running
+from lakepub.operators.skew import join_on_keys
 from lakepub.scratch import pin
 
-_MAX_BROADCAST_ROWS = 2_000_000
+# A session setting: the most rows, of a slice and its seeds, that a task holds in memory as one run.
+MAX_RUN_ROWS = "spark.lakepub.median.maxRunRows"
+_DEFAULT_MAX_RUN_ROWS = 1_000_000
+
+FAN_OUT = 256
+
+_PART = "_part"
 
 
 def with_prior_median(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: ColumnOrName, median_as: str
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    value: ColumnOrName,
+    median_as: str,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add the median of the finite values in strictly earlier rows; null while there are none."""
+    max_run_rows = int(rows.sparkSession.conf.get(MAX_RUN_ROWS, str(_DEFAULT_MAX_RUN_ROWS)))
     valued = rows.withColumn("_value", finite_or_null(value).cast("double"))
-    sliced = slice_hot_groups(valued, group, order)
-    if sliced is None:
-        runs = _number_runs(valued, group, order).withColumns(
-            {"_starts_run": F.col("_place") == 1, "_is_seed": F.lit(False)}
-        )
-    else:
-        seeded = sliced.rows.unionByName(_seeds(sliced.hot_rows, group), allowMissingColumns=True)
-        is_seed, place = F.isnotnull("_first_place"), F.col("_place")
-        seeds_first = F.when(is_seed, F.col("_value")).asc_nulls_last()
-        runs = (
-            _number_runs(seeded, [*group, SLICE], [seeds_first, *order])
-            .where(~is_seed | place.between(F.col("_first_place"), F.col("_last_place")))
-            .withColumns(
-                {"_starts_run": place == F.coalesce("_first_place", F.lit(1)), "_is_seed": is_seed}
-            )
-        )
+    too_long = rows.groupBy(*group).count().where(F.col("count") > max_run_rows)
+    longest = too_long.agg(F.max("count")).first()[0]
+    runs = valued.withColumns({_PART: F.lit(0), "_is_seed": F.lit(False)})
+    if longest:
+        long_groups = pin(too_long.select(*group))
+        long_rows = lookup(valued, long_groups, group, "left_semi")
+        sliced = _seeded_slices(long_rows, group, order, longest, (max_run_rows - 3) // 2, fan_out)
+        runs = lookup(runs, long_groups, group, "left_anti").unionByName(sliced)
+
+    in_run = [~F.col("_is_seed"), *order]
+    place = F.row_number().over(Window.partitionBy(*group, _PART).orderBy(*in_run))
     schema = StructType([*rows.schema.toNullable(), StructField("_median", DoubleType())])
     return (
-        runs.select(*rows.columns, "_value", "_starts_run", "_is_seed")
+        runs.withColumn("_starts_run", place == 1)
+        .sortWithinPartitions(*group, _PART, *in_run)
+        .select(*rows.columns, "_value", "_starts_run", "_is_seed")
         .mapInArrow(_add_prior_medians, schema)
         .withColumnRenamed("_median", median_as)
     )
 
 
-def _number_runs(rows: DataFrame, run: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*run).orderBy(*order))
-    return rows.withColumn("_place", place).sortWithinPartitions(*run, *order)
+def _seeded_slices(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    longest: int,
+    slice_rows: int,
+    fan_out: int,
+) -> DataFrame:
+    """The rows with their slice as ``_PART``, and a row for each seed of each slice."""
+    placed = with_running(rows, group, order, {"_place": _rows_in(Frame.BEFORE)})
+    sliced = pin(placed.select(*rows.columns, F.expr(f"_place DIV {slice_rows}").alias(_PART)))
+    widths = [1]
+    while widths[0] * fan_out * slice_rows < longest:
+        widths.insert(0, widths[0] * fan_out)
+
+    values = sliced.select(*group, _PART, "_value")
+    seeds = values.limit(0)
+    for width in widths:
+        own = values.withColumn(_PART, F.expr(f"{_PART} DIV {width}"))
+        own = own.withColumn("_stretch", F.expr(f"{_PART} DIV {fan_out}"))
+        # A stretch's seeds count as a part that comes just before its first one.
+        inherited = seeds.withColumns({"_stretch": F.col(_PART), _PART: F.col(_PART) * fan_out - 1})
+        seeds = _seeds(own, inherited, [*group, "_stretch"]).select(*values.columns)
+    return sliced.withColumn("_is_seed", F.lit(False)).unionByName(
+        seeds.withColumn("_is_seed", F.lit(True)), allowMissingColumns=True
+    )
+
 
+def _rows_in(frame: Frame) -> Running:
+    return Running("count", F.lit(1), frame)
 
-def _seeds(hot_rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """For each slice, the earlier values that lie in the value buckets around its median.
 
-    In ascending order, those from ``_first_place`` to ``_last_place`` are exactly the central ones.
+def _seeds(own: DataFrame, inherited: DataFrame, group: Sequence[str]) -> DataFrame:
+    """For each part, the central values among those before it.
+
+    Values are put into as many buckets as there are parts. Only those of the buckets around a
+    part's median are sent to it, and there the exact ones are picked by their places.
     """
-    values = pin(hot_rows.select(*group, SLICE, "_value"))
-    slices = values.groupBy(*group, SLICE).agg(F.count("_value").alias("_own"))
-    values = values.where(F.isnotnull("_value"))
-    by_value = slice_hot_groups(values, group, ["_value"], "_bucket", however_small=True)
-    bucketed = values.withColumn("_bucket", F.lit(0)) if by_value is None else by_value.rows
-
-    wanted = pin(_central_buckets(_earlier_counts(bucketed, slices, group), group))
-    if wanted.count() <= _MAX_BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    offered = bucketed.withColumnRenamed(SLICE, "_from")
-    return (
-        join_on_keys(offered, wanted, [*group, "_bucket"], "inner")
-        .where(F.col("_from") < F.col(SLICE))
-        .select(*group, SLICE, "_value", "_first_place", "_last_place")
+    parts = pin(own.groupBy(*group, _PART).agg(F.count("_value").alias("_own")))
+    buckets = parts.groupBy(*group).count().agg(F.max("count")).first()[0]
+    values = pin(own.unionByName(inherited).where(F.isnotnull("_value")))
+    ranks = {"_rank": _rows_in(Frame.BEFORE), "_all": _rows_in(Frame.WHOLE)}
+    bucket = F.expr(f"_rank * {buckets} DIV _all").alias("_bucket")
+    bucketed = pin(with_running(values, group, ["_value"], ranks).select(*values.columns, bucket))
+
+    wanted = pin(_central_buckets(_earlier_counts(bucketed, parts, group), group))
+    offered = lookup(
+        bucketed.withColumnRenamed(_PART, "_from"), wanted, [*group, "_bucket"], "inner"
     )
+    earlier = pin(offered.where(F.col("_from") < F.col(_PART)))
+    placed = with_running(earlier, [*group, _PART], ["_value"], {"_place": _rows_in(Frame.THROUGH)})
+    return placed.where(F.col("_place").between(F.col("_first_place"), F.col("_last_place")))
 
 
-def _earlier_counts(bucketed: DataFrame, slices: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per slice and value bucket: ``_earlier`` values in that bucket, and the slice's ``_own``."""
-    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(SLICE)
-    last_slices = slices.groupBy(*group).agg(F.max(SLICE).alias("_last_slice"))
-    cells = bucketed.groupBy(*group, SLICE, "_bucket").agg(F.count("*").alias("_values"))
-    # A bucket's running total holds for all later slices, up to the next one that adds to it.
+def _earlier_counts(bucketed: DataFrame, parts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per part and value bucket: ``_earlier`` values in that bucket, and the part's ``_own``."""
+    in_bucket = Window.partitionBy(*group, "_bucket").orderBy(_PART)
+    last_parts = parts.groupBy(*group).agg(F.max(_PART).alias("_last_part"))
+    cells = bucketed.groupBy(*group, _PART, "_bucket").agg(F.count("*").alias("_values"))
+    # A bucket's running total holds for all later parts, up to the next one that adds to it.
     steps = (
-        join_on_keys(cells, F.broadcast(last_slices), group, "inner")
+        join_on_keys(cells, last_parts, group, "inner")
         .withColumns(
             {
                 "_earlier": F.sum("_values").over(in_bucket),
-                "_until": F.coalesce(F.lead(SLICE).over(in_bucket), "_last_slice"),
+                "_until": F.coalesce(F.lead(_PART).over(in_bucket), "_last_part"),
             }
         )
-        .where(F.col("_until") > F.col(SLICE))
+        .where(F.col("_until") > F.col(_PART))
     )
-    later_slice = F.explode(F.sequence(F.col(SLICE) + 1, "_until")).alias(SLICE)
-    counts = steps.select(*group, "_bucket", "_earlier", later_slice)
-    return join_on_keys(counts, F.broadcast(slices), [*group, SLICE], "inner")
+    later_part = F.explode(F.sequence(F.col(_PART) + 1, "_until")).alias(_PART)
+    counts = steps.select(*group, "_bucket", "_earlier", later_part)
+    return join_on_keys(counts, parts, [*group, _PART], "inner")
 
 
 def _central_buckets(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The value buckets that hold a slice's central earlier values, and the places of those."""
-    in_slice = Window.partitionBy(*group, SLICE)
+    """The value buckets that hold a part's central earlier values, and the places of those."""
+    in_part = Window.partitionBy(*group, _PART)
     earlier, below, total, trim = (F.col(c) for c in ("_earlier", "_below", "_total", "_trim"))
-    left_out = F.min(below).over(in_slice)
+    left_out = F.min(below).over(in_part)
     return (
         counts.withColumns(
             {
-                "_below": F.sum(earlier).over(in_slice.orderBy("_bucket")) - earlier,
-                "_total": F.sum(earlier).over(in_slice),
+                "_below": F.sum(earlier).over(in_part.orderBy("_bucket")) - earlier,
+                "_total": F.sum(earlier).over(in_part),
             }
         )
         .withColumn("_trim", F.greatest(F.shiftright(total - F.col("_own"), 1) - 1, F.lit(0)))
         .where((below + earlier > trim) & (below < total - trim))
         .select(
             *group,
-            SLICE,
+            _PART,
             "_bucket",
             (trim + 1 - left_out).alias("_first_place"),
             (total - trim - left_out).alias("_last_place"),

@@ -21,11 +21,9 @@ from lakepub.scratch import pin
 SLICE = "_slice"
 SLICE_COUNT = "_slice_count"
 
-# Session settings. Inputs below the first are not examined, and no slice is planned smaller than
-# the second, since extra stages would cost more than they save.
-MIN_INPUT_BYTES = "spark.lakepub.skew.minInputBytes"
+# A session setting. No slice is planned smaller, since its stages would cost more than they save.
 MIN_SLICE_ROWS = "spark.lakepub.skew.minSliceRows"
-_DEFAULTS = {MIN_INPUT_BYTES: 8 * 1024 * 1024, MIN_SLICE_ROWS: 20_000}
+_DEFAULT_MIN_SLICE_ROWS = 20_000
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
@@ -36,16 +34,6 @@ _LEADING_COLUMNS = 2
 _WIDE_ROW_BYTES = 2048
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that ``rows`` reads would be quick work for a single task."""
-    return input_bytes(rows) < _setting(rows, MIN_INPUT_BYTES)
-
-
-def pin_unless_small(rows: DataFrame) -> DataFrame:
-    """Store a costly result that is about to be examined for skew, so that it is computed once."""
-    return rows if is_small(rows) else pin(rows)
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null equals null, as it does in a group. Keeps the left's keys."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -55,7 +43,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys, with ``SLICE_COUNT`` for each; None if there are none."""
-    hot = None if is_small(rows) else _find_hot_groups(rows, keys, order=[])
+    hot = _find_hot_groups(rows, keys, order=[])
     return None if hot is None else hot.frame
 
 
@@ -67,17 +55,9 @@ class Sliced:
     hot_rows: DataFrame
 
 
-def slice_hot_groups(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    slice_as: str = SLICE,
-    however_small: bool = False,
-) -> Sliced | None:
+def slice_hot_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Sliced | None:
     """Number consecutive stretches of each hot group in ``order``; None if no group is hot."""
-    if not however_small and is_small(rows):
-        return None
-    columns = [*rows.columns, slice_as]
+    columns = [*rows.columns, SLICE]
     # The first order columns usually tell rows apart, and the extra scans then skip the others.
     cut_by = order[:_LEADING_COLUMNS]
     hot = _find_hot_groups(rows, group, cut_by)
@@ -91,7 +71,7 @@ def slice_hot_groups(
         hot = _find_hot_groups(rows, group, cut_by)
     if hot is None:
         return None
-    numbered = _number_slices(rows, group, cut_by, hot, slice_as)
+    numbered = _number_slices(rows, group, cut_by, hot)
     return Sliced(numbered.select(*columns), numbered.where(F.isnotnull("_cuts")).select(*columns))
 
 
@@ -108,16 +88,13 @@ class _HotGroups:
         return any(self.table["_cuts_repeat"].to_pylist())
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def _planning_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A uniform sample of bounded size, in which ``_STRIDE`` rows stand for one slice."""
     max_slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
     size = input_bytes(rows)
     known_rows = size // _WIDE_ROW_BYTES if size < UNKNOWN_BYTES else 0
-    slice_rows = max(_setting(rows, MIN_SLICE_ROWS), known_rows // max_slices, _STRIDE)
+    least_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    slice_rows = max(least_rows, known_rows // max_slices, _STRIDE)
     generous = rows.select(*dict.fromkeys(columns)).sample(_STRIDE / slice_rows, seed=1)
     return generous.orderBy(F.rand(seed=2)).limit(_STRIDE * max_slices)
 
@@ -142,7 +119,7 @@ def _find_hot_groups(
 
 
 def _number_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], hot: _HotGroups, slice_as: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], hot: _HotGroups
 ) -> DataFrame:
     """Count the cuts at or before each row, by a binary search of one projection per step.
 
@@ -151,10 +128,10 @@ def _number_slices(
     """
     cuts, is_hot = F.broadcast(hot.frame.select(*group, "_cuts")), F.isnotnull("_cuts")
     found = join_on_keys(rows, cuts, group, "left").withColumns(
-        {"_position": F.when(is_hot, F.struct(*order)), slice_as: F.when(is_hot, 0)}
+        {"_position": F.when(is_hot, F.struct(*order)), SLICE: F.when(is_hot, 0)}
     )
     most_cuts = max(hot.table[SLICE_COUNT].to_pylist())
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        is_beyond = f"get(_cuts, {slice_as} + {step - 1}) <= _position"
-        found = found.withColumn(slice_as, F.expr(f"{slice_as} + if({is_beyond}, {step}, 0)"))
+        is_beyond = f"get(_cuts, {SLICE} + {step - 1}) <= _position"
+        found = found.withColumn(SLICE, F.expr(f"{SLICE} + if({is_beyond}, {step}, 0)"))
     return found

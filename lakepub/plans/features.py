@@ -14,7 +14,7 @@ from lakepub.operators.filters import is_tagged_or_above
 from lakepub.operators.lookup import lookup
 from lakepub.operators.records import RecordType
 from lakepub.operators.running import prior_count, running_min, with_running
-from lakepub.operators.skew import pin_unless_small
+from lakepub.scratch import pin
 
 FEATURE_RECORD = RecordType(
     {
@@ -87,7 +87,7 @@ def entity_features(
 
 def touched_entities(arrivals: DataFrame) -> DataFrame:
     """The entities whose features change when these cohort records arrive."""
-    return pin_unless_small(arrivals.select("entity_id").distinct())
+    return pin(arrivals.select("entity_id").distinct())
 
 
 def features_of(
@@ -95,7 +95,7 @@ def features_of(
 ) -> DataFrame:
     """The features of some entities, from their whole histories, with ``RECORD_IDS``."""
     histories = lookup(cohort.select(*HISTORY_COLUMNS), entities, ["entity_id"], "left_semi")
-    return entity_features(pin_unless_small(histories), score, keep=RECORD_IDS)
+    return entity_features(pin(histories), score, keep=RECORD_IDS)
 
 
 def refresh_features(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakepub.plans import features, medians, profiles
 from lakepub.plans.prepare import run_prepare
+from lakepub.plans.user_query import publish_query
 from lakepub.runtime import union_all
 from lakepub.scratch import scratch_folder
 from lakepub.serving.loading import FEATURE_LAYOUT, KeyLayout
@@ -30,6 +31,18 @@ CYCLES = (
 )
 LAST_FULL_RUN = datetime(2024, 12, 24)
 
+MONTHLY_SALES_QUERY = """
+WITH monthly AS (
+    SELECT item_key, coalesce(month(ended_at), 0) AS end_month, count(*) AS row_count,
+        count(DISTINCT entity_id) AS entity_count, count_if(kind = 'purchase') AS purchases
+    FROM cohort
+    WHERE item_key IS NOT NULL
+    GROUP BY ALL
+)
+SELECT monthly.*, CAST(purchases * price AS DECIMAL(38, 2)) AS revenue
+FROM monthly LEFT JOIN item_profiles USING (item_key)
+"""
+
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
@@ -129,3 +142,16 @@ def publish_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     create_alias(store, alias, rows.schema)
     publish(Publication(queue, store, alias, KeyLayout(["ref_key"])))
     return read_alias(store, alias)
+
+
+def publish_user_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a SQL query, here monthly sales per item, from the lake to an alias, and read that."""
+    work = scratch_folder(spark, "user-query")
+    queue, store = SnapshotQueue(spark, f"{work}/queue"), FolderStore(spark, f"{work}/store")
+    target = Publication(queue, store, "monthly_sales", KeyLayout(["item_key", "end_month"]))
+    inputs = {
+        "cohort": cohort_of(spark, data_dir),
+        "item_profiles": read_table(spark, data_dir, "item_profiles"),
+    }
+    publish_query("monthly-sales", inputs, MONTHLY_SALES_QUERY, target)
+    return read_alias(store, target.alias)

@@ -106,3 +106,12 @@ QUALIFY row_number() OVER (
     PARTITION BY ref_key ORDER BY updated_at DESC NULLS LAST, item_key DESC
 ) = 1
 """
+
+MONTHLY_SALES = f"""
+SELECT item_key, coalesce(month(ended_at), 0)::INT AS end_month, count(*) AS row_count,
+    count(DISTINCT entity_id) AS entity_count, count(*) FILTER (kind = 'purchase') AS purchases,
+    purchases * any_value(price)::DECIMAL(38, 2) AS revenue
+FROM ({COHORT}) LEFT JOIN item_profiles USING (item_key)
+WHERE item_key IS NOT NULL
+GROUP BY 1, 2
+"""

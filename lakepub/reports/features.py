@@ -11,7 +11,7 @@ from lakepub.functions.numbers import finite_or_null
 from lakepub.functions.values import any_of, fill_default
 from lakepub.operators.lookup import lookup
 from lakepub.operators.running import Frame, Running, with_running
-from lakepub.operators.skew import pin_unless_small
+from lakepub.scratch import pin
 from lakepub.serving.loading import KeyLayout
 from lakepub.serving.pointers import ROLES
 from lakepub.storage.commits import COMMIT_ORDER
@@ -57,17 +57,17 @@ def feature_history(snapshot_rows: DataFrame, committed: DataFrame, layout: KeyL
 
     ``valid_from`` is when the stretch's first snapshot was committed, and ``valid_to`` when the
     one after its last was; null if there is none yet. Snapshots are reduced to one row per key
-    first, so no window here holds more rows than one queue has snapshots.
+    first, so the window of a key holds one row for each snapshot that it is in.
     """
     values = _value_columns(snapshot_rows, layout)
-    in_queue = Window.partitionBy("queue_name").orderBy(*COMMIT_ORDER)
-    timeline = committed.withColumns(
-        {
-            "step": F.row_number().over(in_queue),
-            "next_commit": F.lead("committed_at").over(in_queue),
-        }
+    steps = {"step": Running("count", "snapshot_name", Frame.THROUGH)}
+    numbered = with_running(committed, ["queue_name"], COMMIT_ORDER, steps)
+    following = numbered.select(
+        "queue_name", (F.col("step") - 1).alias("step"), F.col("committed_at").alias("next_commit")
     )
-    served = lookup(layout.winners(snapshot_rows, _SNAPSHOT), timeline, _SNAPSHOT, "inner")
+    timeline = pin(numbered.join(following, ["queue_name", "step"], "left"))
+    published = lookup(snapshot_rows, timeline.select(*_SNAPSHOT), _SNAPSHOT, "left_semi")
+    served = lookup(layout.winners(published, _SNAPSHOT), timeline, _SNAPSHOT, "inner")
     of_key = Window.partitionBy("queue_name", *layout.keys).orderBy("step")
 
     def differs_at(offset: int) -> Column:
@@ -121,7 +121,7 @@ def feature_drift(
     }
     live_share, standby_share = (F.try_divide(f"{role}_THROUGH", f"{role}_WHOLE") for role in ROLES)
     compared = (
-        with_running(pin_unless_small(histogram), group, ["value"], sums)
+        with_running(pin(histogram), group, ["value"], sums)
         .groupBy(*group)
         .agg(
             *(F.sum(role).alias(f"{role}_values") for role in ROLES),

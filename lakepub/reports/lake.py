@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakepub.functions.numbers import bits_to_decimal
 from lakepub.functions.times import SECONDS_PER_HOUR, elapsed_seconds, hour_number
 from lakepub.functions.values import any_of, fill_default, presence_flag, presence_flags
 from lakepub.operators.filters import is_undeleted, lacks_tag
@@ -85,12 +86,12 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def presence_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count rows by which of up to 64 ``columns`` are present, as a bit mask and as its value."""
+    """Count rows by which of the ``columns`` are present, as a bit mask and as its value."""
     flags = (flag.cast("string") for flag in presence_flags(rows, columns).values())
     return (
         rows.groupBy(F.concat(*flags).alias("pattern"))
         .agg(F.count("*").alias("row_count"))
-        .select("pattern", F.conv("pattern", 2, 10).alias("pattern_value"), "row_count")
+        .select("pattern", bits_to_decimal("pattern").alias("pattern_value"), "row_count")
     )
 
 

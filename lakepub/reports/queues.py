@@ -10,7 +10,7 @@ from lakepub.functions.times import hour_number, hour_start
 from lakepub.functions.values import fill_default
 from lakepub.operators.lookup import lookup
 from lakepub.operators.running import Frame, Running, with_running
-from lakepub.operators.skew import pin_unless_small
+from lakepub.scratch import pin
 from lakepub.storage.commits import (
     COMMIT_ORDER,
     QUEUE_ROOT,
@@ -42,7 +42,7 @@ def abandoned_snapshots(listing: DataFrame, root: str = QUEUE_ROOT) -> DataFrame
             F.bool_or("is_commit").alias("is_committed"),
         )
     )
-    abandoned = pin_unless_small(folders.where(~F.col("is_committed")).drop("is_committed"))
+    abandoned = pin(folders.where(~F.col("is_committed")).drop("is_committed"))
     last_commit = F.max("committed_at").alias("last_commit")
     last_commits = commits(listing, root).groupBy("queue_name").agg(last_commit)
     superseded = fill_default(F.col("last_commit") > F.col("last_write"), False)
@@ -62,7 +62,7 @@ def missed_runs(listing: DataFrame, root: str = QUEUE_ROOT) -> DataFrame:
     previous = {"previous": Running("max", "hour", Frame.BEFORE)}
     first, last = F.col("previous") + 1, F.col("hour") - 1
     return (
-        with_running(pin_unless_small(covered), ["queue_name"], ["hour"], previous)
+        with_running(pin(covered), ["queue_name"], ["hour"], previous)
         .where(first <= last)
         .select(
             "queue_name",
@@ -97,7 +97,7 @@ def snapshot_pickup(listing: DataFrame, root: str = QUEUE_ROOT) -> DataFrame:
         .withColumn("latest_first", -F.col("run"))
     )
     following = {"next_run": Running("min", "run", Frame.BEFORE)}
-    spans = with_running(pin_unless_small(picked), ["queue_name"], ["latest_first"], following)
+    spans = with_running(pin(picked), ["queue_name"], ["latest_first"], following)
     return committed.join(spans, ["queue_name", "snapshot_name"], "left").select(
         *committed.columns,
         hour_start("run").alias("live_from"),

@@ -6,6 +6,7 @@ import logging
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 from itertools import chain
 from typing import Literal
 
@@ -77,7 +78,8 @@ def publish(job: Publication, commit: Commit | None = None, force: bool = False)
 
     Storing the swapped pointer is the one step that readers notice, so after a failure they still
     have the old table and the job can be run again. Unless forced, a commit that is no newer than
-    the last one published changes nothing. An alias with only one table is loaded in place.
+    the last one published changes nothing. An alias with only one table is loaded in place, in
+    one atomic overwrite where the store has that.
     """
     store = job.store
     commit = commit or job.queue.newest()
@@ -90,13 +92,29 @@ def publish(job: Publication, commit: Commit | None = None, force: bool = False)
     rows = fit_to_table(store, standby, job.queue.read(commit), job.layout)
     if swaps:
         pointer = store.save_pointer(replace(pointer, standby_loading=True, standby_snapshot=None))
-    truncate_and_append(store, standby, rows, job.layout)
+    if swaps or not store.overwrites_atomically:
+        truncate_and_append(store, standby, rows, job.layout)
+    else:
+        store.overwrite(standby, job.layout.in_key_order(job.layout.winners(rows)))
     pointer = store.save_pointer(pointer.after_loading(commit))
     log.info("%s now serves %s from %s", job.alias, commit.snapshot_name, standby)
     rejected = rows.where(job.layout.lacks_key())
     return PublishResult("swapped" if swaps else "in_place", pointer, commit, rejected)
 
 
+def commit_and_publish(
+    rows: DataFrame, job: Publication, run_time: datetime | None = None
+) -> PublishResult:
+    """Commit ``rows`` to the job's queue and publish that snapshot, creating a new alias's tables.
+
+    Rows that lack a key column or don't fit the alias's tables are refused before the commit.
+    """
+    fit_to_table(job.store, job.store.pointer(job.alias).table("standby"), rows, job.layout)
+    commit = job.queue.write(rows, run_time or datetime.now(timezone.utc))
+    create_alias(job.store, job.alias, rows.schema)
+    return publish(job, commit)
+
+
 def publish_all(jobs: Sequence[Publication]) -> list[PublishResult]:
     """Publish several aliases side by side; those that share a queue get the same snapshot.
 

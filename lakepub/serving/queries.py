@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from lakepub.functions.times import month_of_year
 from lakepub.operators.keyed import changes_by_key, key_origins
 from lakepub.runtime import collect_bounded, run_concurrently, small_frame, union_all
 from lakepub.serving import loading
+from lakepub.serving.adopted import POINTER_COLUMNS
 from lakepub.serving.enrich import attach_features
 from lakepub.serving.loading import FEATURE_LAYOUT, KeyLayout
 from lakepub.serving.pointers import ROLES, disjoint_groups
@@ -168,6 +170,27 @@ def rollback_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_concurrently(spark, roll_back_and_read, rehearsal.pointers))
 
 
+def adopt_pointer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and roll back through an existing pointer table; its rows after each, with counts."""
+    rehearsal = Rehearsal(spark, data_dir)
+    queues, jobs = rehearsal.queues(rehearsal.pointers), []
+    for index, group in enumerate(disjoint_groups(rehearsal.pointers.values())):
+        store = rehearsal.adopted_store(group, namespace=f"store-{index}")
+        jobs += [Publication(queues[alias], store, alias, FEATURE_LAYOUT) for alias in group]
+
+    def state(phase: str, job: Publication) -> tuple:
+        pointer = job.store.pointer(job.alias)
+        counts = (job.store.read(pointer.table(role)).count() for role in ROLES)
+        return phase, job.alias, pointer.live_table, pointer.standby_table, *counts
+
+    swapped = [job for job, result in zip(jobs, publish_all(jobs)) if result.outcome == "swapped"]
+    states = run_concurrently(spark, partial(state, "published"), jobs)
+    run_concurrently(spark, lambda job: roll_back(job.store, job.alias), swapped)
+    states += run_concurrently(spark, partial(state, "rolled_back"), jobs)
+    names = ", ".join(f"{name} string" for name in ("phase", *POINTER_COLUMNS))
+    return small_frame(spark, states, f"{names}, live_rows bigint, standby_rows bigint")
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes that publishing the newest snapshot would bring."""
     rehearsal = Rehearsal(spark, data_dir)

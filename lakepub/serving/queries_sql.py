@@ -79,6 +79,22 @@ SELECT table_alias,
 FROM sized
 """
 
+POINTERS_AROUND_A_ROLLBACK = f"""
+WITH published AS (
+    SELECT table_alias, outcome = 'swapped' AND standby_rows > 0 AS undone,
+        if(outcome = 'swapped', new.live_table, old.live_table) AS live_table,
+        if(outcome = 'swapped', new.standby_table, old.standby_table) AS standby_table,
+        live_rows, standby_rows
+    FROM table_pointers old JOIN ({PUBLISH_OUTCOMES}) new USING (table_alias)
+)
+SELECT 'published' AS phase, * EXCLUDE (undone) FROM published
+UNION ALL
+SELECT 'rolled_back', * EXCLUDE (undone) FROM published WHERE NOT undone
+UNION ALL
+SELECT 'rolled_back', table_alias, standby_table, live_table, standby_rows, live_rows
+FROM published WHERE undone
+"""
+
 TWO_KEY_LAYOUTS = f"""
 SELECT 'by_month' AS table_alias, * FROM ({MAIN_WINNERS})
 UNION ALL

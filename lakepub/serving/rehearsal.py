@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection, Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakepub.runtime import run_concurrently
 from lakepub.scratch import scratch_folder
 from lakepub.serving import restore
+from lakepub.serving.adopted import AdoptedStore
 from lakepub.serving.loading import FEATURE_LAYOUT
 from lakepub.serving.pointers import Pointer
 from lakepub.serving.publishing import Publication
@@ -70,6 +73,16 @@ class Rehearsal:
         pointers = [self.pointer(alias) for alias in aliases]
         return restore.restore_store(self.serving_rows, pointers, f"{self.path}/{namespace}")
 
+    def adopted_store(self, aliases: Collection[str], namespace: str = "store") -> AdoptedStore:
+        """Restore these aliases' tables, and their pointers as a table in the export's own form."""
+        store, name = FolderStore(
+            self.spark, f"{self.path}/{namespace}"
+        ), f"pointers-{uuid.uuid4()}"
+        exported = read_table(self.spark, self.data_dir, "table_pointers")
+        store.overwrite(name, exported.where(F.col("table_alias").isin(*aliases)))
+        tables = {table for alias in aliases for table in self.pointer(alias).tables}
+        return AdoptedStore(restore.restore_tables(store, self.serving_rows, tables), name)
+
     def publication(self, alias: str) -> Publication:
         """Restore an alias and the queue of its name."""
         queue, store = self._queue_beside(alias, lambda: self.store([alias]))

@@ -8,25 +8,25 @@ This is how a publish, upsert or rollback is rehearsed on a copy of the real sta
 - serving rows: ``table_name`` and the tables' own columns.
 
 Data rows are laid out by one scan without a shuffle. Only names are collected: one row for each
-alias or snapshot that is about to get a folder.
+alias, table or queue.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Sequence
-from urllib.parse import unquote
+from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakepub.runtime import collect_bounded, run_concurrently
+from lakepub.runtime import collect_bounded, run_concurrently, small_frame
 from lakepub.serving.pointers import Pointer
 from lakepub.serving.stores import FolderStore
-from lakepub.storage.commits import commits
-from lakepub.storage.paths import NO_MARKER, SharedPath
-from lakepub.storage.queue import Commit, SnapshotQueue, is_folder_name
+from lakepub.storage.commits import newest_per_queue
+from lakepub.storage.paths import NO_GLOBS, NO_MARKER, SharedPath
+from lakepub.storage.queue import Commit, SnapshotQueue
 
 _SNAPSHOT = ("queue_name", "snapshot_name")
 
@@ -53,12 +53,12 @@ def restore_tables(
 ) -> FolderStore:
     """Fill the named tables from the export. One that has no rows there is created empty."""
     wanted = serving_rows.where(F.col("table_name").isin(*tables))
-    folders = _write_split(wanted, ["table_name"], store.folder)
+    staging = _write_split(wanted, ["table_name"], store.folder)
     schema = serving_rows.drop("table_name").schema
 
     def restore(table: str) -> None:
-        if (table,) in folders:
-            store.versions(table).adopt(folders[table,], schema)
+        if (folder := _split_folder(staging, "table_name", table)).exists():
+            store.versions(table).adopt(folder, schema)
         else:
             store.truncate(table, schema)
 
@@ -74,47 +74,52 @@ def restore_store(serving_rows: DataFrame, pointers: Collection[Pointer], path:
     return store
 
 
+class RestoredQueue(SnapshotQueue):
+    """A copy of a queue, in which any snapshot can be read.
+
+    A copied marker would not keep its time, so the queue is told its ``newest`` commit instead,
+    and lists only that one. A snapshot without rows has no folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, newest: Commit | None):
+        super().__init__(spark, path)
+        self._schema, self._newest = schema, newest
+
+    def commits(self) -> list[Commit]:
+        return [self._newest] if self._newest else []
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        name = (commit or self.newest()).snapshot_name
+        folder = _split_folder(self.folder, "snapshot_name", name)
+        if not folder.exists():
+            return small_frame(self.spark, [], self._schema.toDDL())
+        return self.spark.read.schema(self._schema).options(**NO_GLOBS).parquet(folder.uri)
+
+
 def restore_queues(
     snapshot_rows: DataFrame, listing: DataFrame, path: str, names: Collection[str] | None = None
 ) -> dict[str, SnapshotQueue]:
-    """New queues under ``path``, by name: those in ``names``, or all that have a commit.
-
-    Every snapshot gets its folder, committed or not. The queues take their commits from the
-    listing, because a copied marker would not keep its time.
-    """
-    spark, root = snapshot_rows.sparkSession, SharedPath(snapshot_rows.sparkSession, path)
+    """New queues under ``path``, by name: those in ``names``, or all that have a commit."""
+    spark, schema = snapshot_rows.sparkSession, snapshot_rows.drop(*_SNAPSHOT).schema
     is_wanted = F.lit(True) if names is None else F.col("queue_name").isin(*names)
-    folders = _write_split(snapshot_rows.where(is_wanted), _SNAPSHOT, root)
-    for (queue, snapshot), folder in folders.items():
-        if is_folder_name(queue) and is_folder_name(snapshot):
-            folder.move_to(root / queue / snapshot)
-
-    listed = defaultdict(list)
-    no_rows = snapshot_rows.drop(*_SNAPSHOT).where(F.lit(False))
-    for queue, snapshot, committed_at in collect_bounded(commits(listing).where(is_wanted)):
-        if is_folder_name(queue) and is_folder_name(snapshot):
-            listed[queue].append(Commit(committed_at, snapshot))
-            if (queue, snapshot) not in folders:
-                no_rows.write.options(**NO_MARKER).parquet((root / queue / snapshot).uri)
+    root = _write_split(snapshot_rows.where(is_wanted), _SNAPSHOT, SharedPath(spark, path))
+    committed = collect_bounded(newest_per_queue(listing).where(is_wanted).dropna())
+    newest = {queue: Commit(time, snapshot) for queue, snapshot, time in committed}
+    folders = {name: _split_folder(root, "queue_name", name) for name in names or newest}
     return {
-        name: SnapshotQueue(spark, (root / name).uri, listed[name])
-        for name in (list(listed) if names is None else names)
+        name: RestoredQueue(spark, folder.uri, schema, newest.get(name))
+        for name, folder in folders.items()
     }
 
 
-def _write_split(
-    rows: DataFrame, labels: Sequence[str], under: SharedPath
-) -> dict[tuple[str, ...], SharedPath]:
-    """Write one Parquet folder per combination of the text columns ``labels``."""
-    staging = under / f"_restore-{uuid.uuid4().hex}"
-    # The leading '=' keeps Spark from filing an empty name as a null.
-    marked = rows.withColumns({label: F.concat(F.lit("="), label) for label in labels})
-    marked.write.options(**NO_MARKER).partitionBy(*labels).parquet(staging.uri)
-    folders = {(): staging}
-    for label in labels:
-        folders = {
-            (*values, unquote(child.name).removeprefix(f"{label}==")): child
-            for values, folder in folders.items()
-            for child in folder.children()
-        }
-    return folders
+def _write_split(rows: DataFrame, labels: Sequence[str], under: SharedPath) -> SharedPath:
+    """Write a new tree with one Parquet folder per combination of the text columns ``labels``."""
+    root = under / f"restored-{uuid.uuid4().hex}"
+    hashed = rows.withColumns({label: F.sha2(label, 256) for label in labels})
+    hashed.write.options(**NO_MARKER).partitionBy(*labels).parquet(root.uri)
+    return root
+
+
+def _split_folder(parent: SharedPath, label: str, value: str) -> SharedPath:
+    """A label's folder in such a tree. It is named by a hash, so any text makes a safe name."""
+    return parent / f"{label}={sha256(value.encode()).hexdigest()}"

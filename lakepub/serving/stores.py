@@ -25,6 +25,8 @@ class ServingStore(ABC):
 
     #: Whether an appended row replaces the stored row of its key, as in a key-value database.
     appends_are_upserts = False
+    #: Whether a failed overwrite leaves the old rows.
+    overwrites_atomically = True
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
@@ -223,6 +225,7 @@ class ConnectorStore(ServingStore):
     """
 
     appends_are_upserts = True
+    overwrites_atomically = False
 
     def __init__(
         self,

@@ -9,8 +9,9 @@ from lakepub.operators.filters import filter_not_null
 from lakepub.operators.keyed import collapse_by_key
 from lakepub.sources.cohort import STANDARD_COHORT, CohortRules, cleanse, select_cohort
 from lakepub.sources.lake import read_lake
+from lakepub.storage.buckets import BucketedTable
 from lakepub.storage.paths import COMMIT_MARKER
-from lakepub.storage.versions import MergedTable, VersionedFolder
+from lakepub.storage.versions import VersionedFolder
 
 # Where Spark logs the files that a stream has committed to a folder.
 _STREAM_LOG = "_spark_metadata"
@@ -70,7 +71,8 @@ class KeyedCache:
     """A cleansed cache with one row per record, kept current by merging batches of deliveries.
 
     Each record's latest delivery is stored even if it is deleted or blocked, and is hidden only on
-    reading. Otherwise an older delivery that turns up later would bring the record back.
+    reading. Otherwise an older delivery that turns up later would bring the record back. The
+    payload is kept only to break ties, in a column that reading the cache skips.
     """
 
     def __init__(
@@ -78,14 +80,17 @@ class KeyedCache:
         spark: SparkSession,
         path: str,
         rules: CohortRules = STANDARD_COHORT,
-        max_parts: int = 8,
+        buckets: int | None = None,
     ):
         self.rules = rules
-        self._deliveries = MergedTable(spark, f"{path}/deliveries", latest_deliveries, max_parts)
+        self._deliveries = BucketedTable(spark, f"{path}/deliveries", ["row_id"], buckets)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take in raw lake rows. Batches may come in any order, and any number of times."""
-        self._deliveries.merge(deliveries)
+        self._deliveries.merge(
+            filter_not_null(deliveries, ["row_id"]),
+            lambda stored, batch: latest_deliveries(stored.unionByName(batch)),
+        )
 
     def read(self) -> DataFrame:
         """The records whose latest delivery passes cleansing."""

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from lakepub.functions.addresses import is_safe_key
 from lakepub.scratch import pin
 from lakepub.storage.tasks import map_in_tasks
 
+KEYS_PER_REQUEST = 1000
+
+#: Removes some keys in one request, and returns the error of each key that it could not remove.
+Remover = Callable[[list[str]], Mapping[str, str]]
+
 
 def plan_deletion(requests: DataFrame, confined_to: str) -> DataFrame:
     """The distinct requested keys, with ``is_allowed`` for safe ones inside ``confined_to``."""
@@ -21,29 +27,29 @@ def plan_deletion(requests: DataFrame, confined_to: str) -> DataFrame:
     return keys.withColumn("is_allowed", is_allowed)
 
 
-def delete_objects(
-    requests: DataFrame, confined_to: str, remove: Callable[[str], None]
-) -> DataFrame:
-    """Hand each allowed key of ``requests`` to ``remove``, in parallel, and report on every key.
+def delete_objects(requests: DataFrame, confined_to: str, remove: Remover) -> DataFrame:
+    """Hand the allowed keys of ``requests`` to ``remove``, in parallel, and report on every key.
 
-    The library holds no means of removing a bucket's objects. ``remove`` is the bucket owner's
-    own call for one key. It must accept a key that is already gone, since tasks can be retried.
+    The library holds no means of removing a bucket's objects. ``remove`` is the bucket owner's own
+    call for up to ``KEYS_PER_REQUEST`` keys. It must accept a key that is already gone, since tasks
+    can be retried. If it raises, all keys of that request have failed.
 
-    Returns ``object_key``, ``error`` and ``outcome``: 'deleted', 'refused' for a key that is unsafe
-    or outside the folder ``confined_to``, or 'failed' where ``remove`` raised. The work is done
-    when this returns; reading the result doesn't repeat it.
+    Returns ``object_key``, ``error`` and ``outcome``: 'deleted', 'failed', or 'refused' for a key
+    that is unsafe or outside the folder ``confined_to``. The work is done when this returns;
+    reading the result doesn't repeat it.
     """
     plan = plan_deletion(requests, confined_to)
     ddl = "object_key string, outcome string, error string"
-    return pin(map_in_tasks(plan, "object_key", partial(_remove_each, remove), ddl))
+    return pin(map_in_tasks(plan, "object_key", partial(_remove_in_batches, remove), ddl))
 
 
-def _remove_each(remove: Callable[[str], None], plan: Iterator[tuple]) -> Iterator[tuple]:
-    for key, is_allowed in plan:
+def _remove_in_batches(remove: Remover, plan: Iterator[tuple]) -> Iterator[tuple]:
+    while batch := list(islice(plan, KEYS_PER_REQUEST)):
+        yield from ((key, "refused", None) for key, is_allowed in batch if not is_allowed)
+        keys = [key for key, is_allowed in batch if is_allowed]
         try:
-            if is_allowed:
-                remove(key)
+            errors = remove(keys) if keys else {}
         except Exception as error:
-            yield key, "failed", repr(error)
-        else:
-            yield key, "deleted" if is_allowed else "refused", None
+            errors = dict.fromkeys(keys, repr(error))
+        for key in keys:
+            yield key, "failed" if key in errors else "deleted", errors.get(key)

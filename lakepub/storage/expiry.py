@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from lakepub.errors import InvalidJob
 from lakepub.functions.times import utc_literal
 from lakepub.operators.lookup import lookup
+from lakepub.scratch import pin
 from lakepub.storage.commits import COMMIT_ORDER, QUEUE_ROOT, commits, queue_entries
-from lakepub.storage.deletion import delete_objects
+from lakepub.storage.deletion import Remover, delete_objects
 from lakepub.storage.paths import COMMIT_MARKER
 from lakepub.storage.versions import VERSION_NAME
 
@@ -40,8 +40,9 @@ def plan_expiry(listing: DataFrame, keep: int = 3, root: str = QUEUE_ROOT) -> Da
 
 
 def plan_version_expiry(listing: DataFrame, replaced_before: datetime) -> DataFrame:
-    """The objects of caches and folder tables that a later full version has replaced.
+    """The objects of caches and folder tables that a later version has replaced.
 
+    A full version replaces all before it, and a merged one the earlier files of its key buckets.
     A reader may still be on a version that was replaced only recently, so only replacements before
     the given time count. The result has the form of :func:`plan_expiry`, with the dataset's folder
     as the queue and the version's as the snapshot.
@@ -53,15 +54,20 @@ def plan_version_expiry(listing: DataFrame, replaced_before: datetime) -> DataFr
         listing.where(F.col("object_key").rlike(pattern))
         .withColumns(parts)
         .withColumn("is_commit", F.col("file") == COMMIT_MARKER)
+        .withColumn("bucket", F.regexp_substr("file", F.lit(r"\A_bucket=\d+")))
     )
-    is_replacement = F.col("is_commit") & (F.col("kind") == "full")
-    oldest_needed = (
-        entries.where(is_replacement & (F.col("last_modified") < utc_literal(replaced_before)))
-        .groupBy("queue_name")
-        .agg(F.max("number").alias("oldest_needed"))
+    settled = entries.where("is_commit").where(
+        F.col("last_modified") < utc_literal(replaced_before)
     )
-    compared = lookup(entries, oldest_needed, ["queue_name"], "inner")
-    return _as_plan(compared.where(F.col("number") < F.col("oldest_needed")))
+    full = settled.where(F.col("kind") == "full")
+    merged = entries.join(settled.where(F.col("kind") == "merged"), _SNAPSHOT, "left_semi")
+    in_bucket = ["queue_name", "bucket"]
+    last_full = full.groupBy("queue_name").agg(F.max("number").alias("last_full"))
+    last_merge = merged.dropna(subset="bucket").groupBy(*in_bucket).agg(
+        F.max("number").alias("last_merge")
+    )
+    compared = lookup(lookup(entries, pin(last_full), ["queue_name"]), pin(last_merge), in_bucket)
+    return _as_plan(compared.where(F.col("number") < F.greatest("last_full", "last_merge")))
 
 
 def _as_plan(entries: DataFrame) -> DataFrame:
@@ -69,16 +75,24 @@ def _as_plan(entries: DataFrame) -> DataFrame:
     return entries.select("object_key", *_SNAPSHOT, "size_bytes", wave.alias("delete_wave"))
 
 
-def carry_out_expiry(
-    plan: DataFrame, remove: Callable[[str], None], root: str = QUEUE_ROOT
-) -> DataFrame:
-    """Pass a stored expiry plan to :func:`delete_objects`, wave by wave.
+def carry_out_expiry(plan: DataFrame, remove: Remover, root: str = QUEUE_ROOT) -> DataFrame:
+    """Pass a stored expiry plan to :func:`delete_objects`, wave by wave, and report on every key.
 
-    A snapshot whose marker could not be removed still looks committed, so it keeps its data.
+    A snapshot whose marker could not be removed still looks committed, so it keeps its data, with
+    the outcome 'held'.
     """
     markers = plan.where(F.col("delete_wave") == MARKER_WAVE)
     first = delete_objects(markers, root, remove)
-    unmarked = markers.join(first.where(F.col("outcome") == "deleted"), "object_key", "left_semi")
-    data = plan.where(F.col("delete_wave") == DATA_WAVE)
-    data = lookup(data, unmarked.select(*_SNAPSHOT), _SNAPSHOT, "left_semi")
-    return first.unionByName(delete_objects(data, root, remove))
+    stuck = markers.join(first.where(F.col("outcome") != "deleted"), "object_key", "left_semi")
+    holds = pin(stuck.select(*_SNAPSHOT, F.lit("held").alias("outcome")))
+    data = lookup(plan.where(F.col("delete_wave") == DATA_WAVE), holds, _SNAPSHOT)
+    second = delete_objects(data.where(F.isnull("outcome")), root, remove)
+    held = data.where(F.isnotnull("outcome")).select("object_key", "outcome")
+    return first.unionByName(second).unionByName(held, allowMissingColumns=True)
+
+
+def expire_snapshots(
+    listing: DataFrame, remove: Remover, keep: int = 3, root: str = QUEUE_ROOT
+) -> DataFrame:
+    """The clean-up job: :func:`plan_expiry` for a listing, then :func:`carry_out_expiry`."""
+    return carry_out_expiry(pin(plan_expiry(listing, keep, root)), remove, root)

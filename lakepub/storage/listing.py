@@ -38,6 +38,9 @@ def list_objects(
     The tree is walked in passes. A task follows a folder for ``keys_per_walk`` keys and hands back
     what it has not reached, which the next pass deals out again, so one huge subtree is soon shared
     by all tasks. The first passes go down one level each, to find work for everyone.
+
+    This suits file systems with real folders. For an object store, whose flat folders can't be
+    read in parts here, use :func:`lakepub.storage.pages.list_in_pages`.
     """
     bucket = SharedPath(spark, root)
     if not bucket.exists():

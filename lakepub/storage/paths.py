@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from copy import copy
 from datetime import datetime, timedelta
@@ -18,6 +19,12 @@ NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 # A reader option that takes brackets and stars in a path literally.
 NO_GLOBS = {"__globPaths__": "false"}
 
+# File systems with real folders. All others are object stores, which list a whole tree in pages.
+_FOLDER_SCHEMES = {"file", "hdfs", "viewfs", "webhdfs"}
+
+# The path and time in the text that Hadoop gives for a file's status.
+_FILE_STATUS = re.compile(r"\{path=([^\0]*?); isDirectory=false;[^\0]*? modification_time=(-?\d+)")
+
 
 def hadoop_settings(spark: SparkSession):
     """The JVM's Hadoop configuration, including what was set on the session."""
@@ -60,25 +67,36 @@ class SharedPath:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
 
-    def is_folder(self) -> bool:
-        """Whether there is a folder at this path."""
-        return self._file_system.isDirectory(self._path)
-
     def children(self) -> list[SharedPath]:
         """The files and folders directly in this folder, by name; none if it doesn't exist."""
         path = self._path
         if not self._file_system.exists(path):
             return []
-        # The paths are joined in the JVM, since fetching them one by one is slow.
         to_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-        to_list = getattr(self._jvm, "scala.Predef").genericWrapArray
-        listed = to_list(to_paths(self._file_system.listStatus(path))).mkString("\0").split("\0")
+        listed = self._joined(to_paths(self._file_system.listStatus(path))).split("\0")
         return [self / name for name in sorted(uri.rpartition("/")[2] for uri in listed if uri)]
 
+    def children_holding(self, name: str) -> dict[str, datetime]:
+        """The folders directly in this one that hold a file ``name``, with when that was written.
+
+        Storage is asked for one bulk listing, however many folders there are.
+        """
+        if not self.exists():
+            return {}
+        base = self.qualified_uri.rstrip("/")
+        if base.partition(":")[0] in _FOLDER_SCHEMES:
+            literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", base)
+            found = self._file_system.globStatus(self._new_path(f"{literal}/*/{name}"))
+        else:
+            to_list = getattr(self._jvm, "org.apache.hadoop.util.functional.RemoteIterators").toList
+            found = to_list(self._file_system.listFiles(self._path, True)).toArray()
+        files = _FILE_STATUS.findall(self._joined(found))
+        located = ((*path[len(base) + 1 :].partition("/"), millis) for path, millis in files)
+        return {child: _utc(int(millis)) for child, _, file, millis in located if file == name}
+
     def modified_at(self) -> datetime:
         """When the file was last written, in UTC."""
-        millis = self._file_system.getFileStatus(self._path).getModificationTime()
-        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+        return _utc(self._file_system.getFileStatus(self._path).getModificationTime())
 
     def make_folder(self) -> None:
         """Create this folder and those above it, unless they exist."""
@@ -114,6 +132,10 @@ class SharedPath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def _joined(self, java_array) -> str:
+        """The elements as one text. Fetching them from the JVM one by one would be slow."""
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(java_array).mkString("\0")
+
     def _beside(self, uri: str) -> SharedPath:
         other = copy(self)
         other.uri = uri
@@ -123,3 +145,7 @@ class SharedPath:
     def _path(self):
         # Without the slash, Hadoop doesn't take 's3a://bucket' for that bucket's root.
         return self._new_path(f"{self.uri}/")
+
+
+def _utc(millis: int) -> datetime:
+    return datetime(1970, 1, 1) + timedelta(milliseconds=millis)

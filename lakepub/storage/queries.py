@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakepub.functions.json_text import ANY_SIZE
 from lakepub.scratch import scratch_folder
 from lakepub.sources.tables import lake_of, read_table
 from lakepub.storage.commits import commits, with_recency
@@ -32,7 +33,7 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     members = F.col("members")
     return (
         spark.read.text(path)
-        .withColumn("members", F.from_json("value", "map<string, string>"))
+        .withColumn("members", F.from_json("value", "map<string, string>", ANY_SIZE))
         .select(
             members["row_id"].cast("bigint").alias("row_id"),
             members["payload"].alias("payload"),

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 from typing import NamedTuple
 
@@ -26,16 +25,12 @@ class Commit(NamedTuple):
 class SnapshotQueue:
     """A folder of full results, of which readers take the newest that has a commit marker.
 
-    Reading consumes nothing. The markers are looked up in storage, unless the caller already has
-    the queue's commits from an object listing and passes them as ``listed_commits``.
+    Reading consumes nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, listed_commits: Iterable[Commit] | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = SharedPath(spark, path)
-        self._listed_commits = None if listed_commits is None else sorted(listed_commits)
 
     def write(self, rows: DataFrame, run_time: datetime) -> Commit:
         """Write and commit the snapshot of a run. A rerun for the same second replaces it."""
@@ -50,11 +45,9 @@ class SnapshotQueue:
         return Commit(marker.modified_at(), snapshot_name)
 
     def commits(self) -> list[Commit]:
-        """The committed snapshots, oldest first. Only markers are looked at, never data files."""
-        if self._listed_commits is not None:
-            return self._listed_commits
-        markers = (path / COMMIT_MARKER for path in self.folder.children() if path.is_folder())
-        return sorted(Commit(m.modified_at(), m.parent.name) for m in markers if m.exists())
+        """The committed snapshots, oldest first, from one bulk listing."""
+        committed = self.folder.children_holding(COMMIT_MARKER)
+        return sorted(Commit(time, name) for name, time in committed.items())
 
     def newest(self) -> Commit:
         """The snapshot that was committed last; raises :class:`NoCommittedSnapshot` if none was."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from lakepub.errors import MissingTable
 from lakepub.storage.paths import COMMIT_MARKER, NO_GLOBS, NO_MARKER, SharedPath
 
 # A version's folder: its number, its kind and a random part.
-VERSION_NAME = r"(\d{10})-(full|added)-\w+"
+VERSION_NAME = r"(\d{10})-(full|added|merged)-\w+"
 
 
 class Version(NamedTuple):
@@ -61,22 +61,22 @@ class VersionedFolder:
         """Whether anything has been committed."""
         return bool(self.current())
 
-    def read(self, versions: list[Version] | None = None) -> DataFrame:
-        """The current content, or that of ``versions``. Later writes don't change the result."""
-        versions = versions or self.current()
+    def read(self) -> DataFrame:
+        """The current content. Later writes don't change the result."""
+        versions = self.current()
         if not versions:
             raise MissingTable(f"nothing has been committed to {self.folder}")
         schema = StructType.fromJson(json.loads((versions[-1].folder / COMMIT_MARKER).read_text()))
         paths = [version.folder.uri for version in versions]
         return self.spark.read.load(paths, self.file_format, schema, **self.options, **NO_GLOBS)
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole content."""
-        self._write(rows, self._new_folder("full", number))
+        self._write(rows, self._new_folder("full"))
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Commit ``rows`` in addition to the content."""
-        self._write(rows, self._new_folder("added", number))
+        self._write(rows, self._new_folder("added"))
 
     def clear(self, schema: StructType) -> None:
         """Commit an empty content. Runs no Spark job."""
@@ -88,9 +88,8 @@ class VersionedFolder:
         written.move_to(folder)
         self._commit(folder, schema)
 
-    def _new_folder(self, kind: str, number: int | None = None) -> SharedPath:
-        if number is None:
-            number = max((version.number + 1 for version in self.current()), default=0)
+    def _new_folder(self, kind: str) -> SharedPath:
+        number = max((version.number + 1 for version in self.current()), default=0)
         # The random part keeps a retry clear of the files that a stopped attempt left.
         return self.folder / f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
 
@@ -101,44 +100,3 @@ class VersionedFolder:
     @staticmethod
     def _commit(folder: SharedPath, schema: StructType) -> None:
         (folder / COMMIT_MARKER).create_with_text(schema.json())
-
-
-class MergedTable:
-    """A table that takes in batches at a cost that depends on the batch, not on the table.
-
-    ``resolve`` turns the rows of several batches into the table's rows, for instance by keeping
-    the latest per key; without it all rows stay. A batch is stored beside the earlier ones and is
-    resolved against them on reading. Every ``max_parts`` batches they are rewritten as one, so
-    ``max_parts=1`` suits a table that is read far more often than it is merged into.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
-        max_parts: int = 8,
-    ):
-        self.versions = VersionedFolder(spark, path)
-        self.resolve = resolve or (lambda rows: rows)
-        self.max_parts = max_parts
-
-    def merge(self, batch: DataFrame, batch_id: int | None = None, resolved: bool = False) -> None:
-        """Commit one batch; one whose ``batch_id`` is already in the table is skipped.
-
-        ``resolved`` promises that ``resolve`` would leave the batch on its own unchanged.
-        """
-        parts = self.versions.current()
-        if parts and batch_id is not None and batch_id <= parts[-1].number:
-            return
-        if len(parts) >= self.max_parts:
-            everything = self.versions.read(parts).unionByName(batch)
-            self.versions.replace(self.resolve(everything), batch_id)
-        else:
-            self.versions.append(batch if resolved else self.resolve(batch), batch_id)
-
-    def read(self) -> DataFrame:
-        """The table after all committed batches."""
-        parts = self.versions.current()
-        rows = self.versions.read(parts)
-        return rows if len(parts) == 1 else self.resolve(rows)

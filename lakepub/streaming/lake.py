@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,19 +31,29 @@ from lakepub.plans.features import (
 from lakepub.scratch import temporary_pins
 from lakepub.sources.cohort import STANDARD_COHORT, CohortRules, cleanse, select_cohort
 from lakepub.sources.lake import LAKE_RECORD
-from lakepub.storage.versions import MergedTable
+from lakepub.storage.buckets import BucketedTable
 
 
 class LakeStreamJob(ABC):
-    """A job that keeps a table at ``path`` up to date from a stream of lake records."""
+    """A job that keeps a table at ``path`` up to date from a stream of lake records.
+
+    ``buckets`` is the number of key buckets for a job whose table is keyed.
+    """
 
     #: The columns that the job's stream has to declare.
     reads = LAKE_RECORD.without("payload")
 
-    def __init__(self, spark: SparkSession, path: str, rules: CohortRules = STANDARD_COHORT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: CohortRules = STANDARD_COHORT,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.rules = rules
+        self.buckets = buckets
 
     @abstractmethod
     def writer(self, records: DataFrame) -> DataStreamWriter:
@@ -115,8 +124,6 @@ class KeyedJob(LakeStreamJob):
 
     keys: Sequence[str]
     precedence: Sequence[str]
-    #: Whether a batch has one row per key already, as the output of an aggregation does.
-    batches_are_keyed = True
 
     @abstractmethod
     def changed_rows(self, cohort: DataFrame) -> DataFrame:
@@ -126,7 +133,10 @@ class KeyedJob(LakeStreamJob):
         # A repeated batch is merged again, which changes nothing. It must not be skipped, because
         # Spark stores an aggregation's state only while its output is being read.
         def merge(batch: DataFrame, batch_id: int) -> None:
-            self._table().merge(batch, resolved=self.batches_are_keyed)
+            self._table().merge(batch, winners)
+
+        def winners(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            return collapse_by_key(stored.unionByName(batch), self.keys, self.precedence)
 
         changes = self.changed_rows(self._cohort(records))
         return changes.writeStream.outputMode("update").foreachBatch(merge)
@@ -134,9 +144,8 @@ class KeyedJob(LakeStreamJob):
     def read(self) -> DataFrame:
         return self._table().read()
 
-    def _table(self) -> MergedTable:
-        winners = partial(collapse_by_key, keys=self.keys, precedence=self.precedence)
-        return MergedTable(self.spark, self.path, winners)
+    def _table(self) -> BucketedTable:
+        return BucketedTable(self.spark, self.path, self.keys, self.buckets)
 
 
 class EntityState(KeyedJob):
@@ -186,7 +195,8 @@ class FeatureRefresh(LakeStreamJob):
     """The prepare job's features, revised for the entities that each batch touches.
 
     Histories are kept in a table and not in stream state, where one task would hold all of a hot
-    entity. A batch writes its own records and a new revision of the touched entities' features.
+    entity. Histories and features lie in buckets by entity. A batch appends its own records, and
+    reads and revises only the buckets of its entities.
     """
 
     def __init__(
@@ -194,12 +204,13 @@ class FeatureRefresh(LakeStreamJob):
         spark: SparkSession,
         path: str,
         rules: CohortRules = STANDARD_COHORT,
+        buckets: int | None = None,
         score: ScoreRule = STANDARD_SCORE,
     ):
-        super().__init__(spark, path, rules)
+        super().__init__(spark, path, rules, buckets)
         self.score = score
-        self._history = MergedTable(spark, f"{path}/history")
-        self._features = MergedTable(spark, f"{path}/features", _latest_revisions)
+        self._history = BucketedTable(spark, f"{path}/history", ["entity_id"], buckets)
+        self._features = BucketedTable(spark, f"{path}/features", ["entity_id"], buckets)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         arrivals = self._cohort(records).select(*HISTORY_COLUMNS)
@@ -207,16 +218,15 @@ class FeatureRefresh(LakeStreamJob):
 
     def revise(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take in one batch of cohort records. After a stop, only the missing step is redone."""
-        self._history.merge(arrivals, batch_id)
+        self._history.append(arrivals, batch_id)
         with temporary_pins(self.spark):
-            revised = features_of(touched_entities(arrivals), self._history.read(), self.score)
-            revision = revised.withColumn("revision", F.lit(batch_id).cast("long"))
-            self._features.merge(revision, batch_id, resolved=True)
+            touched = touched_entities(arrivals)
 
-    def read(self) -> DataFrame:
-        return self._features.read().drop("revision")
+            def replace_touched(stored: DataFrame, revised: DataFrame) -> DataFrame:
+                return lookup(stored, touched, ["entity_id"], "left_anti").unionByName(revised)
 
+            revised = features_of(touched, self._history.read(near=touched), self.score)
+            self._features.merge(revised, replace_touched, batch_id)
 
-def _latest_revisions(features: DataFrame) -> DataFrame:
-    latest = features.groupBy("entity_id").agg(F.max("revision").alias("revision"))
-    return lookup(features, latest, ["entity_id", "revision"], "left_semi")
+    def read(self) -> DataFrame:
+        return self._features.read()

@@ -288,4 +288,5 @@ def _calls(draw: random.Random) -> dict[str, list[tuple]]:
     calls += _rows(draw, 120, [None, 1, 2, 999], [None, "", *urls, *urls[:1] * 50], ["", *unsafe])
     calls += [(2, urls[0], "shared")] * 200
     calls += [(3, None, None), (3, None, "no-url")]
+    calls += [(3, url, name) for url in urls[::7] for name in ("x" * 300, "nul\0/name")]
     return {"fetch_requests": [(i, *call) for i, call in enumerate(calls)], "http_replies": replies}

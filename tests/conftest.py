@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lakepub.operators.skew import MIN_INPUT_BYTES, MIN_SLICE_ROWS
+from lakepub.operators.running_median import MAX_RUN_ROWS
+from lakepub.operators.skew import MIN_SLICE_ROWS
 from lakepub.runtime import session_settings
 from tests.awkward import write_awkward_tables
+from tests.builders import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -56,13 +58,27 @@ def data_dir(request) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes tiny inputs take the paths of huge ones: hot groups are split and nothing is small."""
+    """Makes tiny inputs behave like huge ones: hot groups are split and nothing is broadcast."""
     settings = {
-        MIN_INPUT_BYTES: 0,
         MIN_SLICE_ROWS: 4,
+        MAX_RUN_ROWS: 120,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all DataFrames that the test writes; a job's result is often a bare read."""
+    frame, plans = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def noting_writer(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting_writer))
+    return plans

@@ -3,7 +3,8 @@
 import json
 from datetime import datetime
 
-from lakepub.cli import main
+from lakepub import cli
+from lakepub.fetch.replies import RecordedReplies
 from lakepub.runtime import small_frame
 from lakepub.serving.publishing import read_alias
 from lakepub.serving.stores import FolderStore
@@ -12,8 +13,8 @@ from tests.builders import write_lake
 from tests.compare import assert_rows
 
 
-def run(line):
-    return main(line.split())
+def run(line, *more):
+    return cli.main([*line.split(), *more])
 
 
 def test_from_lake_to_rollback_and_expiry(spark, tmp_path):
@@ -75,3 +76,55 @@ def test_stream_and_query_commands(spark, tmp_path):
     assert run(f"prepare --job-name items {no_lake} --queue {tmp_path}/queue") == 0
     assert SnapshotQueue(spark, f"{tmp_path}/queue").read().count() == 1
     assert run(f"refresh-cache --input {lake} --cache {tmp_path}/a") == 1
+
+
+def test_publish_and_rollback_through_an_existing_pointer_table(spark, tmp_path):
+    store = FolderStore(spark, f"{tmp_path}/serving")
+    store.overwrite(
+        "current", small_frame(spark, [("items", "a", "b")], "k string, l string, s string")
+    )
+    store.overwrite("a", spark.range(1))
+    SnapshotQueue(spark, f"{tmp_path}/queue").write(spark.range(2), datetime(2024, 1, 1))
+    target = f"--store {tmp_path} --namespace serving --alias items"
+    target += " --pointer-table current --pointer-columns k l s"
+    assert run(f"publish --queue {tmp_path}/queue {target} --keys id") == 0
+    assert store.read("current").collect() == [("items", "b", "a")] and store.read("b").count() == 2
+    assert run(f"rollback {target}") == 0
+    assert store.read("current").collect() == [("items", "a", "b")]
+
+
+def test_a_query_is_checked_before_anything_is_committed(spark, tmp_path):
+    lake = write_lake(spark, tmp_path / "lake", {"item_key": 1}, {"item_key": 2, "deleted": 1})
+    spark.range(5).write.parquet(f"{tmp_path}/ids")
+    job = f"publish-query --job-name mine --input {lake} --table ids {tmp_path}/ids --keys id"
+    job += f" --queue {tmp_path}/queue --store {tmp_path} --namespace serving --alias mine --sql"
+    for invalid in (
+        "SELEC 1", "SELECT id FROM cohort", "SELECT kind FROM cohort", "DROP TABLE ids"
+    ):
+        assert run(job, invalid) == 1
+    assert not (tmp_path / "queue").exists()
+    assert run(job, "SELECT id, '{x}' AS note FROM cohort JOIN ids ON id = item_key -- mine;") == 0
+    assert_rows(read_alias(FolderStore(spark, f"{tmp_path}/serving"), "mine"), [(1, "{x}")])
+
+
+def test_fetched_documents_need_the_right_credentials(spark, tmp_path, monkeypatch, caplog):
+    def service(timeout, auth=None):
+        replies = [("u", 1, 503, 1, None), ("u", 2, 200, 1, b" null")]
+        ddl = "url string, attempt int, http_status int, wait_ms int, body binary"
+        return RecordedReplies(small_frame(spark, replies, ddl), timeout, auth, ("me", "hush-hush"))
+
+    monkeypatch.setattr(cli, "NetworkReplies", service)
+    wanted = [(1, 7, "u"), (2, 7, "u"), (3, 7, "silent"), (4, None, "u"), (5, 8, None)]
+    small_frame(spark, wanted, "request_id long, item_key long, url string").write.parquet(
+        f"{tmp_path}/in"
+    )
+    job = f"publish-fetched --requests {tmp_path}/in --wait 0 --queue {tmp_path}/queue"
+    job += f" --store {tmp_path} --namespace serving --alias offers --replies {tmp_path}/replies"
+    store = FolderStore(spark, f"{tmp_path}/serving")
+    assert run(f"{job}-1") == 0 and read_alias(store, "offers").isEmpty()
+    assert run(f"{job}-2 --user me") == 1
+    # The password is made up for this test.
+    monkeypatch.setenv("LAKEPUB_HTTP_PASSWORD", "hush-hush")
+    assert run(f"{job}-2 --user me") == 0
+    assert_rows(read_alias(store, "offers"), [(7, 2, 2, " null")])
+    assert "2 requests ended without" in caplog.text and "hush" not in caplog.text

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import re
 import sys
 
 import pytest
@@ -13,6 +14,7 @@ from lakepub.fetch import calls, downloads, queries, records
 from lakepub.fetch.replies import NetworkReplies, RecordedReplies
 from lakepub.runtime import small_frame
 from lakepub.storage.tasks import CHUNK_BYTES
+from tests.awkward import write_awkward_tables
 from tests.builders import BROKEN
 from tests.by_hand import NOT_JSON, offer, parse_strictly, table_rows
 from tests.compare import assert_rows
@@ -84,6 +86,41 @@ def test_loaded_feeds_match_brute_force(spark, data_dir):
     assert_rows(queries.download_and_load(spark, data_dir), expected)
 
 
+def test_published_documents_match_brute_force(spark, data_dir):
+    replies = {(r["url"], r["attempt"]): r for r in table_rows(data_dir, "http_replies")}
+    latest = {}
+    for request in sorted(table_rows(data_dir, "fetch_requests"), key=lambda r: r["request_id"]):
+        for attempt in (1, 2, 3):
+            reply = replies.get((request["url"], attempt), {})
+            status = 408 if (reply.get("wait_ms") or 0) > 500 else reply.get("http_status") or 500
+            if status not in (408, 429, *range(500, 600)):
+                break
+        wanted = not request["destination"] and request["item_key"] is not None
+        if wanted and status == 200 and parse_strictly(reply["body"]) is not NOT_JSON:
+            latest[request["item_key"]] = request["request_id"], attempt, reply["body"].decode()
+    assert_rows(queries.fetch_to_serving(spark, data_dir), [(k, *v) for k, v in latest.items()])
+
+
+def test_json_of_any_size_is_accepted(spark, tmp_path):
+    deep = "[" * 1100 + "]" * 1100
+    offers = {
+        '{"title":"%s"}' % ("x" * 21_000_000): (21_000_000, 0, 0),
+        '{"stock":%s,"title":"ab","rating":2}' % ("9" * 1200): (2, 2, 0),
+        '{"other":%s,"stock":3}' % deep: (0, 0, 3),
+        '{"title":"a","title":{"x":1,"x":2},"stock":4}': (0, 0, 4),
+    }
+    data_dir = write_awkward_tables(
+        tmp_path,
+        fetch_requests=[(2 * n + i, n, str(n), "file" * i) for n in range(1, 5) for i in (0, 1)],
+        http_replies=[(str(n), 1, 200, 1, text.encode()) for n, text in enumerate(offers, 1)],
+    )
+    sizes = queries.fetch_json(spark, data_dir).selectExpr("status_code", "length(response_json)")
+    assert_rows(sizes, [(200, len(text)) for text in offers])
+    for query in (queries.fetch_enrich_items, queries.download_and_load):
+        found = query(spark, data_dir).dropna().selectExpr("length(title)", "rating", "stock")
+        assert_rows(found, offers.values())
+
+
 class StallingBody(io.BytesIO):
     def read(self, size=-1):
         return super().read(size) or self.stall()
@@ -159,6 +196,29 @@ def test_large_download_is_streamed_and_failures_leave_no_file(spark, tmp_path):
     assert len(list((tmp_path / "work/spool").iterdir())) == 1
 
 
+def test_no_body_is_shuffled_after_it_is_fetched(spark, tmp_path, as_if_large, written_plans):
+    downloads.fetch_files(work_list(spark, "page"), network(), f"{tmp_path}/files", str(tmp_path))
+    shuffled = "".join(re.findall(r"Exchange\nInput .*", "".join(written_plans)))
+    assert "body_file#" in shuffled and "body#" not in shuffled
+    assert (tmp_path / "files/in/page").read_bytes() == b"<p>"
+
+
+def test_a_stop_repeats_only_the_uncommitted_shard_of_calls(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(calls, "CALLS_PER_COMMIT", 10)
+    wanted, shards = spark.range(30).selectExpr("string(id) AS url"), []
+
+    def call(urls):
+        shards.append(sorted(urls.collect()))
+        if len(shards) == 3:
+            raise OSError(BROKEN)
+        return urls
+
+    with pytest.raises(OSError, match=BROKEN):
+        calls.call_once(wanted, call, str(tmp_path))
+    assert_rows(calls.call_once(wanted, call, str(tmp_path)), wanted)
+    assert sorted(sum(shards[3:], [])) == shards[2]
+
+
 def test_lines_are_numbered_across_blocks_and_bad_input_is_quarantined(spark, tmp_path):
     wanted = work_list(spark, "large", "latin", "page")
     load = records.load_feeds(wanted, network(), str(tmp_path), records.OFFER)
@@ -194,3 +254,5 @@ def test_retries_resume_without_repeating_a_stored_call(spark, tmp_path, monkeyp
     results = calls.fetch_with_retries(wanted, resumed, str(tmp_path), wait_seconds=7)
     assert (sorted(stopped.calls), resumed.calls, waits) == ([(1, "a"), (1, "b")], [(2, "b")], [7])
     assert_rows(results, [("a", 1, 200, b"A", False)] + [("b", 2, 200, b"B", False)] * 2)
+    calls.fetch_with_retries(wanted, resumed, str(tmp_path), wait_seconds=7)
+    assert (resumed.calls, waits) == ([(2, "b")], [7])

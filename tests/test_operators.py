@@ -10,18 +10,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lakepub.errors import InvalidJob, SchemaMismatch
-from lakepub.operators import filters
+from lakepub.errors import SchemaMismatch
+from lakepub.operators import filters, running_median
 from lakepub.operators.keyed import changes_by_key, collapse_by_key
 from lakepub.operators.lookup import lookup
-from lakepub.operators.ordering import order_by_keys, read_with_positions, write_in_key_order
+from lakepub.operators.ordering import (
+    order_by_keys,
+    read_with_positions,
+    sortable_names,
+    write_in_key_order,
+)
 from lakepub.operators.outliers import clip_outliers
 from lakepub.operators.quantiles import count_rows, median, percentile, ranked_values
 from lakepub.operators.records import RecordType, conform, require_types
 from lakepub.operators.running import Frame, Running, prior_count, running_min, with_running
 from lakepub.operators.running_median import with_prior_median
 from lakepub.operators.skew import SLICE, find_hot_keys, slice_hot_groups
-from lakepub.runtime import session_settings, small_frame
+from lakepub.runtime import fits_broadcast, session_settings, small_frame
 from tests.compare import assert_rows
 
 
@@ -178,6 +183,33 @@ def test_prior_median_matches_brute_force(spark, either_path, shape):
     assert_rows(with_prior_median(frame, ["group"], ["time"], "value", "median"), expected)
 
 
+@pytest.mark.parametrize(
+    "shape, partitions, fan_out",
+    [("noisy", 1, 5), ("swinging", 8, 5), ("rising", 3, 256), ("tied", 1, 256), ("gapped", 8, 5)],
+)
+def test_long_groups_are_cut_into_bounded_runs(spark, monkeypatch, shape, partitions, fan_out):
+    whole_runs = running_median._whole_runs
+
+    def checked_runs(batches):
+        for runs in whole_runs(batches):
+            starts = [at for at, start in enumerate(runs["_starts_run"].to_pylist()) if start]
+            if any(end - start > 50 for start, end in zip(starts, [*starts[1:], len(runs)])):
+                raise MemoryError
+            yield runs
+
+    monkeypatch.setattr(running_median, "_whole_runs", checked_runs)
+    rows = histories(VALUE_SHAPES[shape])
+    expected = [
+        (*row, statistics.median(earlier) if earlier else None)
+        for row, earlier in with_earlier_values(rows)
+    ]
+    frame = small_frame(spark, rows, "group int, time int, value double")
+    settings = {"spark.sql.shuffle.partitions": partitions, running_median.MAX_RUN_ROWS: 50}
+    with session_settings(spark, settings):
+        medians = with_prior_median(frame, ["group"], ["time"], "value", "median", fan_out)
+        assert_rows(medians, expected)
+
+
 def test_quantiles_match_brute_force(spark, either_path):
     rows = histories(lambda draw, time: draw.choice([None, 5, draw.randrange(500)]))
     expected = []
@@ -206,6 +238,11 @@ def test_lookup_matches_brute_force(spark, either_path, how):
     assert_rows(lookup(frame, table, ["key"], how), expected[how])
 
 
+def test_a_table_is_broadcast_only_within_the_real_threshold(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert fits_broadcast(spark.range(10)) and not fits_broadcast(spark.range(1000))
+
+
 def test_lookup_spreads_a_hot_key_over_tasks(spark, as_if_large):
     rows = spark.range(20_000).withColumn("key", F.greatest(F.col("id") - 19_000, F.lit(0)))
     table = spark.range(1000).select(F.col("id").alias("key"), F.lit("found").alias("label"))
@@ -229,6 +266,24 @@ def test_files_hold_the_sorted_rows_in_name_order(spark, as_if_large, tmp_path):
     assert_rows(read_with_positions(spark, str(path), "position"), enumerate(in_order, 1))
 
 
+def test_order_holds_with_over_a_thousand_files_from_one_task(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        write_in_key_order(spark.range(1003).coalesce(1), ["id"], str(tmp_path / "sorted"))
+    files = sorted(tmp_path.glob("sorted/part-00000-*"))
+    assert [pq.read_table(file)["id"][0].as_py() for file in files] == list(range(1003))
+    positions = read_with_positions(spark, str(tmp_path / "sorted"), "position")
+    assert_rows(positions, enumerate(range(1003), 1))
+
+
+def test_six_digit_task_numbers_keep_their_order(spark, tmp_path):
+    names = [f"part-{task:05d}-job-c000.snappy.parquet" for task in (3, 20_000, 100_000)]
+    for number, name in enumerate(names):
+        pq.write_table(spark.range(number, number + 1).toArrow(), tmp_path / name)
+    assert_rows(read_with_positions(spark, str(tmp_path), "position"), [(1, 0), (2, 1), (3, 2)])
+    renamed = [sortable_names(names).get(name, name) for name in names]
+    assert renamed == sorted(renamed) != names
+
+
 def clip_by_hand(values):
     kept, passes = values, 0
     while True:
@@ -253,6 +308,8 @@ def test_clipping_matches_brute_force(spark):
     assert_rows(clipped, [(name, *clip_by_hand(values)) for name, values in groups.items()])
 
 
-def test_clipping_refuses_too_many_groups(spark):
-    with pytest.raises(InvalidJob):
-        clip_outliers(spark.range(500).withColumn("value", F.col("id")), "id", "value")
+def test_clipping_takes_any_number_of_groups(spark):
+    rows = spark.range(500 * 27).selectExpr(
+        "id DIV 27 AS group", "if(id % 27 = 0, 26L, 0L) AS value"
+    )
+    assert_rows(clip_outliers(rows, "group", "value"), [(n, 1, 26, 1, 0, 0, 0) for n in range(500)])

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakepub.errors import InvalidJob, SchemaMismatch
+from lakepub.operators.records import RecordType
 from lakepub.plans.features import entity_features
 from lakepub.plans.prepare import run_prepare
+from lakepub.runtime import small_frame
 from lakepub.sources.cache import KeyedCache, read_cleansed, read_cohort, refresh_cache
 from lakepub.sources.cohort import CohortRules
+from lakepub.sources.lake import read_mixed_lake
 from lakepub.sources.tables import cohort_of
 from lakepub.storage.queue import SnapshotQueue
 from tests.builders import lake_frame, plan_of, write_lake
@@ -102,12 +105,19 @@ def test_cohort_rules_are_parameters(spark, tmp_path):
     assert_rows(cohort.select("tier", "kind_group"), [("D", "social")])
 
 
-@pytest.mark.parametrize("max_parts", [1, 8])
-def test_keyed_cache_follows_the_latest_delivery(spark, tmp_path, max_parts):
-    cache = KeyedCache(spark, str(tmp_path), max_parts=max_parts)
+def test_keyed_cache_follows_the_latest_delivery(spark, tmp_path):
+    cache = KeyedCache(spark, str(tmp_path))
     for day, deleted, rows_after in ((2, 0, 1), (3, 1, 0), (1, 0, 0), (4, 0, 1), (3, 1, 1)):
         cache.merge(lake_frame(spark, {"landed_at": datetime(2024, 1, day), "deleted": deleted}))
         assert cache.read().count() == rows_after
+    assert "Exchange" not in plan_of(cache.read()) and "payload" not in plan_of(cache.read())
+
+
+def test_files_of_several_schemas_are_read_as_one_record_type(spark, tmp_path):
+    small_frame(spark, [(1, "gone")], "id int, old string").write.parquet(f"{tmp_path}/year=1")
+    small_frame(spark, [("new", 2**40)], "kind string, id bigint").write.parquet(f"{tmp_path}/b/c")
+    record = RecordType({"id": "bigint", "kind": "string"}, {"kind": "unknown"})
+    assert_rows(read_mixed_lake(spark, str(tmp_path), record), [(1, "unknown"), (2**40, "new")])
 
 
 def test_features_take_one_shuffle_and_read_only_what_they_need(spark, sample_dir):

@@ -103,6 +103,8 @@ SQL_OF = {
     reports.audit_snapshots: reports_sql.SNAPSHOT_AUDIT,
     reports.feature_history: reports_sql.FEATURE_HISTORY,
     reports.feature_drift: reports_sql.FEATURE_DRIFT,
+    plans.publish_user_query: plans_sql.MONTHLY_SALES,
+    serving.adopt_pointer_table: serving_sql.POINTERS_AROUND_A_ROLLBACK,
     streaming.stream_cleanse_to_cache: sources_sql.CLEANSED_RECORDS,
     streaming.stream_feature_refresh: plans_sql.FEATURES_WITH_IDS,
     streaming.stream_entity_state: streaming_sql.ENTITY_STATES,
@@ -132,9 +134,9 @@ SPLITTING_HOT_GROUPS = [
 
 
 @pytest.mark.parametrize("query", SQL_OF)
-def test_query_matches_its_sql(spark, awkward_dir, query):
+def test_query_matches_its_sql(spark, awkward_dir, written_plans, query):
     result = query(spark, awkward_dir)
-    assert not SLOW_OPERATOR.search(plan_of(result))
+    assert not SLOW_OPERATOR.search("".join([*written_plans, plan_of(result)]))
     assert_matches_sql(result, awkward_dir, SQL_OF[query])
 
 
@@ -146,11 +148,11 @@ def test_main_jobs_on_the_sample_tables(spark, sample_dir, query):
 
 
 @pytest.mark.parametrize("query", SPLITTING_HOT_GROUPS)
-def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, as_if_large, query):
+def test_split_hot_groups_change_no_result(spark, awkward_dir, as_if_large, written_plans, query):
     with patch.object(skew, "_HotGroups", wraps=skew._HotGroups) as found_hot_groups:
         result = query(spark, awkward_dir)
     found_hot_groups.assert_called()
-    assert not SLOW_OPERATOR.search(plan_of(result))
+    assert not SLOW_OPERATOR.search("".join([*written_plans, plan_of(result)]))
     assert_matches_sql(result, awkward_dir, SQL_OF[query])
 
 

@@ -16,6 +16,7 @@ from lakepub.errors import (
     SchemaMismatch,
 )
 from lakepub.runtime import small_frame
+from lakepub.serving.adopted import AdoptedStore
 from lakepub.serving.loading import KeyLayout, overwrite_table, truncate_and_append, upsert_table
 from lakepub.serving.pointers import POINTER_DDL, Pointer
 from lakepub.serving.publishing import (
@@ -215,6 +216,43 @@ def test_connector_takes_over_a_pointer_table_with_other_names(spark, connector_
     assert_rows(stored.select("name", "serving"), [("items", "items_b")])
 
 
+def test_a_three_column_pointer_table_keeps_its_form(
+    spark, store, queue, table, commit, monkeypatch
+):
+    def pointers(*rows):
+        return small_frame(spark, rows, "name string, serving string, spare string")
+
+    def upsert_pointer(name, rows, append=store.append):
+        # Parquet has no keys, so the stand-in for a database is given the upsert by hand.
+        if name != "aliases":
+            return append(name, rows)
+        return store.overwrite(name, rows.union(pointers(("other", None, "x"))))
+
+    monkeypatch.setattr(store, "append", upsert_pointer)
+    store.overwrite("aliases", pointers(("items", "items_a", None), ("other", None, "x")))
+    store.overwrite("items_a", table((1, "old")))
+    adopted = AdoptedStore(store, "aliases", ["name", "serving", "spare"])
+    stale = adopted.pointer("items")
+    commit(table((2, "new")))
+    assert publish(Publication(queue, adopted, "items", LAYOUT)).outcome == "swapped"
+    assert_rows(store.read("aliases"), [("items", "items", "items_a"), ("other", None, "x")])
+    assert_rows(read_alias(adopted, "items"), [(2, "new")])
+    with pytest.raises(ConcurrentUpdate):
+        adopted.save_pointer(stale.swapped())
+    assert roll_back(adopted, "items")
+    assert_rows(read_alias(adopted, "items"), [(1, "old")])
+
+
+@pytest.mark.parametrize("store", ["folder_store", "catalog_store"], indirect=True)
+def test_failed_in_place_publish_keeps_the_old_rows(store, queue, table, commit, monkeypatch):
+    job = Publication(queue, store, "items", LAYOUT)
+    publish(job, commit(table((1, "old"))))
+    monkeypatch.setattr(queue, "read", lambda commit: failing(table((2, "new"))))
+    with pytest.raises(Exception, match=BROKEN):
+        publish(job, commit(table((2, "new"))))
+    assert_rows(read_alias(store, "items"), [(1, "old")])
+
+
 def test_load_is_in_key_order_across_files(folder_store, as_if_large, tmp_path, table):
     truncate_and_append(folder_store, "t", table(*((-key, "v") for key in range(200))), LAYOUT)
     files = sorted(tmp_path.rglob("part-*"))

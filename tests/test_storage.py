@@ -3,24 +3,38 @@
 import json
 import math
 import os
-from datetime import datetime
+import sys
+from bisect import bisect_right
+from datetime import datetime, timezone
+from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyarrow import fs
+from pyspark import TaskContext, cloudpickle
 
 from lakepub.errors import InvalidJob, MissingTable, NoCommittedSnapshot
 from lakepub.runtime import small_frame
-from lakepub.storage import listing, queries
+from lakepub.storage import listing, paths, queries
+from lakepub.storage.buckets import BucketedTable
 from lakepub.storage.deletion import delete_objects
-from lakepub.storage.expiry import carry_out_expiry, plan_expiry, plan_version_expiry
+from lakepub.storage.expiry import (
+    carry_out_expiry,
+    expire_snapshots,
+    plan_expiry,
+    plan_version_expiry,
+)
 from lakepub.storage.listing import list_objects
+from lakepub.storage.pages import FolderPages, S3Pages, list_in_pages, resume_inventory
 from lakepub.storage.queue import Commit, SnapshotQueue
 from lakepub.storage.tasks import open_root, write_file
-from lakepub.storage.versions import MergedTable, VersionedFolder
-from tests.builders import BROKEN, failing
+from lakepub.storage.versions import VersionedFolder
+from tests.builders import BROKEN, failing, plan_of
 from tests.by_hand import table_rows
 from tests.compare import assert_rows
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def make_files(root, seconds_by_key):
     for key, seconds in seconds_by_key.items():
@@ -35,11 +49,11 @@ def keys_under(root):
 
 
 def remover(root, protected=()):
-    def remove(key):
-        if key in protected:
-            raise PermissionError(key)
-        if (root / key).is_file():
-            (root / key).unlink()
+    def remove(keys):
+        for key in set(keys) - set(protected):
+            if (root / key).is_file():
+                (root / key).unlink()
+        return {key: "PermissionError" for key in keys if key in protected}
 
     return remove
 
@@ -52,6 +66,25 @@ def test_newest_snapshot_is_the_last_committed_whatever_its_name(spark, tmp_path
     assert queue.newest() == Commit(datetime(1970, 1, 1, 0, 0, 40), "b")
 
 
+def test_a_long_queue_is_listed_in_bulk(spark, tmp_path):
+    false_markers = ("_SUCCESS.tmp", "deep/_SUCCESS", "_SUCCESS/file", "part-0")
+    files = {f"{n}/{false_markers[n % 4]}": 9000 for n in range(5000)}
+    files |= {f"{n}/_SUCCESS": 5000 - abs(n - 1200) for n in range(0, 5000, 4)}
+    queue = SnapshotQueue(spark, make_files(tmp_path / "a [b] %41 *", files))
+    gateway = spark.sparkContext._gateway._gateway_client
+    with patch.object(gateway, "send_command", wraps=gateway.send_command) as sent:
+        commits = queue.commits()
+    assert (len(commits), commits[-1].snapshot_name) == (1250, "1200")
+    assert sum(call.args[0].startswith("c") for call in sent.call_args_list) < 20
+
+
+def test_commits_from_the_flat_listing_of_an_object_store(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(paths, "_FOLDER_SCHEMES", set())
+    files = {"a; é/_SUCCESS": 2, "b/_SUCCESS": 1, "c/deep/_SUCCESS": 3, "_SUCCESS": 4}
+    queue = SnapshotQueue(spark, make_files(tmp_path, files))
+    assert [commit.snapshot_name for commit in queue.commits()] == ["b", "a; é"]
+
+
 def test_failed_write_commits_nothing(spark, tmp_path):
     queue = SnapshotQueue(spark, str(tmp_path / "queue"))
     with pytest.raises(Exception, match=BROKEN):
@@ -82,12 +115,33 @@ def test_half_written_version_is_never_read(spark, tmp_path):
     assert_rows(earlier_read, [(0,)])
 
 
-def test_merged_table_compacts_and_skips_a_repeated_batch(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), max_parts=2)
-    for batch_id in (0, 1, 1, 2, 2, 3):
-        table.merge(spark.range(batch_id, batch_id + 1), batch_id)
-    assert [version.number for version in table.versions.current()] == [2, 3]
-    assert_rows(table.read(), spark.range(4))
+def test_appends_compact_parts_of_equal_size_and_skip_a_repeated_batch(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), ["id"], buckets=1)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 8):
+        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+    assert sorted(int(file.split("/")[-3][:10]) for file in table.read().inputFiles()) == [3, 7, 8]
+    assert_rows(table.read(), spark.range(9))
+
+
+def test_a_merge_rewrites_only_its_buckets_and_their_old_files_expire(spark, tmp_path):
+    def combine(stored, batch):
+        return stored.union(batch).distinct()
+
+    table = BucketedTable(spark, f"{tmp_path}/data", ["id"], buckets=8)
+    table.merge(spark.range(100), combine)
+    before = set(table.read().inputFiles())
+    with pytest.raises(Exception, match=BROKEN):
+        table.merge(spark.range(200), lambda stored, batch: failing(batch))
+    BucketedTable(spark, f"{tmp_path}/data", ["id"], buckets=3).merge(
+        spark.range(100, 101), combine
+    )
+    assert len(before & set(table.read().inputFiles())) == 7
+    assert "Exchange" not in plan_of(table.read())
+
+    plan = plan_version_expiry(list_objects(spark, str(tmp_path)), datetime.max)
+    assert plan.where("object_key LIKE '%.parquet'").count() == 1
+    carry_out_expiry(plan, remover(tmp_path), "data/")
+    assert_rows(table.read(), spark.range(101))
 
 
 def test_listing_is_complete_when_work_is_handed_back(spark, tmp_path):
@@ -120,6 +174,68 @@ def test_listing_error_fails_the_job(spark, tmp_path):
         list_objects(spark, f"{root}/mistyped")
 
 
+def test_a_flat_folder_is_paged_through_by_many_tasks(spark):
+    keys = [f"flat/part-{number:06d}" for number in range(60_000)] + ["flat/é", "other"]
+
+    def pages(prefix, start_after, limit):
+        assert limit <= 1000
+        first, task = bisect_right(keys, start_after), TaskContext.get().taskAttemptId()
+        return [(key, task, 0) for key in keys[first : first + limit] if key.startswith(prefix)]
+
+    listed = list_in_pages(spark, pages, ["flat/"], keys_per_range=2000)
+    assert_rows(listed.select("object_key"), zip(keys[:-1]))
+    assert max(keys for _, keys in listed.groupBy("size_bytes").count().collect()) < 15_000
+
+
+def test_inventory_resumes_after_its_last_key(spark, tmp_path):
+    keys = ["a-", "a.b", "a/.c", "a/b/c", "a/b0", "a_b", *(f"f/{n:04d}" for n in range(1500)), "é"]
+    source = FolderPages(make_files(tmp_path / "bucket", dict.fromkeys(keys, 0)))
+    assert [key for key, _, _ in source("a/b", "", 9)] == ["a/b/c", "a/b0"]
+
+    def pages(prefix, start_after, limit):
+        assert start_after >= "a/b/c"
+        return source(prefix, start_after, limit)
+
+    def breaking_pages(prefix, start_after, limit):
+        assert start_after < "f", BROKEN
+        return source(prefix, start_after, limit)
+
+    stored = small_frame(spark, zip(keys[:4]), "object_key string")
+    inventory = resume_inventory(stored, pages, f"{tmp_path}/inventory")
+    assert_rows(inventory, [(key, place, place > 4) for place, key in enumerate(keys, 1)])
+    with pytest.raises(Exception, match=BROKEN):
+        resume_inventory(stored, breaking_pages, f"{tmp_path}/unfinished")
+    assert not (tmp_path / "unfinished").exists()
+
+
+def test_s3_pages_go_on_after_an_empty_page():
+    def list_objects_v2(Bucket, Prefix, StartAfter, MaxKeys, ContinuationToken=None):
+        if ContinuationToken is None:
+            return {"IsTruncated": True, "NextContinuationToken": "next"}
+        written = datetime.fromtimestamp(1, timezone.utc)
+        return {
+            "Contents": [
+                {"Key": Bucket + Prefix + StartAfter, "Size": MaxKeys, "LastModified": written}
+            ]
+        }
+
+    pages = S3Pages(lambda: SimpleNamespace(list_objects_v2=list_objects_v2), "b")
+    assert pages("p", "a", 7) == [("bpa", 7, 1_000_000)]
+
+
+def test_deletion_sends_batches_and_a_broken_request_fails_all_its_keys(spark):
+    def remove(keys):
+        raise OSError(len(keys))
+
+    requests = spark.range(1200 * spark.sparkContext.defaultParallelism)
+    report = delete_objects(requests.selectExpr("concat('in/', id) AS object_key"), "in", remove)
+    assert report.where("outcome = 'failed'").count() == requests.count()
+    sizes = [
+        int(error[len("OSError(") : -1]) for (error,) in report.select("error").distinct().collect()
+    ]
+    assert max(sizes) == 1000
+
+
 def test_deletion_stays_in_its_folder_and_reports_failures(spark, tmp_path):
     make_files(tmp_path, dict.fromkeys(["in/a", "in/locked", "in/sub/b", "inside/c", "top"], 0))
     outcomes = {
@@ -139,7 +255,9 @@ def test_deletion_stays_in_its_folder_and_reports_failures(spark, tmp_path):
 def test_expiry_spares_the_data_of_a_snapshot_that_still_looks_committed(spark, tmp_path):
     files = {f"queues/q/{s}/{name}": s for s in (1, 2, 3) for name in ("_SUCCESS", "part")}
     objects = list_objects(spark, make_files(tmp_path, files | {"queues/q/0/part": 0}))
-    carry_out_expiry(plan_expiry(objects, keep=1), remover(tmp_path, ["queues/q/2/_SUCCESS"]))
+    report = expire_snapshots(objects, remover(tmp_path, ["queues/q/2/_SUCCESS"]), keep=1)
+    spared = report.where("outcome <> 'deleted'").drop("error")
+    assert_rows(spared, [("queues/q/2/_SUCCESS", "failed"), ("queues/q/2/part", "held")])
     assert set(files) - set(keys_under(tmp_path)) == {"queues/q/1/_SUCCESS", "queues/q/1/part"}
     assert (tmp_path / "queues/q/0/part").exists()
     with pytest.raises(InvalidJob):

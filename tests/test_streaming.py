@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from lakepub.plans.features import HISTORY_COLUMNS
 from lakepub.plans.queries_sql import FEATURES_WITH_IDS
 from lakepub.runtime import small_frame
 from lakepub.serving.loading import KeyLayout
@@ -13,11 +14,12 @@ from lakepub.serving.publishing import Publication, create_alias, read_alias
 from lakepub.serving.stores import FolderStore
 from lakepub.sources.queries_sql import CLEANSED_RECORDS
 from lakepub.sources.tables import lake_of
+from lakepub.storage.buckets import BucketedTable
 from lakepub.storage.queue import SnapshotQueue
 from lakepub.streaming import lake, queries_sql
 from lakepub.streaming.commits import ANNOUNCEMENT, publish_on_commit
 from lakepub.streaming.files import catch_up, read_file_stream
-from tests.builders import write_lake
+from tests.builders import lake_frame, plan_of, write_lake
 from tests.compare import assert_matches_sql, assert_rows
 
 SQL_OF = {
@@ -52,6 +54,33 @@ def test_result_survives_any_order_and_a_repeated_batch(spark, awkward_dir, tmp_
     forget_last_batch(progress)
     deliver(records.where(~comes_first), files=1)
     assert_matches_sql(job.read(), awkward_dir, SQL_OF[kind])
+    assert "Exchange" not in plan_of(job.read())
+
+
+def test_batches_of_one_entity_never_touch_the_rest_of_the_history(spark, tmp_path):
+    def arrivals(entities):
+        return lake_frame(spark, *({"entity_id": e} for e in entities)).select(*HISTORY_COLUMNS)
+
+    job = lake.FeatureRefresh(spark, str(tmp_path), buckets=8)
+    job.revise(arrivals(range(100)), 0)
+    (own,) = BucketedTable(
+        spark, f"{tmp_path}/history", ["entity_id"]
+    ).read(arrivals([7])).inputFiles()
+    others = {
+        file: file.read_bytes()
+        for file in tmp_path.rglob("*.parquet")
+        if file.parent.name != own.split("/")[-2]
+    }
+    assert len(others) == 14
+    # Corrupted on purpose: a batch that read or compacted any other bucket would fail.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    for batch_id in range(1, 20):
+        job.revise(arrivals([7]), batch_id)
+    for file, content in others.items():
+        file.write_bytes(content)
+    expected = [(entity, 0) for entity in range(100)] + [(7, count) for count in range(1, 20)]
+    assert_rows(job.read().select("entity_id", "prior_count"), expected)
 
 
 def test_late_record_revises_its_entity_only(spark, tmp_path):
