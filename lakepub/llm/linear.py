@@ -51,8 +51,8 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 def fit_linear(rows: pa.Array, labels: np.ndarray, prior: float, max_features: int) -> LinearModel:
     """Ridge regression on the features most associated with the boolean ``labels``.
 
-    Each feature is scaled by its naive Bayes log ratio (Wang and Manning, 2012), so a few telling
-    words can decide alone while many faint ones add up.
+    Each feature is scaled by its naive Bayes log ratio (Wang and Manning, 2012) and by the
+    evidence for it, so a few telling features can decide alone while many faint ones add up.
     The bias is drawn towards the log-odds ``prior``, which is all that remains without rows.
     """
     features, offsets = from_lists(rows)
@@ -71,7 +71,7 @@ def fit_linear(rows: pa.Array, labels: np.ndarray, prior: float, max_features: i
     place = np.full(FEATURES, -1)
     place[seen[best]] = np.arange(len(best))
     row, column = row[place[features] >= 0], place[features][place[features] >= 0]
-    scales = ratios[best]
+    scales = ratios[best] * np.sqrt(evidence[best].clip(10, 100) / 20)
 
     def forward(weights: np.ndarray) -> np.ndarray:
         return np.bincount(row, (scales * weights[:-1])[column], len(labels)) + weights[-1]
