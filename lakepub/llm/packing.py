@@ -30,6 +30,7 @@ def pack_documents(
     sequence_length: int,
     end_id: int,
     pad_id: int = 0,
+    pad_powers_of_two: bool = True,
     id_column: str = "doc_id",
     text_column: str = "text",
     group_bytes: int = SHARD_BYTES,
@@ -40,7 +41,8 @@ def pack_documents(
     ``ids`` are little-endian 32-bit integers, padded with ``pad_id``. A document is its tokens and
     ``end_id``. It is cut only if it is longer than a sequence: into full sequences and one rest.
     A piece has its ``start`` in the document and its ``offset`` in the sequence. Sequence ids are
-    unique but not consecutive, and don't depend on the order or partitioning of the input.
+    unique but not consecutive, and don't depend on the order or partitioning of the input. Without
+    ``pad_powers_of_two``, a sequence with such a number of tokens stays that short.
 
     A null or empty text is just the end id. Rows with null or repeated ids are packed like any
     others. No rows give no sequences, and other columns are ignored.
@@ -81,7 +83,10 @@ def pack_documents(
 
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups))
     texts = identified_texts(docs, id_column, text_column)
-    return texts.withColumn("group", group).groupBy("group").applyInArrow(pack, _SEQUENCES)
+    sequences = texts.withColumn("group", group).groupBy("group").applyInArrow(pack, _SEQUENCES)
+    stays_short = (F.bit_count("n_tokens") == 1) & F.lit(not pad_powers_of_two)
+    unpadded = F.substring("ids", 1, ID_BYTES * F.col("n_tokens").cast("int"))
+    return sequences.withColumn("ids", F.when(stays_short, unpadded).otherwise(F.col("ids")))
 
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:

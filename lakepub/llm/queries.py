@@ -58,7 +58,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces_of(docs: DataFrame) -> DataFrame:
     """The result of :func:`packed_pieces` for any documents, with each piece's ``ids``."""
-    sequences = pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), SEQUENCE_LENGTH, end_id=1)
+    tokenizer = tokenizer_path(BYTE_TOKENIZER)
+    sequences = pack_documents(docs, tokenizer, SEQUENCE_LENGTH, end_id=1, pad_powers_of_two=False)
     checksum = F.crc32("ids").alias("ids_crc32")
     return unpack_pieces(sequences).select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"

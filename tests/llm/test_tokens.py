@@ -24,7 +24,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, encode, prose, tokenizer
 TEXTS = [*ODD_TEXTS, *(prose(seed, seed * 3) for seed in range(60))]
 # A null id, a repeated row and two texts under one id.
 ROWS = [*enumerate(TEXTS), (None, "no id"), (3, TEXTS[3]), (4, "another text")]
-FRAGMENTS = [*" \n\t\r  ́'sé1.A🙂", "  ", ",", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r  ́'sé1.A🙂", *",-_$|<", "  ", "the", "<|endoftext|>"]
 
 
 def ids_of(data) -> list[int]:
@@ -191,3 +191,9 @@ def test_packing_places_every_id_once(cluttered):
         assert ids_of(row.ids)[row.n_tokens :] == [9] * (128 - row.n_tokens)
     assert sorted(pack(cluttered.repartition(5)).collect()) == sequences
     assert pack(cluttered.limit(0)).count() == 0
+
+
+def test_a_power_of_two_can_stay_unpadded(spark):
+    docs, file = documents(spark, [" a" * 7, " a" * 8]), tokenizer_path(BYTE_TOKENIZER)
+    sequences = pack_documents(docs, file, 16, 1, pad_powers_of_two=False).collect()
+    assert {row.n_tokens: len(ids_of(row.ids)) for row in sequences} == {8: 8, 9: 16}
