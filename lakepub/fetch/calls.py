@@ -112,18 +112,28 @@ def fetch_with_retries(
     Adds ``attempts``, the last ``status_code`` and ``body``, and ``gave_up``. Each attempt's
     replies are kept under ``path``, so a second run continues where the first one stopped.
     """
-    status = F.col("status_code")
+    replies = last_replies(requests, source, path, retries, wait_seconds)
+    return lookup(requests, replies, ["url"]).fillna(
+        {"attempts": 0, "status_code": FAILED, "gave_up": True}
+    )
+
+
+def last_replies(
+    requests: DataFrame, source: ReplySource, path: str, retries: int = 2, wait_seconds: float = 300
+) -> DataFrame:
+    """The columns that :func:`fetch_with_retries` adds, once for each distinct non-null ``url``."""
+    status = status_code()
     may_pass = status.isin(TIMED_OUT, TOO_MANY_REQUESTS) | status.between(500, 599)
     pending, settled = requests, []
     for attempt in range(1, retries + 2):
         call, wait = partial(source.get, attempt=attempt), wait_seconds if attempt > 1 else 0
         results = call_once(pending, call, f"{path}/attempt-{attempt}", wait).select(
-            "url", F.lit(attempt).alias("attempts"), status_code().alias("status_code"), "body"
+            "url",
+            F.lit(attempt).alias("attempts"),
+            status.alias("status_code"),
+            "body",
+            may_pass.alias("gave_up"),
         )
-        settled.append(results.where(~may_pass))
-        pending = results.where(may_pass)
-    return (
-        lookup(requests, union_all([*settled, pending]), ["url"])
-        .fillna({"attempts": 0, "status_code": FAILED})
-        .withColumn("gave_up", may_pass)
-    )
+        settled.append(results.where("NOT gave_up"))
+        pending = results.where("gave_up")
+    return union_all([*settled, pending])

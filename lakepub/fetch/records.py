@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakepub.fetch.calls import fetch_with_retries, json_or_null, json_replies
+from lakepub.fetch.calls import json_or_null, json_replies, last_replies
 from lakepub.fetch.downloads import file_replies, spool_of
 from lakepub.fetch.replies import ReplySource
 from lakepub.functions.json_text import is_json, json_members, opens_object, typed_members
@@ -60,14 +60,15 @@ def latest_documents(
     replies of every attempt, failures included, stay under ``path``, and failures are logged.
     """
     wanted = requests.select("item_key", "request_id", "url")
-    results = fetch_with_retries(wanted, source, path, wait_seconds=wait_seconds)
+    replies = last_replies(wanted, source, path, wait_seconds=wait_seconds)
     document = json_or_null("body", F.col("status_code")).alias("response_json")
-    answered = pin(results.select("item_key", "request_id", "attempts", document))
-    if failed := answered.where(F.isnull("response_json")).count():
-        log.warning(
-            "%d requests ended without a JSON document; see the replies in %s", failed, path
-        )
-    return collapse_by_key(answered.dropna(), ["item_key"], ["request_id"])
+    answers = pin(replies.select("url", "attempts", document))
+    if failed := answers.where(F.isnull("response_json")).count():
+        log.warning("URLs that gave no JSON document: %d; see their replies in %s", failed, path)
+    documents = answers.dropna()
+    successful = lookup(wanted.dropna(), documents.select("url"), ["url"], "left_semi")
+    latest = pin(collapse_by_key(successful, ["item_key"], ["request_id"]))
+    return lookup(latest, documents, ["url"], "inner").drop("url")
 
 
 @dataclass(frozen=True)

@@ -47,12 +47,13 @@ def bits_to_decimal(bits: ColumnOrName) -> Column:
     Spark validates everything and converts up to 64 bits; only longer values go to Python.
     """
     digits = F.replace(F.regexp_extract(bits, _BASE_2_TEXT, 1), F.lit("_"))
-    is_wide = F.length(digits) > _NATIVE_BITS
-    convert_wide = F.pandas_udf(_wide_bits_to_decimal, "string")
-    magnitude = F.coalesce(
-        convert_wide(F.when(is_wide, digits)), F.conv(F.when(~is_wide, digits), 2, 10)
+    narrow, wide = (
+        F.regexp_substr(digits, F.lit(rf"\A.{{{lengths}}}\z"))
+        for lengths in (f"1,{_NATIVE_BITS}", f"{_NATIVE_BITS + 1},")
     )
-    is_negative = as_column(bits).contains("-") & digits.contains("1")
+    convert_wide = F.pandas_udf(_wide_bits_to_decimal, "string")
+    magnitude = F.coalesce(convert_wide(wide), F.conv(narrow, 2, 10))
+    is_negative = as_column(bits).contains("-") & as_column(bits).contains("1")
     return F.concat(F.when(is_negative, "-").otherwise(""), magnitude)
 
 

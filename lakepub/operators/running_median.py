@@ -27,7 +27,7 @@ from lakepub.operators.running import Frame, Running, with_running
 from lakepub.operators.skew import join_on_keys
 from lakepub.scratch import pin
 
-# A session setting: the most rows, of a slice and its seeds, that a task holds in memory as one run.
+# A session setting: the most rows, of a slice and its seeds, that a task holds as one run.
 MAX_RUN_ROWS = "spark.lakepub.median.maxRunRows"
 _DEFAULT_MAX_RUN_ROWS = 1_000_000
 

@@ -127,4 +127,4 @@ def test_fetched_documents_need_the_right_credentials(spark, tmp_path, monkeypat
     monkeypatch.setenv("LAKEPUB_HTTP_PASSWORD", "hush-hush")
     assert run(f"{job}-2 --user me") == 0
     assert_rows(read_alias(store, "offers"), [(7, 2, 2, " null")])
-    assert "2 requests ended without" in caplog.text and "hush" not in caplog.text
+    assert "gave no JSON document: 1;" in caplog.text and "hush" not in caplog.text
