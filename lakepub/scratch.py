@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from lakepub.errors import InvalidJob
-from lakepub.storage.paths import hadoop_settings
+from lakepub.storage.paths import NO_MARKER, hadoop_settings
 
 _pinned_in_block: ContextVar[list[str]] = ContextVar("pinned_in_block")
 
@@ -43,7 +43,7 @@ def pin(rows: DataFrame) -> DataFrame:
     need, and Spark knows its true size when it chooses how to join it.
     """
     path = scratch_folder(rows.sparkSession, "pinned")
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").options(**NO_MARKER).parquet(path)
     _pinned_in_block.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
