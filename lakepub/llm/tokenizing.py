@@ -1,6 +1,6 @@
 """Encode whole documents with a ``tokenizers`` file, merging each distinct word only once.
 
-The usual pre-tokenizers never let a token run from a word into the white space, full stop or comma
+The usual pre-tokenizers never let a token run from a word into the white space or punctuation
 after it. Texts are cut at those places, the library encodes the pieces that a worker has not met
 yet, and NumPy puts the documents together. Ids and offsets are those of encoding each text whole.
 """
@@ -8,7 +8,10 @@ yet, and NumPy puts the documents together. Ids and offsets are those of encodin
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Callable, Iterable, Sequence
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,10 +26,14 @@ from lakepub.llm.words import hash_texts, utf8_of
 
 # A worker forgets the pieces that it knows once they take this much memory.
 CACHE_BYTES = 72 << 20
-PIECES_PER_CALL = 128
+PIECES_PER_CALL = 256
 
-# A tokenizer is given pieces only if that leaves its result for this text as it is.
-_PROBE = "It's  a test,\n\n of 12 345 cafés   and\tTABS \n. The end "
+# The letters of Latin-1. A word of these is spelled letter by letter as the tokenizer's normalizer
+# and pre-tokenizer would, and goes straight to its model, which takes less than half the time.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+
+# Each short cut is taken only if it leaves the tokenizer's result for this text as it is.
+_PROBE = f"It's  a test,\n\n of 12 345 cafés   and\tTABS \n. The {_LETTERS} e-mail_to.\nX"
 
 
 class Encoded(NamedTuple):
@@ -75,10 +82,15 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._with_spans, self._cache_bytes = with_spans, cache_bytes
         self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation).difference(*self._added)
+        self._is_mark = bytes(chr(byte) in marks for byte in range(256))
         self._ends_space = _last_bytes_of_spaces()
-        self._forget()
-        self._cuts_words = True
-        self._cuts_words = self._agrees_on(_PROBE)
+        for cuts_words, spelling in ((True, self._spelled()), (True, {}), (False, {})):
+            self._cuts_words, self._spelling = cuts_words, spelling
+            self._forget()
+            if self._agrees_on(" a ".join([_PROBE, *self._added, ""])):
+                break
 
     def encode(self, texts: pa.Array) -> Encoded:
         """Encode non-null texts, adding no special tokens."""
@@ -101,6 +113,21 @@ class PieceEncoder:
         spans += np.repeat(piece_starts.astype(np.int32), counts)[:, None]
         return Encoded(self._ids[tokens], offsets, spans)
 
+    def _spelled(self) -> dict[int, str]:
+        """What the model is given for each letter and for a leading blank; empty if not usable."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if self._with_spans or not splitter or any(t.strip().isalpha() for t in self._added):
+            return {}
+
+        def last_word(text: str) -> str:
+            words = splitter.pre_tokenize_str(
+                normalizer.normalize_str(text) if normalizer else text
+            )
+            return words[-1][0] if words else ""
+
+        blank = last_word("a a").removesuffix(last_word("a"))
+        return {ord(" "): blank} | {ord(letter): last_word(letter) for letter in _LETTERS}
+
     def _agrees_on(self, text: str) -> bool:
         whole = self._tokenizer.encode(text, add_special_tokens=False)
         ids, _, spans = self.encode(pa.array([text]))
@@ -119,9 +146,12 @@ class PieceEncoder:
         if self._cuts_words:
             blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
             before = data.take(blanks - 2, mode="clip"), data.take(blanks - 1, mode="clip")
-            is_cut[blanks[~self._ends_space[before]]] = True
-            marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-            is_cut[marks[np.strings.isalpha(data.take(marks - 1, mode="clip").view("S1"))]] = True
+            blanks = blanks[~self._ends_space[before]]
+            lines = blanks[data[blanks] == ord("\n")] + 1
+            marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._is_mark), bool))
+            is_cut[blanks] = True
+            is_cut[lines[_is_ascii_letter(data, lines)]] = True
+            is_cut[marks[_is_ascii_letter(data, marks - 1)]] = True
         return np.flatnonzero(is_cut)
 
     def _entries_of(self, pieces: pa.Array) -> np.ndarray:
@@ -135,28 +165,46 @@ class PieceEncoder:
         entries[likely[same]] = entry[same]
 
         missing = order[entries[order] < 0]
-        entries[missing] = len(self._known) + np.arange(len(missing))
+        is_word = pc.match_substring_regex(pieces.take(missing), f"^ ?[{_LETTERS}]+$")
+        is_word = is_word.to_numpy(zero_copy_only=False) & bool(self._spelling)
+        for new, encode in ((missing[is_word], self._words), (missing[~is_word], self._pieces)):
+            entries[new] = len(self._known) + np.arange(len(new))
+            self._learn(pieces.take(new), encode)
         places = np.searchsorted(self._hashes, hashes[missing])
         self._hashes = np.insert(self._hashes, places, hashes[missing])
         self._by_hash = np.insert(self._by_hash, places, entries[missing])
-        self._learn(pieces.take(missing))
         return entries
 
-    def _learn(self, pieces: pa.Array) -> None:
+    def _words(self, words: list[str]) -> tuple[Sequence[int], Iterable[int], Iterable[int]]:
+        """The number of tokens in each plain word, their ids, and no spans."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        tokens = [tokenize(word.translate(spelling)) for word in words]
+        return list(map(len, tokens)), map(attrgetter("id"), chain.from_iterable(tokens)), ()
+
+    def _pieces(self, pieces: list[str]) -> tuple[Sequence[int], Iterable[int], Iterable[int]]:
+        """The number of tokens in each piece, their ids, and both ends of any spans."""
+        encoding = self._tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+        return counts, encoding.ids, chain.from_iterable(
+            encoding.offsets if self._with_spans else ()
+        )
+
+    def _learn(self, pieces: pa.Array, encode: Callable) -> None:
         offsets, ids, spans = [self._offsets], [self._ids], [self._spans]
         for first in range(0, len(pieces), PIECES_PER_CALL):
             some = pieces.slice(first, PIECES_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
+            counts, new_ids, ends = encode(some)
             offsets.append(offsets[-1][-1] + np.cumsum(counts, dtype=np.int32))
-            ids.append(np.array(encoding.ids, self._id_type))
-            if self._with_spans:
-                ends = np.fromiter(chain.from_iterable(encoding.offsets), np.int32)
-                spans.append(ends.reshape(-1, 2))
+            ids.append(np.fromiter(new_ids, self._id_type))
+            spans.append(np.fromiter(ends, np.int32).reshape(-1, 2))
         self._known = pa.concat_arrays([self._known, pieces])
         self._offsets, self._ids, self._spans = map(np.concatenate, (offsets, ids, spans))
 
 
+def _is_ascii_letter(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.strings.isalpha(data.take(positions, mode="clip").view("S1"))
+
+
 def _last_bytes_of_spaces() -> np.ndarray:
     """For each two bytes, whether they may be the end of a white-space character in UTF-8."""
     table = np.zeros((256, 256), bool)
