@@ -15,7 +15,10 @@ import numpy as np
 from lakepub.llm.arrays import runs
 
 # Scoring sends about this many states through the output layer at once.
-SCORING_WINDOW = 8192
+SCORING_WINDOW = 6000
+
+# The arrays of one step over this many lanes fit the processor's cache.
+MAX_LANES = 512
 
 
 @dataclass(frozen=True)
@@ -69,25 +72,23 @@ class Network:
 
         Sequences are lanes, longest first, and keep their state from one window to the next.
         """
-        lanes = np.argsort(-np.diff(offsets), kind="stable")
-        starts, lengths = offsets[lanes], np.diff(offsets)[lanes]
-        inputs = self.inputs_for(symbols, offsets)
-        state = np.zeros((self.size.hidden, len(lanes)), self.weights.dtype)
-        totals, done = np.zeros(len(lanes)), 0
-        while active := np.count_nonzero(lengths > done):
-            steps = np.arange(
-                done, min(done + max(SCORING_WINDOW // active, 1), lengths[0])
-            )[:, None]
-            at = starts[:active] + np.minimum(steps, lengths[:active] - 1)
-            states = self._with_bias(self.size.hidden, *at.shape)
-            state = state[:, :active]
-            for step, driven in enumerate(self.from_input @ self._embed(inputs[at])):
-                states[:-1, step] = state = self._advance(state, driven)[0]
-            logs = self._predict(states.reshape(len(states), -1), symbols[at].ravel())
-            totals[lanes[:active]] += logs.reshape(at.shape).sum(
-                0, float, where=steps < lengths[:active]
-            )
-            done += len(steps)
+        by_length = np.argsort(-np.diff(offsets), kind="stable")
+        cell, output, totals = _Cell(self), _Output(self), np.zeros(len(by_length))
+        for first in range(0, len(by_length), MAX_LANES):
+            lanes = by_length[first : first + MAX_LANES]
+            starts, lengths = offsets[lanes], offsets[lanes + 1] - offsets[lanes]
+            state, done = np.zeros((self.size.hidden, len(lanes)), self.weights.dtype), 0
+            while active := np.count_nonzero(lengths > done):
+                end = min(done + max(SCORING_WINDOW // active, 1), lengths[0])
+                steps, state = np.arange(done, end)[:, None], state[:, :active]
+                at = starts[:active] + np.minimum(steps, lengths[:active] - 1)
+                states = np.ones((*at.shape, self.size.hidden + 1), state.dtype)
+                for step, inputs in enumerate(np.where(steps, symbols[at - 1], self.size.symbols)):
+                    state = cell.advance(state, inputs)[0]
+                    states[step, :, :-1] = state.T
+                logs = output.log_probabilities(states, symbols[at]).reshape(at.shape)
+                totals[lanes[:active]] += (logs * (steps < lengths[:active])).sum(0, float)
+                done = end
         return totals
 
     def inputs_for(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -104,110 +105,171 @@ class Network:
         The gradient stops at the window's start. A lane's state is cleared where a sequence starts.
         A negative target is padding.
         """
-        hidden, gradient = self.size.hidden, Network(self.size, np.zeros_like(self.weights))
-        embedded = self._embed(inputs)
+        cell, gradient = _Cell(self), Network(self.size, np.zeros_like(self.weights))
         carried = (inputs != self.size.symbols).astype(state.dtype)
-        states, history = self._with_bias(hidden, *inputs.shape), []
-        for step, driven in enumerate(self.from_input @ embedded):
-            before = state * carried[step]
-            state, *inner = self._advance(before, driven)
-            states[:-1, step] = state
-            history.append((before, *inner))
-
-        from_output = self._predict(states.reshape(hidden + 1, -1), targets.ravel(), gradient)
-        from_output = from_output.reshape(states.shape)
-        to_gates = np.empty((len(inputs), 3 * hidden, inputs.shape[1]), state.dtype)
-        error = 0
+        states, history = np.ones((*inputs.shape, self.size.hidden + 1), state.dtype), []
+        for step, symbols in enumerate(inputs):
+            state, *inner = cell.advance(state * carried[step], symbols)
+            states[step, :, :-1] = state.T
+            history.append(inner)
+
+        from_output = _Output(self).errors(states, targets, gradient)
+        to_matrix, error = np.zeros_like(cell.matrix), 0
+        to_embedding = np.empty((self.size.embedding, *inputs.shape))
         for step in reversed(range(len(inputs))):
-            before, gates, recalled, candidate = history[step]
-            error = error + from_output[:-1, step]
-            kept = error * gates[:hidden]
-            to_candidate = (error - kept) * (1 - candidate * candidate)
-            sums = to_gates[step]
-            np.multiply(error, before - candidate, out=sums[:hidden])
-            np.multiply(to_candidate, recalled, out=sums[hidden:-hidden])
-            sums[:-hidden] *= gates * (1 - gates)
-            np.multiply(to_candidate, gates[hidden:], out=sums[-hidden:])
-            gradient.from_state += sums @ before.T
-            error = (kept + self.from_state.T @ sums) * carried[step]
-            sums[-hidden:] = to_candidate
-        gradient.from_input += (to_gates @ embedded.transpose(0, 2, 1)).sum(axis=0)
-        to_embedding = (self.from_input[:, :-1].T @ to_gates).transpose(1, 0, 2)
+            error = error + np.ascontiguousarray(from_output[step, :, :-1].T)
+            error, to_embedding[:, step] = cell.retreat(error, *history[step], to_matrix)
+            error *= carried[step]
+        gradient.from_input[:], gradient.from_state[:] = cell.parts_of(to_matrix)
         read = inputs.ravel().astype(np.intp)
-        for dimension, errors in enumerate(to_embedding):
-            gradient.embedding[:, dimension] = np.bincount(
-                read, errors.ravel(), len(self.embedding)
-            )
+        for column, errors in zip(gradient.embedding.T, to_embedding):
+            column[:] = np.bincount(read, errors.ravel(), len(column))
         return state, gradient.weights
 
-    def _with_bias(self, rows: int, *shape: int) -> np.ndarray:
-        return np.ones((rows + 1, *shape), self.weights.dtype)
-
-    def _embed(self, inputs: np.ndarray) -> np.ndarray:
-        """(steps, embedding + 1, lanes) for (steps, lanes) inputs."""
-        table = np.append(self.embedding, self._with_bias(0, len(self.embedding)).T, axis=1)
-        return table.take(inputs, axis=0).transpose(0, 2, 1)
 
-    def _advance(self, state: np.ndarray, driven: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state; the update and reset gates, the recalled state and the candidate."""
-        hidden = self.size.hidden
-        fed_back = self.from_state @ state
-        gates, recalled = fed_back[:-hidden], fed_back[-hidden:]
-        gates += driven[:-hidden]
+class _Cell:
+    """The recurrent step as one product of ``matrix`` with [embedding, 1, state].
+
+    Its four blocks of rows give the state's part of the candidate, the update gate, the reset
+    gate, and the input's part of the candidate.
+    """
+
+    def __init__(self, network: Network):
+        self.hidden, self.embedding = network.size.hidden, network.embedding
+        shape = 4 * self.hidden, network.size.embedding + 1 + self.hidden
+        self.matrix = np.zeros(shape, network.weights.dtype)
+        from_input, from_state = self.parts_of(self.matrix)
+        from_input[:], from_state[:] = network.from_input, network.from_state
+
+    def parts_of(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Views of the weights on the input and of those on the state."""
+        hidden = self.hidden
+        return matrix[hidden:, :-hidden], matrix[:-hidden, -hidden:]
+
+    def advance(self, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state, and the step's inputs and activations."""
+        hidden = self.hidden
+        inputs = np.empty((self.matrix.shape[1], len(symbols)), state.dtype)
+        inputs[: -hidden - 1] = self.embedding.take(symbols, axis=0).T
+        inputs[-hidden - 1], inputs[-hidden:] = 1, state
+        active = self.matrix @ inputs
+        gates = active[hidden:-hidden]
         gates *= 0.5
         np.tanh(gates, out=gates)
         gates += 1
         gates *= 0.5
-        candidate = np.tanh(driven[-hidden:] + gates[hidden:] * recalled)
-        return candidate + gates[:hidden] * (state - candidate), gates, recalled, candidate
-
-    def _predict(
-        self, states: np.ndarray, targets: np.ndarray, gradient: Network | None = None
-    ) -> np.ndarray:
-        """The targets' log probabilities or, given a ``gradient`` to fill, the states' errors."""
-        classes, members = np.divmod(np.maximum(targets, 0), self.size.class_size)
-        order = np.argsort(classes.astype(np.uint16), kind="stable")
+        recalled, update, reset, candidate = active.reshape(4, hidden, -1)
+        candidate += reset * recalled
+        np.tanh(candidate, out=candidate)
+        return candidate + update * (state - candidate), inputs, active
+
+    def retreat(
+        self, error: np.ndarray, inputs: np.ndarray, active: np.ndarray, to_matrix: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The errors of a step's earlier state and embedding; adds its gradient ``to_matrix``."""
+        hidden, errors = self.hidden, np.empty_like(active)
+        recalled, update, reset, candidate = active.reshape(4, hidden, -1)
+        of_recalled, of_update, of_reset, of_candidate = errors.reshape(4, hidden, -1)
+        kept = error * update
+        renewed = error - kept
+        np.multiply(renewed, 1 - candidate * candidate, out=of_candidate)
+        np.multiply(renewed * update, inputs[-hidden:] - candidate, out=of_update)
+        np.multiply(of_candidate, reset, out=of_recalled)
+        np.multiply(of_recalled * recalled, 1 - reset, out=of_reset)
+        to_matrix += errors @ inputs.T
+        of_inputs = self.matrix.T @ errors
+        return kept + of_inputs[-hidden:], of_inputs[: -hidden - 1]
+
+
+class _Output:
+    """Both softmaxes, over (steps, lanes, hidden + 1) states that end in a 1."""
+
+    def __init__(self, network: Network):
+        self.class_size = network.size.class_size
+        self.to_class, self.to_member = map(_overflow_safe, (network.to_class, network.to_member))
+
+    def log_probabilities(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log probability of each target."""
+        states, (classes, members) = _as_rows(states), np.divmod(targets.ravel(), self.class_size)
+        logs = np.empty(len(states), states.dtype)
+        for rows in _chunks(len(states)):
+            logs[rows] = _log_shares(states[rows] @ self.to_class, classes[rows])
+        order, _, _, logits = self._member_logits(states, classes)
+        logs[order] += _log_shares(logits, members[order])
+        return logs
+
+    def errors(self, states: np.ndarray, targets: np.ndarray, gradient: Network) -> np.ndarray:
+        """The errors of the states; fills in the ``gradient`` of both output layers."""
+        shape, states = states.shape, _as_rows(states)
+        is_real = targets.ravel() >= 0
+        classes, members = np.divmod(targets.ravel() * is_real, self.class_size)
+        order, spans, grouped, logits = self._member_logits(states, classes)
+        wrong, errors = _softmax_errors(
+            logits, members[order], is_real[order]
+        ), np.empty_like(states)
+        for number, rows in spans:
+            np.matmul(wrong[rows].T, grouped[rows], out=gradient.to_member[number])
+            np.matmul(wrong[rows], self.to_member[number].T, out=errors[rows])
         restore = np.empty_like(order)
-        restore[order] = columns = np.arange(len(order))
+        restore[order] = np.arange(len(order))
+        errors = errors.take(restore, axis=0)
+        for rows in _chunks(len(states)):
+            wrong = _softmax_errors(states[rows] @ self.to_class, classes[rows], is_real[rows])
+            gradient.to_class += wrong.T @ states[rows]
+            errors[rows] += wrong @ self.to_class.T
+        return errors.reshape(shape)
+
+    def _member_logits(self, states: np.ndarray, classes: np.ndarray) -> tuple:
+        """The order by class, each class's rows in it, and the states and their logits in it."""
+        order = np.argsort(classes.astype(np.min_scalar_type(len(self.to_member))), kind="stable")
         present, counts = runs(classes[order])
         ends = np.cumsum(counts).tolist()
         spans = list(zip(present.tolist(), map(slice, [0, *ends], ends)))
+        grouped = states.take(order, axis=0)
+        logits = np.empty((len(order), self.class_size), states.dtype)
+        for number, rows in spans:
+            np.matmul(grouped[rows], self.to_member[number], out=logits[rows])
+        return order, spans, grouped, logits
+
+
+def _overflow_safe(weights: np.ndarray) -> np.ndarray:
+    """Transposed softmax weights, shifted so that no state within [-1, 1] overflows a float32."""
+    largest = (np.abs(weights[..., :-1]).sum(axis=-1) + weights[..., -1]).max(
+        axis=-1, keepdims=True
+    )
+    shifted = weights.swapaxes(-1, -2).copy()
+    shifted[..., -1, :] -= np.maximum(largest - 80, 0)
+    return shifted
+
+
+def _as_rows(states: np.ndarray) -> np.ndarray:
+    return states.reshape(-1, states.shape[-1])
+
+
+def _chunks(rows: int) -> list[slice]:
+    return [slice(first, first + MAX_LANES) for first in range(0, rows, MAX_LANES)]
+
+
+def _exponentiate(logits: np.ndarray) -> np.ndarray:
+    """Turn logits into softmax numerators in place, and return each row's sum."""
+    return np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
+
+
+def _log_shares(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    picked = logits.take(np.arange(0, logits.size, logits.shape[1]) + chosen)
+    return picked - np.log(_exponentiate(logits))
+
 
-        grouped = states.take(order, axis=1)
-        of_class = self.to_class @ states
-        of_member = np.empty((self.size.class_size, len(order)), states.dtype)
-        for number, span in spans:
-            np.matmul(self.to_member[number], grouped[:, span], out=of_member[:, span])
-        class_logs, class_totals = _exponentiate(of_class, classes)
-        member_logs, member_totals = _exponentiate(of_member, members[order])
-        if gradient is None:
-            return class_logs + member_logs[restore]
-
-        real = (targets >= 0).astype(states.dtype)
-        of_class *= real / class_totals
-        of_class[classes, columns] -= real
-        of_member *= real[order] / member_totals
-        of_member[members[order], columns] -= real[order]
-        gradient.to_class += of_class @ states.T
-        errors = np.empty_like(grouped)
-        for number, span in spans:
-            np.matmul(of_member[:, span], grouped[:, span].T, out=gradient.to_member[number])
-            np.matmul(self.to_member[number].T, of_member[:, span], out=errors[:, span])
-        return self.to_class.T @ of_class + errors.take(restore, axis=1)
-
-
-def _exponentiate(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Turn logits into softmax numerators in place; the chosen rows' log shares, and the sums."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    return picked - np.log(totals), totals
+def _softmax_errors(logits: np.ndarray, chosen: np.ndarray, is_real: np.ndarray) -> np.ndarray:
+    """Turn logits into the gradient of the loss, in place."""
+    logits *= (is_real / _exponentiate(logits))[:, None]
+    logits.ravel()[np.arange(0, logits.size, logits.shape[1]) + chosen] -= is_real
+    return logits
 
 
 class Trainer:
     """Truncated backpropagation through time with RMSProp, changing a network in place."""
 
-    MAX_LANES = 512
     # Few tokens are dealt to few lanes, so that they still give this many updates.
     WANTED_UPDATES = 64
 
@@ -218,7 +280,7 @@ class Trainer:
     def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
         """One pass over the sequences, laid end to end and cut into equally long lanes."""
         network = self.network
-        lanes = min(math.ceil(len(symbols) / (self.window * self.WANTED_UPDATES)), self.MAX_LANES)
+        lanes = min(math.ceil(len(symbols) / (self.window * self.WANTED_UPDATES)), MAX_LANES)
         padding = (0, -len(symbols) % lanes)
         inputs = np.pad(network.inputs_for(symbols, offsets), padding).reshape(lanes, -1).T.copy()
         targets = np.pad(symbols, padding, constant_values=-1).reshape(lanes, -1).T.copy()

@@ -36,6 +36,9 @@ BROADCAST_WORDS = 1 << 19
 # Each stage's share of the training documents, and its learning rate.
 SCHEDULE = ((0.1, 0.04), (0.25, 0.025), (0.65, 0.01))
 
+# So much text is scored together, so that long documents have others to advance beside.
+_SCORING_BYTES = 20 << 20
+
 _END = 0
 _KEYS_PER_COUNT = 4 << 20
 _WEIGHTS_PER_ROW = 32
@@ -116,27 +119,32 @@ def score_documents(
     """
     size, weights, shared = model.network.size, model.network.weights, model.lexicon
 
-    def score(shard: pa.RecordBatch) -> dict:
-        lexicon = shared.value
+    def look_up(shard: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
         keys, offsets = _token_keys(shard["text"])
-        symbols, counts = _look_up(keys, lexicon)
-        logs = Network(size, weights).log_likelihoods(symbols, offsets) / math.log(10)
+        symbols, counts = _look_up(keys, shared.value)
         unlisted = arrays.row_sums(counts == 0, offsets, np.int64)
-        return {
+        rare_keys = keys[counts == 0].view(np.int64)
+        sums = {
             "n_tokens": np.diff(offsets),
             "listed": np.diff(offsets) - unlisted,
             "listed_logs": arrays.row_sums(np.log10(counts + 1), offsets),
-            "symbol_logs": logs - arrays.row_sums(np.log10(lexicon["masses"])[symbols], offsets),
-            "unlisted": arrays.to_lists(
-                keys[counts == 0].view(np.int64), arrays.offsets_of(unlisted)
-            ),
+            "mass_logs": arrays.row_sums(np.log10(shared.value["masses"])[symbols], offsets),
+            "unlisted": arrays.to_lists(rare_keys, arrays.offsets_of(unlisted)),
         }
+        return symbols, pa.record_batch(sums)
+
+    def score(texts: pa.RecordBatch) -> dict:
+        symbols, parts = zip(*map(look_up, text_shards([texts])))
+        sums = dict(zip(parts[0].schema.names, pa.concat_batches(parts).columns))
+        offsets = arrays.offsets_of(sums["n_tokens"].to_numpy())
+        logs = Network(size, weights).log_likelihoods(np.concatenate(symbols), offsets)
+        return sums | {"symbol_logs": logs / math.log(10) - sums["mass_logs"].to_numpy()}
 
     results = ["n_tokens", "n_known", "base_score", "score"]
     kept = [name for name in keep if name.lower() not in results]
     slots = [f"column_{position}" for position in range(len(kept))]
     rows = docs.select(*map(column, kept), text_or_empty(text_column)).toDF(*slots, "text")
-    scored = annotate(rows, slots, {"text": F.col("text")}, score, _PARTIAL)
+    scored = annotate(rows, slots, {"text": F.col("text")}, score, _PARTIAL, _SCORING_BYTES)
     scored = pin(scored.withColumn("row", F.monotonically_increasing_id()))
     joined = (
         scored.select("row", F.explode("unlisted").alias("key"))
