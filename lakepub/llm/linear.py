@@ -11,8 +11,8 @@ from lakepub.llm.arrays import from_lists, owners, row_sums
 
 FEATURES = 1 << 20
 
-# The G statistic that a feature unrelated to the label exceeds once in twenty times.
-_SIGNIFICANT = 3.84
+# The G statistic that a feature unrelated to the label exceeds once in 20, and in 1,000 times.
+_SIGNIFICANT, _CONVINCING = 3.84, 10.83
 _LEAST_LOG_RATIO = 0.5
 _RIDGE = 1.0
 _CALIBRATION_RIDGE = 4.0
@@ -42,6 +42,11 @@ class LinearModel(NamedTuple):
         stretch, shift = _regression(design.dot, design.T.dot, labels, ridge, raw) + [1, 0]
         return LinearModel(self.features, stretch * self.weights, stretch * self.bias + shift)
 
+    def is_informative(self, rows: pa.Array, labels: np.ndarray) -> bool:
+        """Whether the model explains held-out labels clearly better than their average does."""
+        fit = -np.logaddexp(0, np.where(labels, -1, 1) * self.log_odds(rows)).sum()
+        return 2 * (fit - _log_likelihood(labels.sum(), len(labels))) > _CONVINCING
+
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
     """The logistic function."""
@@ -85,15 +90,15 @@ def fit_linear(rows: pa.Array, labels: np.ndarray, prior: float, max_features: i
     return LinearModel(seen[best], scales * weights[:-1], prior + float(weights[-1]))
 
 
-def _g_statistic(positives, totals, all_positives: int, rows: int) -> np.ndarray:
-    def log_likelihood(hits, trials):
-        terms = [count * np.log(np.maximum(count, 1)) for count in (hits, trials - hits, trials)]
-        return terms[0] + terms[1] - terms[2]
+def _log_likelihood(hits, trials):
+    terms = [count * np.log(np.maximum(count, 1)) for count in (hits, trials - hits, trials)]
+    return terms[0] + terms[1] - terms[2]
 
-    apart = log_likelihood(positives, totals) + log_likelihood(
-        all_positives - positives, rows - totals
-    )
-    return 2 * (apart - log_likelihood(all_positives, rows))
+
+def _g_statistic(positives, totals, all_positives: int, rows: int) -> np.ndarray:
+    having = _log_likelihood(positives, totals)
+    lacking = _log_likelihood(all_positives - positives, rows - totals)
+    return 2 * (having + lacking - _log_likelihood(all_positives, rows))
 
 
 def _regression(forward, backward, labels: np.ndarray, ridge: np.ndarray, offset) -> np.ndarray:

@@ -48,11 +48,21 @@ _SELECTION_SALTS = 64
 
 
 class Criterion(NamedTuple):
-    """The calibrated classifier of each view for one thing that a document must pass."""
+    """The calibrated classifier of each view for one thing that a document must pass.
+
+    Only ``teachers`` pass on verdicts: the views that clearly beat the prior on held-out labels.
+    One that is confident by chance would teach its errors.
+    """
 
     content: LinearModel
     metadata: LinearModel
     prior: float
+    teachers: tuple[str, ...]
+
+    def combined(self, content: pa.Array, metadata: pa.Array) -> np.ndarray:
+        """The probability of passing, taking the views as independent evidence."""
+        both = self.content.log_odds(content) + self.metadata.log_odds(metadata)
+        return probability(both - self.prior)
 
 
 @dataclass(frozen=True)
@@ -155,12 +165,7 @@ def _scored(
 
     def score(shard: pa.RecordBatch) -> dict:
         content = _content_features(shard["text"])
-        scores = {
-            name: probability(
-                by_content.log_odds(content) + by_metadata.log_odds(shard["metadata"]) - prior
-            )
-            for name, (by_content, by_metadata, prior) in criteria.items()
-        }
+        scores = {name: c.combined(content, shard["metadata"]) for name, c in criteria.items()}
         return scores | {"kept": np.min(list(scores.values()), axis=0) >= 0.5}
 
     added = "".join(f"`{name}` double, " for name in criteria) + "kept boolean"
@@ -223,9 +228,8 @@ def _labelled_sample(rows: DataFrame, names: Sequence[str]) -> pa.Table:
         "content array<int>",
     )
     single = described.groupBy("id", *names).agg(F.max(F.struct(*VIEWS)).alias("views"))
-    return single.select(
-        F.xxhash64("id").alias("draw"), *names, "views.*"
-    ).toArrow().sort_by("draw")
+    sample = single.select(F.xxhash64("id").alias("draw"), *names, "views.*")
+    return sample.toArrow().sort_by("draw")
 
 
 def _fit(
@@ -235,7 +239,7 @@ def _fit(
     labels = sample[label].to_numpy().astype(bool)
     prior = math.log((labels.sum() + 1) / ((~labels).sum() + 1))
     held_out = np.arange(len(labels)) % CALIBRATION_STEP == CALIBRATION_STEP - 1
-    models = []
+    models, teachers = [], []
     for view, offers in zip(VIEWS, received):
         parts = [sample[view].filter(~held_out), *(offer["features"] for offer in offers)]
         rows = pa.concat_arrays(
@@ -245,8 +249,11 @@ def _fit(
             [labels[~held_out], *(offer["label"].to_numpy() for offer in offers)]
         )
         model = fit_linear(rows, targets.astype(bool), prior, max_features)
-        models.append(model.calibrated(sample[view].filter(held_out), labels[held_out]))
-    return Criterion(*models, prior)
+        unseen = sample[view].filter(held_out), labels[held_out]
+        models.append(model.calibrated(*unseen))
+        if models[-1].is_informative(*unseen):
+            teachers.append(view)
+    return Criterion(*models, prior, tuple(teachers))
 
 
 def _most_confident(
@@ -260,8 +267,10 @@ def _most_confident(
             views = {"content": _content_features(shard["text"]), "metadata": shard["metadata"]}
             for number, criterion in enumerate(criteria):
                 for teacher, pupil in (VIEWS, VIEWS[::-1]):
+                    if teacher not in criterion.teachers:
+                        continue
                     log_odds = getattr(criterion, teacher).log_odds(views[teacher])
-                    # A view that only repeats a lopsided prior has nothing to teach.
+                    # A verdict that only repeats a lopsided prior teaches nothing.
                     picked = (np.abs(log_odds) >= sure) & (np.abs(log_odds - criterion.prior) >= 1)
                     class_share = probability(np.sign(log_odds) * criterion.prior)
                     yield pa.record_batch(

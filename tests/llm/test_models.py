@@ -130,6 +130,7 @@ def test_classifier_is_accurate_on_documents_whose_labels_it_never_saw(spark, sa
     assert np.mean([(row.quality_score >= 0.5) == row.quality for row in rows]) > 0.96
     assert np.mean([(row.safety_score < 0.5) == row.toxic for row in rows]) > 0.93
     assert np.mean([row.kept for row in rows if row.quality and not row.toxic]) > 0.97
+    assert model.criteria["quality"].teachers == ("content",)
     assert document_quality(spark, sample_dir).count() == docs.count()
 
 
