@@ -88,9 +88,7 @@ def typed_members(members: ColumnOrName, types: Mapping[str, str]) -> dict[str,
 
     def typed(literal: Column, type_name: str) -> Column:
         # A number beyond the range of a double comes out as "Infinity", in quotes.
-        bare = F.substr(literal, F.lit(2)) if type_name == "string" else F.btrim(
-            literal, F.lit('"')
-        )
+        bare = F.regexp_replace(literal, r"\A=" if type_name == "string" else '"', "")
         return F.when(literal.rlike(_LITERALS_OF_TYPE[type_name]), bare.try_cast(type_name))
 
     return {name: typed(as_column(members)[name], type_name) for name, type_name in types.items()}

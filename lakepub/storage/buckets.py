@@ -92,9 +92,8 @@ class BucketedTable:
             version = self.folder / f"{manifest.number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
             stored = self._scan(manifest, ((b, part) for b in absorbed for part in absorbed[b]))
             rows = combine(stored, batch).withColumn("_bucket", self._bucket(manifest))
-            clustered = rows.hint("rebalance", "_bucket").sortWithinPartitions(
-                "_bucket", *self.keys
-            )
+            order = ["_bucket", *self.keys]
+            clustered = rows.hint("rebalance", "_bucket").sortWithinPartitions(*order)
             clustered.write.options(**NO_MARKER).partitionBy("_bucket").parquet(version.uri)
         written = {folder.name for folder in version.children()}
         for bucket, parts in absorbed.items():

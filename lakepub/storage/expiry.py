@@ -63,9 +63,7 @@ def plan_version_expiry(listing: DataFrame, replaced_before: datetime) -> DataFr
     merged = entries.join(settled.where(F.col("kind") == "merged"), _SNAPSHOT, "left_semi")
     in_bucket = ["queue_name", "bucket"]
     last_full = full.groupBy("queue_name").agg(F.max("number").alias("last_full"))
-    last_merge = merged.dropna(subset="bucket").groupBy(*in_bucket).agg(
-        F.max("number").alias("last_merge")
-    )
+    last_merge = merged.groupBy(*in_bucket).agg(F.max("number").alias("last_merge")).dropna()
     compared = lookup(lookup(entries, pin(last_full), ["queue_name"]), pin(last_merge), in_bucket)
     return _as_plan(compared.where(F.col("number") < F.greatest("last_full", "last_merge")))
 

@@ -63,9 +63,8 @@ def test_batches_of_one_entity_never_touch_the_rest_of_the_history(spark, tmp_pa
 
     job = lake.FeatureRefresh(spark, str(tmp_path), buckets=8)
     job.revise(arrivals(range(100)), 0)
-    (own,) = BucketedTable(
-        spark, f"{tmp_path}/history", ["entity_id"]
-    ).read(arrivals([7])).inputFiles()
+    history = BucketedTable(spark, f"{tmp_path}/history", ["entity_id"])
+    (own,) = history.read(near=arrivals([7])).inputFiles()
     others = {
         file: file.read_bytes()
         for file in tmp_path.rglob("*.parquet")
