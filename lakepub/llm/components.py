@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakepub.llm.tiles import join_summary
 from lakepub.scratch import pin
 
 EDGES_PER_TASK = 500_000
@@ -51,7 +52,7 @@ def star_edges(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.nd
 def _with_least(edges: DataFrame, end: str) -> DataFrame:
     """Add ``least``, the smallest neighbour below one end of each edge, if that has any."""
     least = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("least"))
-    return edges.join(least, end, "left")
+    return join_summary(edges, least, end, "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

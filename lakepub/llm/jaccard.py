@@ -24,7 +24,7 @@ from lakepub.llm import arrays
 from lakepub.llm.components import connected_components, star_edges
 from lakepub.llm.prefixes import CLASS_LIMITS, least_overlap, prefix_signatures, shingle_sets
 from lakepub.llm.shards import SHARD_BYTES, identified_texts, shard_count
-from lakepub.llm.tiles import compare_tiles, sides_of
+from lakepub.llm.tiles import compare_tiles, join_summary, sides_of
 from lakepub.llm.words import utf8_of
 from lakepub.runtime import session_settings
 from lakepub.scratch import pin
@@ -69,10 +69,10 @@ def jaccard_components(
         sets = pin(_signed_sets(texts, shards, ratio, shingle_words, class_limits))
         copies = sets.filter(F.isnotnull("fingerprint"))
         first = copies.groupBy("fingerprint").agg(F.min("id").alias("first"))
-        members = pin(copies.join(first, "fingerprint").select("id", "first"))
+        members = pin(join_summary(copies, first, "fingerprint").select("id", "first"))
         stored = sets.filter(F.col("shared") > 0)
         representatives = members.filter(F.col("id") == F.col("first"))
-        signed = stored.drop("tokens", "fingerprint").join(representatives, "id", "semi")
+        signed = pin(stored.drop("tokens", "fingerprint").join(representatives, "id", "semi"))
         roots = connected_components(_links(signed, stored, ratio, block_docs))
 
     classes = members.join(roots.withColumnRenamed("node", "first"), "first", "left")
@@ -248,15 +248,15 @@ def _placed_by_pivot(signed: DataFrame, ratio: Fraction, block_docs: int) -> Dat
         .groupBy("signature")
         .agg(F.min(F.struct(own_share, F.col("id"))).alias("best"))
     )
-    followers = (
-        postings.join(pivots, "signature")
+    followers = pin(
+        join_summary(postings, pivots, "signature")
         .groupBy("id", "shared", "can_be_smaller")
         .agg(F.min("best")["id"].alias("pivot"))
     )
     load = F.greatest(F.count("*") / block_docs, F.sum(shared) / BLOCK_TOKENS)
     blocks = followers.groupBy("pivot").agg(F.ceil(load).alias("blocks"))
     block = F.pmod(F.hash("id"), "blocks").alias("block")
-    return followers.join(blocks, "pivot").select("id", "can_be_smaller", "pivot", block)
+    return join_summary(followers, blocks, "pivot").select("id", "can_be_smaller", "pivot", block)
 
 
 def _unsettled_tiles(postings: DataFrame) -> DataFrame:
@@ -269,7 +269,7 @@ def _unsettled_tiles(postings: DataFrame) -> DataFrame:
         .filter("unsettled")
     )
     cells = pin(
-        postings.join(unsettled, "signature", "semi")
+        join_summary(postings, unsettled, "signature", "semi")
         .repartition("signature", "family", "block")
         .groupBy("signature", "family", "block")
         .agg(
@@ -279,7 +279,7 @@ def _unsettled_tiles(postings: DataFrame) -> DataFrame:
     )
     # Families are paired before their blocks are, so a joined family never meets itself.
     partners = cells.select("signature", family.alias("partner")).distinct()
-    facing = cells.join(partners, "signature").filter(
+    facing = join_summary(cells, partners, "signature").filter(
         (family < partner) | ((family == partner) & ~family["joined"])
     )
     others = cells.toDF("signature", "partner", "partner_block", "right", "partner_smaller")

@@ -13,6 +13,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakepub.scratch import pin
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, so that the rows of a hot key can be split.
+
+    Spark would run the join in the aggregate's own partitions, which its skew handling can't cut.
+    Once stored, the aggregate is a plain side of known size.
+    """
+    return rows.join(pin(summary), key, how)
+
 
 def compare_tiles(
     tiles: DataFrame,
