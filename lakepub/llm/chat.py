@@ -151,9 +151,8 @@ def audit_formatted(parts: DataFrame) -> DataFrame:
     """
     formatted = F.col("formatted")
     lines = F.transform(
-        parse_turns(formatted), lambda turn: F.concat_ws(
-            "\n", turn["role"], turn["text"], F.lit("")
-        )
+        parse_turns(formatted),
+        lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")),
     )
     masked = F.transform(
         "loss_mask", lambda span: unescape(

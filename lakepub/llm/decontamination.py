@@ -75,10 +75,8 @@ def find_contamination(
         *map(column, kept), text_or_empty(text_column), nothing["items"], nothing["spans"]
     ).toDF(*slots, "text", "items", "spans")
 
-    items = benchmark.select(text_or_empty("item_id"), text_or_empty("text")).toDF(
-        "item_id", "text"
-    )
-    blocks = shard_count(items, "text", block_bytes)
+    items = benchmark.select(*(text_or_empty(name).alias(name) for name in ("item_id", "text")))
+    blocks = shard_count(items, block_bytes)
     for block in range(blocks):
         in_block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         phrases = _phrases_of(in_block.distinct().toArrow(), window)

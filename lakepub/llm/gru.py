@@ -20,6 +20,8 @@ SCORING_WINDOW = 6000
 # The arrays of one step over this many lanes fit the processor's cache.
 MAX_LANES = 512
 
+_MAX_LOGIT = 80
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -234,11 +236,9 @@ class _Output:
 
 def _overflow_safe(weights: np.ndarray) -> np.ndarray:
     """Transposed softmax weights, shifted so that no state within [-1, 1] overflows a float32."""
-    largest = (np.abs(weights[..., :-1]).sum(axis=-1) + weights[..., -1]).max(
-        axis=-1, keepdims=True
-    )
+    largest = np.abs(weights[..., :-1]).sum(axis=-1) + weights[..., -1]
     shifted = weights.swapaxes(-1, -2).copy()
-    shifted[..., -1, :] -= np.maximum(largest - 80, 0)
+    shifted[..., -1, :] -= np.maximum(largest.max(axis=-1, keepdims=True) - _MAX_LOGIT, 0)
     return shifted
 
 

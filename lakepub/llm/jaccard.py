@@ -16,14 +16,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakepub.errors import InvalidJob
 from lakepub.llm import arrays
 from lakepub.llm.components import connected_components, star_edges
 from lakepub.llm.prefixes import CLASS_LIMITS, least_overlap, prefix_signatures, shingle_sets
-from lakepub.llm.shards import SHARD_BYTES, identified_texts, shard_count
+from lakepub.llm.shards import SHARD_BYTES, identified_texts, measure_texts
 from lakepub.llm.tiles import compare_tiles, join_summary, sides_of
 from lakepub.llm.words import utf8_of
 from lakepub.runtime import session_settings
@@ -35,6 +35,9 @@ BLOCK_TOKENS = 1 << 18
 # Overlaps are products of 0/1 matrices, taken over this many cells at a time.
 _MATRIX_CELLS = 1 << 22
 
+_COUNTS = "origin long, range long, keys binary, counts binary"
+_SETS = "id long, size long, fingerprint binary, shared long, tokens binary, signatures array<long>"
+
 # Each step stores its result, so Spark need not keep the step's shuffle files for recovery.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -64,7 +67,9 @@ def jaccard_components(
         raise InvalidJob("the threshold must lie in (0, 1] and a shingle must have a word")
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = identified_texts(docs, id_column, text_column).filter(F.isnotnull("doc_id"))
-    shards = shard_count(texts, "text", shard_bytes)
+    shards, is_flooded = measure_texts(texts, shard_bytes)
+    if is_flooded:
+        texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
     with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
         sets = pin(_signed_sets(texts, shards, ratio, shingle_words, class_limits))
         copies = sets.filter(F.isnotnull("fingerprint"))
@@ -83,20 +88,20 @@ def jaccard_components(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
     """``docs`` with one row left of each component: the smallest id's, with its greatest text.
 
     Rows without an id all stay. The columns stay as they are, whatever their names. ``options``
     and the other cases are those of :func:`jaccard_components`.
     """
-    components = jaccard_components(docs, id_column=id_column, **options)
+    components = jaccard_components(docs, id_column=id_column, text_column=text_column, **options)
     dropped = components.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
     slots = [f"column_{position}" for position in range(len(docs.columns))]
     slot = dict(zip(docs.columns, map(F.col, slots)))
     rows = docs.toDF(*slots).withColumn("doc_id", slot[id_column].cast("long"))
-    best_first = Window.partitionBy("doc_id").orderBy(
-        slot[options.get("text_column", "text")].desc()
-    )
+    best_first = Window.partitionBy("doc_id").orderBy(slot[text_column].desc())
     named = rows.filter(F.isnotnull("doc_id")).join(dropped, "doc_id", "anti")
     kept = named.withColumn("place", F.row_number().over(best_first)).filter(F.col("place") == 1)
     unnamed = rows.filter(F.isnull("doc_id"))
@@ -146,20 +151,14 @@ def _signed_sets(
         linkable = (shared > 0) & (shared >= least_overlap(sizes, ratio))
         tokens, frequency, doc = (values[linkable[doc]] for values in (tokens, frequency, doc))
 
-        sums = np.zeros((len(ids), 2), np.uint64)
-        np.add.at(sums[:, 0], doc, tokens)
-        np.add.at(sums[:, 1], doc, arrays.mix(tokens))
-        is_first = np.zeros(len(ids), bool)
-        is_first[np.unique(sums, axis=0, return_index=True)[1]] = True
+        fingerprints, is_first = _fingerprints(tokens, doc, len(ids))
         kept = np.flatnonzero(is_first[doc] & (frequency > 1))
-        kept = kept[
-            arrays.stable_order(doc[kept] * (frequency.max(initial=0) + 1) + frequency[kept])
-        ]
+        rare_first = doc[kept] * (frequency.max(initial=0) + 1) + frequency[kept]
+        kept = kept[arrays.stable_order(rare_first)]
         offsets = arrays.offsets_of(np.bincount(doc[kept], minlength=len(ids)))
         signatures, signature_offsets = prefix_signatures(
             tokens[kept], frequency[kept], offsets, sizes, ratio, class_limits
         )
-        fingerprints = arrays.to_binary(sums.ravel(), 2 * np.arange(len(ids) + 1))
         return pa.table(
             {
                 "id": ids,
@@ -171,27 +170,28 @@ def _signed_sets(
             }
         )
 
-    counts = "origin long, range long, keys binary, counts binary"
-    sharded = texts.withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))
-    ).groupBy("shard")
-    replies = sharded.applyInArrow(count_shard, counts).groupBy("range").applyInArrow(
-        total_range, counts
-    )
-    return sharded.cogroup(replies.groupBy("origin")).applyInArrow(
-        sign_shard,
-        "id long, size long, fingerprint binary, shared long, tokens binary,"
-        " signatures array<long>",
-    )
+    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
+    sharded = texts.withColumn("shard", shard).groupBy("shard")
+    counts = sharded.applyInArrow(count_shard, _COUNTS)
+    replies = counts.groupBy("range").applyInArrow(total_range, _COUNTS)
+    return sharded.cogroup(replies.groupBy("origin")).applyInArrow(sign_shard, _SETS)
+
+
+def _fingerprints(tokens: np.ndarray, doc: np.ndarray, docs: int) -> tuple[pa.Array, np.ndarray]:
+    """A 128-bit hash of each document's set, and whether it is the first with that set."""
+    sums = np.zeros((docs, 2), np.uint64)
+    np.add.at(sums[:, 0], doc, tokens)
+    np.add.at(sums[:, 1], doc, arrays.mix(tokens))
+    is_first = np.zeros(docs, bool)
+    is_first[np.unique(sums, axis=0, return_index=True)[1]] = True
+    return arrays.to_binary(sums.ravel(), 2 * np.arange(docs + 1)), is_first
 
 
 def _count_rows(origins, ranges, keys: np.ndarray, counts: np.ndarray, lengths) -> pa.Table:
     """Pack counted keys into one row for each shard of origin and range."""
     offsets = arrays.offsets_of(lengths)
-    counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
-    keys, counts = arrays.to_binary(keys.astype(np.uint32), offsets), arrays.to_binary(
-        counts, offsets
-    )
+    keys = arrays.to_binary(keys.astype(np.uint32), offsets)
+    counts = arrays.to_binary(np.minimum(counts, 2**32 - 1).astype(np.uint32), offsets)
     return pa.table({"origin": origins, "range": ranges, "keys": keys, "counts": counts})
 
 
@@ -238,9 +238,11 @@ def _placed_by_pivot(signed: DataFrame, ratio: Fraction, block_docs: int) -> Dat
     # The smaller set of a similar pair has at least 2t / (1 + t) of its tokens in the other.
     can_be_smaller = shared * (ratio.numerator + ratio.denominator) >= 2 * ratio.numerator * size
     postings = signed.select(
-        "id", size, shared, can_be_smaller.alias("can_be_smaller"), F.explode("signatures").alias(
-            "signature"
-        )
+        "id",
+        size,
+        shared,
+        can_be_smaller.alias("can_be_smaller"),
+        F.explode("signatures").alias("signature"),
     )
     own_share = (size - shared) / size
     pivots = (
@@ -288,15 +290,14 @@ def _unsettled_tiles(postings: DataFrame) -> DataFrame:
         .filter((family != partner) | (F.col("block") <= F.col("partner_block")))
         .filter(F.col("any_smaller") | F.col("partner_smaller"))
         .groupBy("family", "block", "partner", "partner_block")
-        .agg(
-            *(
-                F.array_distinct(F.flatten(F.collect_set(side))).alias(side)
-                for side in ("left", "right")
-            )
-        )
+        .agg(*(_union_of(side) for side in ("left", "right")))
     )
 
 
+def _union_of(lists: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists))).alias(lists)
+
+
 def _verify(members: pa.StructArray, ratio: Fraction) -> dict[str, np.ndarray]:
     """The similar pairs of a tile or, if they outnumber its members, a star for each component."""
     left, right = sides_of(members)

@@ -245,9 +245,8 @@ def _train_stage(
             tokens += len(keys)
         if tokens:
             weighted = tokens * np.append(trainer.network.weights.astype(float), 1)
-            rows = np.pad(weighted, (0, -len(weighted) % _WEIGHTS_PER_ROW)).reshape(
-                -1, _WEIGHTS_PER_ROW
-            )
+            padded = np.pad(weighted, (0, -len(weighted) % _WEIGHTS_PER_ROW))
+            rows = padded.reshape(-1, _WEIGHTS_PER_ROW)
             yield pa.record_batch([np.arange(len(rows)), *rows.T.copy()], ["row", *names])
 
     names = [f"weight_{position}" for position in range(_WEIGHTS_PER_ROW)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakepub.errors import InvalidJob
 from lakepub.llm.arrays import offsets_of, owners, ranges, to_binary, to_lists, to_structs
-from lakepub.llm.shards import SHARD_BYTES, identified_texts, shard_count
+from lakepub.llm.shards import SHARD_BYTES, identified_texts, separable_texts
 from lakepub.llm.tokenizing import SharedTokenizer
 
 ID_BYTES = 4
@@ -41,7 +41,7 @@ def pack_documents(
     ``ids`` are little-endian 32-bit integers, padded with ``pad_id``. A document is its tokens and
     ``end_id``. It is cut only if it is longer than a sequence: into full sequences and one rest.
     A piece has its ``start`` in the document and its ``offset`` in the sequence. Sequence ids are
-    unique but not consecutive, and don't depend on the order or partitioning of the input. Without
+    unique but not consecutive, and for distinct ids don't depend on the input's order. Without
     ``pad_powers_of_two``, a sequence with such a number of tokens stays that short.
 
     A null or empty text is just the end id. Rows with null or repeated ids are packed like any
@@ -50,10 +50,10 @@ def pack_documents(
     if sequence_length < 1:
         raise InvalidJob("a sequence must have room for at least one token")
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
-    groups = shard_count(docs, text_column, group_bytes)
+    texts, groups = separable_texts(identified_texts(docs, id_column, text_column), group_bytes)
 
     def pack(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        group = group.sort_by("draw")
         ids, doc_offsets, _ = tokenizer.encode(group["text"].combine_chunks()).ended_by(end_id)
         doc_tokens = np.diff(doc_offsets)
         piece_counts = -(-doc_tokens // sequence_length)
@@ -81,8 +81,7 @@ def pack_documents(
             }
         )
 
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups))
-    texts = identified_texts(docs, id_column, text_column)
+    group = F.pmod(F.xxhash64(F.lit(seed), "draw"), F.lit(groups))
     sequences = texts.withColumn("group", group).groupBy("group").applyInArrow(pack, _SEQUENCES)
     stays_short = (F.bit_count("n_tokens") == 1) & F.lit(not pad_powers_of_two)
     unpadded = F.substring("ids", 1, ID_BYTES * F.col("n_tokens").cast("int"))

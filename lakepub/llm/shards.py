@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakepub.llm.arrays import offsets_of
+from lakepub.scratch import pin
 
 SHARD_BYTES = 4 << 20
 
@@ -36,10 +37,32 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
     return docs.select(doc_id.alias("doc_id"), text_or_empty(text_column).alias("text"))
 
 
-def shard_count(docs: DataFrame, text_column: str, shard_bytes: int) -> int:
-    """How many shards of ``shard_bytes`` the texts fill. Scans that column once."""
-    size = F.coalesce(F.octet_length(column(text_column).cast("string")), F.lit(0)) + ROW_BYTES
-    return math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / shard_bytes)
+def shard_count(docs: DataFrame, shard_bytes: int) -> int:
+    """How many shards of ``shard_bytes`` the non-null ``text`` fills. Scans that column once."""
+    return math.ceil((docs.agg(_bytes_of_rows()).first()[0] or 1) / shard_bytes)
+
+
+def measure_texts(texts: DataFrame, shard_bytes: int) -> tuple[int, bool]:
+    """How many shards identified texts fill, and whether the repeats of some id overfill one."""
+    by_id = texts.groupBy("doc_id").agg(_bytes_of_rows().alias("size"), F.count("*").alias("rows"))
+    total, repeated = by_id.agg(F.sum("size"), F.expr("max(size) FILTER (WHERE rows > 1)")).first()
+    return math.ceil((total or 1) / shard_bytes), (repeated or 0) > shard_bytes
+
+
+def separable_texts(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Identified texts with a ``draw`` by which they divide evenly, and the shards that they fill.
+
+    The draw is a hash of the row. Where repeats would overfill a shard, the rows are numbered
+    instead, and stored so that a retried task sees the same numbers.
+    """
+    shards, is_flooded = measure_texts(texts, shard_bytes)
+    if is_flooded:
+        return pin(texts.withColumn("draw", F.monotonically_increasing_id())), shards
+    return texts.withColumn("draw", F.xxhash64("doc_id", "text")), shards
+
+
+def _bytes_of_rows() -> Column:
+    return F.sum(F.octet_length("text") + ROW_BYTES)
 
 
 def text_shards(

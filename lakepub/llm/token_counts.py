@@ -126,9 +126,8 @@ def _attribute(spans: np.ndarray, bounds: np.ndarray, rule: str) -> dict[str, np
 
     touched = np.searchsorted(bounds, ends[crossing]) - first[crossing]
     token, section = np.repeat(crossing, touched), ranges(first[crossing], touched)
-    overlap = np.minimum(ends[token], bounds[section + 1]) - np.maximum(
-        starts[token], bounds[section]
-    )
+    low, high = bounds[section], bounds[section + 1]
+    overlap = np.minimum(ends[token], high) - np.maximum(starts[token], low)
     token, section, overlap = token[overlap > 0], section[overlap > 0], overlap[overlap > 0]
     preference = {"first": section, "last": -section, "majority": -overlap}[rule]
     winners = section[np.lexsort((section, preference, token))][run_heads(token)]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lakepub.llm.arrays import offsets_of, to_binary
 from lakepub.llm.grammar import MAX_PASSES, Grammar, compress, symbol_type
-from lakepub.llm.shards import SHARD_BYTES, identified_texts, shard_count, text_shards
+from lakepub.llm.shards import SHARD_BYTES, identified_texts, separable_texts, text_shards
 from lakepub.llm.tokenizing import SharedTokenizer
 
 SHARDS_PER_PART = 4
@@ -37,6 +37,7 @@ MAX_PARTS = 1 << 20
 # Shards and requested ranges are joined on cells of this many tokens.
 CELL_TOKENS = 1 << 20
 
+_FOR_LARGE_ROWS = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
 _SHARDS = (
     "part int, part_start long, n_tokens long, terminals binary, rules binary, rule_lengths binary,"
     " symbols binary, doc_ids array<long>, doc_symbols array<long>, doc_tokens array<long>"
@@ -56,12 +57,12 @@ def write_token_store(
     """Encode every document, append ``end_id``, and write a new store at ``path``.
 
     A shard holds about ``shard_bytes`` of text, in whole documents. A null or empty text is just
-    the end id. Null ids come first. Rows that share an id are all stored, by a hash of their text.
+    the end id. Null ids come first. Rows that share an id are all stored, in any order.
     No rows give an empty store, and other columns are ignored.
     """
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_file)
-    shards = shard_count(docs, text_column, shard_bytes)
+    texts, shards = separable_texts(identified_texts(docs, id_column, text_column), shard_bytes)
     busy = min(shards, spark.sparkContext.defaultParallelism)
     parts = min(max(math.ceil(shards / SHARDS_PER_PART), busy), MAX_PARTS)
 
@@ -83,13 +84,10 @@ def write_token_store(
             yield pa.record_batch({name: _single(value) for name, value in row.items()})
             part_start += len(ids)
 
-    # The hash lets many different texts with one id be divided among parts.
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    texts = identified_texts(docs, id_column, text_column)
+    order = ["doc_id", "draw"]
     ordered = texts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    ordered.mapInArrow(compress_part, _SHARDS).write.options(
-        **{"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
-    ).parquet(f"{path}/shards")
+    compressed = ordered.mapInArrow(compress_part, _SHARDS)
+    compressed.write.options(**_FOR_LARGE_ROWS).parquet(f"{path}/shards")
 
     sizes = _read_shards(spark, path).groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part")) - F.col("size")

@@ -67,17 +67,15 @@ def test_hits_equal_a_scan(spark, sizes):
             at for at in hit if at - 1 not in hit
         )
         for span in row.spans:
-            assert words_of(row.text[span.start : span.end]) == words[
-                span.first_word : span.end_word
-            ]
+            spanned = row.text[span.start : span.end]
+            assert words_of(spanned) == words[span.first_word : span.end_word]
 
 
 def test_removal_leaves_clean_rows_and_clashing_columns_alone(spark):
     rows = [(1, f"é {ITEM}. Ünd {ITEM}!"), (None, None), (2, "clean"), (2, "clean")]
     clashing = {name: F.lit(7) for name in ("n_hit", "spans", "column_0")}
-    docs, items = small_frame(spark, rows, "doc_id long, text string"), benchmark(
-        spark, [(1, ITEM)]
-    )
+    docs = small_frame(spark, rows, "doc_id long, text string")
+    items = benchmark(spark, [(1, ITEM)])
     clean = [(*row, 7, 7, 7) for row in rows[1:]]
     assert decontaminate(docs.withColumns(clashing), items).collect() == clean
     cut = decontaminate(docs.withColumns(clashing), items, cut=True)

@@ -15,6 +15,7 @@ from lakepub.llm.jaccard import drop_near_duplicates, jaccard_components
 from lakepub.llm.prefixes import prefix_signatures
 from lakepub.llm.vector_dedup import near_duplicate_vectors
 from lakepub.runtime import small_frame
+from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, components, documents, prose, spaced_words
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -97,6 +98,7 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter([rows[0], *rows[4:]])
+    assert_rows(drop_near_duplicates(docs, shard_bytes=100), kept)
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 

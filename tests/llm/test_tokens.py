@@ -15,6 +15,7 @@ from lakepub.llm.arrays import offsets_of, stable_order
 from lakepub.llm.grammar import compress
 from lakepub.llm.packing import first_fit_decreasing, pack_documents, unpack_pieces
 from lakepub.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from lakepub.llm.shards import ROW_BYTES
 from lakepub.llm.token_counts import RULES, count_section_tokens, field_sections, line_sections
 from lakepub.llm.token_store import read_token_ranges, read_token_store, write_token_store
 from lakepub.llm.tokenizing import PieceEncoder, tokenizer_path
@@ -80,9 +81,8 @@ def test_crossing_tokens_follow_the_rule(spark, rule):
         whole, shares, crossing = Counter(), Counter(), Counter()
         for start, end in encode(BYTE_TOKENIZER, text).offsets:
             held = Counter(section_at[start:end])
-            whole[
-                {"first": min(held), "last": max(held), "majority": max(held, key=held.get)}[rule]
-            ] += 1
+            winners = {"first": min(held), "last": max(held), "majority": max(held, key=held.get)}
+            whole[winners[rule]] += 1
             shares.update({section: chars / (end - start) for section, chars in held.items()})
             crossing.update(list(held) if len(held) > 1 else [])
         own = [row for row in rows if row.doc_id == doc_id]
@@ -90,9 +90,8 @@ def test_crossing_tokens_follow_the_rule(spark, rule):
         for row in own:
             at = row.section_index
             assert (row.n_tokens, row.n_crossing) == (whole[at], crossing[at])
-            assert (row.weighted_tokens, row.doc_tokens) == (
-                pytest.approx(shares[at]), whole.total()
-            )
+            assert row.weighted_tokens == pytest.approx(shares[at])
+            assert row.doc_tokens == whole.total()
 
 
 def test_line_counts_add_up_on_odd_rows(cluttered):
@@ -197,3 +196,16 @@ def test_a_power_of_two_can_stay_unpadded(spark):
     docs, file = documents(spark, [" a" * 7, " a" * 8]), tokenizer_path(BYTE_TOKENIZER)
     sequences = pack_documents(docs, file, 16, 1, pad_powers_of_two=False).collect()
     assert {row.n_tokens: len(ids_of(row.ids)) for row in sequences} == {8: 8, 9: 16}
+
+
+def test_a_flood_of_one_row_is_divided_among_groups_and_parts(spark, tmp_path):
+    flood = spark.range(2000).select(F.lit(5).alias("doc_id"), F.lit(" a" * 7).alias("text"))
+    file, groups = tokenizer_path(BYTE_TOKENIZER), 20
+    sequences = pack_documents(flood, file, 8, 1, group_bytes=2000 * (14 + ROW_BYTES) // groups)
+    sizes = Counter(row.sequence_id % groups for row in sequences.collect())
+    assert sizes.total() == 2000 and max(sizes.values()) < 200
+
+    write_token_store(flood, str(tmp_path), file, end_id=2, shard_bytes=8000)
+    stored = read_token_store(spark, str(tmp_path)).collect()
+    assert sorted(row.start for row in stored) == list(range(0, 16_000, 8))
+    assert spark.read.parquet(f"{tmp_path}/parts").count() >= 5
