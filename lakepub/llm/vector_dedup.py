@@ -1,7 +1,7 @@
 """Near-duplicate embeddings, by random-hyperplane hashing and exact cosine verification.
 
 Equal vectors collapse first. Each table then buckets the others by their signs against its own
-hyperplanes. Only these sign sketches are shuffled for every table; the vectors go just to the tiles
+hyperplanes. Only a short sketch of signs is shuffled for every table; vectors go just to the tiles
 in which sketches are close. A pair belongs to the first table in which it collides, so it counts
 once, and tiles return counts and stars instead of pairs.
 """
@@ -26,6 +26,9 @@ from lakepub.scratch import pin
 BUCKET_VECTORS = 128
 BLOCK_VECTORS = 512
 
+# A vector's sketch, which goes with it to every table, is its signs in the first so many tables.
+SKETCH_TABLES = 16
+
 # A pair at the threshold differs in more signs than this many deviations above the mean about once
 # in a million times. Pairs that do are not verified.
 _SKETCH_DEVIATIONS = 5
@@ -81,7 +84,8 @@ def near_duplicate_vectors(
     )
     bits, tables = hashing_plan(distinct.count(), threshold, recall)
     sketches = pin(_sketches(distinct.select("id", "vector"), bits, tables, seed))
-    tiles = _close_tiles(_bucket_tiles(sketches, block_vectors), bits * tables, threshold)
+    signs = bits * min(tables, SKETCH_TABLES)
+    tiles = _close_tiles(_bucket_tiles(sketches, block_vectors), signs, threshold)
     items = distinct.drop("digest").join(sketches, "id")
     found = pin(
         compare_tiles(
@@ -136,7 +140,8 @@ def _sketches(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFram
 
 def _bucket_tiles(sketches: DataFrame, block_vectors: int) -> DataFrame:
     """The ``members`` of each pair of blocks (``low``, ``high``) of each bucket."""
-    postings = sketches.select("id", "keys", F.posexplode("keys").alias("table", "bucket"))
+    sketch = F.slice("keys", 1, SKETCH_TABLES).alias("keys")
+    postings = sketches.select("id", sketch, F.posexplode("keys").alias("table", "bucket"))
     blocks = postings.groupBy("table", "bucket").agg(
         F.ceil(F.count("*") / block_vectors).alias("blocks")
     )
@@ -170,26 +175,22 @@ def _first_collisions(keys: np.ndarray, table: int, a: np.ndarray, b: np.ndarray
 
 
 def _close_tiles(tiles: DataFrame, signs: int, threshold: float) -> DataFrame:
-    """Narrow tiles to the members of pairs with close sketches that no earlier table had."""
+    """Narrow tiles to the members of pairs whose sketches are close and did not collide."""
     differs = math.acos(threshold) / math.pi
     limit = signs * differs + _SKETCH_DEVIATIONS * math.sqrt(signs * differs * (1 - differs))
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, blocks, keys = batch["members"].flatten().flatten()
-            ids, blocks, keys = ids.to_numpy(), blocks.to_numpy(), from_lists(keys)[0].reshape(
-                len(ids), -1
-            )
+            ids, blocks = ids.to_numpy(), blocks.to_numpy()
+            keys = from_lists(keys)[0].reshape(len(ids), -1)
             starts = offsets_of(batch["members"].value_lengths().to_numpy())
             close = []
             for number, tile in enumerate(batch.drop_columns("members").to_pylist()):
                 members = np.arange(starts[number], starts[number + 1])
                 left, right = (members[blocks[members] == tile[end]] for end in ("low", "high"))
-                a, b = np.nonzero(
-                    _sign_matrix(keys[left], signs) @ _sign_matrix(
-                        keys[right], signs
-                    ).T >= signs - 2 * limit
-                )
+                agreement = _sign_matrix(keys[left], signs) @ _sign_matrix(keys[right], signs).T
+                a, b = np.nonzero(agreement >= signs - 2 * limit)
                 a, b = left[a], right[b]
                 a, b = _first_collisions(keys, tile["table"], a[a != b], b[a != b])
                 if len(a):
