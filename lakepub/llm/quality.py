@@ -44,7 +44,9 @@ _BYTE_KINDS = (
 _LEVELS = np.array([0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 _FIRST_WORD_FEATURE = 1024
 _STEM_BYTES = 4
-_SELECTION_SALTS = 64
+
+# The most confident verdicts are picked within each of so many random strata of the documents.
+_STRATA = 50
 
 
 class Criterion(NamedTuple):
@@ -90,7 +92,7 @@ def co_train(
     """Learn each criterion of ``passes``, a condition on ``labels`` that good documents meet.
 
     The fit reads a sample of at most ``max_labelled`` labelled documents. Every other document is
-    scored in one of the ``exchanges``. There, each view passes on at most ``labels_per_exchange``
+    scored in one of the ``exchanges``. There, each view passes on about ``labels_per_exchange``
     verdicts per criterion, in the proportions of the classes, and only with ``confidence``.
 
     A null label says nothing, and an id with several labels passes only if all do. Labels without
@@ -260,7 +262,7 @@ def _most_confident(
     pool: DataFrame, criteria: list[Criterion], confidence: float, limit: int
 ) -> pa.Table:
     """Pseudo-labelled rows for each ``criterion`` and ``pupil`` view, picked by the other view."""
-    sure = math.log(confidence / (1 - confidence))
+    sure, per_stratum = math.log(confidence / (1 - confidence)), math.ceil(limit / _STRATA)
 
     def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in text_shards(batches):
@@ -278,7 +280,7 @@ def _most_confident(
                             "criterion": np.full(shard.num_rows, number),
                             "pupil": pa.repeat(pupil, shard.num_rows),
                             "label": log_odds > 0,
-                            "quota": limit * class_share,
+                            "quota": per_stratum * class_share,
                             "certainty": np.abs(log_odds),
                             "draw": shard["draw"],
                             "features": views[pupil].cast(pa.list_(pa.int32())),
@@ -290,10 +292,8 @@ def _most_confident(
         "criterion long, pupil string, label boolean, quota double, certainty double, draw long,"
         " features array<int>",
     )
-    # The best of each salt meet in a second step, so no task gets the offers of all others.
-    for salts in (_SELECTION_SALTS, 1):
-        group = Window.partitionBy("criterion", "pupil", "label", F.pmod("draw", F.lit(salts)))
-        place = F.row_number().over(group.orderBy(F.desc("certainty"), "draw"))
-        offers = offers.withColumn("place", place).filter(F.col("place") <= limit)
-    best = offers.filter(F.col("place") <= F.col("quota")).toArrow()
-    return best.sort_by([("label", "ascending"), ("place", "ascending")])
+    stratum = Window.partitionBy("criterion", "pupil", "label", F.pmod("draw", F.lit(_STRATA)))
+    place = F.row_number().over(stratum.orderBy(F.desc("certainty"), "draw"))
+    # Spark applies the constant limit in every task, before the shuffle.
+    best = offers.withColumn("place", place).filter(F.col("place") <= per_stratum)
+    return best.filter(F.col("place") <= F.ceil("quota")).toArrow().sort_by("draw")
