@@ -61,10 +61,10 @@ def fit_linear(rows: pa.Array, labels: np.ndarray, prior: float, max_features: i
     The bias is drawn towards the log-odds ``prior``, which is all that remains without rows.
     """
     features, offsets = from_lists(rows)
-    row = owners(np.diff(offsets))
-    totals = np.bincount(features)
+    totals, positives = np.zeros((2, FEATURES), np.int64)
+    np.add.at(totals, features, 1)
+    np.add.at(positives, features[np.repeat(labels, np.diff(offsets))], 1)
     seen = np.flatnonzero(totals > 1)
-    positives = np.bincount(features[labels[row]], minlength=len(totals))
     negatives, expected = (totals - positives)[seen], probability(prior)
     evidence = _g_statistic(positives[seen], totals[seen], labels.sum(), len(labels))
     ratios = np.abs(
@@ -75,7 +75,8 @@ def fit_linear(rows: pa.Array, labels: np.ndarray, prior: float, max_features: i
 
     place = np.full(FEATURES, -1)
     place[seen[best]] = np.arange(len(best))
-    row, column = row[place[features] >= 0], place[features][place[features] >= 0]
+    used = np.flatnonzero((place >= 0)[features])
+    row, column = owners(np.diff(np.searchsorted(used, offsets))), place[features[used]]
     scales = ratios[best] * np.sqrt(evidence[best].clip(10, 100) / 20)
 
     def forward(weights: np.ndarray) -> np.ndarray:
