@@ -34,12 +34,15 @@ class LinearModel(NamedTuple):
         table[self.features] = self.weights
         return row_sums(table.take(features), offsets, float) + self.bias
 
-    def calibrated(self, rows: pa.Array, labels: np.ndarray) -> LinearModel:
-        """Platt scaling on held-out rows. The fewer they are, the less it changes the model."""
+    def calibration(self, rows: pa.Array, labels: np.ndarray) -> np.ndarray:
+        """Platt's (stretch, shift) from held-out rows. The fewer they are, the less it changes."""
         raw = self.log_odds(rows)
         design = np.column_stack([raw, np.ones(len(raw))])
         ridge = np.full(2, _CALIBRATION_RIDGE)
-        stretch, shift = _regression(design.dot, design.T.dot, labels, ridge, raw) + [1, 0]
+        return _regression(design.dot, design.T.dot, labels, ridge, raw) + [1, 0]
+
+    def rescaled(self, stretch: float, shift: float) -> LinearModel:
+        """The model whose log-odds are ``stretch`` times this one's, plus ``shift``."""
         return LinearModel(self.features, stretch * self.weights, stretch * self.bias + shift)
 
     def is_informative(self, rows: pa.Array, labels: np.ndarray) -> bool:

@@ -29,7 +29,7 @@ from lakepub.scratch import pin
 VIEWS = ("content", "metadata")
 MAX_LABELLED = 8_000
 
-# Every so-manieth labelled row is not fitted to, and calibrates the classifiers instead.
+# One labelled row in this many is held out of a trial fit, to calibrate the classifiers.
 CALIBRATION_STEP = 5
 
 # Kinds of bytes whose share of a text is measured, and the levels at which a share is a feature.
@@ -43,7 +43,11 @@ _BYTE_KINDS = (
 )
 _LEVELS = np.array([0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])
 _FIRST_WORD_FEATURE = 1024
-_STEM_BYTES = 4
+
+# The lengths of a word's stems, and the numbers of uses in a text at which a stem is a feature:
+# a mention in passing means less than a habit.
+_STEM_BYTES = (4, 5)
+_STEM_USES = (1, 2, 3)
 
 # The most confident verdicts are picked within each of so many random strata of the documents.
 _STRATA = 50
@@ -187,10 +191,15 @@ def _metadata_features(docs: DataFrame, names: Sequence[str]) -> Column:
 
 
 def _content_features(texts: pa.Array) -> pa.ListArray:
-    """Features for each word and its stem, and for each level that a measure of the text passes."""
+    """Features for the words, their stems, and each level that a measure of the text passes."""
     words = Words(texts, NON_ALPHANUMERIC)
     hashes, doc = words.hashes(), owners(words.counts)
-    whole, stems = _present(doc, hashes), _present(doc, mix(words.beginnings(_STEM_BYTES)))
+    lengths = words.ends - words.starts
+    whole = _present(doc, hashes)
+    stems = [
+        _present(doc[lengths >= size], mix(words.beginnings(size)[lengths >= size]), _STEM_USES)
+        for size in _STEM_BYTES
+    ]
 
     raw, sizes = words.data.tobytes(), np.diff(words.text_offsets)
     of_kind = (
@@ -201,7 +210,7 @@ def _content_features(texts: pa.Array) -> pa.ListArray:
     word_counts = [
         row_sums(~(run_heads(hashes) | run_heads(doc)), words.offsets, np.int32),
         words.counts - np.bincount(whole // FEATURES, minlength=len(texts)),
-        row_sums(words.ends - words.starts > 3, words.offsets, np.int32),
+        row_sums(lengths > 3, words.offsets, np.int32),
     ]
     # The added lengths keep the shares of a very short text from looking extreme.
     measures = np.vstack(
@@ -209,15 +218,17 @@ def _content_features(texts: pa.Array) -> pa.ListArray:
     )
     text, level = np.nonzero((measures.T[:, :, None] > _LEVELS).reshape(len(texts), -1))
 
-    present = runs(np.sort(np.concatenate([whole, stems, text * FEATURES + level])))[0]
+    present = runs(np.sort(np.concatenate([whole, *stems, text * FEATURES + level])))[0]
     text, features = np.divmod(present, FEATURES)
     return to_lists(features.astype(np.int32), offsets_of(np.bincount(text, minlength=len(texts))))
 
 
-def _present(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The distinct (document, feature) for hashed words, each as one number."""
-    slots = ((hashes >> 32) * (FEATURES - _FIRST_WORD_FEATURE) >> 32).view(np.int64)
-    return runs(np.sort(doc * FEATURES + _FIRST_WORD_FEATURE + slots))[0]
+def _present(doc: np.ndarray, hashes: np.ndarray, uses: Sequence[int] = (1,)) -> np.ndarray:
+    """(document, feature) as one number, for each of the ``uses`` that a hashed word reaches."""
+    slots = (FEATURES - _FIRST_WORD_FEATURE) // len(uses)
+    first = _FIRST_WORD_FEATURE + len(uses) * ((hashes >> 32) * slots >> 32).view(np.int64)
+    present, counts = runs(np.sort(doc * FEATURES + first))
+    return np.concatenate([present[counts >= least] + level for level, least in enumerate(uses)])
 
 
 def _labelled_sample(rows: DataFrame, names: Sequence[str]) -> pa.Table:
@@ -237,27 +248,34 @@ def _labelled_sample(rows: DataFrame, names: Sequence[str]) -> pa.Table:
 def _fit(
     sample: pa.Table, label: str, received: list[list[pa.Table]], max_features: int
 ) -> Criterion:
+    """Calibrate each view by a trial fit, then fit it to all labels, which are scarce."""
     sample = sample.filter(pc.is_valid(sample[label]))
     labels = sample[label].to_numpy().astype(bool)
     prior = math.log((labels.sum() + 1) / ((~labels).sum() + 1))
     held_out = np.arange(len(labels)) % CALIBRATION_STEP == CALIBRATION_STEP - 1
     models, teachers = [], []
     for view, offers in zip(VIEWS, received):
-        parts = [sample[view].filter(~held_out), *(offer["features"] for offer in offers)]
-        rows = pa.concat_arrays(
-            [part.combine_chunks().cast(pa.list_(pa.int32())) for part in parts]
-        )
-        targets = np.concatenate(
-            [labels[~held_out], *(offer["label"].to_numpy() for offer in offers)]
-        )
-        model = fit_linear(rows, targets.astype(bool), prior, max_features)
+        seen = sample[view].filter(~held_out), labels[~held_out]
         unseen = sample[view].filter(held_out), labels[held_out]
-        models.append(model.calibrated(*unseen))
-        if models[-1].is_informative(*unseen):
+        trial = fit_linear(*_with_offers(*seen, offers), prior, max_features)
+        calibration = trial.calibration(*unseen)
+        if trial.rescaled(*calibration).is_informative(*unseen):
             teachers.append(view)
+        final = fit_linear(*_with_offers(sample[view], labels, offers), prior, max_features)
+        models.append(final.rescaled(*calibration))
     return Criterion(*models, prior, tuple(teachers))
 
 
+def _with_offers(
+    rows: pa.ChunkedArray, labels: np.ndarray, offers: list[pa.Table]
+) -> tuple[pa.Array, np.ndarray]:
+    """Labelled rows followed by the pseudo-labelled ones."""
+    parts = [rows, *(offer["features"] for offer in offers)]
+    lists = [part.combine_chunks().cast(pa.list_(pa.int32())) for part in parts]
+    targets = [labels, *(offer["label"].to_numpy() for offer in offers)]
+    return pa.concat_arrays(lists), np.concatenate(targets).astype(bool)
+
+
 def _most_confident(
     pool: DataFrame, criteria: list[Criterion], confidence: float, limit: int
 ) -> pa.Table:

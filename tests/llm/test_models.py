@@ -123,6 +123,18 @@ def test_each_view_teaches_the_other(spark):
     assert min(before) > 0.9 and after[0] < 0.5 and after[1] < before[1] - 0.05
 
 
+def test_a_stem_used_again_and_again_differs_from_one_in_passing(spark):
+    # Made up for the test: every text has the stem, in forms that no other text has.
+    def row(number):
+        forms = [f"gambl{number}x{use}" for use in range(1 if number % 4 else 3)]
+        return number, " ".join([prose(number, 40 + number % 41, 30), *forms]), None
+
+    docs, new = (small_frame(spark, map(row, ids), DOCS) for ids in (range(200), range(200, 240)))
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 > 0).cast("int").alias("quality"))
+    kept = keep_good(new, co_train(docs, labels, good(), [], exchanges=0)).collect()
+    assert sorted(doc.doc_id for doc in kept) == [n for n in range(200, 240) if n % 4]
+
+
 def test_classifier_is_accurate_on_documents_whose_labels_it_never_saw(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     model = quality_model_of(docs, labels.filter("doc_id % 4 > 0"))
@@ -135,9 +147,8 @@ def test_classifier_is_accurate_on_documents_whose_labels_it_never_saw(spark, sa
 
 
 def test_classifier_on_odd_rows(spark):
-    rows = [
-        *((n, text, None) for n, text in enumerate(ODD_TEXTS)), (None, "a", "b"), (3, "One", None)
-    ]
+    rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)]
+    rows += [(None, "a", "b"), (3, "One", None)]
     docs = small_frame(spark, rows, DOCS).withColumns(
         {n: F.lit(1) for n in ("kept", "id", "metadata")}
     )
@@ -147,6 +158,5 @@ def test_classifier_on_odd_rows(spark):
     for given in (labels, labels.limit(0)):
         model = co_train(docs, given, good(), ["source", "id"], exchanges=1)
         assert keep_good(docs, model).collect() == docs.collect()
-    assert keep_good(
-        docs.limit(0), co_train(docs.limit(0), labels, good(), [], exchanges=1)
-    ).count() == 0
+    nothing = docs.limit(0)
+    assert keep_good(nothing, co_train(nothing, labels, good(), [], exchanges=1)).count() == 0
