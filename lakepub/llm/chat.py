@@ -155,9 +155,8 @@ def audit_formatted(parts: DataFrame) -> DataFrame:
         lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")),
     )
     masked = F.transform(
-        "loss_mask", lambda span: unescape(
-            F.substring(formatted, span["start"] + 1, span["length"])
-        )
+        "loss_mask",
+        lambda span: unescape(F.substring(formatted, span["start"] + 1, span["length"])),
     )
     read = F.struct("part", lines.alias("lines"), masked.alias("masked"))
     whole = parts.groupBy("conv_id").agg(

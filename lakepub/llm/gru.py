@@ -206,9 +206,8 @@ class _Output:
         is_real = targets.ravel() >= 0
         classes, members = np.divmod(targets.ravel() * is_real, self.class_size)
         order, spans, grouped, logits = self._member_logits(states, classes)
-        wrong, errors = _softmax_errors(
-            logits, members[order], is_real[order]
-        ), np.empty_like(states)
+        wrong = _softmax_errors(logits, members[order], is_real[order])
+        errors = np.empty_like(states)
         for number, rows in spans:
             np.matmul(wrong[rows].T, grouped[rows], out=gradient.to_member[number])
             np.matmul(wrong[rows], self.to_member[number].T, out=errors[rows])

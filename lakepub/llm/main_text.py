@@ -139,9 +139,8 @@ def _smoothness_edges(blocks: Column, costs: Costs) -> Column:
 
     def edges(block: Column, position: Column) -> Column:
         # Siblings are two steps apart in the tree; neighbours further apart bind less.
-        adjacent = (
-            _UNIT * costs.adjacent / F.greatest(block["distance"] - 1, F.lit(1))
-        ).cast("int")
+        remoteness = F.greatest(block["distance"] - 1, F.lit(1))
+        adjacent = (_UNIT * costs.adjacent / remoteness).cast("int")
         same_parent = F.lit(int(_UNIT * costs.same_parent))
         return F.array(
             F.when(position > 0, F.array(position, position - 1, adjacent)),

@@ -226,9 +226,7 @@ def _verify(members: pa.StructArray, threshold: float) -> dict[str, np.ndarray]:
     counted = (lengths[a] == lengths[b]) & ((a < b) | (tile["low"] != tile["high"]))
     keys = from_lists(members.field("keys"))[0].reshape(len(ids), -1)
     a, b = _first_collisions(keys, tile["table"], a[counted], b[counted])
-    links = (
-        np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-    ).astype(np.int64)
+    links = np.bincount(np.append(a, b), copies[np.append(b, a)], len(ids)).astype(np.int64)
     roots = ids.copy()
     followers, leaders = star_edges(a, b)
     roots[followers] = ids[leaders]

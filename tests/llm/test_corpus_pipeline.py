@@ -33,9 +33,8 @@ def test_planted_documents_go_and_clean_ones_are_packed_whole(spark, sample_dir,
     packed = Counter()
     for piece in corpus_pipeline.run(spark, str(tmp_path)).collect():
         packed[piece.doc_id] += piece.length
-    assert [packed[10**6 + n] for n in range(6)] == [
-        len(encode(BYTE_TOKENIZER, first)) + 1, *[0] * 5
-    ]
+    assert packed[10**6] == len(encode(BYTE_TOKENIZER, first)) + 1
+    assert [packed[10**6 + n] for n in range(1, 6)] == [0] * 5
     assert len(packed) > 0.55 * docs.count()
 
 
