@@ -42,18 +42,41 @@ _BOILERPLATE_WORDS = set(
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
     " replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
-_ARTICLE_WORDS = set("article entry main post story".split())
+_ARTICLE_WORDS = set("article entry post story".split())
+_MAIN_WORDS = set("content main".split())
 _PAGE_STATE = re.compile(r"(?<!\S)(?:\S*-)?(?:category|has|no|tag|with)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _NAME_WORD = re.compile(r"(?<![0-9])(?:[A-Z]?[a-z]+|[A-Z]+)")
 
+# How plainly the markup claims that an element is the article.
+_NO_CLAIM, _MAIN_AREA, _ARTICLE_NAME, _ARTICLE_TAG = range(4)
+
+
+class _Scope(NamedTuple):
+    """What the markup around an element says about it."""
+
+    claim: int = _NO_CLAIM
+    # The number of the innermost element that is marked as boilerplate, or 0.
+    fence: int = 0
+    # In an article's own header, the scope of that article, to which its headings belong.
+    header_of: _Scope | None = None
+
+
+class _Block(NamedTuple):
+    text: str
+    tag: str
+    scope: _Scope
+    chars: int
+    link_chars: int
+    distance: int
+    sibling: int
+
 
 class _Element(NamedTuple):
     tag: str
-    zone: str
+    scope: _Scope
     shown: bool
     in_link: bool
-    in_article_header: bool
     # The tag, parent and depth of the block element that this one is or lies in, and its number.
     block: tuple[str, int, int]
     number: int
@@ -70,14 +93,46 @@ def page_blocks(html: str) -> list[tuple]:
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    titled = [block.scope for block in reader.blocks if block.tag == "h1"]
+    article = _article_scopes(reader.blocks, titled)
+    lacks_title = article.isdisjoint(titled)
+
+    def zone(tag: str, scope: _Scope) -> str:
+        if scope in article:
+            return ARTICLE
+        if scope.fence:
+            return BOILERPLATE
+        return ARTICLE if lacks_title and tag == "h1" and scope.claim else UNMARKED
+
+    return [(text, tag, zone(tag, scope), *rest) for text, tag, scope, *rest in reader.blocks]
+
+
+def _article_scopes(blocks: list[_Block], titled: list[_Scope]) -> set[_Scope]:
+    """The scopes with the plainest claims that also outweigh the weaker ones."""
+    chars = Counter()
+    for block in blocks:
+        chars[block.scope] += block.chars
+    by_claim = [chars[_Scope(claim)] for claim in range(_ARTICLE_TAG + 1)]
+    articles = [scope for scope in titled if scope.claim == _ARTICLE_TAG]
+    if _Scope(_ARTICLE_TAG) in articles:
+        return {_Scope(_ARTICLE_TAG)}
+    # A form or a "sidebar-layout" around the page's only real article is just its frame.
+    framed = max(articles, key=chars.get, default=None)
+    if not by_claim[_ARTICLE_TAG] and chars[framed] > sum(by_claim):
+        return {framed}
+    scopes = set()
+    for claim in (_ARTICLE_TAG, _ARTICLE_NAME, _MAIN_AREA):
+        scopes.add(_Scope(claim))
+        if sum(by_claim[claim:]) >= sum(by_claim[_MAIN_AREA:claim]):
+            break
+    return scopes
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks = []
-        self._open = [_Element("", UNMARKED, True, False, False, ("", -1, 0), 0)]
+        self._open = [_Element("", _Scope(), True, False, ("", -1, 0), 0)]
         self._open_tags = Counter()
         self._pieces, self._link_chars, self._holder = [], 0, self._open[0]
         self._elements, self._last_depth, self._least_depth, self._last_child = 0, 0, 0, {}
@@ -98,14 +153,15 @@ class _BlockReader(HTMLParser):
         parent, attributes = self._open[-1], dict(attrs)
         shown = parent.shown and tag not in _UNSHOWN and not (attrs and _is_hidden(attributes))
         block, number = parent.block, parent.number
+        self._elements += 1
         if is_block:
             if shown:
                 self.end_block()
-            self._elements += 1
             block, number = (tag, parent.number, parent.block[2] + 1), self._elements
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        zone, in_header = _zone(tag, _name_words(attributes) if attrs else set(), parent)
-        self._open.append(_Element(tag, zone, shown, in_link, in_header, block, number))
+        words = _name_words(attributes) if attrs else set()
+        scope = _scope(tag, words, parent.scope, self._elements)
+        self._open.append(_Element(tag, scope, shown, in_link, block, number))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -125,7 +181,7 @@ class _BlockReader(HTMLParser):
         if not element.shown:
             return
         if not data.isspace():
-            if element.zone != self._holder.zone:
+            if element.scope != self._holder.scope:
                 self.end_block()
             self._holder = element
             self._link_chars += element.in_link * len(data.strip())
@@ -138,9 +194,8 @@ class _BlockReader(HTMLParser):
             distance = self._last_depth + depth - 2 * min(self._least_depth, depth)
             sibling = self._last_child.get(parent, -1)
             self._last_child[parent] = len(self.blocks)
-            self.blocks.append(
-                (text, tag, self._holder.zone, len(text), self._link_chars, distance, sibling)
-            )
+            sizes = len(text), self._link_chars
+            self.blocks.append(_Block(text, tag, self._holder.scope, *sizes, distance, sibling))
             self._last_depth = self._least_depth = depth
         self._pieces, self._link_chars = [], 0
 
@@ -154,15 +209,29 @@ def _name_words(attributes: dict) -> set[str]:
     return set(map(str.lower, _NAME_WORD.findall(_PAGE_STATE.sub("", names)))) if names else set()
 
 
-def _zone(tag: str, words: set[str], parent: _Element) -> tuple[str, bool]:
-    """An element's zone, and whether it lies in an article's own header, whose headings count."""
+def _scope(tag: str, words: set[str], outer: _Scope, number: int) -> _Scope:
+    """The scope of the element with this ``number``, from its own marks and the ``outer`` scope."""
     if tag in ("html", "body") or (tag in _INLINE and tag != "span"):
-        return parent.zone, parent.in_article_header
-    if tag == "main" or (tag in _HEADINGS and parent.in_article_header):
-        return ARTICLE, False
+        return outer
+    if tag in _HEADINGS and outer.header_of:
+        return outer.header_of
+    if tag == "main":
+        return _Scope(max(outer.claim, _MAIN_AREA))
     if marks := (words & _BOILERPLATE_WORDS) | ({tag} & _AROUND_ARTICLES):
-        in_header = marks == {"header"} and (parent.zone == ARTICLE or parent.in_article_header)
-        return (ARTICLE if in_header and tag in _HEADINGS else BOILERPLATE), in_header
-    if parent.zone == UNMARKED and tag != "span" and (tag == "article" or words & _ARTICLE_WORDS):
-        return ARTICLE, False
-    return parent.zone, parent.in_article_header
+        if marks == {"header"} and (outer.claim or outer.header_of):
+            article = outer.header_of or outer
+            return article if tag in _HEADINGS else _Scope(fence=number, header_of=article)
+        return _Scope(fence=number)
+    claim = _claim(tag, words)
+    return outer._replace(claim=claim) if claim > outer.claim else outer
+
+
+def _claim(tag: str, words: set[str]) -> int:
+    if tag == "article":
+        return _ARTICLE_TAG
+    # Only a container claims anything: one named paragraph does not disown its neighbours.
+    if tag in _HEADINGS or tag in ("p", "span"):
+        return _NO_CLAIM
+    if words & _ARTICLE_WORDS:
+        return _ARTICLE_NAME
+    return _MAIN_AREA if words & _MAIN_WORDS else _NO_CLAIM

@@ -29,6 +29,17 @@ PAGES = {
     ),
     UNMARKED: f"{FIRST}\n\nYes.\n\n{SECOND}",
     f"<nav>{LINKS}</nav><article><p>Hi</article><footer>{OTHER}": "Hi",
+    f"""<form><nav>{LINKS}</nav><div class="sidebar-layout"><article><h1>Framed</h1><p>{FIRST}
+    <div id="comments"><article><p>{OTHER}</article></div></article><p>{OTHER}</div></form>""": (
+        f"Framed\n\n{FIRST}"
+    ),
+    f"<main><article><h1>Brief</h1><p>Hi</article><div><p>{OTHER}</div></main>": "Brief\n\nHi",
+    f'<main><h1>Above</h1><div class="post"><p>{FIRST}<p>{SECOND}</div><p>{OTHER}</main>': (
+        f"Above\n\n{FIRST}\n\n{SECOND}"
+    ),
+    f'<div id="content"><p>{FIRST}<p>End.</div><div><p>{OTHER}</div>': f"{FIRST}\n\nEnd.",
+    f'<div><h1 class="post-title">Named</h1><p>{FIRST}</div>': f"Named\n\n{FIRST}",
+    f"<div><p>{FIRST}</div><aside><article><h1>A teaser</h1><p>Read on</article></aside>": FIRST,
     f"</div></p>{FIRST}<![odd]>": FIRST,
     f"<nav>{LINKS}</nav>": "",
     "<article>" + "<div>" * 3000 + "<p>again" * 20_000: "\n\n".join(["again"] * 20_000),
