@@ -119,19 +119,22 @@ def co_train(
     pupils = [(number, view) for number in range(len(names)) for view in VIEWS]
     received = {pupil: [] for pupil in pupils}
 
+    def fit(number: int, view: str) -> _Fit:
+        return _fit_view(sample, names[number], view, received[number, view], max_features)
+
     def fitted() -> list[Criterion]:
-        return [
-            _fit(sample, name, [received[number, view] for view in VIEWS], max_features)
-            for number, name in enumerate(names)
-        ]
+        return [_criterion([fits[number, view] for view in VIEWS]) for number in range(len(names))]
 
+    fits = {pupil: fit(*pupil) for pupil in pupils}
     unlabelled = rows.join(chosen, "id", "anti")
     for exchange in range(exchanges):
         pool = unlabelled.filter(F.pmod(F.hash("id"), F.lit(exchanges)) == exchange)
         offers = _most_confident(pool, fitted(), confidence, labels_per_exchange)
         for number, view in pupils:
             own = offers.filter((pc.field("criterion") == number) & (pc.field("pupil") == view))
-            received[number, view].append(own)
+            if own.num_rows:
+                received[number, view].append(own)
+                fits[number, view] = fit(number, view)
     counts = {
         (list(passes)[number], view): sum(map(len, received[number, view]))
         for number, view in pupils
@@ -245,25 +248,31 @@ def _labelled_sample(rows: DataFrame, names: Sequence[str]) -> pa.Table:
     return sample.toArrow().sort_by("draw")
 
 
-def _fit(
-    sample: pa.Table, label: str, received: list[list[pa.Table]], max_features: int
-) -> Criterion:
-    """Calibrate each view by a trial fit, then fit it to all labels, which are scarce."""
-    sample = sample.filter(pc.is_valid(sample[label]))
-    labels = sample[label].to_numpy().astype(bool)
+class _Fit(NamedTuple):
+    model: LinearModel
+    prior: float
+    can_teach: bool
+
+
+def _fit_view(
+    sample: pa.Table, label: str, view: str, offers: list[pa.Table], max_features: int
+) -> _Fit:
+    """Calibrate a view by a trial fit, then fit it to all labels, which are scarce."""
+    sample = sample.select([view, label]).filter(pc.is_valid(sample[label]))
+    rows, labels = sample[view], sample[label].to_numpy().astype(bool)
     prior = math.log((labels.sum() + 1) / ((~labels).sum() + 1))
     held_out = np.arange(len(labels)) % CALIBRATION_STEP == CALIBRATION_STEP - 1
-    models, teachers = [], []
-    for view, offers in zip(VIEWS, received):
-        seen = sample[view].filter(~held_out), labels[~held_out]
-        unseen = sample[view].filter(held_out), labels[held_out]
-        trial = fit_linear(*_with_offers(*seen, offers), prior, max_features)
-        calibration = trial.calibration(*unseen)
-        if trial.rescaled(*calibration).is_informative(*unseen):
-            teachers.append(view)
-        final = fit_linear(*_with_offers(sample[view], labels, offers), prior, max_features)
-        models.append(final.rescaled(*calibration))
-    return Criterion(*models, prior, tuple(teachers))
+    seen, unseen = ((rows.filter(part), labels[part]) for part in (~held_out, held_out))
+    trial = fit_linear(*_with_offers(*seen, offers), prior, max_features)
+    calibration = trial.calibration(*unseen)
+    can_teach = trial.rescaled(*calibration).is_informative(*unseen)
+    final = fit_linear(*_with_offers(rows, labels, offers), prior, max_features)
+    return _Fit(final.rescaled(*calibration), prior, can_teach)
+
+
+def _criterion(fits: Sequence[_Fit]) -> Criterion:
+    teachers = tuple(view for view, fit in zip(VIEWS, fits) if fit.can_teach)
+    return Criterion(*(fit.model for fit in fits), fits[0].prior, teachers)
 
 
 def _with_offers(
